@@ -1,0 +1,21 @@
+"""Folders in which Parquet files keep arriving."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
+
+from wayline.model.spec import TableSpec
+
+MAX_BATCH_BYTES = 64 * 2**30
+
+
+def file_stream(spark: SparkSession, schema: StructType, max_batch_bytes: int) -> DataStreamReader:
+    """A reader that takes a backlog in batches of bounded size, and skips no file for being old."""
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", max_batch_bytes).option("maxFileAge", "36500d")
+
+
+def follow_folder(spark: SparkSession, folder: str, spec: TableSpec, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+    """A stream of the rows in the Parquet files that appear in or below `folder`."""
+    return file_stream(spark, spec.schema, max_batch_bytes).option("recursiveFileLookup", "true").parquet(folder)

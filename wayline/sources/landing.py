@@ -16,6 +16,7 @@ from wayline.functions.expressions import any_null
 from wayline.functions.json_text import parse_object
 from wayline.model.lines import BY_RUN_DATE, RESPONSES, RUN_DATE
 from wayline.model.spec import STRING, Field, TableSpec
+from wayline.sources.files import MAX_BATCH_BYTES, file_stream
 from wayline.storage.warehouse import Warehouse
 
 DAMAGED_RECORDS = TableSpec(
@@ -59,14 +60,9 @@ def read_landing(spark: SparkSession, landing: str) -> Landed:
     return _split(spark.read.schema(_FILE_SCHEMA).format("text").load(landing))
 
 
-def stream_landing(spark: SparkSession, landing: str, max_bytes_per_batch: str = "64g") -> Landed:
+def stream_landing(spark: SparkSession, landing: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> Landed:
     """Follow a landing zone as files appear in it."""
-    reader = spark.readStream.schema(_FILE_SCHEMA).format("text").option("maxBytesPerTrigger", _bytes(spark, max_bytes_per_batch))
-    return _split(reader.load(landing))
-
-
-def _bytes(spark: SparkSession, size: str) -> int:
-    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size)
+    return _split(file_stream(spark, _FILE_SCHEMA, max_batch_bytes).text(landing))
 
 
 def _split(lines: DataFrame) -> Landed:

@@ -1,0 +1,30 @@
+"""Running a streaming job over stored tables, to build its result from history."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wayline.sources.files import follow_folder
+from wayline.sources.tables import read_table
+from wayline.streaming.job import StreamJob
+
+
+def replay(job: StreamJob, data_dir: str, deliveries: int = 2) -> DataFrame:
+    """Feed the job all rows of its input tables and return its result.
+
+    The rows are dealt into `deliveries` by a hash of their key, so they arrive
+    far out of order. After each delivery the stream stops, and a new one resumes
+    from its saved progress. Replaying into the same warehouse again delivers only
+    what has not been delivered.
+    """
+    spark = job.warehouse.spark
+    for delivery in range(deliveries):
+        streams = []
+        for spec in job.inputs:
+            inbox = f"{job.warehouse.location}/_inbox/{job.name}/{spec.name}"
+            rows = read_table(spark, data_dir, spec).where(F.pmod(F.xxhash64(*spec.key), F.lit(deliveries)) == delivery)
+            rows.write.mode("ignore").parquet(f"{inbox}/{delivery + 1}-of-{deliveries}")
+            streams.append(follow_folder(spark, inbox, spec))
+        job.catch_up(*streams)
+    return job.result()
