@@ -96,6 +96,11 @@ class TableSpec:
         """The Spark schema. Parquet cannot enforce NOT NULL, so writers check `required` themselves."""
         return T.StructType([T.StructField(column.name, column.type) for column in self.fields])
 
+    @property
+    def described_schema(self) -> T.StructType:
+        """The schema with each column's description as its comment, which Parquet files then carry."""
+        return T.StructType([T.StructField(f.name, f.type, metadata={"comment": f.description}) for f in self.fields])
+
     def optional_fields(self) -> tuple[Field, ...]:
         """The same columns without NOT NULL, for tables that hold unchecked copies of these rows."""
         return tuple(replace(column, required=False) for column in self.fields)

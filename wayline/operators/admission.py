@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wayline.operators.skew import find_hot_keys, lookup, shuffle_width
+from wayline.operators.skew import find_hot_keys, lookup
+from wayline.session import shuffle_width
 from wayline.storage.scratch import materialize
 
 

@@ -21,11 +21,11 @@ def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
         raise ValueError(f"rows for {spec.name} lack the columns {missing}")
     columns = []
     for column in spec.fields:
-        value = F.col(column.name).cast(column.type) if column.name in given else column.default_value()
+        value = f"cast({column.name if column.name in given else column.default} AS {column.type.simpleString()})"
         if column.required:
-            value = F.coalesce(value, F.raise_error(f"{spec.name}.{column.name} is required but null"))
-        columns.append(value.alias(column.name, metadata={"comment": column.description}))
-    return rows.select(columns)
+            value = f"coalesce({value}, raise_error('{spec.name}.{column.name} is required but null'))"
+        columns.append(f"{value} AS {column.name}")
+    return rows.selectExpr(columns).to(spec.described_schema)
 
 
 def fill_defaults(rows: DataFrame, spec: TableSpec) -> DataFrame:

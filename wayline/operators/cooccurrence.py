@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayline.operators.skew import lookup, shuffle_width
+from wayline.operators.skew import lookup
+from wayline.session import shuffle_width
 from wayline.storage.scratch import materialize, save
 
 _PLACE = ["occasion", "slot"]

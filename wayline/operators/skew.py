@@ -15,23 +15,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayline.functions.dates import time_slot
+from wayline.session import fits_broadcast, has_small_input, shuffle_width
 
 _SAMPLE_FRACTION = 0.02
 _MAX_HOT_KEYS = 1000
 _MIN_SAMPLED_ROWS = 4
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within the session's limit for broadcasting."""
-    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return estimate <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def shuffle_width(rows: DataFrame) -> int:
-    """The number of partitions that a shuffle starts out with."""
-    return rows.sparkSession._jsparkSession.sessionState().conf().numShufflePartitions()
-
-
 @dataclass(frozen=True)
 class HotKeys:
     """Keys with too many rows for one task. They steer where rows go and never change a result."""
@@ -48,7 +38,7 @@ class HotKeys:
 
 def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
     """The keys that would fill more than half of an average task, judged by a sample of the key columns."""
-    if is_small(rows.select(*columns)):
+    if has_small_input(rows):
         return HotKeys(tuple(columns), ())
     sample = rows.select(F.xxhash64(*columns).alias("key")).sample(_SAMPLE_FRACTION, seed=0)
     counts = sample.rollup("key").count().orderBy(F.desc("count"), "key").limit(_MAX_HOT_KEYS + 1).collect()
@@ -74,22 +64,25 @@ def lookup(
     Finding hot keys runs a small job on `facts`. When these are costly to
     compute, pass as `keys_from` the table that they derive from, or its hot
     keys if they are known already.
+
+    The facts' columns keep their order. Their first should tell the rows of a
+    key apart, as an id does, because the salt is derived from it.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot keep unmatched dimension rows: {how}")
-    on = list(on)
-    if is_small(dimension):
-        return facts.join(dimension, on, how)
-    if isinstance(keys_from, HotKeys):
-        hot = keys_from
-    else:
+    hot = keys_from
+    if fits_broadcast(dimension):
+        hot = None
+    elif not isinstance(keys_from, HotKeys):
         hot = find_hot_keys(facts if keys_from is None else keys_from, on)
-    if not hot:
-        return facts.join(dimension, on, how)
+    joined = _salted_join(facts, dimension, list(on), how, hot) if hot else facts.join(dimension, list(on), how)
+    return joined.select(*dict.fromkeys(facts.columns + joined.columns))
+
 
+def _salted_join(facts: DataFrame, dimension: DataFrame, on: list[str], how: str, hot: HotKeys) -> DataFrame:
     salts = shuffle_width(facts)
-    # Both inputs of the salt are the same when a lost task is rerun, unlike a random number or a row's position.
-    # The leading column, usually the row's id, spreads different rows; the input partition spreads copies.
+    # The leading column spreads different rows, and the input partition spreads copies.
+    # Both are the same when a lost task is rerun, unlike a random number or a row's position.
     salt = F.pmod(F.xxhash64(facts.columns[0], F.spark_partition_id()), F.lit(salts)).cast("int")
     salted = facts.withColumn("_salt", F.when(hot.matches(), salt).otherwise(0))
     last_salt = F.when(hot.matches(), salts - 1).otherwise(0)

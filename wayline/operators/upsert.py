@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wayline.errors import RefusedInput
 from wayline.functions.expressions import any_null
+from wayline.model.spec import Field
 from wayline.operators.constraints import conform
 from wayline.operators.skew import lookup
 from wayline.storage.table import StoredTable
@@ -46,43 +47,50 @@ def newer_than_stored(source: DataFrame, stored: DataFrame, key: Sequence[str],
 
 @dataclass(frozen=True)
 class MergeResult:
-    """What a merge did, by the names of the table's day partitions."""
+    """How many rows were merged, and how many stored rows they replaced in each day partition."""
 
     source_rows: int
-    updated_by_day: dict[str, int]
-    rewritten_days: set[str]
+    replaced_by_day: dict[str, int]
 
 
-def merge_into(table: StoredTable, source: DataFrame, progress: Mapping[str, int] | None = None) -> MergeResult:
-    """Merge `source` into a stored table as one new version, rewriting only the days that change.
+def merge_into(table: StoredTable, source: DataFrame) -> MergeResult:
+    """Merge `source` into a table as one new version, rewriting only the days that change.
 
     An updated row may move to another day, so both the days that lose rows and
-    those that gain rows are rewritten. An empty source writes nothing.
+    those that gain rows are rewritten. A table that does not exist is created.
 
     `source` is read several times and should come from stored files. It is
     refused if a key is null or occurs twice, since the update would be ambiguous.
     """
-    key = list(table.spec.key)
-    source = conform(source, table.spec)
-    stored = table.read()
-
-    keys = source.groupBy(*key).agg(F.count("*").alias("rows"), F.first(table.day()).alias("day"))
-    arriving = keys.groupBy("day").agg(
-        F.lit(True).alias("arrives"),
-        F.count("*").alias("rows"),
-        F.count_if((F.col("rows") > 1) | any_null(key)).alias("ambiguous"),
+    spec, key = table.spec, list(table.spec.key)
+    if spec.partitioning and spec.partitioning.source not in source.columns:
+        source = _with_fixed_default(source, spec[spec.partitioning.source])
+    dated = [F.min(spec.partitioning.source).alias(spec.partitioning.source)] if spec.partitioning else []
+    movements = (
+        source.groupBy(*key)
+        .agg(F.count("*").alias("_rows"), *dated)
+        .groupBy(table.day().alias("day"), F.lit(True).alias("arrives"))
+        .agg(F.count("*").alias("rows"), F.count_if((F.col("_rows") > 1) | any_null(key)).alias("ambiguous"))
     )
-    matched = lookup(stored.select(*key, table.day().alias("day")), source.select(*key), key, "left_semi")
-    leaving = matched.groupBy("day").agg(F.lit(False), F.count("*"), F.lit(0))
-    days = arriving.union(leaving).collect()
-
+    if table.writes_by_day:
+        matched = lookup(table.read().select(*key, table.day().alias("day")), source.select(*key), key, "left_semi")
+        movements = movements.union(matched.groupBy("day").agg(F.lit(False), F.count("*"), F.lit(0)))
+    days = movements.collect()
     if ambiguous := sum(row.ambiguous for row in days):
-        raise RefusedInput(f"{ambiguous} keys are null or repeated in the rows to merge into {table.spec.name}")
-    touched = {row.day for row in days}
-    if touched:
-        table.replace_days(upsert(table.read(touched), source, key), touched, progress)
+        raise RefusedInput(f"{ambiguous} keys are null or repeated in the rows to merge into {spec.name}")
+
+    source = conform(source, spec)
+    if not table.exists:
+        table.overwrite(upsert(table.read(), source, key))
+    elif touched := {row.day for row in days}:
+        table.replace_days(upsert(table.read(touched), source, key), touched)
     return MergeResult(
         source_rows=sum(row.rows for row in days if row.arrives),
-        updated_by_day={row.day: row.rows for row in days if not row.arrives},
-        rewritten_days=touched,
+        replaced_by_day={row.day: row.rows for row in days if not row.arrives},
     )
+
+
+def _with_fixed_default(rows: DataFrame, column: Field) -> DataFrame:
+    """Evaluate a default such as the current time once, so that every pass over the rows sees the same day."""
+    value = rows.sparkSession.range(1).select(column.default_value().cast("string")).first()[0]
+    return rows.withColumn(column.name, F.lit(value).cast(column.type))

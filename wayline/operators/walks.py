@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from wayline.functions.expressions import let
 from wayline.operators.ranking import top_per_group
-from wayline.operators.skew import lookup, shuffle_width
+from wayline.operators.skew import lookup
+from wayline.session import shuffle_width
 from wayline.storage.scratch import materialize, save
 
 _LEG = ["leg", "departure", "arrival", "price"]

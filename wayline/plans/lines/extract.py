@@ -12,8 +12,16 @@ from pyspark.sql import functions as F
 
 from wayline.functions.expressions import first_that_applies
 from wayline.functions.json_text import holds_object, is_object, object_members, whole_number
-from wayline.model.lines import LINE_VALUES, PAYLOAD_FIELDS, RESPONSE_QUARANTINE, RESPONSES, SOURCE_SYSTEM, TRANSPORT_TYPES
+from wayline.model.lines import (
+    LINE_VALUES,
+    PAYLOAD_FIELDS,
+    RESPONSE_QUARANTINE,
+    RESPONSES,
+    SOURCE_SYSTEM,
+    TRANSPORT_TYPES,
+)
 from wayline.operators.ranking import latest_per_key
+from wayline.session import spread
 from wayline.sources.tables import read_table
 from wayline.storage.warehouse import Warehouse
 
@@ -46,7 +54,7 @@ def each_once(responses: DataFrame) -> DataFrame:
 
 
 def explode_members(responses: DataFrame) -> DataFrame:
-    """One row per member of each usable body, as the struct `member`.
+    """One row per member of each usable body, as the struct `member` with its `position`.
 
     No response is lost. An unusable one gives a member without a name, whose
     text is the body, and an empty object gives a null member.
@@ -54,7 +62,7 @@ def explode_members(responses: DataFrame) -> DataFrame:
     absent = F.lit(None).cast("string")
     unusable = F.array(F.struct(absent.alias("name"), F.col("body").alias("text"), absent.alias("shape")))
     members = F.coalesce(F.when(has_good_status(), object_members(F.col("body"))), unusable)
-    return responses.select(*(name for name in responses.columns if name != "body"), F.explode_outer(members).alias("member"))
+    return responses.select("*", F.posexplode_outer(members).alias("position", "member")).drop("body")
 
 
 def is_unusable_member() -> Column:
@@ -66,7 +74,7 @@ def flatten(responses: DataFrame) -> DataFrame:
 
     Entries have a `pk_line_id` and typed values. Unusable and empty responses
     each give a row without one. Whatever is refused has a `reason` and keeps
-    its `raw_text`.
+    its `raw_text`. `opens_response` marks the first row of each response.
     """
     member = F.col("member")
     # Coming out of a generator, the fields are parsed once however often later filters use them.
@@ -94,6 +102,7 @@ def flatten(responses: DataFrame) -> DataFrame:
         "ds",
         "url",
         "fetched_at",
+        (F.coalesce("position", F.lit(0)) == 0).alias("opens_response"),
         member["name"].alias("pk_line_id"),
         *(value.alias(column) for column, value in typed.items()),
         delivered["transport_type"].alias("raw_type"),
@@ -104,8 +113,8 @@ def flatten(responses: DataFrame) -> DataFrame:
 
 
 def refusals(flattened: DataFrame) -> DataFrame:
-    """The rows for the quarantine."""
-    return flattened.where(F.col("reason").isNotNull()).select(RESPONSE_QUARANTINE.columns)
+    """The rows for the quarantine, once however often their response landed."""
+    return flattened.where(F.col("reason").isNotNull()).select(RESPONSE_QUARANTINE.columns).distinct()
 
 
 def latest_entries(flattened: DataFrame, *, per_day: bool) -> DataFrame:
@@ -137,7 +146,8 @@ def lines_extract(spark: SparkSession, data_dir: str, source_system: str = SOURC
 def response_status_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run date, how many responses are usable, and so whether a load may proceed."""
     verdict = F.when(~has_good_status(), "bad_status").when(is_object(F.col("body")), "usable").otherwise("bad_body")
-    judged = read_table(spark, data_dir, RESPONSES).select("ds", "response_id", verdict.alias("verdict")).distinct()
+    responses = spread(read_table(spark, data_dir, RESPONSES))
+    judged = responses.select("ds", "response_id", verdict.alias("verdict")).distinct()
     counts = [F.count_if(F.col("verdict") == name).alias(name) for name in ("usable", "bad_status", "bad_body")]
     return judged.groupBy("ds").agg(F.count("*").alias("responses"), *counts).withColumn("proceed", F.col("usable") > 0)
 
@@ -150,5 +160,5 @@ def lines_quarantine(spark: SparkSession, data_dir: str, warehouse_dir: str | No
     responses = read_table(spark, data_dir, RESPONSES)
     run_dates = [row.ds for row in responses.select("ds").distinct().collect()]
     quarantine = Warehouse.at(spark, warehouse_dir).table(RESPONSE_QUARANTINE)
-    quarantine.replace_days(refusals(flatten(responses)).distinct(), run_dates)
+    quarantine.replace_days(refusals(flatten(spread(responses))), run_dates)
     return quarantine.read(run_dates).drop("raw_text")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wayline.model.lines import LINE_VALUES, LINES, RESPONSES
 from wayline.plans.lines.extract import explode_members, flatten, has_good_status, is_unusable_member, latest_entries
+from wayline.session import spread
 from wayline.sources.tables import local_rows, read_table
 from wayline.storage.scratch import save
 
@@ -15,7 +16,7 @@ _BY_LINE = Window.partitionBy("pk_line_id").orderBy("ds")
 
 
 def _answered(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, RESPONSES).where(has_good_status())
+    return spread(read_table(spark, data_dir, RESPONSES).where(has_good_status()))
 
 
 def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

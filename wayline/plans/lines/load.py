@@ -8,25 +8,24 @@ be started again with nothing but the same arguments.
 from __future__ import annotations
 
 import logging
-import time
-from collections.abc import Callable
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass
 from datetime import date, datetime
-from typing import TypeVar
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayline.errors import NoUsableResponse, RefusedInput, StepFailed
+from wayline.errors import NoUsableResponse
 from wayline.functions.dates import days_from, utc_now
-from wayline.model.lines import LINES, RESPONSE_QUARANTINE, RESPONSES, RUN_AUDIT, SOURCE_SYSTEM, STAGED_LINES, STAGING_TABLE
+from wayline.model.lines import LINES, RESPONSE_QUARANTINE, RUN_AUDIT, SOURCE_SYSTEM, STAGED_LINES, STAGING_TABLE
 from wayline.operators.ranking import latest_per_key
-from wayline.operators.skew import lookup
 from wayline.operators.upsert import merge_into
 from wayline.plans.lines import extract
+from wayline.plans.lines.audit import RunOutcome, record_outcomes, run_outcomes
 from wayline.plans.lines.staging import TRANSFORMED_TAG, load_staging_table
-from wayline.sources.tables import local_rows, read_table
+from wayline.retries import Retries
+from wayline.session import spread
+from wayline.sources.landing import read_responses
+from wayline.sources.tables import open_warehouse
 from wayline.storage.catalog import register
 from wayline.storage.staging import STAGING_TAG, StagingArea
 from wayline.storage.warehouse import Warehouse
@@ -41,36 +40,17 @@ ONE_OFF_RUN_TIME = datetime(2022, 12, 26)
 # The tag of the judged entries, from which the quarantine, the staged files and the audit are all derived.
 RAW_TAG = "raw"
 
-Result = TypeVar("Result")
-
-
-@dataclass(frozen=True)
-class RunOutcome:
-    """What the run of one date did; the fields are the columns of the audit table."""
-
-    ds: date
-    status: str
-    extracted: int
-    rejected: int
-    staged: int
-    inserted: int
-    updated: int
-    retained: int
-    total_rows: int
-
 
 @dataclass(frozen=True)
 class LineLoad:
     """Loads responses of the line service into a warehouse's lines table.
 
-    A step that fails is tried again up to `retries` times, `retry_delay`
-    seconds apart. Every step replaces its own output, so a retry doubles nothing.
+    Every step replaces its own output, so a retry doubles nothing.
     """
 
     warehouse: Warehouse
     source_system: str = SOURCE_SYSTEM
-    retries: int = 3
-    retry_delay: float = 0.0
+    retries: Retries = Retries()
 
     def run_once(self, responses: DataFrame, run_time: datetime | None = None) -> int:
         """Load the last delivered values of every line, whatever their run date. Returns the number of lines.
@@ -78,16 +58,16 @@ class LineLoad:
         Without a status-200 response, raises `NoUsableResponse` before anything is written.
         """
         run_time = run_time or utc_now()
-        run_dates = [run_time.date()]
+        run_dates, attempt = [run_time.date()], self.retries.attempt
         if responses.where(extract.has_good_status()).isEmpty():
             raise NoUsableResponse("no response has status 200")
         with self.warehouse.staging_area(LINES.name) as area:
-            judged = self._attempt(self.extract, area, responses)
-            self._attempt(self.quarantine, judged, area.run_dates(RAW_TAG))
+            judged = attempt(self.extract, area, responses)
+            attempt(self.quarantine, judged, area.run_dates(RAW_TAG))
             winners = extract.latest_entries(judged, per_day=False).withColumn("ds", F.lit(run_time.date()))
-            staged = self._attempt(self.stage, area, winners, run_dates, run_time)
-            _, loaded = self._attempt(self.merge, staged)
-            self._attempt(self.clean_up, area, run_dates)
+            staged = attempt(self.stage, area, winners, run_dates, run_time)
+            _, loaded = attempt(self.merge, staged)
+            attempt(self.clean_up, area, run_dates)
         return loaded
 
     def run_date(self, responses: DataFrame, run_date: date) -> RunOutcome:
@@ -102,27 +82,29 @@ class LineLoad:
         row matters, and the destination is rewritten once rather than once per date.
         A date without a usable response is recorded as skipped and changes nothing.
         """
-        run_dates = days_from(first, last)
+        run_dates, attempt = days_from(first, last), self.retries.attempt
         with self.warehouse.staging_area(LINES.name) as area:
-            judged = self._attempt(self.extract, area, responses.where(F.col("ds").between(first, last)))
-            self._attempt(self.quarantine, judged, run_dates)
-            staged = self._attempt(self.stage, area, extract.latest_entries(judged, per_day=True), run_dates, None)
-            last_staged = latest_per_key(staged, LINES.key, ["ds"]) if first < last else staged
-            before, _ = self._attempt(self.merge, last_staged)
-            outcomes = self._attempt(self.audit, judged, staged, before, run_dates)
-            self._attempt(self.clean_up, area, run_dates)
+            judged = attempt(self.extract, area, responses.where(F.col("ds").between(first, last)))
+            attempt(self.quarantine, judged, run_dates)
+            staged = attempt(self.stage, area, extract.latest_entries(judged, per_day=True), run_dates)
+            before, _ = attempt(self.merge, latest_per_key(staged, LINES.key, ["ds"]) if first < last else staged)
+            outcomes = attempt(run_outcomes, judged, staged, before, run_dates)
+            attempt(record_outcomes, self.warehouse, outcomes)
+            attempt(self.clean_up, area, run_dates)
         return outcomes
 
     def extract(self, area: StagingArea, responses: DataFrame) -> DataFrame:
-        """Parse every body once, into files per run date."""
-        judged = extract.flatten(extract.each_once(responses))
+        """Parse every body where it is read, into files per run date. Copies fall away in the later steps."""
+        judged = extract.flatten(spread(responses))
         area.replace(RAW_TAG, judged)
         return area.read(RAW_TAG, judged.schema)
 
     def quarantine(self, judged: DataFrame, run_dates: list[date]) -> None:
         self.warehouse.table(RESPONSE_QUARANTINE).replace_days(extract.refusals(judged), run_dates)
 
-    def stage(self, area: StagingArea, entries: DataFrame, run_dates: list[date], run_time: datetime | None) -> DataFrame:
+    def stage(
+        self, area: StagingArea, entries: DataFrame, run_dates: list[date], run_time: datetime | None = None
+    ) -> DataFrame:
         """Write the entries as dated files, which fixes their row ids, and load these into the staging table."""
         rows = extract.with_provenance(entries, self.source_system).select(STAGED_LINES.columns)
         area.replace(TRANSFORMED_TAG, rows)
@@ -131,91 +113,38 @@ class LineLoad:
 
     def merge(self, staged: DataFrame) -> tuple[DataFrame, int]:
         """Merge into the destination, created if absent. Returns its earlier rows and the number of lines merged."""
-        lines = self.warehouse.table(LINES).create_if_absent()
+        lines = self.warehouse.table(LINES)
         before = lines.read()
         return before, merge_into(lines, staged).source_rows
 
-    def audit(self, judged: DataFrame, staged: DataFrame, before: DataFrame, run_dates: list[date]) -> list[RunOutcome]:
-        """Record each date's outcome, replacing the record of an earlier run of that date."""
-        outcomes = _outcomes(judged, staged, before, run_dates)
-        recorded = local_rows(self.warehouse.spark, map(astuple, outcomes), RUN_AUDIT.schema)
-        runs = self.warehouse.table(RUN_AUDIT)
-        runs.overwrite(runs.read().where(~F.col("ds").isin(run_dates)).unionByName(recorded))
-        return outcomes
-
     def clean_up(self, area: StagingArea, run_dates: list[date]) -> None:
         for run_date in run_dates:
-            dropped = area.drop_staging_table(run_date)
-            purged = area.purge(run_date, [TRANSFORMED_TAG, RAW_TAG])
-            log.info("%s: staging table dropped: %s; files purged: %s", run_date, dropped, purged)
-
-    def _attempt(self, step: Callable[..., Result], *arguments: object) -> Result:
-        failures = 0
-        while True:
-            try:
-                return step(*arguments)
-            except (RefusedInput, AnalysisException, ValueError):
-                raise
-            except Exception as error:
-                failures += 1
-                if failures > self.retries:
-                    raise StepFailed(f"step '{step.__name__}' failed {failures} times") from error
-                log.warning("step '%s' failed and will be retried: %s", step.__name__, error)
-                time.sleep(self.retry_delay)
-
-
-def _outcomes(judged: DataFrame, staged: DataFrame, before: DataFrame, run_dates: list[date]) -> list[RunOutcome]:
-    """The counts that merging the dates one after the other would give."""
-    refused = F.col("reason").isNotNull()
-    deliveries = judged.groupBy("ds").agg(
-        F.count_if(extract.is_entry() | ~refused).alias("usable"),
-        F.count_if(extract.is_entry()).alias("extracted"),
-        F.count_if(extract.is_entry() & refused).alias("rejected"),
-    )
-    # A line is inserted on the first date that stages it. From then on it is one row to update.
-    stored_rows = before.groupBy("pk_line_id").agg(F.count("*").alias("stored_rows"))
-    staged_before = F.col("ds") > F.min("ds").over(Window.partitionBy("pk_line_id"))
-    matches = (
-        lookup(staged.select("pk_line_id", "ds"), stored_rows, ["pk_line_id"], "left")
-        .select("ds", F.coalesce("stored_rows", staged_before.cast("bigint")).alias("matched"))
-        .groupBy("ds")
-        .agg(F.count("*").alias("staged"), F.count_if(F.col("matched") == 0).alias("inserted"), F.sum("matched").alias("updated"))
-    )
-    counts = {row.ds: row for row in deliveries.join(matches, "ds", "left").fillna(0).collect()}
-
-    outcomes, total_rows = [], before.count()
-    for run_date in run_dates:
-        row = counts.get(run_date)
-        if row and row.usable:
-            retained, total_rows = total_rows - row.updated, total_rows + row.inserted
-            figures = (row.extracted, row.rejected, row.staged, row.inserted, row.updated, retained)
-            outcomes.append(RunOutcome(run_date, "loaded", *figures, total_rows))
-        else:
-            outcomes.append(RunOutcome(run_date, "skipped", 0, 0, 0, 0, 0, total_rows, total_rows))
-        log.info("%s", outcomes[-1])
-    return outcomes
-
-
-def warehouse_with_lines(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Warehouse:
-    """The warehouse, whose lines table starts out as the data folder's if it has none."""
-    warehouse = Warehouse.at(spark, warehouse_dir)
-    warehouse.seeded(LINES, read_table(spark, data_dir, LINES))
-    return warehouse
+            log.info("%s: removed %s", run_date, area.clean_up(run_date, [TRANSFORMED_TAG, RAW_TAG]))
 
 
-def _load_if_answered(warehouse: Warehouse, responses: DataFrame, run_time: datetime) -> None:
+def _load_if_answered(warehouse: Warehouse, responses: DataFrame, run_time: datetime, strict: bool) -> None:
     try:
-        LineLoad(warehouse).run_once(responses, run_time)
+        log.info("%d lines loaded", LineLoad(warehouse).run_once(responses, run_time))
     except NoUsableResponse as refusal:
+        if strict:
+            raise
         log.warning("nothing was loaded: %s", refusal)
 
 
 def lines_extract_and_load(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_time: datetime = ONE_OFF_RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    run_time: datetime = ONE_OFF_RUN_TIME,
+    landing_dir: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
-    """The lines table after one load of all responses."""
-    warehouse = warehouse_with_lines(spark, data_dir, warehouse_dir)
-    _load_if_answered(warehouse, read_table(spark, data_dir, RESPONSES), run_time)
+    """The lines table after one load of all responses.
+
+    If the service never answered with status 200 the table stays as it is, and with `strict` the job fails.
+    """
+    warehouse = open_warehouse(spark, data_dir, warehouse_dir, LINES)
+    _load_if_answered(warehouse, read_responses(warehouse, data_dir, landing_dir), run_time, strict)
     return warehouse.table(LINES).read()
 
 
@@ -224,25 +153,27 @@ def lines_first_load(
     data_dir: str,
     warehouse_dir: str | None = None,
     run_time: datetime = ONE_OFF_RUN_TIME,
+    landing_dir: str | None = None,
     database: str | None = None,
 ) -> DataFrame:
-    """Create the documented, partitioned lines table and fill it. With `database`, name it in the catalog too."""
+    """Create the documented, partitioned lines table, fill it, and name it in the catalog's `database`."""
     warehouse = Warehouse.at(spark, warehouse_dir)
     warehouse.table(LINES).create_if_absent()
-    _load_if_answered(warehouse, read_table(spark, data_dir, RESPONSES), run_time)
+    _load_if_answered(warehouse, read_responses(warehouse, data_dir, landing_dir), run_time, strict=False)
     lines = warehouse.table(LINES).create_if_absent()
-    if database:
-        register(lines, database)
+    register(lines, database)
     return lines.read()
 
 
 def lines_daily_run(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_date: date = FIRST_RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    run_date: date = FIRST_RUN_DATE,
+    landing_dir: str | None = None,
 ) -> DataFrame:
     """The lines table after the scheduled run of one date."""
-    warehouse = warehouse_with_lines(spark, data_dir, warehouse_dir)
-    LineLoad(warehouse).run_date(read_table(spark, data_dir, RESPONSES), run_date)
-    return warehouse.table(LINES).read()
+    return lines_backfill(spark, data_dir, warehouse_dir, run_date, run_date, landing_dir)
 
 
 def lines_backfill(
@@ -251,10 +182,12 @@ def lines_backfill(
     warehouse_dir: str | None = None,
     first: date = FIRST_RUN_DATE,
     last: date = LAST_RUN_DATE,
+    landing_dir: str | None = None,
 ) -> DataFrame:
     """The lines table after the runs of all dates from `first` to `last`."""
-    warehouse = warehouse_with_lines(spark, data_dir, warehouse_dir)
-    LineLoad(warehouse).run_dates(read_table(spark, data_dir, RESPONSES), first, last)
+    warehouse = open_warehouse(spark, data_dir, warehouse_dir, LINES)
+    responses = read_responses(warehouse, data_dir, landing_dir, days_from(first, last))
+    LineLoad(warehouse).run_dates(responses, first, last)
     return warehouse.table(LINES).read()
 
 
@@ -264,8 +197,9 @@ def lines_run_summary(
     warehouse_dir: str | None = None,
     first: date = FIRST_RUN_DATE,
     last: date = LAST_RUN_DATE,
+    landing_dir: str | None = None,
 ) -> DataFrame:
     """Run the dates from `first` to `last` and return their stored audit rows."""
-    warehouse = warehouse_with_lines(spark, data_dir, warehouse_dir)
-    LineLoad(warehouse).run_dates(read_table(spark, data_dir, RESPONSES), first, last)
+    warehouse = Warehouse.at(spark, warehouse_dir)
+    lines_backfill(spark, data_dir, warehouse.location, first, last, landing_dir)
     return warehouse.table(RUN_AUDIT).read().where(F.col("ds").between(first, last)).drop("status")

@@ -12,12 +12,9 @@ from wayline.functions.dates import days_from, midnight
 from wayline.functions.expressions import all_that_apply, or_zero
 from wayline.model.lines import LINE_VALUES, LINES, STAGED_LINES
 from wayline.operators.ranking import latest_per_key
-from wayline.operators.skew import lookup
 from wayline.operators.upsert import MergeResult, merge_into
-from wayline.plans.lines.load import warehouse_with_lines
 from wayline.plans.lines.staging import is_mergeable, judge_staged, split_staged
-from wayline.sources.tables import local_rows, read_table
-from wayline.storage.scratch import materialize
+from wayline.sources.tables import local_rows, open_warehouse, read_table
 from wayline.storage.table import NO_DAY, StoredTable
 from wayline.storage.warehouse import Warehouse
 
@@ -33,7 +30,7 @@ def merge_batches(warehouse: Warehouse, staged: DataFrame) -> MergeResult:
     judged, run_dates = split_staged(warehouse, staged)
     rows = judged.where(is_mergeable()).withColumn("load_timestamp", midnight("ds"))
     last_staged = latest_per_key(rows, LINES.key, ["ds"]) if len(run_dates) > 1 else rows
-    return merge_into(warehouse.table(LINES).create_if_absent(), last_staged)
+    return merge_into(warehouse.table(LINES), last_staged)
 
 
 def _batch(spark: SparkSession, data_dir: str, run_date: date | None) -> DataFrame:
@@ -44,7 +41,7 @@ def _batch(spark: SparkSession, data_dir: str, run_date: date | None) -> DataFra
 
 def lines_merge_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The lines table after all staged batches are merged into it."""
-    warehouse = warehouse_with_lines(spark, data_dir, warehouse_dir)
+    warehouse = open_warehouse(spark, data_dir, warehouse_dir, LINES)
     merge_batches(warehouse, read_table(spark, data_dir, STAGED_LINES))
     return warehouse.table(LINES).read()
 
@@ -86,8 +83,8 @@ def lines_partition_refresh(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Merge one batch, and report per load day its rows before and after and whether its files were rewritten."""
-    warehouse = warehouse_with_lines(spark, data_dir, warehouse_dir)
-    before = warehouse.table(LINES)
+    warehouse = open_warehouse(spark, data_dir, warehouse_dir, LINES)
+    before = warehouse.table(LINES).create_if_absent()
     result = merge_batches(warehouse, _batch(spark, data_dir, run_date))
     after = warehouse.table(LINES)
     rows_before, rows_after = _rows_by_day(before), _rows_by_day(after)
@@ -95,7 +92,7 @@ def lines_partition_refresh(
         (
             None if day == NO_DAY else date.fromisoformat(day),
             rows_before.get(day, 0),
-            result.updated_by_day.get(day, 0),
+            result.replaced_by_day.get(day, 0),
             rows_after.get(day, 0),
             before.writes_by_day.get(day) != after.writes_by_day.get(day),
         )
@@ -108,10 +105,10 @@ def lines_partition_refresh(
 def lines_latest_per_key(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Repair a lines table that holds keys more than once: store the newest row of each, and count what went."""
     lines = read_table(spark, data_dir, LINES)
-    repeated = lines.groupBy("pk_line_id").agg((F.count("*") - 1).alias("rows_removed")).where(F.col("rows_removed") > 0)
+    surplus = lines.groupBy("pk_line_id").agg((F.count("*") - 1).alias("rows_removed")).where("rows_removed > 0")
     repaired = Warehouse.at(spark, warehouse_dir).table(LINES)
-    repaired.overwrite(materialize(latest_per_key(lines, LINES.key, STORED_ORDER), "newest-lines"))
-    return lookup(repaired.read(), repeated, LINES.key, "left").select(*LINES.columns, or_zero("rows_removed"))
+    repaired.overwrite(latest_per_key(lines, LINES.key, STORED_ORDER))
+    return repaired.read().join(surplus, "pk_line_id", "left").select(*LINES.columns, or_zero("rows_removed"))
 
 
 def lines_by_public_number(
@@ -126,5 +123,5 @@ def lines_by_public_number(
 
     Only those days' folders are opened, and within them clustering lets Parquet skip other numbers.
     """
-    lines = warehouse_with_lines(spark, data_dir, warehouse_dir).table(LINES)
+    lines = open_warehouse(spark, data_dir, warehouse_dir, LINES).table(LINES).create_if_absent()
     return lines.read(days_from(first, last)).where(F.col("line_public_number").isin(*numbers))

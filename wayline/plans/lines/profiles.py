@@ -55,7 +55,8 @@ def owner_network_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # Routes and public numbers are both counted without repeats, so each gets a grouping set of its own.
     route = ["route_owner", "line_planning_number"]
-    parts = in_levels.groupingSets([group + route, [*group, "line_public_number"]], *group, *route, "line_public_number").agg(
+    number = ["line_public_number"]
+    parts = in_levels.groupingSets([group + route, group + number], *group, *route, *number).agg(
         F.count("*").alias("lines"), (F.min("line_direction") == F.max("line_direction")).alias("one_way")
     )
     is_route = F.col("route_owner").isNotNull()

@@ -42,7 +42,9 @@ def load_staging_table(area: StagingArea, run_dates: Iterable[date], run_time: d
     return files.where(lacks_required()).select(STAGED_LINES.columns)
 
 
-def staged_files_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, loads: int = 2) -> DataFrame:
+def staged_files_load(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, loads: int = 2
+) -> DataFrame:
     """Write each run date's rows as Parquet files, load them into its staging table and return all those tables.
 
     Rows that lack a required value go to the quarantine. Loading is repeated
@@ -96,7 +98,7 @@ def split_staged(warehouse: Warehouse, staged: DataFrame, *, strict: bool = Fals
     """
     judged = judge_staged(staged)
     if strict and (refused := judged.where(~is_mergeable()).groupBy("verdict").count().collect()):
-        raise RefusedInput("staged rows were refused: " + ", ".join(f"{n} {verdict}" for verdict, n in sorted(refused)))
+        raise RefusedInput(f"staged rows were refused: {dict(sorted(refused))}")
     saved = save(judged, "judged-lines", run_dates=F.collect_set("ds"))
     run_dates = sorted(saved.figures["run_dates"])
     warehouse.table(STAGING_QUARANTINE).replace_days(saved.rows.where(~is_mergeable()), run_dates)

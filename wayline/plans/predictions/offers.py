@@ -12,8 +12,8 @@ from wayline.functions.geo import distance_km, with_points
 from wayline.model.rides import BOOKINGS, CONFIRMATIONS, PREFERENCE_LEVELS, USERS, level_column
 from wayline.operators.skew import lookup
 from wayline.plans.predictions.learning import learn_and_score
-from wayline.plans.rides.users import trips_per_user
-from wayline.sources.rides import is_live, live_trips
+from wayline.session import spread
+from wayline.sources.rides import by_user, is_live, live_trips, trips_per_user
 from wayline.sources.tables import read_table
 
 _CAR_SEATS = 8
@@ -21,7 +21,7 @@ _PLAUSIBLE_AGES = (16, 100)
 
 
 def _located(trips: DataFrame) -> DataFrame:
-    return with_points(trips).withColumn("km", distance_km(F.col("departure"), F.col("arrival")))
+    return with_points(spread(trips)).withColumn("km", distance_km(F.col("departure"), F.col("arrival")))
 
 
 def _offer_features() -> dict[str, Column]:

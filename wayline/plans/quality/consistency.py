@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from wayline.model.rides import BOOKINGS, STEPS, TRIPS, USERS
 from wayline.model.spec import TableSpec
 from wayline.operators.skew import lookup
-from wayline.plans.rides.bookings import expected_price, steps_by_id
-from wayline.sources.rides import by_trip, is_live, once
+from wayline.sources.rides import by_trip, expected_price, is_live, once, steps_by_id
 from wayline.sources.tables import read_table
 
 
@@ -25,7 +24,9 @@ def trips_without_steps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def booking_step_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bookings whose step belongs to another trip than the booked one."""
-    bookings = read_table(spark, data_dir, BOOKINGS).select("pk_booking_id", "fk_step_id", F.col("fk_trip_id").alias("booked_trip_id"))
+    bookings = read_table(spark, data_dir, BOOKINGS).select(
+        "pk_booking_id", "fk_step_id", F.col("fk_trip_id").alias("booked_trip_id")
+    )
     return (
         lookup(bookings, steps_by_id(spark, data_dir).drop("step_price"), ["fk_step_id"])
         .where(F.col("booked_trip_id") != F.col("step_trip_id"))
@@ -36,7 +37,7 @@ def booking_step_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def booking_price_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bookings whose total is not their step's price times their seats. An amount beyond 64 bits shows as null."""
-    bookings = read_table(spark, data_dir, BOOKINGS).select("pk_booking_id", "fk_step_id", "number_of_seats", "total_price")
+    bookings = read_table(spark, data_dir, BOOKINGS).drop("fk_trip_id", "fk_passenger_id")
     return (
         lookup(bookings, steps_by_id(spark, data_dir).drop("step_trip_id"), ["fk_step_id"])
         .select("pk_booking_id", "fk_step_id", "total_price", expected_price().alias("expected_price"))
@@ -66,13 +67,12 @@ def timestamp_order_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users and trips that were updated or deleted before they were created, once per offending column."""
 
     def too_early(spec: TableSpec) -> DataFrame:
+        row = [F.lit(spec.name).alias("table_name"), F.col(spec.primary_key).alias("row_id"), "created_at_date"]
         return (
             read_table(spark, data_dir, spec)
-            .unpivot([spec.primary_key, "created_at_date"], ["last_updated_at_date", "deleted_at_date"], "column_name", "found_at")
+            .unpivot(row, ["last_updated_at_date", "deleted_at_date"], "column_name", "found_at")
             .where(F.col("found_at") < F.col("created_at_date"))
-            .select(
-                F.lit(spec.name).alias("table_name"), F.col(spec.primary_key).alias("row_id"), "column_name", "created_at_date", "found_at"
-            )
+            .select("table_name", "row_id", "column_name", "created_at_date", "found_at")
         )
 
     return too_early(USERS).union(too_early(TRIPS))

@@ -11,23 +11,12 @@ from wayline.model.rides import BOOKING_FEED, BOOKINGS, STEPS, TRIPS, USERS
 from wayline.operators.admission import admit_in_order
 from wayline.operators.ranking import top_per_group
 from wayline.operators.skew import lookup
-from wayline.plans.rides.trips import seats_taken_per_step
-from wayline.sources.rides import ROUTE, by_trip, is_live, live_trips, once
+from wayline.sources.rides import ROUTE, by_trip, by_user, is_live, live_trips, once, seats_taken_per_step, steps_by_id
 from wayline.sources.tables import read_table
 
 
-def steps_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Steps under the key by which bookings name them, with their own trip and price."""
-    return read_table(spark, data_dir, STEPS).select(
-        F.col("pk_step_id").alias("fk_step_id"),
-        F.col("fk_trip_id").alias("step_trip_id"),
-        F.col("price_per_seat").alias("step_price"),
-    )
-
-
-def expected_price() -> Column:
-    """What a booking joined to `steps_by_id` should cost; null if that does not fit 64 bits."""
-    return F.try_multiply("step_price", "number_of_seats")
+def _totals() -> list[Column]:
+    return [F.count("*").alias("bookings"), F.sum("number_of_seats").alias("seats"), F.sum("total_price").alias("paid")]
 
 
 def booking_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,13 +24,13 @@ def booking_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     bookings = read_table(spark, data_dir, BOOKINGS)
     trip_columns = ["fk_driver_id", "departure_country", "arrival_country", "departure_date"]
     trips = by_trip(read_table(spark, data_dir, TRIPS), *trip_columns, (~is_live()).alias("trip_deleted"))
-    passengers = read_table(spark, data_dir, USERS).select(
-        F.col("pk_user_id").alias("fk_passenger_id"), F.col("last_name").alias("passenger_last_name")
-    )
+    users = read_table(spark, data_dir, USERS)
+    passengers = by_user(users, "fk_passenger_id", F.col("last_name").alias("passenger_last_name"))
     # The narrowest table is joined first, so that the text columns cross as few shuffles as possible.
+    dimensions = {"fk_step_id": steps_by_id(spark, data_dir), "fk_passenger_id": passengers, "fk_trip_id": trips}
     facts = once(bookings)
-    for key, dimension in ("fk_step_id", steps_by_id(spark, data_dir)), ("fk_passenger_id", passengers), ("fk_trip_id", trips):
-        facts = lookup(facts.select("pk_booking_id", *facts.drop("pk_booking_id").columns), dimension, [key], keys_from=bookings)
+    for key, dimension in dimensions.items():
+        facts = lookup(facts, dimension, [key], keys_from=bookings)
     return facts.select(
         "pk_booking_id",
         "fk_trip_id",
@@ -64,7 +53,7 @@ def passenger_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     per_step = (
         lookup(once(bookings), own_steps, ["fk_step_id", "fk_trip_id"], "left_semi", keys_from=bookings)
         .groupBy("fk_passenger_id", "fk_trip_id", "fk_step_id")
-        .agg(F.count("*").alias("bookings"), F.sum("number_of_seats").alias("seats"), F.sum("total_price").alias("paid"))
+        .agg(*_totals())
     )
     journeys = per_step.groupBy("fk_passenger_id", "fk_trip_id").agg(
         F.sum("bookings").alias("num_bookings"),
@@ -120,7 +109,11 @@ def top_routes_per_country(spark: SparkSession, data_dir: str, k: int = 5) -> Da
         live_trips(spark, data_dir)
         .join(riders, "pk_trip_id", "left")
         .groupBy(*ROUTE)
-        .agg(F.count("*").alias("num_trips"), F.avg("price_per_seat").alias("avg_price"), F.sum(or_zero("riders")).alias("num_riders"))
+        .agg(
+            F.count("*").alias("num_trips"),
+            F.avg("price_per_seat").alias("avg_price"),
+            F.sum(or_zero("riders")).alias("num_riders"),
+        )
     )
     country, *rest_of_route = ROUTE
     ranked = top_per_group(routes, [country], [F.desc("num_trips"), *rest_of_route], k, "route_rank")
@@ -130,13 +123,14 @@ def top_routes_per_country(spark: SparkSession, data_dir: str, k: int = 5) -> Da
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bookings of live trips by departure country, arrival country and month, with every subtotal."""
     bookings = read_table(spark, data_dir, BOOKINGS)
-    trips = by_trip(live_trips(spark, data_dir), "departure_country", "arrival_country", month_of("departure_date").alias("departure_month"))
+    month = month_of("departure_date").alias("departure_month")
+    trips = by_trip(live_trips(spark, data_dir), "departure_country", "arrival_country", month)
     dimensions = trips.columns[1:]
     # Rows are reduced to one per cell and passenger before the cube multiplies them by eight.
     per_passenger = (
         lookup(once(bookings), trips, ["fk_trip_id"], keys_from=bookings)
         .groupBy(*dimensions, "fk_passenger_id")
-        .agg(F.count("*").alias("bookings"), F.sum("number_of_seats").alias("seats"), F.sum("total_price").alias("paid"))
+        .agg(*_totals())
     )
     return per_passenger.cube(*dimensions).agg(
         F.sum("bookings").alias("num_bookings"),
@@ -157,13 +151,15 @@ def booking_seat_admission(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("pk_booking_id", "fk_step_id", "number_of_seats", F.struct("received_at", "feed_id").alias("turn"))
     )
     steps = read_table(spark, data_dir, STEPS).select("pk_step_id", "fk_trip_id")
+    offers = by_trip(live_trips(spark, data_dir), F.col("number_of_seats").alias("offered"))
     offered, taken = F.col("offered"), F.coalesce("load", F.lit(0))
+    free = F.when(offered > taken, offered - taken).otherwise(0)
     free_seats = (
-        lookup(steps, by_trip(live_trips(spark, data_dir), F.col("number_of_seats").alias("offered")), ["fk_trip_id"])
+        lookup(steps, offers, ["fk_trip_id"])
         .join(seats_taken_per_step(bookings), "pk_step_id", "left")
-        .select(F.col("pk_step_id").alias("fk_step_id"), F.when(offered > taken, offered - taken).otherwise(0).alias("free"))
+        .select(F.col("pk_step_id").alias("fk_step_id"), free.alias("free"))
     )
-    decided = admit_in_order(
-        lookup(requests, free_seats, ["fk_step_id"], keys_from=feed), "fk_step_id", turn="turn", size="number_of_seats", capacity="free"
+    queued = lookup(requests, free_seats, ["fk_step_id"], keys_from=feed)
+    return admit_in_order(queued, "fk_step_id", turn="turn", size="number_of_seats", capacity="free").select(
+        "pk_booking_id", "fk_step_id", "number_of_seats", "admitted", F.col("capacity_left").alias("seats_left")
     )
-    return decided.select("pk_booking_id", "fk_step_id", "number_of_seats", "admitted", F.col("capacity_left").alias("seats_left"))

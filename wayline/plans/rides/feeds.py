@@ -16,8 +16,8 @@ from wayline.operators.constraints import broken_constraint, fill_defaults
 from wayline.operators.ranking import latest_per_key
 from wayline.operators.skew import lookup
 from wayline.operators.upsert import merge_into, newer_than_stored
-from wayline.plans.rides.bookings import expected_price, steps_by_id
-from wayline.sources.tables import read_table
+from wayline.sources.rides import by_trip, by_user, expected_price, steps_by_id
+from wayline.sources.tables import open_warehouse, read_table
 from wayline.storage.scratch import materialize, save
 from wayline.storage.warehouse import Warehouse
 
@@ -42,7 +42,7 @@ def apply_versions(warehouse: Warehouse, spec: TableSpec, feed_spec: TableSpec,
     checked = fill_defaults(feed, spec).withColumn("reason", broken_constraint(spec))
     _quarantine(warehouse, feed_spec, checked.where(F.col("reason").isNotNull()))
 
-    table = warehouse.table(spec).create_if_absent()
+    table = warehouse.table(spec)
     candidates = latest_per_key(checked.where(F.col("reason").isNull()), spec.key, [_VERSION, "feed_id"])
     changes = save(newer_than_stored(candidates.select(spec.columns), table.read(), spec.key, _VERSION), "changes")
     try:
@@ -51,9 +51,10 @@ def apply_versions(warehouse: Warehouse, spec: TableSpec, feed_spec: TableSpec,
         changes.discard()
 
 
-def _upserted(spark: SparkSession, data_dir: str, warehouse_dir: str | None, spec: TableSpec, feed_spec: TableSpec) -> DataFrame:
-    warehouse = Warehouse.at(spark, warehouse_dir)
-    warehouse.seeded(spec, read_table(spark, data_dir, spec))
+def _upserted(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None, spec: TableSpec, feed_spec: TableSpec
+) -> DataFrame:
+    warehouse = open_warehouse(spark, data_dir, warehouse_dir, spec)
     apply_versions(warehouse, spec, feed_spec, read_table(spark, data_dir, feed_spec))
     return warehouse.table(spec).read()
 
@@ -76,7 +77,9 @@ def user_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_defaults(feed, USERS).select("feed_id", "pk_user_id", *defaulted, "num_defaulted")
 
 
-def judge_bookings(feed: DataFrame, stored: DataFrame, trips: DataFrame, steps: DataFrame, users: DataFrame) -> DataFrame:
+def judge_bookings(
+    feed: DataFrame, stored: DataFrame, trips: DataFrame, steps: DataFrame, users: DataFrame
+) -> DataFrame:
     """Each delivered booking with its `outcome`: 'appended', or the first rule that it breaks.
 
     `steps` is as `steps_by_id` gives them. Free seats are not checked here.
@@ -90,9 +93,9 @@ def judge_bookings(feed: DataFrame, stored: DataFrame, trips: DataFrame, steps:
     )
     known = {
         "pk_booking_id": deliveries,
-        "fk_trip_id": trips.select(F.col("pk_trip_id").alias("fk_trip_id"), F.lit(True).alias("trip_exists")),
+        "fk_trip_id": by_trip(trips, F.lit(True).alias("trip_exists")),
         "fk_step_id": steps,
-        "fk_passenger_id": users.select(F.col("pk_user_id").alias("fk_passenger_id"), F.lit(True).alias("passenger_exists")),
+        "fk_passenger_id": by_user(users, "fk_passenger_id", F.lit(True).alias("passenger_exists")),
     }
     rows = complete
     for key, dimension in known.items():
@@ -118,11 +121,11 @@ def bookings_validated_append(spark: SparkSession, data_dir: str, warehouse_dir:
 
     Outcomes refer to the stored table, so a second run finds its own bookings already stored.
     """
-    warehouse = Warehouse.at(spark, warehouse_dir)
-    bookings = warehouse.seeded(BOOKINGS, read_table(spark, data_dir, BOOKINGS))
+    warehouse = open_warehouse(spark, data_dir, warehouse_dir, BOOKINGS)
+    bookings = warehouse.table(BOOKINGS)
     trips, users = read_table(spark, data_dir, TRIPS), read_table(spark, data_dir, USERS)
-    feed = read_table(spark, data_dir, BOOKING_FEED)
-    judged = materialize(judge_bookings(feed, bookings.read(), trips, steps_by_id(spark, data_dir), users), "judged-bookings")
+    feed, steps = read_table(spark, data_dir, BOOKING_FEED), steps_by_id(spark, data_dir)
+    judged = materialize(judge_bookings(feed, bookings.read(), trips, steps, users), "judged-bookings")
 
     accepted = F.col("outcome") == "appended"
     _quarantine(warehouse, BOOKING_FEED, judged.where(~accepted).withColumnRenamed("outcome", "reason"))

@@ -13,10 +13,18 @@ from wayline.functions.geo import distance_km, with_points
 from wayline.model.rides import BOOKINGS, STEPS, TRIP_FEED, TRIPS, USERS
 from wayline.operators.ranking import top_per_group
 from wayline.operators.skew import find_hot_keys, lookup, with_neighbour
-from wayline.sources.rides import ARRIVAL_PLACE, DEPARTURE_PLACE, ROUTE, is_live, is_verified, live_trips, once
-from wayline.sources.tables import read_table
+from wayline.session import spread
+from wayline.sources.rides import (
+    ARRIVAL_PLACE,
+    DEPARTURE_PLACE,
+    ROUTE,
+    is_live,
+    is_verified,
+    live_trips,
+    seats_taken_per_step,
+)
+from wayline.sources.tables import open_warehouse, read_table
 from wayline.storage.scratch import materialize
-from wayline.storage.warehouse import Warehouse
 
 
 def trips_by_departure_range(
@@ -30,19 +38,20 @@ def trips_by_departure_range(
 
     The trips are stored by departure day if the warehouse lacks them, and only the asked days are opened.
     """
-    trips = Warehouse.at(spark, warehouse_dir).seeded(TRIPS, read_table(spark, data_dir, TRIPS))
+    trips = open_warehouse(spark, data_dir, warehouse_dir, TRIPS).table(TRIPS).create_if_absent()
     departure = at_time(F.col("departure_date"), F.col("departure_time"))
     lead_minutes = F.floor(seconds_between(F.col("created_at_date"), departure) / 60).cast("bigint")
     return (
         trips.read(days_from(first, last))
         .where(is_live())
-        .select("pk_trip_id", "departure_country", "departure_date", departure.alias("departure_ts"), lead_minutes.alias("lead_minutes"))
+        .withColumns({"departure_ts": departure, "lead_minutes": lead_minutes})
+        .select("pk_trip_id", "departure_country", "departure_date", "departure_ts", "lead_minutes")
     )
 
 
 def trip_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip's end points as numbers, the straight distance between them and the price per kilometre."""
-    located = with_points(read_table(spark, data_dir, TRIPS))
+    located = with_points(spread(read_table(spark, data_dir, TRIPS)))
     return located.withColumn("distance_km", distance_km(F.col("departure"), F.col("arrival"))).select(
         "pk_trip_id",
         *(F.col(end)[axis].alias(f"{end}_{axis}") for end in ("departure", "arrival") for axis in ("lat", "lon")),
@@ -100,12 +109,6 @@ def trip_step_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def seats_taken_per_step(bookings: DataFrame) -> DataFrame:
-    """`pk_step_id` and the `load` that its bookings put on it. Bookings of fewer than one seat take none."""
-    seated = once(bookings.where(F.col("number_of_seats") > 0))
-    return seated.groupBy(F.col("fk_step_id").alias("pk_step_id")).agg(F.sum("number_of_seats").alias("load"))
-
-
 def trip_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How full each live trip is on its busiest step and overall, and how many seats are free for the whole way."""
     load = F.coalesce("load", F.lit(0))
@@ -176,5 +179,6 @@ def return_trip_pairs(spark: SparkSession, data_dir: str, max_stay_days: int = 3
     return (
         lookup(outward, ways_back, key, "left")
         .withColumn("back", first_back)
-        .select("pk_trip_id", "fk_driver_id", F.col("back.trip").alias("return_trip_id"), (F.col("back.day") - day).alias("stay_days"))
+        .withColumns({"return_trip_id": F.col("back.trip"), "stay_days": F.col("back.day") - day})
+        .select("pk_trip_id", "fk_driver_id", "return_trip_id", "stay_days")
     )

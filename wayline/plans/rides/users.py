@@ -2,23 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayline.functions.dates import day_of, month_of, months_apart
 from wayline.functions.expressions import or_zero
 from wayline.model.rides import BOOKINGS, PREFERENCE_LEVELS, TRIPS, USERS, level_column
 from wayline.operators.skew import lookup
-from wayline.sources.rides import by_trip, is_live, is_verified, live_trips, once, rides_between
+from wayline.sources.rides import by_trip, is_live, is_verified, live_trips, once, rides_between, trips_per_user
 from wayline.sources.tables import read_table
 
 
-def trips_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`pk_user_id` and `num_trips` of everyone who ever published a trip, withdrawn or not."""
-    trips = read_table(spark, data_dir, TRIPS)
-    return trips.groupBy(F.col("fk_driver_id").alias("pk_user_id")).agg(F.count("*").alias("num_trips"))
-
-
 def user_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user as 'driver', 'passenger', 'both' or 'neither', with the counts that decide it."""
     bookings = (
@@ -42,7 +36,8 @@ def verified_driver_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, USERS)
         .where(is_live() & is_verified())
         .join(trips_per_user(spark, data_dir), "pk_user_id", "left")
-        .select("pk_user_id", "email", "created_at_date", or_zero("num_trips"), F.col("num_trips").isNotNull().alias("is_driver"))
+        .select("pk_user_id", "email", "created_at_date", or_zero("num_trips"))
+        .withColumn("is_driver", F.col("num_trips") > 0)
     )
 
 
@@ -61,7 +56,11 @@ def driver_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("fk_driver_id", "fk_passenger_id")
         .agg((F.min("fk_trip_id") < F.max("fk_trip_id")).alias("came_back"), F.sum("total_price").alias("paid"))
         .groupBy("fk_driver_id")
-        .agg(F.count("*").alias("num_passengers"), F.count_if("came_back").alias("repeat_passengers"), F.sum("paid").alias("revenue"))
+        .agg(
+            F.count("*").alias("num_passengers"),
+            F.count_if("came_back").alias("repeat_passengers"),
+            F.sum("paid").alias("revenue"),
+        )
     )
     return offers.join(demand, "fk_driver_id", "left").select(*offers.columns, *map(or_zero, demand.columns[1:]))
 
@@ -69,7 +68,8 @@ def driver_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def soft_delete_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each deleted user, the live trips after the deletion that they still drive or have booked."""
     bookings, trips = read_table(spark, data_dir, BOOKINGS), live_trips(spark, data_dir)
-    deleted = read_table(spark, data_dir, USERS).where(~is_live()).select("pk_user_id", day_of("deleted_at_date").alias("deleted_on"))
+    users = read_table(spark, data_dir, USERS)
+    deleted = users.where(~is_live()).select("pk_user_id", day_of("deleted_at_date").alias("deleted_on"))
     is_open = F.col("departure_date") > F.col("deleted_on")
 
     driven = by_trip(trips, F.col("fk_driver_id").alias("pk_user_id"), "departure_date")
@@ -114,7 +114,11 @@ def signup_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
         active_months.join(users, "pk_user_id")
         .where(F.col("month") >= F.col("cohort_month"))
         .groupBy("cohort_month", months_apart(F.col("cohort_month"), F.col("month")).alias("month_offset"))
-        .agg(F.count("*").alias("active_users"), F.count_if("drove").alias("active_drivers"), F.count_if("rode").alias("active_passengers"))
+        .agg(
+            F.count("*").alias("active_users"),
+            F.count_if("drove").alias("active_drivers"),
+            F.count_if("rode").alias("active_passengers"),
+        )
     )
     sizes = users.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
     return activity.join(sizes, "cohort_month").select(
@@ -137,12 +141,12 @@ def preference_match(spark: SparkSession, data_dir: str) -> DataFrame:
         levels = [F.col(level_column(preference)).alias(f"{role}_{preference}") for preference in PREFERENCE_LEVELS]
         rides = lookup(rides, users.select(F.col("pk_user_id").alias(role), *levels), [role], keys_from=source)
 
-    pairs = [
-        F.struct(F.lit(preference).alias("preference"), *(F.col(f"{role}_{preference}").alias(f"{role}_level") for role in sources))
-        for preference in PREFERENCE_LEVELS
-    ]
+    def pair(preference: str) -> Column:
+        levels = [F.col(f"{role}_{preference}").alias(f"{role}_level") for role in sources]
+        return F.struct(F.lit(preference).alias("preference"), *levels)
+
     return (
-        rides.select(F.inline(F.array(*pairs)), "rides")
+        rides.select(F.inline(F.array(*map(pair, PREFERENCE_LEVELS))), "rides")
         .groupBy("preference", "driver_level", "passenger_level")
         .agg(F.sum("rides").alias("num_rides"))
         .withColumn("share", F.col("num_rides") / F.sum("num_rides").over(Window.partitionBy("preference")))

@@ -7,6 +7,7 @@ bad, as a record with the columns of `line_responses`.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,8 @@ from wayline.functions.expressions import any_null
 from wayline.functions.json_text import parse_object
 from wayline.model.lines import BY_RUN_DATE, RESPONSES, RUN_DATE
 from wayline.model.spec import STRING, Field, TableSpec
-from wayline.sources.files import MAX_BATCH_BYTES, file_stream
+from wayline.sources.tables import MAX_BATCH_BYTES, file_stream, read_table
+from wayline.storage.files import Folder
 from wayline.storage.warehouse import Warehouse
 
 DAMAGED_RECORDS = TableSpec(
@@ -47,7 +49,8 @@ class Landed:
 def to_records(responses: DataFrame) -> DataFrame:
     """Responses as `ds` and a JSON `value`. Times keep their microseconds."""
     record = F.struct(*(column.name for column in _RECORD_FIELDS))
-    return responses.select("ds", F.to_json(record, {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}).alias("value"))
+    options = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    return responses.select("ds", F.to_json(record, options).alias("value"))
 
 
 def land(records: DataFrame, landing: str) -> None:
@@ -72,7 +75,7 @@ def _split(lines: DataFrame) -> Landed:
     records = lines.where(F.trim("value") != "").select(
         "ds", "value", F.col("_metadata.file_path").alias("file_name"), F.explode(F.array(texts)).alias("texts")
     )
-    typed = records.withColumns({column.name: F.col("texts")[column.name].try_cast(column.type) for column in _RECORD_FIELDS})
+    typed = records.withColumns({name: F.col("texts")[name].try_cast(RESPONSES[name].type) for name in names})
     damaged = any_null(RESPONSES.required)
     for name in names:
         damaged |= F.col("texts")[name].isNotNull() & F.col(name).isNull()
@@ -82,8 +85,25 @@ def _split(lines: DataFrame) -> Landed:
     )
 
 
+def _intact_responses(warehouse: Warehouse, landing: str, run_dates: list[date] | None = None) -> DataFrame:
+    """The responses landed for the run dates, or for all. Their damaged lines replace these dates' quarantine."""
+    if run_dates is None:
+        folders = Folder(warehouse.spark, landing).names()
+        run_dates = [date.fromisoformat(name.removeprefix("ds=")) for name in folders]
+    landed, wanted = read_landing(warehouse.spark, landing), F.col("ds").isin(run_dates)
+    warehouse.table(DAMAGED_RECORDS).replace_days(landed.damaged.where(wanted), run_dates)
+    return landed.responses.where(wanted)
+
+
 def ingest_landing(warehouse: Warehouse, landing: str) -> DataFrame:
     """Each landed response once, with its number of `copies`. Damaged lines are quarantined with their file."""
-    landed = read_landing(warehouse.spark, landing)
-    warehouse.table(DAMAGED_RECORDS).overwrite(landed.damaged)
-    return landed.responses.groupBy(RESPONSES.columns).agg(F.count("*").alias("copies"))
+    return _intact_responses(warehouse, landing).groupBy(RESPONSES.columns).agg(F.count("*").alias("copies"))
+
+
+def read_responses(
+    warehouse: Warehouse, data_dir: str, landing_dir: str | None, run_dates: list[date] | None = None
+) -> DataFrame:
+    """What a load works on: the landing zone if there is one, or else the data folder's table of responses."""
+    if landing_dir:
+        return _intact_responses(warehouse, landing_dir, run_dates)
+    return read_table(warehouse.spark, data_dir, RESPONSES)

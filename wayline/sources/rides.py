@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayline.functions.expressions import all_of
-from wayline.model.rides import BOOKINGS, CONFIRMATIONS, TRIPS
+from wayline.model.rides import BOOKINGS, CONFIRMATIONS, STEPS, TRIPS
 from wayline.operators.skew import lookup
 from wayline.sources.tables import read_table
 
@@ -39,6 +39,37 @@ def by_trip(trips: DataFrame, *columns: str | Column) -> DataFrame:
     return trips.select(F.col("pk_trip_id").alias("fk_trip_id"), *columns)
 
 
+def by_user(users: DataFrame, role: str, *columns: str | Column) -> DataFrame:
+    """Columns of users under the key `role`, by which another table names them."""
+    return users.select(F.col("pk_user_id").alias(role), *columns)
+
+
+def steps_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Steps under the key by which bookings name them, with their own trip and price."""
+    return read_table(spark, data_dir, STEPS).select(
+        F.col("pk_step_id").alias("fk_step_id"),
+        F.col("fk_trip_id").alias("step_trip_id"),
+        F.col("price_per_seat").alias("step_price"),
+    )
+
+
+def expected_price() -> Column:
+    """What a booking joined to `steps_by_id` should cost; null if that does not fit 64 bits."""
+    return F.try_multiply("step_price", "number_of_seats")
+
+
+def seats_taken_per_step(bookings: DataFrame) -> DataFrame:
+    """`pk_step_id` and the `load` that its bookings put on it. Bookings of fewer than one seat take none."""
+    seated = once(bookings.where(F.col("number_of_seats") > 0))
+    return seated.groupBy(F.col("fk_step_id").alias("pk_step_id")).agg(F.sum("number_of_seats").alias("load"))
+
+
+def trips_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`pk_user_id` and `num_trips` of everyone who ever published a trip, withdrawn or not."""
+    trips = read_table(spark, data_dir, TRIPS)
+    return trips.groupBy(F.col("fk_driver_id").alias("pk_user_id")).agg(F.count("*").alias("num_trips"))
+
+
 def rides_between(spark: SparkSession, data_dir: str) -> DataFrame:
     """`passenger`, `driver` and their number of `rides`: different live trips on which one drove the other."""
     bookings = read_table(spark, data_dir, BOOKINGS)

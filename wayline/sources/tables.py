@@ -7,11 +7,15 @@ from collections.abc import Iterable, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from wayline.model.spec import TableSpec
 from wayline.storage.files import Folder
 from wayline.storage.table import StoredTable
+from wayline.storage.warehouse import Warehouse
+
+MAX_BATCH_BYTES = 64 * 2**30
 
 
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
@@ -20,13 +24,41 @@ def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame
     So every report runs both on raw exports and on a warehouse that the loading
     jobs maintain. The declared schema spares a job for inferring it.
     """
+    rows = _find_table(spark, data_dir, spec)
+    if rows is None:
+        raise FileNotFoundError(f"{data_dir} holds neither {spec.name}.parquet nor a stored table {spec.name}")
+    return rows
+
+
+def open_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | None, spec: TableSpec) -> Warehouse:
+    """The warehouse of a job that changes a table. Until it is stored there, the table is the data folder's, if any."""
+    warehouse = Warehouse.at(spark, warehouse_dir)
+    rows = _find_table(spark, data_dir, spec)
+    return warehouse if rows is None else warehouse.starting_with(spec, rows)
+
+
+def _find_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame | None:
     export = Folder(spark, f"{data_dir}/{spec.name}.parquet")
     if export.exists():
-        return spark.read.schema(spec.schema).parquet(export.path).select(spec.columns)
+        return spark.read.schema(spec.schema).parquet(export.path).selectExpr(spec.columns)
     stored = StoredTable(spark, f"{data_dir}/{spec.name}", spec)
-    if not stored.exists:
-        raise FileNotFoundError(f"{data_dir} holds neither {spec.name}.parquet nor a stored table {spec.name}")
-    return stored.read()
+    return stored.read() if stored.exists else None
+
+
+def file_stream(spark: SparkSession, schema: StructType, max_batch_bytes: int) -> DataStreamReader:
+    """A reader that takes a backlog in batches of bounded size, and skips no file for being old."""
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", max_batch_bytes).option("maxFileAge", "36500d")
+
+
+def follow_table(
+    spark: SparkSession, data_dir: str, spec: TableSpec, max_batch_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
+    """A stream of the rows in `<data_dir>/<name>.parquet` and, if that is a folder, of the files that arrive in it."""
+    if not Folder(spark, f"{data_dir}/{spec.name}.parquet").exists():
+        raise FileNotFoundError(f"{data_dir} holds no {spec.name}.parquet to follow")
+    # Spark follows a single file only when it is named by a pattern.
+    pattern = f"{data_dir}/{{{spec.name}.parquet}}"
+    return file_stream(spark, spec.schema, max_batch_bytes).parquet(pattern)
 
 
 def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from wayline.model.spec import Field
 from wayline.storage.table import NO_DAY, WRITE_ID, StoredTable
 
@@ -15,15 +17,18 @@ def _column(field: Field) -> str:
     return f"{field.name} {field.type.simpleString()}{default} COMMENT {_text(field.description)}"
 
 
-def register(table: StoredTable, database: str) -> str:
+def register(table: StoredTable, database: str | None = None) -> str:
     """Point the view `<database>.<table name>` at the table's version, and return that name.
 
     The view has the declared columns with their descriptions, and the table's
     description and labels. It selects the version's partitions from an
     external table over all written folders, so replacing the view moves SQL
-    readers to the new version in one step.
+    readers to the new version in one step. Without `database`, each warehouse
+    gets one of its own, named after a hash of its location.
     """
     spark, spec = table.spark, table.spec
+    warehouse = table.folder.path.rsplit("/", 1)[0]
+    database = database or f"wayline_{hashlib.sha256(warehouse.encode()).hexdigest()[:12]}"
     view, files = f"`{database}`.{spec.name}", f"`{database}`.{spec.name}_files"
     day = spec.partitioning.name if spec.partitioning else None
     properties = {**spec.labels, "clustered_by": ",".join(spec.cluster_by)}
@@ -33,7 +38,7 @@ def register(table: StoredTable, database: str) -> str:
     columns = [*map(_column, spec.fields), f"{WRITE_ID} string"]
     if day and day not in spec.columns:
         columns.append(f"{day} date")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_text(table.folder.path.rsplit('/', 1)[0])}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_text(warehouse)}")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {files} ({', '.join(columns)}) USING parquet "
         f"PARTITIONED BY ({WRITE_ID}{f', {day}' if day else ''}) LOCATION {_text(table.data_path)} {documentation}"

@@ -15,13 +15,16 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = str(path).rstrip("/")
-        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._path = self._to_path(self.path)
+        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._locate(str(path))
         self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def _locate(self, path: str) -> None:
+        self.path = path.rstrip("/")
+        self._path = self._to_path(self.path)
+
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path}/{name}")
+        return _Subfolder(self, name)
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -59,12 +62,20 @@ class Folder:
         return OwnFolder(self, f"{prefix}{uuid.uuid4().hex}")
 
 
-class OwnFolder(Folder):
-    """A folder that this run created. It is the only kind that the library can remove."""
+class _Subfolder(Folder):
+    """Shares its parent's connection to the file system."""
 
     def __init__(self, parent: Folder, name: str):
-        super().__init__(parent.spark, f"{parent.path}/{name}")
+        self.spark, self._to_path, self._fs = parent.spark, parent._to_path, parent._fs
         self.name = name
+        self._locate(f"{parent.path}/{name}")
+
+
+class OwnFolder(_Subfolder):
+    """A folder that this run created. It is the only kind that the library can remove."""
+
+    def __init__(self, parent: Folder, name: str):
+        super().__init__(parent, name)
         if self.exists():
             raise FileExistsError(self.path)
         self._fs.mkdirs(self._path)

@@ -59,6 +59,6 @@ class StagingArea:
         """Delete one run date's files under each tag, and return the tags that really had some."""
         return [tag for tag in tags if self._folder.remove_inside(tag, f"ds={run_date}")]
 
-    def drop_staging_table(self, run_date: date) -> bool:
-        """Drop one run date's staging table. Returns False if there was none."""
-        return bool(self.purge(run_date, [STAGING_TAG]))
+    def clean_up(self, run_date: date, tags: Iterable[str]) -> list[str]:
+        """Drop a run date's staging table and purge its files under `tags`. Returns the tags of what really went."""
+        return self.purge(run_date, [STAGING_TAG, *tags])

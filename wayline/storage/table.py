@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from wayline.errors import ConcurrentWrite
 from wayline.model.spec import DATE, TableSpec
 from wayline.operators.constraints import conform
+from wayline.session import cores, has_small_input, session_settings
 from wayline.storage.files import Folder
 
 WRITE_ID = "write_id"
@@ -31,6 +32,9 @@ WRITE_ID = "write_id"
 # Spark's folder name for a null partition value. It also stands for the whole of an unpartitioned table.
 NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
+# A small write spends its time opening a file per day, so up to this many tasks share its days.
+_SMALL_WRITE_TASKS = 16
+
 Day = date | str | None
 
 
@@ -43,9 +47,12 @@ class StoredTable:
 
     A write fails with `ConcurrentWrite` if someone else committed since the
     handle was opened, so a read-modify-write cannot lose their change.
+
+    A table that does not exist yet reads as its `initial` rows, or else as
+    empty. The first write creates it.
     """
 
-    def __init__(self, spark: SparkSession, location: str, spec: TableSpec):
+    def __init__(self, spark: SparkSession, location: str, spec: TableSpec, initial: DataFrame | None = None):
         self.spark = spark
         self.spec = spec
         self.folder = Folder(spark, location)
@@ -56,6 +63,7 @@ class StoredTable:
         self.definition: dict = state.get("definition", {})
         self.writes_by_day: dict[str, list[str]] = state.get("writes_by_day", {})
         self.progress: dict[str, int] = state.get("progress", {})
+        self._initial = None if self.exists else initial
         self._scans: dict[tuple[str, ...], DataFrame] = {}
         if self.exists and _structure(self.definition) != _structure(_definition(spec)):
             raise ValueError(f"the table at {location} has other columns or partitioning than {spec.name}")
@@ -69,14 +77,18 @@ class StoredTable:
         return f"{self.folder.path}/data"
 
     def create_if_absent(self) -> StoredTable:
-        """Store the table's definition with no rows. An existing table is left as it is."""
-        if not self.exists:
+        """Store the table's definition and its initial rows. An existing table is left as it is."""
+        if self._initial is not None:
+            self.overwrite(self._initial)
+        elif not self.exists:
             self._commit({})
         return self
 
     def read(self, days: Iterable[Day] | None = None) -> DataFrame:
         """The table's rows. With `days`, the folders of other days are not even listed."""
         names = self.writes_by_day if days is None else {_day_name(day) for day in days}
+        if self._initial is not None:
+            return self._initial if days is None else self._initial.where(self.day().isin(*names))
         paths = tuple(sorted(self._path(write, day) for day in names for write in self.writes_by_day.get(day, ())))
         if paths not in self._scans:
             self._scans[paths] = self._scan(paths)
@@ -93,6 +105,7 @@ class StoredTable:
 
     def replace_days(self, rows: DataFrame, days: Iterable[Day], progress: Mapping[str, int] | None = None) -> None:
         """Replace the given days with `rows`. Days left without rows disappear; all others keep their files."""
+        self._store_initial_rows()
         replaced = {_day_name(day) for day in days}
         written = self._write(rows)
         if strays := sorted(set(written) - replaced):
@@ -102,6 +115,7 @@ class StoredTable:
 
     def append(self, rows: DataFrame, progress: Mapping[str, int] | None = None) -> None:
         """Add rows without rewriting any."""
+        self._store_initial_rows()
         added = {day: self.writes_by_day.get(day, []) + writes for day, writes in self._write(rows).items()}
         self._commit(self.writes_by_day | added, progress)
 
@@ -118,6 +132,10 @@ class StoredTable:
         live = {self._path(write, day) for day, writes in self.writes_by_day.items() for write in writes}
         return [path for path in found if path not in live]
 
+    def _store_initial_rows(self) -> None:
+        if self._initial is not None:
+            self.create_if_absent()
+
     def _path(self, write: str, day: str) -> str:
         path = f"{self.data_path}/{WRITE_ID}={write}"
         return f"{path}/{self.spec.partitioning.name}={day}" if self.spec.partitioning else path
@@ -125,11 +143,15 @@ class StoredTable:
     def _scan(self, paths: tuple[str, ...]) -> DataFrame:
         spec = self.spec
         if not paths:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.type).alias(f.name) for f in spec.fields))
+            return self.spark.range(0).limit(0).selectExpr([f"NULL AS {name}" for name in spec.columns]).to(spec.schema)
         schema = spec.schema.add(WRITE_ID, T.StringType())
         if spec.partitioning and spec.partitioning.name not in spec.columns:
             schema = schema.add(spec.partitioning.name, DATE)
-        return self.spark.read.schema(schema).option("basePath", self.data_path).parquet(*paths).select(spec.columns)
+        reader = self.spark.read.schema(schema).option("basePath", self.data_path)
+        # Left to itself, Spark starts a task for every folder that it lists.
+        listing_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores(self.spark))}
+        with session_settings(self.spark, listing_tasks):
+            return reader.parquet(*paths).selectExpr(spec.columns)
 
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
         """Write `rows` to a new folder, and return that write for each day that it holds."""
@@ -154,7 +176,7 @@ class StoredTable:
         if not self._versions.publish_text(f"{state['version']:012d}.json", json.dumps(state, indent=1)):
             raise ConcurrentWrite(f"{self.folder.path} has changed since it was opened")
         self.version, self.definition, self.writes_by_day, self.progress = state.values()
-        self._scans = {}
+        self._initial, self._scans = None, {}
 
 
 def _laid_out(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -167,6 +189,9 @@ def _laid_out(rows: DataFrame, spec: TableSpec) -> DataFrame:
     if spec.partitioning:
         rows = rows.withColumn(spec.partitioning.name, spec.partitioning.day())
         order.insert(0, spec.partitioning.name)
+        if has_small_input(rows):
+            tasks = min(cores(rows.sparkSession), _SMALL_WRITE_TASKS)
+            return rows.repartition(tasks, spec.partitioning.name).sortWithinPartitions(*order)
     if not spec.cluster_by:
         return rows.hint("rebalance", *order)
     order += [name for name in spec.key if name not in order]

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,26 +15,27 @@ from wayline.storage.table import StoredTable
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The destination of a job. It holds no state of its own, so any process can open it."""
+    """The destination of a job. All that it knows is on storage, so any process can open it."""
 
     spark: SparkSession
     location: str
+    initial_rows: Mapping[str, DataFrame] = field(default_factory=dict)
 
     @classmethod
     def at(cls, spark: SparkSession, location: str | None) -> Warehouse:
         """The warehouse at `location`, or without one a new, empty warehouse in scratch space."""
         return cls(spark, location or scratch_folder(spark, "warehouse").path)
 
+    def starting_with(self, spec: TableSpec, rows: DataFrame) -> Warehouse:
+        """The same warehouse, in which a table holds `rows` for as long as it has not been stored.
+
+        This takes over an existing table without copying it first: the first change stores it.
+        """
+        return replace(self, initial_rows={**self.initial_rows, spec.name: rows})
+
     def table(self, spec: TableSpec) -> StoredTable:
         """The latest version of a table. Opening a table writes nothing."""
-        return StoredTable(self.spark, f"{self.location}/{spec.name}", spec)
-
-    def seeded(self, spec: TableSpec, rows: DataFrame) -> StoredTable:
-        """The table, which starts out as `rows` if it does not exist yet."""
-        table = self.table(spec)
-        if not table.exists:
-            table.overwrite(rows)
-        return table
+        return StoredTable(self.spark, f"{self.location}/{spec.name}", spec, self.initial_rows.get(spec.name))
 
     def staging_area(self, dataset: str) -> StagingArea:
         return StagingArea(self.spark, f"{self.location}/_staging", dataset)

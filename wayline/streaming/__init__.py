@@ -3,5 +3,6 @@
 None of them has a watermark: feeds deliver rows days late, and every row must
 count. Their results depend neither on arrival order, nor on where batches are
 cut, nor on restarts. Each job's `start` takes streaming DataFrames from any
-source and resumes from the progress saved in its warehouse.
+source and resumes from the progress saved in its warehouse. So a `stream_*`
+function that is given the same `warehouse_dir` again reads only the new files.
 """

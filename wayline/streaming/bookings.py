@@ -19,7 +19,6 @@ from wayline.storage.scratch import save
 from wayline.storage.warehouse import Warehouse
 from wayline.streaming.changelog import Changelog
 from wayline.streaming.job import StreamJob
-from wayline.streaming.replay import replay
 
 # A cancellation alerts the bookings received from this long before it to this long after it.
 ALERT_BEFORE = timedelta(hours=48)
@@ -80,7 +79,7 @@ class BookingRevenue(StreamJob):
         self._counted = Changelog(warehouse, COUNTED_BOOKINGS)
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
-        return self.each_batch(feed.dropna().select("pk_booking_id", "feed_id", "fk_trip_id", "number_of_seats", "total_price"), self.apply)
+        return self.each_batch(feed.dropna().drop("received_at", "fk_step_id", "fk_passenger_id"), self.apply)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Change the totals, then note what was counted.
@@ -151,7 +150,8 @@ class CancellationAlerts(StreamJob):
             .withColumn("slot", F.explode(F.sequence(time_slot(earliest, slot_length), time_slot(latest, slot_length))))
             .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(self._lanes - 1))))
         )
-        alerts = bookings.join(cancellations, ["pk_trip_id", "slot", "lane"]).where(F.col("booked_at").between(earliest, latest))
+        nearby = bookings.join(cancellations, ["pk_trip_id", "slot", "lane"])
+        alerts = nearby.where(F.col("booked_at").between(earliest, latest))
         return alerts.select(CANCELLATION_ALERTS.columns).writeStream.format("parquet").option("path", self._path)
 
     def result(self) -> DataFrame:
@@ -160,9 +160,9 @@ class CancellationAlerts(StreamJob):
 
 def stream_booking_revenue(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The totals per country and departure day after the whole booking feed has streamed through."""
-    return replay(BookingRevenue(Warehouse.at(spark, warehouse_dir), read_table(spark, data_dir, TRIPS)), data_dir)
+    return BookingRevenue(Warehouse.at(spark, warehouse_dir), read_table(spark, data_dir, TRIPS)).follow(data_dir)
 
 
 def stream_cancellation_alerts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """All alerts after both feeds have streamed through."""
-    return replay(CancellationAlerts(Warehouse.at(spark, warehouse_dir)), data_dir)
+    return CancellationAlerts(Warehouse.at(spark, warehouse_dir)).follow(data_dir)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wayline.model.spec import BIGINT, Field, TableSpec
 from wayline.operators.ranking import latest_per_key
+from wayline.storage.table import StoredTable
 from wayline.storage.warehouse import Warehouse
 
 _BATCH_ID = Field("batch_id", BIGINT, "Batch that wrote this version of the key's row.", required=True)
@@ -31,15 +32,16 @@ class Changelog:
     def apply(self, changed: DataFrame, batch_id: int) -> None:
         table = self._warehouse.table(self._spec)
         table.append(changed.withColumn(_BATCH_ID.name, F.lit(batch_id)))
-        if sum(map(len, table.writes_by_day.values())) > self._compact_after:
+        if _writes(table) > self._compact_after:
             table.overwrite(self._latest(table.read()))
 
     def read(self, keys_of: DataFrame | None = None) -> DataFrame:
         """The current rows; with `keys_of`, only those whose key is in that DataFrame."""
-        rows = self._warehouse.table(self._spec).read()
+        table = self._warehouse.table(self._spec)
+        rows = table.read()
         if keys_of is not None:
             rows = rows.join(keys_of.select(self._key), self._key, "left_semi")
-        return self._latest(rows).drop(_BATCH_ID.name)
+        return (self._latest(rows) if _writes(table) > 1 else rows).drop(_BATCH_ID.name)
 
     def newer(self, candidates: DataFrame, order: Sequence[str]) -> DataFrame:
         """The candidates, one per key, that are greater in `order` than the key's current row, if it has one.
@@ -49,7 +51,13 @@ class Changelog:
         current = self.read(candidates)
         replaced = current.select(*self._key, F.struct(*current.columns).alias("replaced"))
         previous_order = F.struct(*(F.col("replaced")[name].alias(name) for name in order))
-        return candidates.join(replaced, self._key, "left").where(F.col("replaced").isNull() | (F.struct(*order) > previous_order))
+        is_newer = F.col("replaced").isNull() | (F.struct(*order) > previous_order)
+        return candidates.join(replaced, self._key, "left").where(is_newer)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self._key, [_BATCH_ID.name])
+
+
+def _writes(table: StoredTable) -> int:
+    """The number of writes that make up the table. Each holds a key at most once."""
+    return sum(map(len, table.writes_by_day.values()))

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wayline.model.spec import TableSpec
+from wayline.retries import Retries
+from wayline.sources.tables import MAX_BATCH_BYTES, follow_table
 from wayline.storage.scratch import scratch_folder
 from wayline.storage.warehouse import Warehouse
 
@@ -38,9 +40,21 @@ class StreamJob(ABC):
         writer = self.writer(*streams).option("checkpointLocation", self.warehouse.checkpoint(self.name))
         return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
-    def catch_up(self, *streams: DataFrame) -> None:
-        """Process what has arrived since the last run, and wait for it."""
-        self.start(*streams).awaitTermination()
+    def catch_up(self, *streams: DataFrame, retries: Retries = Retries()) -> DataFrame:
+        """Process what has arrived since the saved progress, and return the result.
+
+        A stream that stops with a failure is resumed from that progress.
+        """
+
+        def stream() -> None:
+            self.start(*streams).awaitTermination()
+
+        retries.attempt(stream)
+        return self.result()
+
+    def follow(self, data_dir: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+        """Catch up on the files of the input tables in a data folder. They are read where they are."""
+        return self.catch_up(*(follow_table(self.warehouse.spark, data_dir, s, max_batch_bytes) for s in self.inputs))
 
     def each_batch(self, rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
         """A sink that hands `apply` the new or updated rows of each batch, and the batch's number.

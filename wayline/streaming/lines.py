@@ -10,12 +10,12 @@ from wayline.model.lines import LINES, RESPONSE_QUARANTINE, RESPONSES, SOURCE_SY
 from wayline.model.spec import BIGINT, BOOLEAN, DOUBLE, TIMESTAMP, Field, TableSpec
 from wayline.operators.upsert import merge_into
 from wayline.plans.lines import extract
-from wayline.plans.lines.load import warehouse_with_lines
+from wayline.sources.landing import DAMAGED_RECORDS, stream_landing
+from wayline.sources.tables import open_warehouse
 from wayline.storage.scratch import save
 from wayline.storage.warehouse import Warehouse
 from wayline.streaming.changelog import Changelog
 from wayline.streaming.job import StreamJob, first_occurrences
-from wayline.streaming.replay import replay
 
 LINE_DELIVERIES = TableSpec(
     name="line_deliveries",
@@ -60,20 +60,38 @@ class LinesUpsert(StreamJob):
             newer = self._deliveries.newer(extract.latest_entries(judged, per_day=False), extract.DELIVERY_ORDER)
             winners = save(extract.with_provenance(newer.drop("replaced"), self._source_system), "winners")
         if winners.count:
-            lines = self.warehouse.table(LINES).create_if_absent()
-            merge_into(lines, winners.rows.withColumn("load_timestamp", F.col("fetched_at")))
+            merge_into(self.warehouse.table(LINES), winners.rows.withColumn("load_timestamp", F.col("fetched_at")))
             self._deliveries.apply(winners.rows, batch_id)
         winners.discard()
 
     def _quarantine(self, refused: DataFrame) -> None:
         quarantine = self.warehouse.table(RESPONSE_QUARANTINE)
         known = quarantine.read().select("response_id").distinct()
-        quarantine.append(refused.distinct().join(known, "response_id", "left_anti"))
+        quarantine.append(refused.join(known, "response_id", "left_anti"))
 
     def result(self) -> DataFrame:
         return self.warehouse.table(LINES).read()
 
 
+class DamagedRecords(StreamJob):
+    """Quarantines the lines of landed files that are no response record."""
+
+    name = "damaged_records"
+    inputs = (DAMAGED_RECORDS,)
+
+    def writer(self, damaged: DataFrame) -> DataStreamWriter:
+        return self.each_batch(damaged, self.apply)
+
+    def apply(self, damaged: DataFrame, batch_id: int) -> None:
+        """The rows commit together with the batch's number, so a repeated batch is recognised."""
+        quarantine = self.warehouse.table(DAMAGED_RECORDS)
+        if quarantine.progress.get(self.name, -1) < batch_id:
+            quarantine.append(damaged, progress={self.name: batch_id})
+
+    def result(self) -> DataFrame:
+        return self.warehouse.table(DAMAGED_RECORDS).read()
+
+
 class ResponseHealth(StreamJob):
     """Keeps failure rates of the line service in sliding one-hour windows."""
 
@@ -104,11 +122,18 @@ class ResponseHealth(StreamJob):
         return Changelog(self.warehouse, RESPONSE_HEALTH).read()
 
 
-def stream_lines_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """The lines table after all responses have streamed into it."""
-    return replay(LinesUpsert(warehouse_with_lines(spark, data_dir, warehouse_dir)), data_dir)
+def stream_lines_upsert(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
+    """The lines table after all responses, of the landing zone or else of the data folder, have streamed into it."""
+    warehouse = open_warehouse(spark, data_dir, warehouse_dir, LINES)
+    if not landing_dir:
+        return LinesUpsert(warehouse).follow(data_dir)
+    landed = stream_landing(spark, landing_dir)
+    DamagedRecords(warehouse).catch_up(landed.damaged)
+    return LinesUpsert(warehouse).catch_up(landed.responses)
 
 
 def stream_response_health(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The failure counts of every window after all responses have streamed through."""
-    return replay(ResponseHealth(Warehouse.at(spark, warehouse_dir)), data_dir)
+    return ResponseHealth(Warehouse.at(spark, warehouse_dir)).follow(data_dir)

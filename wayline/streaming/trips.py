@@ -15,7 +15,6 @@ from wayline.sources.rides import is_live
 from wayline.storage.warehouse import Warehouse
 from wayline.streaming.changelog import Changelog
 from wayline.streaming.job import StreamJob, first_occurrences
-from wayline.streaming.replay import replay
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -93,7 +92,7 @@ class TripState(StreamJob):
         current = F.struct("last_updated_at_date", "feed_id", *_CURRENT_VALUES[1:], (~is_live()).alias("is_deleted"))
         deliveries = rows.select("pk_trip_id", current.alias("delivery"))
         # A stream cannot count distinct values, so each version announces itself once, in a row of its own.
-        versions = first_occurrences(rows.select(version_key), version_key).select("pk_trip_id", F.lit(1).alias("new_version"))
+        versions = first_occurrences(rows.select(version_key), version_key).selectExpr("pk_trip_id", "1 AS new_version")
         states = (
             deliveries.unionByName(versions, allowMissingColumns=True)
             .groupBy("pk_trip_id")
@@ -152,14 +151,14 @@ class DriverSessions(StreamJob):
 
 def stream_trip_publications(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The daily counts per country after all trips have streamed through."""
-    return replay(TripPublications(Warehouse.at(spark, warehouse_dir)), data_dir)
+    return TripPublications(Warehouse.at(spark, warehouse_dir)).follow(data_dir)
 
 
 def stream_trip_state(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The state of each trip after its whole change feed has streamed through."""
-    return replay(TripState(Warehouse.at(spark, warehouse_dir)), data_dir)
+    return TripState(Warehouse.at(spark, warehouse_dir)).follow(data_dir)
 
 
 def stream_driver_sessions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Every driver's sittings after all trips have streamed through."""
-    return replay(DriverSessions(Warehouse.at(spark, warehouse_dir)), data_dir)
+    return DriverSessions(Warehouse.at(spark, warehouse_dir)).follow(data_dir)
