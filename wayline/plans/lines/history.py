@@ -11,9 +11,6 @@ from wayline.session import spread
 from wayline.sources.tables import local_rows, read_table
 from wayline.storage.scratch import save
 
-# A line has one snapshot per run date at most, so this window stays small whatever the skew of the responses.
-_BY_LINE = Window.partitionBy("pk_line_id").orderBy("ds")
-
 
 def _answered(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, RESPONSES).where(has_good_status()))
@@ -27,20 +24,22 @@ def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each version of each line, with the days from which and until which it was valid."""
-    changed = ~F.col("line").eqNullSafe(F.lag("line").over(_BY_LINE))
+    # A line has one snapshot per run date at most, so this window stays small whatever the skew of the responses.
+    by_line = Window.partitionBy("pk_line_id").orderBy("ds")
+    changed = ~F.col("line").eqNullSafe(F.lag("line").over(by_line))
     snapshots = _snapshots(spark, data_dir).withColumns(
         {
             "starts_version": changed,
-            "position": F.row_number().over(_BY_LINE),
+            "position": F.row_number().over(by_line),
             "snapshots": F.count("*").over(Window.partitionBy("pk_line_id")),
         }
     )
-    next_start = F.coalesce(F.lead("position").over(_BY_LINE), F.col("snapshots") + 1)
+    next_start = F.coalesce(F.lead("position").over(by_line), F.col("snapshots") + 1)
     return snapshots.where("starts_version").select(
         "pk_line_id",
-        F.row_number().over(_BY_LINE).alias("version_number"),
+        F.row_number().over(by_line).alias("version_number"),
         F.col("ds").alias("valid_from"),
-        F.lead("ds").over(_BY_LINE).alias("valid_to"),
+        F.lead("ds").over(by_line).alias("valid_to"),
         (next_start - F.col("position")).alias("days_seen"),
         "line.*",
     )
