@@ -7,7 +7,10 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import Tables, local_session, session_settings
+from tests.messy import messy_tables
+from tests.support import AS_ON_A_CLUSTER, Tables, local_session
+from wayline.session import session_settings
+from wayline.storage.warehouse import Warehouse
 
 
 @pytest.fixture(scope="session")
@@ -26,9 +29,17 @@ def tables(tmp_path) -> Tables:
     return Tables(tmp_path / "data")
 
 
+@pytest.fixture(scope="session")
+def messy_dir(tmp_path_factory) -> str:
+    return Tables(tmp_path_factory.mktemp("messy") / "data").put(**messy_tables())
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path) -> Warehouse:
+    return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
 @pytest.fixture
 def as_on_a_cluster(spark):
-    """Treat every table as too large to broadcast or to fit one task, so that small rows take the large-scale paths."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_ON_A_CLUSTER):
         yield

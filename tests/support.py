@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+import re
+from collections.abc import Iterable, Mapping
 from datetime import date, datetime
 from pathlib import Path
 
@@ -15,51 +15,40 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from wayline.model import lines, rides
+import wayline
+from wayline.model import INPUT_TABLES, rides
 from wayline.model.spec import TableSpec
+from wayline.portable_sql import portable_sql
+from wayline.session import get_session
 
-INPUT_TABLES = (
-    lines.RESPONSES,
-    lines.STAGED_LINES,
-    lines.LINES,
-    *rides.RIDE_MODEL.values(),
-    rides.USER_FEED,
-    rides.TRIP_FEED,
-    rides.BOOKING_FEED,
-)
+# With these settings every table counts as large, so that a few rows take the paths meant for a cluster.
+AS_ON_A_CLUSTER = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+UUID_4 = re.compile("[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}")
+
+_LIBRARY = Path(wayline.__file__).parent
+SQL_PACKAGES = {file.stem: ".".join(file.relative_to(_LIBRARY).parts[:-2]) for file in _LIBRARY.rglob("*.sql")}
 
 
 def local_session(folder: Path) -> SparkSession:
     """A session whose time zone is not UTC, to show that no result depends on it."""
-    builder = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.driver.memory", "6g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "America/Sao_Paulo")
-        .config("spark.sql.warehouse.dir", str(folder / "catalog"))
-        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "2000")
+    spark = get_session(
+        {
+            "spark.master": "local[*]",
+            "spark.driver.memory": "6g",
+            # Tests run many short queries, for which the JVM's optimizing compiler costs more than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.session.timeZone": "America/Sao_Paulo",
+            "spark.sql.warehouse.dir": str(folder / "catalog"),
+        }
     )
-    spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("FATAL")
     if not spark.conf.get("spark.checkpoint.dir", None):
         spark.sparkContext.setCheckpointDir(str(folder / "checkpoints"))
     return spark
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def arrow_table(spec: TableSpec, rows: Iterable[Mapping]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(spec.schema))
 
@@ -85,12 +74,17 @@ class Tables:
 
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "4GB", "temp_directory": ""}) as connection:
         for spec in INPUT_TABLES:
             connection.read_parquet(f"{data_dir}/{spec.name}.parquet").create_view(spec.name)
         return connection.sql(sql).to_arrow_table()
 
 
+def stated_result(job: str, data_dir: str | Path) -> pa.Table:
+    """What the job's SQL file says that it returns."""
+    return run_sql(portable_sql(SQL_PACKAGES[job], job), data_dir)
+
+
 def records(result: DataFrame | pa.Table) -> list[dict]:
     return (result.toArrow() if isinstance(result, DataFrame) else result).to_pylist()
 
@@ -101,9 +95,16 @@ def tuples(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
-    """The same columns, types and rows, in any row order. Floats may differ in their last digits."""
-    table = actual.toArrow()
+def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
+    """The same columns, types and rows, in any row order. Floats may differ in their last digits.
+
+    SQL cannot state random row ids, so `uuid_line` is compared only if it is expected.
+    """
+    table = actual.toArrow() if isinstance(actual, DataFrame) else actual
+    if "uuid_line" in table.column_names and "uuid_line" not in expected.column_names:
+        table = table.drop_columns("uuid_line")
+        assert sorted(table.column_names) == sorted(expected.column_names)
+        expected = expected.select(table.column_names)
     assert [(f.name, f.type) for f in table.schema] == [(f.name, f.type) for f in expected.schema]
     exact_first = sorted(table.column_names, key=lambda name: pa.types.is_floating(table.schema.field(name).type))
     got, wanted = tuples(table, *exact_first), tuples(expected, *exact_first)
@@ -198,7 +199,7 @@ def step(step_id: int, trip_id: int, start: str = point(50, 4), end: str = point
     return dict(zip(rides.STEPS.columns, (step_id, trip_id, start, end, price)))
 
 
-def booking(booking_id: int | None, trip_id: int, step_id: int, passenger: int | None, seats: int = 1, total: int = 10) -> dict:
+def booking(booking_id: int, trip_id: int, step_id: int, passenger: int, seats: int = 1, total: int = 10) -> dict:
     return dict(zip(rides.BOOKINGS.columns, (booking_id, trip_id, step_id, passenger, seats, total)))
 
 

@@ -12,31 +12,38 @@ from wayline.functions.json_text import parse_object
 
 EARTH_RADIUS_KM = 6371.0
 
+# The way in which nearly all points are written: just the two members, in either order, with plain decimals.
+_DECIMAL = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?"
+_TYPE, _COORDINATES = r'"type": ?"Point"', rf'"coordinates": ?\[{_DECIMAL}, ?{_DECIMAL}\]'
+_PLAIN_POINT = rf"\A\{{ ?(?:{_TYPE}, ?{_COORDINATES}|{_COORDINATES}, ?{_TYPE}) ?\}}\z"
 
-def parse_point(text: Column) -> Column:
-    """The point in a GeoJSON text, or null unless it is a Point of two numbers in range.
 
-    The ride-share model stores latitude first, unlike standard GeoJSON.
-    """
+def _coordinates(text: Column) -> Column:
+    """The numbers of a GeoJSON Point. Those of a plain one are cut out, which costs half of a JSON parse."""
+    pair = F.substring_index(F.substring_index(text, "[", -1), "]", 1)
+    plain = F.array(F.substring_index(pair, ",", 1).cast("double"), F.substring_index(pair, ",", -1).cast("double"))
+    document = parse_object(text, "type: string", "coordinates: array<double>")
+    parsed = let(document, lambda point: F.when(point["type"] == "Point", point["coordinates"]))
+    return F.when(text.rlike(_PLAIN_POINT), plain).otherwise(parsed)
 
-    def point(document: Column) -> Column:
-        coordinates = document["coordinates"]
-        lat, lon = F.get(coordinates, 0), F.get(coordinates, 1)
-        in_range = lat.between(-90, 90) & lon.between(-180, 180)
-        valid = (document["type"] == "Point") & (F.size(coordinates) == 2) & in_range
-        return F.when(valid, F.struct(lat.alias("lat"), lon.alias("lon")))
 
-    return let(parse_object(text, "type: string, coordinates: array<double>"), point)
+def _point(coordinates: Column) -> Column:
+    """The ride-share model stores latitude first, unlike standard GeoJSON."""
+    lat, lon = F.get(coordinates, 0), F.get(coordinates, 1)
+    valid = (F.size(coordinates) == 2) & lat.between(-90, 90) & lon.between(-180, 180)
+    return F.when(valid, F.struct(lat.alias("lat"), lon.alias("lon")))
 
 
 def with_points(rows: DataFrame, *ends: str) -> DataFrame:
     """Add the points `departure` and `arrival`, or only the given `ends`, parsed from their GeoJSON columns.
 
-    The points come out of a generator. Otherwise the optimizer would copy the
-    parse into every later filter and field access.
+    A point is null unless its text is a Point of two numbers in range. The
+    numbers come out of a generator. Otherwise the optimizer would copy the parse
+    into every later filter and field access.
     """
-    points = [parse_point(F.col(f"{end}_gps_coordinate")).alias(end) for end in ends or ("departure", "arrival")]
-    return rows.select("*", F.inline(F.array(F.struct(*points))))
+    ends = ends or ("departure", "arrival")
+    numbers = F.struct(*(_coordinates(F.col(f"{end}_gps_coordinate")).alias(end) for end in ends))
+    return rows.select("*", F.inline(F.array(numbers))).withColumns({end: _point(F.col(end)) for end in ends})
 
 
 def distance_km(a: Column, b: Column) -> Column:

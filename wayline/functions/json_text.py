@@ -7,86 +7,113 @@ and keeps every copy of a repeated name. These functions close those gaps.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wayline.functions.expressions import let
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
 _SEAL = "__seal__"
+_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
+# Any string. Its characters are captured only if it is a name, that is, if a colon follows.
+_STRING = rf'"(?:({_CHARACTERS})"(?=\s*:)|{_CHARACTERS}")'
 
 
-def _whole_object(text: Column, element_type: str) -> Column:
-    """Parse `text`, giving null unless it is exactly one well-formed object.
+def _sealed(text: Column, element_type: str, seal_json: Column, is_seal: Callable[[Column], Column]) -> Column:
+    """Parse `text`, giving null unless it is exactly one well-formed object of the type.
 
     The text is read as the first element of an array whose second element
     holds the text's own hash. Anything before or after the object breaks the
     array or displaces that seal.
     """
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(","), seal_json, F.lit("]")), f"array<{element_type}>", _STRICT)
+    return let(pair, lambda both: F.when((F.size(both) == 2) & is_seal(F.get(both, 1)), F.get(both, 0)))
+
+
+def _parse_map(text: Column, value_type: str) -> Column:
     seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]'))
-    return let(
-        F.from_json(sealed, f"array<{element_type}>", _STRICT),
-        lambda pair: F.when((F.size(pair) == 2) & (F.get(pair, 1)[_SEAL] == seal), F.get(pair, 0)),
-    )
+    seal_json = F.concat(F.lit('{"'), seal, F.lit('":null}'))
+    return _sealed(text, f"map<string,{value_type}>", seal_json, lambda last: F.map_contains_key(last, seal))
 
 
-def parse_object(text: Column, fields: str) -> Column:
+def parse_object(text: Column, *fields: str) -> Column:
     """A struct with the given `name: type` fields, or null unless `text` is one well-formed object."""
-    return _whole_object(text, f"struct<{fields}, {_SEAL}: string>")
+    seal = F.xxhash64(text).cast("string")
+    seal_json = F.concat(F.lit(f'{{"{_SEAL}":"'), seal, F.lit('"}'))
+    struct = ", ".join([*fields, f"{_SEAL}: string"])
+    return _sealed(text, f"struct<{struct}>", seal_json, lambda last: last[_SEAL] == seal)
 
 
 def is_object(text: Column) -> Column:
     """Whether `text` is exactly one well-formed JSON object."""
-    return _whole_object(text, f"struct<{_SEAL}: string>").isNotNull()
+    return parse_object(text).isNotNull()
 
 
-def _shapes(text: Column) -> Column:
-    """The top-level values with every string emptied, so that the first character tells the type."""
-    return F.map_values(F.from_json(F.regexp_replace(text, _STRING_TOKEN, '""'), "map<string,string>"))
+def object_members(text: Column, value_type: str, keep_text: Callable[[Column], Column] | None = None) -> Column:
+    """The members of an object of objects as `array<struct<name, value, text>>`; null if `text` is no object.
 
+    `value` is the member read as `value_type`, a struct or map, and null if the
+    member is no object. Of a repeated name only the last member is kept. `text`
+    is the member's unescaped string or compact JSON; it is filled in at least
+    for the values for which `keep_text` holds.
 
-def _last_of_each_name(members: Column) -> Column:
-    by_name = F.sort_array(F.transform(members, lambda m, i: F.struct(m["name"], i.alias("at"), m.alias("member"))))
-    last = let(by_name, lambda ms: F.filter(ms, lambda m, i: ~m["name"].eqNullSafe(F.get(ms, i + 1)["name"])))
-    return F.when(F.size(F.array_distinct(members["name"])) == F.size(members), members).otherwise(last["member"])
+    Most documents are read in a single parse. Only one that has a member of
+    another type is taken apart and read member by member.
+    """
 
+    def at_once(parsed: Column) -> Column:
+        values, texts = F.map_values(parsed), F.array().cast("array<string>")
+        if keep_text:
+            texts = F.when(F.exists(values, keep_text), _member_texts(text)).otherwise(texts)
+        return F.arrays_zip(F.map_keys(parsed).alias("name"), values.alias("value"), texts.alias("text"))
 
-def object_members(text: Column, *, all_types: bool = False) -> Column:
-    """The members of a JSON object as `array<struct<name, text, shape>>`; null if `text` is no object.
+    def one_by_one(parsed: Column) -> Column:
+        # With its strings blanked, an object can be told from a string that looks like one.
+        values = F.zip_with(
+            F.map_values(parsed),
+            _member_texts(blank_strings(text)),
+            lambda member, blanked: F.when(blanked.startswith("{"), F.from_json(member, value_type)),
+        )
+        return F.arrays_zip(F.map_keys(parsed).alias("name"), values.alias("value"), F.map_values(parsed).alias("text"))
+
+    members = F.coalesce(let(_parse_map(text, value_type), at_once), let(_parse_map(text, "string"), one_by_one))
+    return let(members, _last_of_each_name)
+
+
+def map_members(parsed: Column) -> Column:
+    """A parsed JSON map as `array<struct<name, value>>`, with only the last member of a repeated name."""
+    members = F.arrays_zip(F.map_keys(parsed).alias("name"), F.map_values(parsed).alias("value"))
+    return let(members, _last_of_each_name)
 
-    A member's `text` is its unescaped string, or compact JSON for any other
-    value. Of a repeated name only the last member is kept. `shape` always
-    answers `holds_object`. It answers `json_type` only with `all_types`, which
-    costs a second parse; without it, only documents in which a string begins
-    like an object are parsed twice.
-    """
-    needs_shapes = F.lit(all_types) | text.contains('"{') | text.contains('"\\u007')
 
-    def members(parsed: Column) -> Column:
-        values = F.map_values(parsed)
-        shapes = F.when(needs_shapes, _shapes(text)).otherwise(values)
-        zipped = F.arrays_zip(F.map_keys(parsed).alias("name"), values.alias("text"), shapes.alias("shape"))
-        return F.when(parsed.isNotNull(), let(zipped, _last_of_each_name))
+def _member_texts(text: Column) -> Column:
+    return F.map_values(F.from_json(text, "map<string,string>"))
+
+
+def _last_of_each_name(members: Column) -> Column:
+    def last_of_each_run(runs: Column) -> Column:
+        return F.filter(runs, lambda member, i: ~member["name"].eqNullSafe(F.get(runs, i + 1)["name"]))
 
-    return let(_whole_object(text, "map<string,string>"), members)
+    by_name = F.sort_array(F.transform(members, lambda member, i: F.struct(member["name"], i.alias("at"))))
+    last = F.transform(let(by_name, last_of_each_run), lambda member: F.get(members, member["at"]))
+    return F.when(F.size(F.array_distinct(members["name"])) == F.size(members), members).otherwise(last)
 
 
-def holds_object(member: Column) -> Column:
-    """Whether a member's value is an object, as opposed to text that looks like one."""
-    return F.coalesce(member["shape"].startswith("{"), F.lit(False))
+def blank_strings(text: Column) -> Column:
+    """Well-formed JSON with its names kept and every string value emptied, so that a value's text tells its type."""
+    return F.regexp_replace(text, _STRING, '"$1"')
 
 
-def json_type(member: Column) -> Column:
-    """The JSON type of a member that was read with `all_types`."""
-    shape = member["shape"]
+def json_type(blanked: Column) -> Column:
+    """The JSON type of a value that was read as text from the result of `blank_strings`."""
     return (
-        F.when(shape.isNull(), "null")
-        .when(shape == "", "string")
-        .when(shape.startswith("{"), "object")
-        .when(shape.startswith("["), "array")
-        .when(shape.isin("true", "false"), "boolean")
+        F.when(blanked.isNull(), "null")
+        .when(blanked == "", "string")
+        .when(blanked.startswith("{"), "object")
+        .when(blanked.startswith("["), "array")
+        .when(blanked.isin("true", "false"), "boolean")
         .otherwise("number")
     )
 

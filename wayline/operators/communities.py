@@ -6,11 +6,13 @@ community becomes one node of a smaller graph, and the same is done there.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayline.operators.skew import find_hot_keys, lookup
-from wayline.storage.scratch import Saved, materialize, save
+from wayline.operators.skew import HotKeys, find_hot_keys, lookup
+from wayline.storage.scratch import Iteration, Saved, materialize, save
 
 _SWEEPS_PER_LEVEL = 3
 
@@ -27,15 +29,17 @@ def find_communities(links: DataFrame, min_gain: float = 0.05) -> DataFrame:
     members = degrees.rows.select("node", F.col("node").alias("community"))
     gain = min_gain
     while graph.count and gain >= min_gain:
-        labels = _move_nodes(graph, degrees.rows)
-        smaller = _save_graph(_contract(graph.rows, labels))
+        # Every edge is stored in both directions, so the same nodes are frequent at either end.
+        hot = find_hot_keys(graph.rows, ["b"])
+        labels = _move_nodes(graph, degrees.rows, hot)
+        smaller = _save_graph(_contract(graph.rows, labels, hot))
         graph.discard()
         graph = smaller
         degrees, reached = _degrees(graph)
         gain, modularity = reached - modularity, reached
         if gain > 0:
-            renamed = labels.select(F.col("node").alias("community"), "label")
-            members = materialize(lookup(members, renamed, ["community"]).select("node", F.col("label").alias("community")), "members")
+            moved = lookup(members, labels.withColumnRenamed("node", "community"), ["community"])
+            members = materialize(moved.select("node", F.col("label").alias("community")), "members")
     return members
 
 
@@ -53,46 +57,42 @@ def _degrees(graph: Saved) -> tuple[Saved, float]:
     return saved, graph.figures["inside"] / total - saved.figures["squares"] / total**2 if total else 0.0
 
 
-def _move_nodes(graph: Saved, degrees: DataFrame) -> DataFrame:
+def _move_nodes(graph: Saved, degrees: DataFrame, hot: HotKeys) -> DataFrame:
     """`node` and `label` after a few sweeps.
 
     In a sweep only half of the nodes, drawn by a hash, may move. If all moved at
     once, neighbours would swap places without end.
     """
     edges = graph.rows.where(F.col("a") != F.col("b"))
-    hot = find_hot_keys(edges, ["b"])
-    state = save(degrees.withColumn("label", F.col("node")), "labels")
+    nodes, state = degrees.withColumn("label", F.col("node")), Iteration("labels")
     for sweep in range(_SWEEPS_PER_LEVEL):
-        nodes = state.rows
         may_move = F.pmod(F.xxhash64("node", F.lit(sweep), F.lit(graph.count)), F.lit(2)) == 0
         movers = edges.withColumnRenamed("a", "node").where(may_move)
-        toward = lookup(movers, nodes.select(F.col("node").alias("b"), F.col("label").alias("option")), ["b"], keys_from=hot)
+        neighbours = nodes.withColumnsRenamed({"node": "b", "label": "option"})
         options = (
-            toward.select("node", "option", "weight")
+            lookup(movers, neighbours.drop("degree"), ["b"], keys_from=hot)
+            .select("node", "option", "weight")
             .union(nodes.select("node", "label", F.lit(0.0)))
-            .groupBy("option", "node")
+            .groupBy("node", "option")
             .agg(F.sum("weight").alias("weight"))
         )
-        volumes = nodes.groupBy(F.col("label").alias("option")).agg(F.sum("degree").alias("volume"))
+        volumes = neighbours.groupBy("option").agg(F.sum("degree").alias("volume"))
         # A community is an option as often as its members have links, and a node has options as it has links.
-        crowded = lookup(edges.select("b"), nodes.select(F.col("node").alias("b"), F.col("label").alias("option")), ["b"], keys_from=hot)
-        priced = lookup(options, volumes, ["option"], keys_from=crowded)
-        priced = lookup(priced.withColumnRenamed("node", "b"), nodes.withColumnRenamed("node", "b"), ["b"], keys_from=hot)
+        crowded = find_hot_keys(neighbours, ["option"], weight="degree")
+        priced = lookup(options, volumes, ["option"], keys_from=crowded).select("option", "node", "weight", "volume")
+        priced = lookup(priced, nodes, ["node"], keys_from=replace(hot, columns=("node",)))
 
         stays = F.col("option") == F.col("label")
         others = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0.0)
         gain = F.col("weight") - F.col("degree") * others / graph.figures["total"]
-        best = F.max_by("option", F.struct(gain, stays, F.xxhash64("option", "b")))
-        moved = save(priced.groupBy(F.col("b").alias("node"), "degree").agg(best.alias("label")), "labels")
-        state.discard()
-        state = moved
-    return state.rows.select("node", "label")
-
-
-def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """The same edges between the communities of their ends."""
-    relabelled = edges
-    for end in "a", "b":
-        named = labels.withColumnRenamed("node", end)
-        relabelled = lookup(relabelled, named, [end], keys_from=edges).drop(end).withColumnRenamed("label", end)
-    return relabelled
+        best = F.max_by("option", F.struct(gain, stays, F.xxhash64("option", "node")))
+        nodes = state.advance(priced.groupBy("node", "degree").agg(best.alias("label"))).rows
+    return nodes.select("node", "label")
+
+
+def _contract(edges: DataFrame, labels: DataFrame, hot: HotKeys) -> DataFrame:
+    """The same edges between the communities of their ends. Each turn renames one end and flips the edge."""
+    for _ in range(2):
+        named = lookup(edges, labels.withColumnRenamed("node", "b"), ["b"], keys_from=hot)
+        edges = named.select(F.col("label").alias("a"), F.col("a").alias("b"), "weight")
+    return edges

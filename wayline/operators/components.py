@@ -7,24 +7,25 @@ number of edges never grows.
 
 from __future__ import annotations
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayline.operators.skew import lookup
-from wayline.storage.scratch import save
+from wayline.storage.scratch import Iteration
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and `component`, the smallest connected node, for every node of an edge between different `a` and `b`."""
-    oriented = edges.where(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent"))
-    current = save(oriented.distinct(), "edges")
-    rewired = True
-    while rewired:
-        large = save(_large_star(current.rows), "edges", rewired=F.bool_or("rewired"))
-        small = save(_small_star(large.rows), "edges", rewired=F.bool_or("rewired"))
-        current.discard()
-        large.discard()
-        current, rewired = small, large.figures["rewired"] or small.figures["rewired"]
+    oriented = edges.where("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent"))
+    state = Iteration("edges")
+    current, quiet_steps = state.advance(oriented.distinct()), 0
+    for step in cycle([_large_star, _small_star]):
+        current = state.advance(step(current.rows), rewired=F.bool_or("rewired"))
+        quiet_steps = 0 if current.figures["rewired"] else quiet_steps + 1
+        if quiet_steps == 2:
+            break
     stars = current.rows.select("node", F.col("parent").alias("component"))
     return stars.union(stars.select("component", "component").distinct())
 
@@ -46,6 +47,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Leave every node one parent, its smallest, and hand its other parents to that one."""
     rewired = F.col("parent") != F.col("smallest")
     moved = lookup(edges.select("parent", "node"), _smallest_parents(edges), ["node"]).select(
-        F.when(rewired, F.col("parent")).otherwise(F.col("node")).alias("node"), F.col("smallest").alias("parent"), rewired.alias("rewired")
+        F.when(rewired, F.col("parent")).otherwise(F.col("node")).alias("node"),
+        F.col("smallest").alias("parent"),
+        rewired.alias("rewired"),
     )
     return moved.groupBy("node", "parent").agg(F.bool_or("rewired").alias("rewired"))

@@ -29,21 +29,24 @@ def recurring_pairs(visits: DataFrame, crowd_limit: int = 64) -> DataFrame:
         return _meetings(visits, visits, _PLACE).where(F.col("occasions") >= 2)
 
     sized = lookup(visits, crowded.rows, ["occasion"], "left")
-    set_aside = sized.where(F.col("crowd").isNotNull()).groupBy("member").agg(F.max(F.struct("crowd", "occasion")).alias("set_aside"))
-    set_aside = materialize(set_aside, "set-aside")
-    kept = lookup(sized, set_aside, ["member"], "left", keys_from=visits).where(~F.col("occasion").eqNullSafe(F.col("set_aside.occasion")))
+    most_crowded = F.max(F.struct("crowd", "occasion")).alias("set_aside")
+    in_crowds = materialize(sized.dropna(subset="crowd"), "crowded-visits")
+    set_aside = materialize(in_crowds.groupBy("member").agg(most_crowded), "set-aside")
+    marked = lookup(sized.select(*_PLACE, "member", "crowd"), set_aside, ["member"], "left", keys_from=visits)
+    kept = materialize(marked.where(~F.col("occasion").eqNullSafe(F.col("set_aside.occasion"))), "kept-visits")
 
     # Crowds that remain hold people who are in another crowd too. Their pairing is dealt out over lanes.
-    lanes = F.least(F.coalesce(F.ceil(F.col("crowd") / crowd_limit), F.lit(1)), F.lit(shuffle_width(visits))).cast("bigint")
+    lanes = F.least(F.coalesce(F.ceil(F.col("crowd") / crowd_limit), F.lit(1)), F.lit(shuffle_width(visits)))
     one_lane = kept.withColumn("lane", F.pmod(F.xxhash64("member"), lanes))
     every_lane = kept.withColumn("lane", F.explode(F.sequence(F.lit(0).cast("bigint"), lanes - 1)))
     pairs = materialize(_meetings(one_lane, every_lane, [*_PLACE, "lane"]), "pairs")
 
     extra = F.coalesce("extra_slots", F.lit(0))
     return (
-        pairs.join(_shared_when_set_aside(pairs, set_aside, visits), ["a", "b"], "left")
-        .select("a", "b", (F.col("occasions") + F.least(extra, F.lit(1))).alias("occasions"), (F.col("slots") + extra).alias("slots"))
+        pairs.join(_shared_when_set_aside(pairs, set_aside, in_crowds.drop("crowd")), ["a", "b"], "left")
+        .withColumns({"occasions": F.col("occasions") + F.least(extra, F.lit(1)), "slots": F.col("slots") + extra})
         .where(F.col("occasions") >= 2)
+        .select(pairs.columns)
     )
 
 
@@ -62,17 +65,19 @@ def _shared_when_set_aside(pairs: DataFrame, set_aside: DataFrame, visits: DataF
 
     That can only be the less crowded of their two. It is probed from the member with fewer slots in it.
     """
-    checks = pairs.select("a", "b")
+    checks = pairs.select(F.xxhash64("a", "b").alias("pair"), "a", "b")
     for end in "a", "b":
         checks = lookup(checks, set_aside.toDF(end, f"set_aside_{end}"), [end], keys_from=pairs)
-    checks = checks.select("a", "b", F.least("set_aside_a", "set_aside_b")["occasion"].alias("occasion"))
+    occasion = F.least("set_aside_a", "set_aside_b")["occasion"].alias("occasion")
+    checks = unsized = materialize(checks.select("pair", "a", "b", occasion), "checks")
     slot_counts = visits.groupBy("member", "occasion").count()
     for end in "a", "b":
-        checks = lookup(checks, slot_counts.toDF(end, "occasion", f"slots_{end}"), [end, "occasion"])
+        checks = lookup(checks, slot_counts.toDF(end, "occasion", f"slots_{end}"), [end, "occasion"], keys_from=unsized)
 
     a_probes = F.col("slots_a") <= F.col("slots_b")
-    member, other = F.when(a_probes, F.col("a")).otherwise(F.col("b")), F.when(a_probes, F.col("b")).otherwise(F.col("a"))
-    probes = materialize(checks.select("a", "b", "occasion", member.alias("member"), other.alias("other")), "probes")
+    member = F.when(a_probes, F.col("a")).otherwise(F.col("b"))
+    other = F.when(a_probes, F.col("b")).otherwise(F.col("a"))
+    probes = materialize(checks.select(*unsized.columns, member.alias("member"), other.alias("other")), "probes")
     key = ["member", "occasion"]
     probed_slots = lookup(visits.select("slot", *key), probes.select(*key).distinct(), key, "left_semi")
     candidates = lookup(probes, probed_slots, key).select("a", "b", *_PLACE, F.col("other").alias("member"))

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayline.operators.skew import find_hot_keys, lookup
-from wayline.storage.scratch import materialize, save
+from wayline.operators.skew import lookup
+from wayline.storage.scratch import Iteration, materialize
 
 _SEED_GRID = 128
 
@@ -22,22 +22,26 @@ def cluster_points(points: DataFrame, group: str, k: int, tolerance: float) -> D
     each centre is within `tolerance` of the mean of its rows.
     """
     places = materialize(points.groupBy("lat", "lon", group).agg(F.count("*").alias("weight")), "places")
-    hot = find_hot_keys(places, [group])
-    centres, previous = _seeds(places, group, k), None
+    # Centres are always read back from scratch space, so Spark knows their size when it decides to broadcast them.
+    centres, state = materialize(_seeds(places, group, k), "seeds"), Iteration("centres")
+    shift = F.sqrt(_squared_distance(F.col("centre"), F.col("mean")))
     while True:
-        assigned = lookup(places, centres, [group], keys_from=hot).withColumn("centre", _nearest(F.col("centres")))
-        clusters = assigned.groupBy(group, "centre").agg(_mean().alias("mean"))
-        saved = save(clusters, "centres", shift=F.max(F.sqrt(_squared_distance(F.col("centre"), F.col("mean")))))
-        if previous:
-            previous.discard()
-        previous = saved
+        clusters = _assigned(places, centres, group).groupBy(group, "centre").agg(_mean().alias("mean"))
+        saved = state.advance(clusters, shift=F.max(shift))
         if (saved.figures["shift"] or 0.0) <= tolerance:
             break
         centres = _gathered(saved.rows, group, "mean")
 
     # The centres from before the last move are the ones whose clusters were measured.
-    located = lookup(points, _gathered(saved.rows, group, "centre"), [group]).withColumn("centre", _nearest(F.col("centres")))
-    return located.select(*points.columns, F.array_position("centres", F.col("centre")).cast("int").alias("cluster"), "centre")
+    number = F.array_position("centres", F.col("centre")).cast("int").alias("cluster")
+    return _assigned(points, _gathered(saved.rows, group, "centre"), group).select(*points.columns, number, "centre")
+
+
+def _assigned(points: DataFrame, centres: DataFrame, group: str) -> DataFrame:
+    """Add to each point the nearest `centre` of its group."""
+    here = F.struct("lat", "lon")
+    distances = F.transform("centres", lambda centre: F.struct(_squared_distance(here, centre), centre.alias("centre")))
+    return lookup(points, centres, [group]).withColumn("centre", F.array_min(distances)["centre"])
 
 
 def _gathered(clusters: DataFrame, group: str, column: str) -> DataFrame:
@@ -45,7 +49,8 @@ def _gathered(clusters: DataFrame, group: str, column: str) -> DataFrame:
 
 
 def _mean() -> Column:
-    return F.struct(*((F.sum(F.col(axis) * F.col("weight")) / F.sum("weight")).alias(axis) for axis in ("lat", "lon")))
+    weight = F.col("weight")
+    return F.struct(*((F.sum(F.col(axis) * weight) / F.sum(weight)).alias(axis) for axis in ("lat", "lon")))
 
 
 def _squared_distance(a: Column, b: Column) -> Column:
@@ -53,15 +58,10 @@ def _squared_distance(a: Column, b: Column) -> Column:
     return lat * lat + lon * lon
 
 
-def _nearest(centres: Column) -> Column:
-    here = F.struct("lat", "lon")
-    return F.array_min(F.transform(centres, lambda centre: F.struct(_squared_distance(here, centre), centre.alias("centre"))))["centre"]
-
-
 def _seeds(places: DataFrame, group: str, k: int) -> DataFrame:
     """Starting centres, picked as in k-means++ but greedily, from a fixed-size grid over each group's extent."""
     extent = F.greatest(F.max("lat") - F.min("lat"), F.max("lon") - F.min("lon"), F.lit(1e-6))
-    grids = places.groupBy(group).agg((extent / _SEED_GRID).alias("size"))
+    grids = materialize(places.groupBy(group).agg((extent / _SEED_GRID).alias("size")), "grids")
     cells = (
         lookup(places, grids, [group])
         .groupBy(group, F.floor(F.col("lat") / F.col("size")), F.floor(F.col("lon") / F.col("size")))

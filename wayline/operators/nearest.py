@@ -20,7 +20,9 @@ _FINEST_CELL_KM = 0.0005
 _ROUNDING_SLACK_KM = 0.001
 
 
-def nearest_journeys(wanted: DataFrame, offers: DataFrame, radius_km: float, k: int, offers_per_cell: int = 32) -> DataFrame:
+def nearest_journeys(
+    wanted: DataFrame, offers: DataFrame, radius_km: float, k: int, offers_per_cell: int = 32
+) -> DataFrame:
     """`wanted_id`, `offer_id`, `detour_m` and `rank` of the `k` best offers on the same day.
 
     Both inputs have `id`, `day` and the points `departure` and `arrival`. Each
@@ -33,7 +35,7 @@ def nearest_journeys(wanted: DataFrame, offers: DataFrame, radius_km: float, k:
     could still improve. So a busy route is never compared all with all.
     """
     size = radius_km * _FIRST_CELL_RADII
-    journeys = _positioned(wanted).withColumnsRenamed({"id": "wanted_id", **{end: f"wanted_{end}" for end in _ENDS}})
+    journeys = _positioned(wanted).withColumnsRenamed({name: f"wanted_{name}" for name in ("id", *_ENDS)})
     visits = _first_visits(journeys, size, radius_km)
     offers = _positioned(offers).withColumnRenamed("id", "offer_id")
     best = None
@@ -90,17 +92,20 @@ def _best(visits: DataFrame, offers: DataFrame, best: DataFrame | None, radius_k
     return top_per_group(found, ["wanted_id"], ["detour_m", "offer_id"], k, "rank")
 
 
-def _visits_to_parts(visits: DataFrame, offers: DataFrame, last_places: DataFrame, size: float, radius_km: float) -> DataFrame:
+def _visits_to_parts(
+    visits: DataFrame, offers: DataFrame, last_places: DataFrame, size: float, radius_km: float
+) -> DataFrame:
     """The visits to those halved cells whose box of offers is close enough to matter."""
     part = _cell([F.floor(F.col(axis) / size) for axis in _AXES]).alias("part")
     boxes = offers.groupBy(*_CELL, part).agg(
         *(F.min(axis).alias(f"low_{axis}") for axis in _AXES), *(F.max(axis).alias(f"high_{axis}") for axis in _AXES)
     )
 
+    def gap(axis: str) -> Column:
+        return F.greatest(F.col(f"low_{axis}") - F.col(axis), F.col(axis) - F.col(f"high_{axis}"), F.lit(0.0))
+
     def least_distance(end: str) -> Column:
-        axes = [axis for axis in _AXES if axis.startswith(end)]
-        gaps = [F.greatest(F.col(f"low_{axis}") - F.col(axis), F.col(axis) - F.col(f"high_{axis}"), F.lit(0.0)) for axis in axes]
-        return F.sqrt(sum(gap * gap for gap in gaps))
+        return F.sqrt(sum(gap(axis) ** 2 for axis in _AXES if axis.startswith(end)))
 
     departure_km, arrival_km = map(least_distance, _ENDS)
     to_beat_km = F.coalesce(F.col("detour_m") / 1000, F.lit(2.0 * radius_km))

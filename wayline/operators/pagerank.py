@@ -8,14 +8,14 @@ score has to be iterated.
 
 from __future__ import annotations
 
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayline.operators.skew import find_hot_keys, lookup
-from wayline.storage.scratch import materialize, save
+from wayline.storage.scratch import Iteration, materialize
 
 _STEPS_PER_PASS = 8
 
@@ -26,27 +26,34 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
     Iteration stops when one more step would change no score by more than the fraction `tolerance`.
     `links` is read several times and should come from stored files.
     """
-    ends = links.select(F.col("src").alias("node"), F.col("weight").alias("sent"), F.lit(False).alias("receives"))
-    nodes = materialize(
-        ends.union(links.select("dst", F.lit(0), F.lit(True))).groupBy("node").agg(F.sum("sent").alias("sent"), F.bool_or("receives").alias("receives")),
-        "nodes",
-    )
+    sending = links.select(F.col("src").alias("node"), F.col("weight").alias("sent"), F.lit(False).alias("receives"))
+    ends = sending.union(links.select("dst", F.lit(0), F.lit(True)))
+    nodes = ends.groupBy("node").agg(F.sum("sent").alias("sent"), F.bool_or("receives").alias("receives"))
+    nodes = materialize(nodes, "nodes")
     flows = lookup(links.select("dst", "src", "weight"), nodes.withColumnRenamed("node", "src"), ["src"]).select(
         "dst", "src", (F.col("weight") / F.col("sent") * damping).alias("share"), F.col("receives").alias("varies")
     )
 
-    core = nodes.where(F.col("receives") & (F.col("sent") > 0)).select(F.col("node").alias("dst"))
-    into_core = lookup(flows, core, ["dst"], "left_semi", keys_from=links)
-    constant = into_core.groupBy("dst").agg((1 + F.sum(F.when(F.col("varies"), 0.0).otherwise(F.col("share")))).alias("constant"))
-    # A node's constant term rides on a link to itself, which also carries its earlier values through a step.
-    own_links = constant.select("dst", F.col("dst").alias("src"), F.lit(0.0).alias("share"), "constant")
-    system = materialize(own_links.unionByName(into_core.where("varies").drop("varies"), allowMissingColumns=True), "system")
-
-    solved = _solve(system, tolerance)
-    inflow = lookup(flows, solved, ["src"], "left", keys_from=links).select("dst", F.col("share") * F.coalesce("x", F.lit(1.0)))
+    solved = _solve(materialize(_core_system(flows, nodes, links), "system"), tolerance)
+    arriving = F.col("share") * F.coalesce("x", F.lit(1.0))
+    inflow = lookup(flows, solved, ["src"], "left", keys_from=links).select("dst", arriving)
     values = nodes.select("node", F.lit(1.0).alias("x")).union(inflow).groupBy("node").agg(F.sum("x").alias("x"))
     values = materialize(values, "scores")
-    return values.select("node", (F.col("x") / F.lit(values.agg(F.sum("x")).first()[0]).cast("double")).alias("score"))
+    (total,) = values.agg(F.sum("x")).first()
+    return values.select("node", (F.col("x") / (total or 1.0)).alias("score"))
+
+
+def _core_system(flows: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """The flows within the core, and each core node's `constant`: 1 and what flows in from outside the core.
+
+    The constant rides on a link from the node to itself, which also carries its earlier values through a step.
+    """
+    core = nodes.where(F.col("receives") & (F.col("sent") > 0)).select(F.col("node").alias("dst"))
+    into_core = lookup(flows.select("src", "dst", "share", "varies"), core, ["dst"], "left_semi", keys_from=links)
+    from_outside = F.sum(F.when(F.col("varies"), 0.0).otherwise(F.col("share")))
+    constants = into_core.groupBy("dst").agg((1 + from_outside).alias("constant"))
+    own_links = constants.select("dst", F.col("dst").alias("src"), F.lit(0.0).alias("share"), "constant")
+    return own_links.unionByName(into_core.where("varies").drop("varies"), allowMissingColumns=True)
 
 
 def _solve(system: DataFrame, tolerance: float) -> DataFrame:
@@ -54,41 +61,43 @@ def _solve(system: DataFrame, tolerance: float) -> DataFrame:
 
     Each pass runs several steps as one job and then jumps to the blend of those
     steps with the least residual (reduced rank extrapolation). Only the steps'
-    inner products reach the Spark driver. This takes about a third of the steps
-    of plain iteration.
+    inner products reach the Spark driver.
     """
     hot = find_hot_keys(system, ["src"])
     is_own = F.col("constant").isNotNull()
     names = [f"x{step}" for step in range(_STEPS_PER_PASS + 1)]
-    changes = [(F.col(after) - F.col(before)) / F.col(names[-1]) for before, after in zip(names, names[1:])]
-    pairs = list(combinations_with_replacement(range(_STEPS_PER_PASS), 2))
-    figures = {f"product_{i}_{j}": F.sum(changes[i] * changes[j]) for i, j in pairs} | {"residual": F.max(F.abs(changes[-1]))}
     carried = [F.max(F.when(is_own, F.col(name))).alias(name) for name in names]
+    stepped = [F.sum(F.coalesce("constant", F.col("share") * F.col(old))).alias(new) for old, new in pairwise(names)]
+    changes = [(F.col(new) - F.col(old)) / F.col(names[-1]) for old, new in pairwise(names)]
+    pairs = list(combinations_with_replacement(range(_STEPS_PER_PASS), 2))
+    figures = {
+        "products": F.array(*(F.sum(changes[i] * changes[j]) for i, j in pairs)),
+        "residual": F.max(F.abs(changes[-1])),
+    }
 
-    values, previous, last_residual = system.where(is_own).select("src", F.col("constant").alias("x0")), None, np.inf
+    values = system.where(is_own).select("src", F.col("constant").alias("x0"))
+    state, last_residual = Iteration("pagerank"), np.inf
     while True:
-        for step, name in enumerate(names[1:]):
-            stepped = F.sum(F.coalesce("constant", F.col("share") * F.col(names[step]))).alias(name)
-            joined = lookup(system, values, ["src"], keys_from=hot) if hot else system.join(values, "src")
-            values = joined.groupBy(F.col("dst").alias("src")).agg(*carried[: step + 1], stepped)
-        saved = save(values, "pagerank", **figures)
-        if previous:
-            previous.discard()
-        previous, residual = saved, saved.figures["residual"] or 0.0
+        for step, value in enumerate(stepped):
+            joined = lookup(system, values, ["src"], keys_from=hot)
+            values = joined.groupBy(F.col("dst").alias("src")).agg(*carried[: step + 1], value)
+        saved = state.advance(values, **figures)
+        residual = saved.figures["residual"] or 0.0
         if residual <= tolerance:
             return saved.rows.select("src", F.col(names[-1]).alias("x"))
         products = np.zeros((_STEPS_PER_PASS, _STEPS_PER_PASS))
-        for i, j in pairs:
-            products[i, j] = products[j, i] = saved.figures[f"product_{i}_{j}"]
+        for (i, j), product in zip(pairs, saved.figures["products"]):
+            products[i, j] = products[j, i] = product
         # Plain steps always converge, so they take over whenever a jump did not pay.
         start = _blend(names[1:], products) if residual < last_residual / 2 else F.col(names[-1])
         values, last_residual = saved.rows.select("src", start.alias("x0")), min(residual, last_residual)
 
 
 def _blend(names: list[str], products: np.ndarray) -> Column:
-    """The combination of the steps, with weights that add up to 1, whose residual is least. No value is below 1."""
+    """The blend of the steps, with weights that add up to 1, whose residual is least. No value is below 1."""
     ridge = 1e-14 * np.trace(products) * np.eye(len(names))
     weights = np.linalg.solve(products + ridge, np.ones(len(names)))
     weights /= weights.sum()
     last = F.col(names[-1])
-    return F.greatest(last + sum((F.col(name) - last) * float(weight) for name, weight in zip(names, weights)), F.lit(1.0))
+    correction = sum((F.col(name) - last) * float(weight) for name, weight in zip(names, weights))
+    return F.greatest(last + correction, F.lit(1.0))

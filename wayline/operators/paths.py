@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wayline.functions.expressions import any_of
 from wayline.operators.skew import find_hot_keys, lookup
-from wayline.storage.scratch import materialize, save
+from wayline.storage.scratch import Iteration, materialize
 
 _RELAXATIONS_PER_PASS = 4
 
@@ -18,32 +19,33 @@ def shortest_paths(edges: DataFrame, origin: DataFrame) -> DataFrame:
     fewest `hops` at any cost. A cost beyond 64 bits is null. Only nodes that
     have just improved are expanded, and relaxation goes on until none has.
     """
-    moves = edges.where(F.col("src") != F.col("dst")).select("dst", "src", F.col("cost").alias("price"), F.lit(1).alias("hop"))
+    moves = edges.where("src != dst").select("dst", "src", F.col("cost").alias("price"), F.lit(1).alias("hop"))
     # A free move from every node to itself carries its best values forward, so each relaxation reads them once.
     nodes = edges.select("dst").union(origin).distinct()
     moves = materialize(moves.union(nodes.select("dst", "dst", F.lit(0), F.lit(0))), "moves")
     hot = find_hot_keys(moves, ["src"])
 
     stays = F.col("hop") == 0
-    total = F.try_add(F.col("cheapest.cost"), F.col("price"))
-    cheapest = F.struct(total.isNull().alias("overflows"), total.alias("cost"), (F.col("cheapest.hops") + F.col("hop")).alias("hops"))
+    cheapest = _journey(F.try_add("cheapest.cost", "price"), F.col("cheapest.hops") + F.col("hop"))
     hops = F.col("hops") + F.col("hop")
-    same = F.min(cheapest).eqNullSafe(F.min(F.when(stays, cheapest))) & F.min(hops).eqNullSafe(F.min(F.when(stays, hops)))
+    improved = any_of(~F.min(value).eqNullSafe(F.min(F.when(stays, value))) for value in (cheapest, hops))
 
-    start = F.struct(F.lit(False).alias("overflows"), F.lit(0).cast("bigint").alias("cost"), F.lit(0).alias("hops"))
-    best = origin.select(F.col("node").alias("src"), start.alias("cheapest"), F.lit(0).alias("hops"), F.lit(True).alias("improved"))
-    previous = None
+    start = {"cheapest": _journey(F.lit(0).cast("bigint"), F.lit(0)), "hops": F.lit(0), "improved": F.lit(True)}
+    best, state = origin.withColumnRenamed("node", "src").withColumns(start), Iteration("paths")
     while True:
         for _ in range(_RELAXATIONS_PER_PASS):
             best = (
                 lookup(moves, best, ["src"], keys_from=hot)
                 .where(stays | F.col("improved"))
                 .groupBy(F.col("dst").alias("src"))
-                .agg(F.min(cheapest).alias("cheapest"), F.min(hops).alias("hops"), (~same).alias("improved"))
+                .agg(F.min(cheapest).alias("cheapest"), F.min(hops).alias("hops"), improved.alias("improved"))
             )
-        saved = save(best, "paths", improved=F.bool_or("improved"))
-        if previous:
-            previous.discard()
-        best, previous = saved.rows, saved
+        saved = state.advance(best, improved=F.bool_or("improved"))
+        best = saved.rows
         if not saved.figures["improved"]:
-            return best.select(F.col("src").alias("node"), "cheapest.cost", F.col("cheapest.hops").alias("cost_hops"), "hops")
+            return best.selectExpr("src AS node", "cheapest.cost", "cheapest.hops AS cost_hops", "hops")
+
+
+def _journey(cost: Column, hops: Column) -> Column:
+    """Journeys order by cost and then hops, with those whose cost overflowed last."""
+    return F.struct(cost.isNull().alias("overflows"), cost.alias("cost"), hops.alias("hops"))

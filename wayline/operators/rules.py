@@ -69,7 +69,8 @@ def find_failures(rules: Sequence[Rule], tables: Mapping[str, DataFrame], specs:
 
 
 def _failures(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    return rows.select(F.lit(spec.name).alias("table_name"), "rule", F.col(spec.primary_key).alias("row_key"), "num_rows")
+    row_key = F.col(spec.primary_key).alias("row_key")
+    return rows.select(F.lit(spec.name).alias("table_name"), "rule", row_key, "num_rows")
 
 
 def _repeated(rule: Rule, rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -78,8 +79,9 @@ def _repeated(rule: Rule, rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def _childless(rule: Rule, rows: DataFrame, spec: TableSpec, children: DataFrame) -> DataFrame:
-    parents = children.select(F.col(rule.through).alias(spec.primary_key)).distinct()
-    childless = rows.groupBy(spec.primary_key).agg(F.count("*").alias("num_rows")).join(parents, spec.primary_key, "left_anti")
+    key = spec.primary_key
+    parents = children.select(F.col(rule.through).alias(key)).distinct()
+    childless = rows.groupBy(key).agg(F.count("*").alias("num_rows")).join(parents, key, "left_anti")
     return _failures(childless.withColumn("rule", F.lit(rule.name)), spec)
 
 

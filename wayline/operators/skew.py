@@ -36,15 +36,19 @@ class HotKeys:
         return F.xxhash64(*self.columns).isin(*self.fingerprints)
 
 
-def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
-    """The keys that would fill more than half of an average task, judged by a sample of the key columns."""
+def find_hot_keys(rows: DataFrame, columns: Sequence[str], weight: str | None = None) -> HotKeys:
+    """The keys that would fill more than half of an average task, judged by a sample of the key columns.
+
+    Where each row stands for as many rows as its column `weight` says, all are counted.
+    """
     if has_small_input(rows):
         return HotKeys(tuple(columns), ())
-    sample = rows.select(F.xxhash64(*columns).alias("key")).sample(_SAMPLE_FRACTION, seed=0)
-    counts = sample.rollup("key").count().orderBy(F.desc("count"), "key").limit(_MAX_HOT_KEYS + 1).collect()
-    total = max((row["count"] for row in counts), default=0)
+    keys = rows.select(F.xxhash64(*columns).alias("key"), (F.col(weight) if weight else F.lit(1)).alias("rows"))
+    sizes = (keys if weight else keys.sample(_SAMPLE_FRACTION, seed=0)).rollup("key").agg(F.sum("rows").alias("rows"))
+    largest = sizes.orderBy(F.desc("rows"), "key").limit(_MAX_HOT_KEYS + 1).collect()
+    total = max((size for _, size in largest), default=0)
     threshold = max(total / (2 * shuffle_width(rows)), _MIN_SAMPLED_ROWS)
-    return HotKeys(tuple(columns), tuple(key for key, count in counts if key is not None and count >= threshold))
+    return HotKeys(tuple(columns), tuple(key for key, size in largest if key is not None and size >= threshold))
 
 
 def lookup(
@@ -70,11 +74,10 @@ def lookup(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot keep unmatched dimension rows: {how}")
-    hot = keys_from
-    if fits_broadcast(dimension):
-        hot = None
-    elif not isinstance(keys_from, HotKeys):
-        hot = find_hot_keys(facts if keys_from is None else keys_from, on)
+    if isinstance(keys_from, HotKeys):
+        hot = keys_from if keys_from and not fits_broadcast(dimension) else None
+    else:
+        hot = None if fits_broadcast(dimension) else find_hot_keys(facts if keys_from is None else keys_from, on)
     joined = _salted_join(facts, dimension, list(on), how, hot) if hot else facts.join(dimension, list(on), how)
     return joined.select(*dict.fromkeys(facts.columns + joined.columns))
 

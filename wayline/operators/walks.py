@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from wayline.functions.expressions import let
 from wayline.operators.ranking import top_per_group
 from wayline.operators.skew import lookup
 from wayline.session import shuffle_width
-from wayline.storage.scratch import materialize, save
+from wayline.storage.scratch import Iteration, materialize, save
 
 _LEG = ["leg", "departure", "arrival", "price"]
 _POINT = ["route", "departure"]
@@ -30,8 +31,8 @@ def walk_routes(routes: DataFrame, legs: DataFrame, sizes: DataFrame, legs_per_t
     many legs near the current point, so no row ever holds more.
     """
     usable = F.col("departure").isNotNull() & F.col("arrival").isNotNull()
-    legs = legs.select("route", "leg", F.when(usable, F.col("departure")).alias("departure"), "arrival", "price")
-    walkers = routes.select("route", F.col("start").alias("at"), "goal", F.lit(0).alias("count"), F.lit(0).cast("bigint").alias("spent"))
+    legs = legs.select("leg", "route", F.when(usable, F.col("departure")).alias("departure"), "arrival", "price")
+    walkers = routes.selectExpr("route", "start AS at", "goal", "0 AS count", "0L AS spent")
     long_routes = save(sizes.where(F.col("count") > legs_per_task).select("route"), "long-routes")
     if not long_routes.count:
         return _each_leg(_walk(walkers, legs))
@@ -42,18 +43,19 @@ def walk_routes(routes: DataFrame, legs: DataFrame, sizes: DataFrame, legs_per_t
     return short.unionByName(_walk_in_stretches(long_walkers, long_legs, legs_per_task))
 
 
+def _numbered(leg: Column, number: Column, running_price: Column) -> Column:
+    return F.struct(leg["leg"].alias("leg"), number.alias("number"), running_price.alias("running_price"))
+
+
 def _walk(walkers: DataFrame, legs: DataFrame) -> DataFrame:
-    """Move each walker as far as `legs` take it. `walk` then tells where it is and which legs are `taken` and `left`."""
+    """Move each walker as far as `legs` take it. `walk` then tells where it is and the legs `taken` and `left`."""
 
     def state(**parts: Column) -> Column:
         return F.struct(*(value.alias(name) for name, value in parts.items()))
 
-    def taken_leg(leg: Column, number: Column, running_price: Column) -> Column:
-        return F.struct(leg.alias("leg"), number.alias("number"), running_price.alias("running_price"))
-
     def take(walk: Column, leg: Column) -> Column:
         spent = walk["spent"] + leg["price"]
-        taken = F.array_append(walk["taken"], taken_leg(leg["leg"], F.col("count") + F.size(walk["taken"]) + 1, spent))
+        taken = F.array_append(walk["taken"], _numbered(leg, F.col("count") + F.size(walk["taken"]) + 1, spent))
         left = F.filter(walk["left"], lambda other: other["leg"] != leg["leg"])
         arrived = leg["arrival"].eqNullSafe(F.col("goal"))
         moved = state(at=leg["arrival"], spent=spent, taken=taken, left=left, complete=arrived, stopped=arrived)
@@ -63,39 +65,44 @@ def _walk(walkers: DataFrame, legs: DataFrame) -> DataFrame:
         next_leg = F.get(F.filter(walk["left"], lambda leg: leg["departure"] == walk["at"]), 0)
         return F.when(walk["stopped"], walk).otherwise(let(next_leg, lambda leg: take(walk, leg)))
 
-    none_taken = F.slice(F.array(taken_leg(F.col("legs")[0]["leg"], F.col("count"), F.col("spent"))), 1, 0)
+    none_taken = F.slice(F.array(_numbered(F.col("legs")[0], F.col("count"), F.col("spent"))), 1, 0)
     no = F.lit(False)
     start = state(at=F.col("at"), spent=F.col("spent"), taken=none_taken, left=F.col("legs"), complete=no, stopped=no)
     gathered = legs.groupBy("route").agg(F.sort_array(F.collect_list(F.struct(*_LEG))).alias("legs"))
-    return gathered.join(walkers, "route").select(*walkers.columns, F.explode(F.array(F.aggregate("legs", start, advance))).alias("walk"))
+    # Coming out of a generator, the walk is computed once however many of its fields are used.
+    walk = F.explode(F.array(F.aggregate("legs", start, advance)))
+    return gathered.join(walkers, "route").select(*walkers.columns, walk.alias("walk"))
 
 
 def _each_leg(walks: DataFrame) -> DataFrame:
     def not_taken(leg: Column) -> Column:
-        return F.struct(leg["leg"], F.lit(None).cast("int").alias("number"), F.lit(None).cast("bigint").alias("running_price"))
+        return _numbered(leg, F.lit(None).cast("int"), F.lit(None).cast("bigint"))
 
     return walks.select("route", "walk.complete", F.inline(F.concat("walk.taken", F.transform("walk.left", not_taken))))
 
 
 def _walk_in_stretches(walkers: DataFrame, legs: DataFrame, legs_per_task: int) -> DataFrame:
     routes, unused, stretches = walkers.select("route"), legs.where(F.col("departure").isNotNull()), []
-    walking = walkers.where(F.col("at").isNotNull())
+    walking, remaining = walkers.where(F.col("at").isNotNull()), Iteration("legs")
     while True:
         walks = _walk(walking, _legs_ahead(walking, unused, legs_per_task)).where(F.size("walk.taken") > 0)
-        stretch = save(walks.withColumn("walk", F.col("walk").dropFields("left")), "stretch", going_on=F.bool_or(~F.col("walk.complete")))
+        walks = walks.withColumn("walk", F.col("walk").dropFields("left"))
+        stretch = save(walks, "stretch", going_on=F.bool_or(~F.col("walk.complete")))
         stretches.append(stretch.rows)
         if not stretch.figures["going_on"]:
             break
-        # A stretch may end only because the next leg was not among those at hand, so walkers go on until they take none.
+        # A stretch may end only because the next leg was not at hand, so walkers go on until they take none.
         last = F.element_at("walk.taken", -1)
         walking = stretch.rows.where(~F.col("walk.complete")).select(
             "route", "walk.at", "goal", last["number"].alias("count"), "walk.spent"
         )
         taken = stretch.rows.select(F.explode("walk.taken.leg").alias("leg"))
-        unused = materialize(lookup(unused, walking.select("route"), ["route"], "left_semi").join(taken, "leg", "left_anti"), "legs")
+        still_needed = lookup(unused, walking.select("route"), ["route"], "left_semi")
+        unused = remaining.advance(still_needed.join(taken, "leg", "left_anti")).rows
 
     walked = reduce(DataFrame.union, stretches)
-    completed = routes.join(walked.groupBy("route").agg(F.bool_or("walk.complete").alias("complete")), "route", "left").fillna(False)
+    arrivals = walked.groupBy("route").agg(F.bool_or("walk.complete").alias("complete"))
+    completed = routes.join(arrivals, "route", "left").fillna(False)
     numbered = legs.select("leg", "route").join(walked.select(F.inline("walk.taken")), "leg", "left")
     return lookup(numbered, completed, ["route"], keys_from=legs)
 
@@ -103,29 +110,34 @@ def _walk_in_stretches(walkers: DataFrame, legs: DataFrame, legs_per_task: int)
 def _legs_ahead(walkers: DataFrame, unused: DataFrame, limit: int) -> DataFrame:
     """At most `limit` legs per route, those first that the walk is about to need.
 
-    The path that takes the smallest leg at every point is found by pointer
-    doubling. Its legs come first, then other legs from its points, then the rest.
+    The legs of the path ahead come first, then other legs from its points, then the rest.
     At every point the chosen legs are its smallest, so the walk decides as it would with all.
     """
+    first_leg = F.col("first_leg")
+    order = [F.when(F.col("leg") == first_leg, 0).when(first_leg.isNotNull(), 1).otherwise(2), "leg"]
+    chosen = lookup(unused, _path_ahead(walkers, unused, limit), _POINT, "left")
+    # The choice narrows over fewer and fewer lanes, so that no task sorts a whole route.
+    for lanes in shuffle_width(unused), math.isqrt(shuffle_width(unused)), 1:
+        in_lanes = chosen.withColumn("lane", F.pmod(F.xxhash64("leg"), F.lit(lanes)))
+        chosen = top_per_group(in_lanes, ["route", "lane"], order, limit, "nth")
+    return chosen
+
+
+def _path_ahead(walkers: DataFrame, unused: DataFrame, limit: int) -> DataFrame:
+    """Up to `limit` points of the path that takes each point's `first_leg`, found by pointer doubling."""
     here = walkers.select("route", F.col("at").alias("departure"), F.lit(True).alias("ahead"))
     firsts = unused.groupBy(*_POINT).agg(F.min("leg").alias("first_leg"), F.min_by("arrival", "leg").alias("jump"))
-    points = save(firsts.join(here, _POINT, "left"), "points", ahead=F.count("ahead"))
+    state = Iteration("points")
+    points = state.advance(firsts.join(here, _POINT, "left"), ahead=F.count("ahead"))
     for _ in range(limit.bit_length() - 1):
-        landing = ["route", "jump"]
-        reached = points.rows.where("ahead").select("route", F.col("jump").alias("departure"), F.lit(True).alias("reached")).distinct()
-        onward = points.rows.select("route", F.col("departure").alias("jump"), F.col("jump").alias("double_jump"))
+        reached = points.rows.where("ahead").selectExpr("route", "jump AS departure", "true AS reached").distinct()
+        onward = points.rows.selectExpr("route", "departure AS jump", "jump AS double_jump")
         doubled = (
-            lookup(points.rows.select("first_leg", *_POINT, "jump", "ahead"), onward, landing, "left")
+            lookup(points.rows.select("first_leg", *_POINT, "jump", "ahead"), onward, ["route", "jump"], "left")
             .join(reached, _POINT, "left")
-            .select(*_POINT, "first_leg", F.col("double_jump").alias("jump"), F.coalesce("ahead", "reached").alias("ahead"))
+            .selectExpr(*_POINT, "first_leg", "double_jump AS jump", "coalesce(ahead, reached) AS ahead")
         )
-        before, points = points, save(doubled, "points", ahead=F.count("ahead"))
-        before.discard()
+        before, points = points, state.advance(doubled, ahead=F.count("ahead"))
         if points.figures["ahead"] == before.figures["ahead"]:
             break
-
-    path = points.rows.where("ahead").select(*_POINT, "first_leg")
-    order = [F.when(F.col("leg") == F.col("first_leg"), 0).when(F.col("first_leg").isNotNull(), 1).otherwise(2), "leg"]
-    ranked = lookup(unused.select(*_LEG, "route"), path, _POINT, "left")
-    in_lanes = ranked.withColumn("lane", F.pmod(F.xxhash64("leg"), F.lit(shuffle_width(unused))))
-    return top_per_group(top_per_group(in_lanes, ["route", "lane"], order, limit, "nth"), ["route"], order, limit, "nth")
+    return points.rows.where("ahead").select(*_POINT, "first_leg")

@@ -28,7 +28,7 @@ _MERGE_GROUPS = 256
 
 PASSENGER_SKETCHES = TableSpec(
     name="passenger_sketches",
-    description="HyperLogLog sketches of the passengers of live trips. They can be united over any months or countries.",
+    description="HyperLogLog sketches of the passengers of live trips, to unite over any months or countries.",
     fields=(
         Field("departure_country", STRING, "Country where the trips start.", required=True),
         Field("departure_month", DATE, "First day of the month in which they leave.", required=True),
@@ -45,22 +45,25 @@ def _united(sketch: str) -> Column:
 def approx_distinct_passengers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store a passenger sketch per country and month, and estimate from these each month and each country's total."""
     riders = read_table(spark, data_dir, BOOKINGS).select("fk_passenger_id", "fk_trip_id")
-    trips = by_trip(live_trips(spark, data_dir), "departure_country", month_of("departure_date").alias("departure_month"))
+    country, month = PASSENGER_SKETCHES.key
+    trips = by_trip(live_trips(spark, data_dir), country, month_of("departure_date").alias(month))
     sketches = Warehouse.at(spark, warehouse_dir).table(PASSENGER_SKETCHES)
     sketches.overwrite(
         lookup(riders, trips, ["fk_trip_id"])
-        .groupBy(*PASSENGER_SKETCHES.key)
+        .groupBy(country, month)
         .agg(F.hll_sketch_agg("fk_passenger_id", _HLL_BITS).alias("passengers"))
     )
-    country, month = PASSENGER_SKETCHES.key
-    return sketches.read().groupingSets([[country, month], [country]], country, month).agg(_united("passengers").alias("approx_passengers"))
+    periods = sketches.read().groupingSets([[country, month], [country]], country, month)
+    return periods.agg(_united("passengers").alias("approx_passengers"))
 
 
 def approx_active_drivers(spark: SparkSession, data_dir: str, first: date = FIRST_DAY, last: date = AS_OF) -> DataFrame:
     """For every day from `first` to `last`, about how many drivers published a live trip in the rolling month."""
     drivers = F.hll_sketch_agg("fk_driver_id", _HLL_BITS).alias("drivers")
-    estimates = daily_summaries(live_trips(spark, data_dir), first, last, drivers).groupBy("as_of").agg(_united("drivers").alias("approx_drivers"))
-    return calendar_days(spark, first, last, "as_of").join(estimates, "as_of", "left").select("as_of", or_zero("approx_drivers"))
+    sketches = daily_summaries(live_trips(spark, data_dir), first, last, drivers)
+    estimates = sketches.groupBy("as_of").agg(_united("drivers").alias("approx_drivers"))
+    days = calendar_days(spark, first, last, "as_of")
+    return days.join(estimates, "as_of", "left").select("as_of", or_zero("approx_drivers"))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +75,9 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*countries)
         .agg(F.count("*").alias("num_trips"), F.kll_sketch_agg_bigint("price_per_seat", _KLL_SIZE).alias("prices"))
     )
-    quantiles = [F.kll_sketch_get_quantile_bigint("prices", F.lit(rank)).alias(name) for name, rank in _PRICE_QUANTILES.items()]
+    quantiles = [
+        F.kll_sketch_get_quantile_bigint("prices", F.lit(rank)).alias(name) for name, rank in _PRICE_QUANTILES.items()
+    ]
     return sketches.select(*countries, "num_trips", *quantiles)
 
 
@@ -83,15 +88,17 @@ def approx_frequent_routes(spark: SparkSession, data_dir: str, share: float = 0.
     tenth of `share`, and routes are reported from three quarters of it.
     """
     tracked, reportable = F.lit(math.ceil(35 / share)), F.lit(math.ceil(2 / share))
-    route = F.to_json(F.struct(*ROUTE))
+    route, sketch = F.to_json(F.struct(*ROUTE)), F.col("sketch")
+    accumulated = F.call_function("approx_top_k_accumulate", F.col("route"), tracked)
+    combined = F.call_function("approx_top_k_combine", sketch, tracked)
     partial = (
         live_trips(spark, data_dir)
         .select(route.alias("route"), F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)).alias("merge_group"))
         .groupBy("merge_group")
-        .agg(F.count("*").alias("trips"), F.call_function("approx_top_k_accumulate", F.col("route"), tracked).alias("sketch"))
+        .agg(F.count("*").alias("trips"), accumulated.alias("sketch"))
     )
-    merged = partial.agg(F.sum("trips").alias("total_trips"), F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"))
-    top = F.call_function("approx_top_k_estimate", F.col("sketch"), reportable)
+    merged = partial.agg(F.sum("trips").alias("total_trips"), combined.alias("sketch"))
+    top = F.call_function("approx_top_k_estimate", sketch, reportable)
     return (
         merged.where(F.col("total_trips") > 0)
         .select(F.inline(top), "total_trips")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayline.functions.expressions import first_that_applies
-from wayline.functions.json_text import holds_object, is_object, object_members, whole_number
+from wayline.functions.json_text import is_object, object_members, whole_number
 from wayline.model.lines import (
     LINE_VALUES,
     PAYLOAD_FIELDS,
@@ -28,15 +28,16 @@ from wayline.storage.warehouse import Warehouse
 # Of several entries for one line, the one that is greatest in these columns counts.
 DELIVERY_ORDER = ["ds", "fetched_at", "response_id"]
 
-_PAYLOAD_SCHEMA = ", ".join(f"{name} string" for name in PAYLOAD_FIELDS)
+_PAYLOAD_TYPE = "struct<" + ", ".join(f"{name}: string" for name in PAYLOAD_FIELDS) + ">"
 
 
 def has_good_status() -> Column:
     return F.col("http_status").eqNullSafe(200)
 
 
-def is_usable() -> Column:
-    return has_good_status() & is_object(F.col("body"))
+def response_verdict() -> Column:
+    """'usable', 'bad_status' or 'bad_body'."""
+    return F.when(~has_good_status(), "bad_status").when(is_object(F.col("body")), "usable").otherwise("bad_body")
 
 
 def is_entry() -> Column:
@@ -53,63 +54,55 @@ def each_once(responses: DataFrame) -> DataFrame:
     return responses.distinct()
 
 
-def explode_members(responses: DataFrame) -> DataFrame:
-    """One row per member of each usable body, as the struct `member` with its `position`.
-
-    No response is lost. An unusable one gives a member without a name, whose
-    text is the body, and an empty object gives a null member.
-    """
-    absent = F.lit(None).cast("string")
-    unusable = F.array(F.struct(absent.alias("name"), F.col("body").alias("text"), absent.alias("shape")))
-    members = F.coalesce(F.when(has_good_status(), object_members(F.col("body"))), unusable)
-    return responses.select("*", F.posexplode_outer(members).alias("position", "member")).drop("body")
-
-
-def is_unusable_member() -> Column:
-    return F.col("member").isNotNull() & F.col("member.name").isNull()
+def _refusal(fields: Column) -> Column:
+    """Why an entry with these delivered fields cannot be loaded; null if it can."""
+    return first_that_applies(
+        {
+            "not_object": fields.isNull(),
+            "missing_owner": fields["DataOwnerCode"].isNull(),
+            "missing_planning_number": fields["LinePlanningNumber"].isNull(),
+            "missing_direction": fields["LineDirection"].isNull(),
+            "bad_direction": whole_number(fields["LineDirection"]).isNull(),
+        }
+    )
 
 
-def flatten(responses: DataFrame) -> DataFrame:
+def flatten(responses: DataFrame, *, with_raw_text: bool = False) -> DataFrame:
     """Judge responses and their entries in one pass, without a shuffle.
 
     Entries have a `pk_line_id` and typed values. Unusable and empty responses
-    each give a row without one. Whatever is refused has a `reason` and keeps
-    its `raw_text`. `opens_response` marks the first row of each response.
+    each give a row without one, and `opens_response` marks the first row of each
+    response. Whatever is refused has a `reason` and, if asked for, its `raw_text`.
     """
-    member = F.col("member")
-    # Coming out of a generator, the fields are parsed once however often later filters use them.
-    fields = F.explode(F.array(F.when(holds_object(member), F.from_json(member["text"], _PAYLOAD_SCHEMA))))
-    parsed = explode_members(responses).withColumn("fields", fields)
-
-    delivered = {column: F.col("fields")[name] for name, column in PAYLOAD_FIELDS.items()}
-    typed = delivered | {
-        "transport_type": F.when(delivered["transport_type"].isin(*TRANSPORT_TYPES), delivered["transport_type"]),
-        "line_direction": whole_number(delivered["line_direction"]),
-    }
-    reason = first_that_applies(
-        {
-            "bad_status": ~has_good_status(),
-            "bad_body": member["name"].isNull(),
-            "not_object": ~holds_object(member),
-            "missing_owner": delivered["data_owner_code"].isNull(),
-            "missing_planning_number": delivered["line_planning_number"].isNull(),
-            "missing_direction": delivered["line_direction"].isNull(),
-            "bad_direction": typed["line_direction"].isNull(),
-        }
-    )
-    judged = parsed.select(
+    body, fields, reason = F.col("body"), F.col("member.value"), F.col("reason")
+    members = F.when(has_good_status(), object_members(body, _PAYLOAD_TYPE, _is_refused if with_raw_text else None))
+    # An unusable response stands in as one member without a name, whose text is the body.
+    unusable = F.expr("array(named_struct('name', NULL, 'value', NULL, 'text', body))")
+    exploded = responses.select("*", F.posexplode_outer(F.coalesce(members, unusable)).alias("position", "member"))
+
+    values = {column: fields[name] for name, column in PAYLOAD_FIELDS.items()}
+    raw_type = values["transport_type"]
+    values["transport_type"] = F.when(raw_type.isin(*TRANSPORT_TYPES), raw_type)
+    values["line_direction"] = whole_number(values["line_direction"])
+    verdict = F.when(~has_good_status(), "bad_status").when(F.col("member.name").isNull(), "bad_body")
+    judged = exploded.withColumn("reason", F.when(F.col("member").isNotNull(), verdict.otherwise(_refusal(fields))))
+    raw_text = [F.when(reason.isNotNull(), F.col("member.text")).alias("raw_text")] if with_raw_text else []
+    return judged.select(
         "response_id",
         "ds",
         "url",
         "fetched_at",
         (F.coalesce("position", F.lit(0)) == 0).alias("opens_response"),
-        member["name"].alias("pk_line_id"),
-        *(value.alias(column) for column, value in typed.items()),
-        delivered["transport_type"].alias("raw_type"),
-        F.when(member.isNotNull(), reason).alias("reason"),
-        member["text"].alias("raw_text"),
+        F.col("member.name").alias("pk_line_id"),
+        *(value.alias(column) for column, value in values.items()),
+        raw_type.alias("raw_type"),
+        reason,
+        *raw_text,
     )
-    return judged.withColumn("raw_text", F.when(F.col("reason").isNotNull(), F.col("raw_text")))
+
+
+def _is_refused(fields: Column) -> Column:
+    return _refusal(fields).isNotNull()
 
 
 def refusals(flattened: DataFrame) -> DataFrame:
@@ -145,9 +138,8 @@ def lines_extract(spark: SparkSession, data_dir: str, source_system: str = SOURC
 
 def response_status_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run date, how many responses are usable, and so whether a load may proceed."""
-    verdict = F.when(~has_good_status(), "bad_status").when(is_object(F.col("body")), "usable").otherwise("bad_body")
     responses = spread(read_table(spark, data_dir, RESPONSES))
-    judged = responses.select("ds", "response_id", verdict.alias("verdict")).distinct()
+    judged = responses.select("ds", "response_id", response_verdict().alias("verdict")).distinct()
     counts = [F.count_if(F.col("verdict") == name).alias(name) for name in ("usable", "bad_status", "bad_body")]
     return judged.groupBy("ds").agg(F.count("*").alias("responses"), *counts).withColumn("proceed", F.col("usable") > 0)
 
@@ -160,5 +152,5 @@ def lines_quarantine(spark: SparkSession, data_dir: str, warehouse_dir: str | No
     responses = read_table(spark, data_dir, RESPONSES)
     run_dates = [row.ds for row in responses.select("ds").distinct().collect()]
     quarantine = Warehouse.at(spark, warehouse_dir).table(RESPONSE_QUARANTINE)
-    quarantine.replace_days(refusals(flatten(spread(responses))), run_dates)
+    quarantine.replace_days(refusals(flatten(spread(responses), with_raw_text=True)), run_dates)
     return quarantine.read(run_dates).drop("raw_text")

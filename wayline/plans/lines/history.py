@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayline.model.lines import LINE_VALUES, LINES, RESPONSES
-from wayline.plans.lines.extract import explode_members, flatten, has_good_status, is_unusable_member, latest_entries
+from wayline.plans.lines.extract import flatten, has_good_status, is_entry, latest_entries
 from wayline.session import spread
 from wayline.sources.tables import local_rows, read_table
 from wayline.storage.scratch import save
@@ -72,9 +72,9 @@ def stale_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored lines that the latest usable delivery no longer lists. The merge never deletes them."""
     # An empty object lists no line but still makes its day a delivery: it is counted under a null id.
     listed = (
-        explode_members(_answered(spark, data_dir))
-        .where(~is_unusable_member())
-        .groupBy(F.col("member.name").alias("pk_line_id"))
+        flatten(_answered(spark, data_dir))
+        .where(is_entry() | F.col("reason").isNull())
+        .groupBy("pk_line_id")
         .agg(F.max("ds").alias("last_listed"))
     )
     saved = save(listed, "listed-lines", check_day=F.max("last_listed"))

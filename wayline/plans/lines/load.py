@@ -95,7 +95,7 @@ class LineLoad:
 
     def extract(self, area: StagingArea, responses: DataFrame) -> DataFrame:
         """Parse every body where it is read, into files per run date. Copies fall away in the later steps."""
-        judged = extract.flatten(spread(responses))
+        judged = extract.flatten(spread(responses), with_raw_text=True)
         area.replace(RAW_TAG, judged)
         return area.read(RAW_TAG, judged.schema)
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayline.functions.expressions import or_zero
-from wayline.functions.json_text import holds_object, json_type, object_members
+from wayline.functions.json_text import blank_strings, is_object, json_type, map_members, object_members
 from wayline.model.lines import LINES, PAYLOAD_FIELDS, RESPONSES
 from wayline.operators.ranking import latest_per_key
-from wayline.plans.lines.extract import each_once, explode_members, flatten, has_good_status, is_entry
+from wayline.plans.lines.extract import each_once, flatten, has_good_status, is_entry
 from wayline.plans.lines.merge import STORED_ORDER
 from wayline.sources.tables import read_table
 
@@ -30,10 +30,16 @@ def transport_type_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types sent on each day, to notice changes that the load would silently ignore."""
-    entries = explode_members(_answers(spark, data_dir)).where(holds_object(F.col("member")))
-    fields = entries.select("ds", F.explode(object_members(F.col("member.text"), all_types=True)).alias("field"))
+    blanked = F.when(is_object(F.col("body")), blank_strings(F.col("body")))
+    # Coming out of a generator, a body is blanked once however often the parse refers to it.
+    fields = (
+        _answers(spark, data_dir)
+        .select("ds", F.explode(F.array(blanked)).alias("body"))
+        .select("ds", F.explode(object_members(F.col("body"), "map<string,string>")["value"]).alias("fields"))
+        .select("ds", F.inline(map_members(F.col("fields"))))
+    )
     return (
-        fields.groupBy("ds", F.col("field.name").alias("field_name"), json_type(F.col("field")).alias("json_type"))
+        fields.groupBy("ds", F.col("name").alias("field_name"), json_type(F.col("value")).alias("json_type"))
         .agg(F.count("*").alias("num_entries"))
         .withColumn("first_ds", F.min("ds").over(Window.partitionBy("field_name", "json_type")))
         .withColumn("is_known", F.col("field_name").isin(*PAYLOAD_FIELDS))

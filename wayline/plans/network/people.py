@@ -31,26 +31,24 @@ def duplicate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     email = F.translate(F.trim("email"), string.ascii_uppercase, string.ascii_lowercase)
     digits = F.regexp_replace("phone", "[^0-9]", "")
     # An email contains '@' and a phone only digits, so the two kinds cannot be confused.
-    contacts = users.select(
-        F.col("pk_user_id").alias("a"),
-        F.explode(F.array(F.when(F.col("email").contains("@"), email), F.when(F.length(digits) >= _MIN_PHONE_DIGITS, digits))).alias("contact"),
-    ).dropna()
-    shared = contacts.groupBy("contact").agg(F.min("a").alias("b"), F.count("*").alias("accounts")).where(F.col("accounts") > 1)
+    usable = F.array(F.when(F.col("email").contains("@"), email), F.when(F.length(digits) >= _MIN_PHONE_DIGITS, digits))
+    contacts = users.select(F.col("pk_user_id").alias("a"), F.explode(usable).alias("contact")).dropna()
+    shared = contacts.groupBy("contact").agg(F.min("a").alias("b"), F.count("*").alias("holders")).where("holders > 1")
     components = connected_components(lookup(contacts, shared, ["contact"])).toDF("pk_user_id", "group_id")
 
+    oldest = F.min_by("pk_user_id", F.struct("created_at_date", "pk_user_id"))
     groups = (
         components.join(users.select("pk_user_id", "created_at_date"), "pk_user_id")
         .groupBy("group_id")
-        .agg(F.count("*").alias("group_size"), F.min_by("pk_user_id", F.struct("created_at_date", "pk_user_id")).alias("oldest_user_id"))
+        .agg(F.count("*").alias("group_size"), oldest.alias("oldest_user_id"))
     )
     return lookup(components, groups, ["group_id"]).select("pk_user_id", *groups.columns)
 
 
 def co_traveller_pairs(spark: SparkSession, data_dir: str, crowd_limit: int = 64) -> DataFrame:
     """Pairs of passengers who shared a step on at least two different trips."""
-    visits = read_table(spark, data_dir, BOOKINGS).select(
-        F.col("fk_passenger_id").alias("member"), F.col("fk_trip_id").alias("occasion"), F.col("fk_step_id").alias("slot")
-    )
+    bookings = read_table(spark, data_dir, BOOKINGS)
+    visits = bookings.withColumnsRenamed({"fk_passenger_id": "member", "fk_trip_id": "occasion", "fk_step_id": "slot"})
     return recurring_pairs(visits, crowd_limit).toDF("passenger_a", "passenger_b", "shared_trips", "shared_steps")
 
 
@@ -63,13 +61,15 @@ def driver_trust_rank(spark: SparkSession, data_dir: str, damping: float = 0.85)
 
 
 def ride_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drivers and passengers split into communities that mostly ride among themselves, named by their smallest user."""
+    """Riders split into communities that mostly ride among themselves, each named by its smallest user."""
     rides = materialize(rides_between(spark, data_dir), "rides")
     members = find_communities(rides.toDF("a", "b", "weight")).withColumnRenamed("node", "user_id")
-    named = members.groupBy("community").agg(F.min("user_id").alias("community_id"), F.count("*").alias("community_size"))
+    communities = members.groupBy("community").agg(
+        F.min("user_id").alias("community_id"), F.count("*").alias("community_size")
+    )
     per_user = (
         rides.select(F.explode(F.array("passenger", "driver")).alias("user_id"), "rides")
         .groupBy("user_id")
         .agg(F.sum("rides").alias("num_rides"))
     )
-    return per_user.join(lookup(members, named, ["community"]), "user_id").select("user_id", "num_rides", "community_id", "community_size")
+    return per_user.join(lookup(members, communities, ["community"]), "user_id").drop("community")

@@ -11,19 +11,21 @@ from wayline.operators.nearest import nearest_journeys
 from wayline.operators.paths import shortest_paths
 from wayline.operators.skew import lookup
 from wayline.operators.walks import walk_routes
+from wayline.session import spread
 from wayline.sources.rides import is_live, live_trips
 from wayline.sources.tables import read_table
 from wayline.storage.scratch import materialize
 
 
 def trip_itinerary(spark: SparkSession, data_dir: str, steps_per_task: int = 5000) -> DataFrame:
-    """Each trip's steps in travel order, found by chaining their points, and whether the chain reaches the trip's end."""
-    routes = with_points(read_table(spark, data_dir, TRIPS)).select(
+    """Each trip's steps in travel order, found by chaining their points, and whether the chain reaches its end."""
+    routes = with_points(spread(read_table(spark, data_dir, TRIPS))).select(
         F.col("pk_trip_id").alias("route"), F.col("departure").alias("start"), F.col("arrival").alias("goal")
     )
-    steps = read_table(spark, data_dir, STEPS).withColumnsRenamed({"fk_trip_id": "route", "pk_step_id": "leg", "price_per_seat": "price"})
-    sizes = steps.groupBy("route").count()
-    return walk_routes(routes, with_points(steps), sizes, steps_per_task).select(
+    legs = read_table(spark, data_dir, STEPS).withColumnsRenamed(
+        {"fk_trip_id": "route", "pk_step_id": "leg", "price_per_seat": "price"}
+    )
+    return walk_routes(routes, with_points(spread(legs)), legs.groupBy("route").count(), steps_per_task).select(
         F.col("leg").alias("pk_step_id"),
         F.col("route").alias("fk_trip_id"),
         F.col("number").alias("step_number"),
@@ -39,20 +41,22 @@ def cheapest_fares_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
         for end in ("departure", "arrival")
     )
     offers = live_trips(spark, data_dir).where(F.col("price_per_seat") > 0)
-    fares = offers.groupBy(src.alias("src"), dst.alias("dst")).agg(F.min("price_per_seat").alias("cost"), F.count("*").alias("trips"))
-    fares = materialize(fares, "fares")
+    connections = offers.groupBy(src.alias("src"), dst.alias("dst"))
+    fares = materialize(connections.agg(F.min("price_per_seat").alias("cost"), F.count("*").alias("trips")), "fares")
     departures = fares.groupBy(F.col("src").alias("node")).agg(F.sum("trips").alias("trips"))
     hub = departures.orderBy(F.desc("trips"), "node").limit(1).select("node")
-    return shortest_paths(fares, hub).select(
-        "node.*", F.col("cost").alias("cheapest_fare"), F.col("cost_hops").alias("cheapest_rides"), F.col("hops").alias("fewest_rides")
+    return shortest_paths(fares, hub).selectExpr(
+        "node.*", "cost AS cheapest_fare", "cost_hops AS cheapest_rides", "hops AS fewest_rides"
     )
 
 
 def replacement_trip_search(spark: SparkSession, data_dir: str, radius_km: float = 10.0, k: int = 3) -> DataFrame:
-    """For each withdrawn trip, the `k` live trips on its day that start and end closest to it, within `radius_km`."""
+    """For each withdrawn trip, the `k` live trips of its day that start and end closest to it, within a radius."""
     relevant = read_table(spark, data_dir, TRIPS).where(~is_live() | (F.col("number_of_seats") > 0))
-    located = with_points(relevant).select(
-        F.col("pk_trip_id").alias("id"), F.col("departure_date").alias("day"), "departure", "arrival", "price_per_seat", is_live().alias("live")
+    located = (
+        with_points(spread(relevant))
+        .withColumnsRenamed({"pk_trip_id": "id", "departure_date": "day"})
+        .select("id", "day", "departure", "arrival", "price_per_seat", is_live().alias("live"))
     )
     journeys = materialize(located.dropna(subset=["departure", "arrival"]), "journeys")
     offers = journeys.where("live")

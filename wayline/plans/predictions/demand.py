@@ -13,7 +13,8 @@ from wayline.model.rides import BOOKINGS
 from wayline.operators.kmeans import cluster_points
 from wayline.operators.ranking import top_per_group
 from wayline.operators.skew import lookup
-from wayline.sources.rides import ARRIVAL_PLACE, DEPARTURE_PLACE, by_trip, live_trips
+from wayline.session import spread
+from wayline.sources.rides import ARRIVAL_PLACE, DEPARTURE_PLACE, ROUTE, by_trip, live_trips
 from wayline.sources.tables import read_table
 from wayline.storage.scratch import materialize
 
@@ -22,6 +23,8 @@ _CIRCLE_WEIGHTS = {"town": 1.0, "country": 1.0, "everyone": 0.05}
 # A circle's shares are computed as if it had this many more visits, so that tiny circles count little.
 _PRIOR_VISITS = 100
 
+_PASSENGER = "fk_passenger_id"
+
 _LEVEL_DAYS = 28
 _HISTORY_WEEKS = 12
 # A country's weekly pattern counts as much as the common one once it rests on this many trips.
@@ -31,7 +34,8 @@ _TREND_DAMPING = 0.5
 
 def pickup_zone_clusters(spark: SparkSession, data_dir: str, zones: int = 8, tolerance: float = 0.05) -> DataFrame:
     """Each live trip's pick-up zone: one of at most `zones` k-means clusters of its country's departure points."""
-    starts = with_points(live_trips(spark, data_dir), "departure").select("pk_trip_id", "departure_country", "departure.*")
+    located = with_points(spread(live_trips(spark, data_dir)), "departure")
+    starts = located.select("pk_trip_id", "departure_country", "departure.*")
     clustered = cluster_points(materialize(starts.dropna(), "starts"), "departure_country", zones, tolerance)
     return clustered.select(
         "pk_trip_id",
@@ -42,7 +46,9 @@ def pickup_zone_clusters(spark: SparkSession, data_dir: str, zones: int = 8, tol
     )
 
 
-def destination_recommendation(spark: SparkSession, data_dir: str, split: date = date(2022, 11, 1), k: int = 5) -> DataFrame:
+def destination_recommendation(
+    spark: SparkSession, data_dir: str, split: date = date(2022, 11, 1), k: int = 5
+) -> DataFrame:
     """For each passenger, `k` places that they have not been to, learned from the trips before `split`.
 
     Passengers are similar if they usually leave from the same town or, more
@@ -51,57 +57,58 @@ def destination_recommendation(spark: SparkSession, data_dir: str, split: date =
     with another or with every place: each reads just far enough down their circles'
     rankings to get past the places that they know.
     """
-    passenger = "fk_passenger_id"
-    riders = read_table(spark, data_dir, BOOKINGS).select(passenger, "fk_trip_id")
-    trips = by_trip(live_trips(spark, data_dir).where(F.col("departure_date") < split), *DEPARTURE_PLACE, *ARRIVAL_PLACE)
-    history = materialize(lookup(riders, trips, ["fk_trip_id"]).groupBy(passenger, *trips.columns[1:]).count(), "history")
-
-    visits = history.select(passenger, *ARRIVAL_PLACE).distinct()
-    departures = history.groupBy(passenger, *DEPARTURE_PLACE).agg(F.sum("count").alias("rides"))
-    homes = top_per_group(departures, [passenger], [F.desc("rides"), *DEPARTURE_PLACE], 1, "nth")
-    circle_names = {"town": F.to_json(F.array(*DEPARTURE_PLACE)), "country": F.col("departure_country"), "everyone": F.lit("")}
-    in_circles = [
-        F.struct(F.lit(kind).alias("kind"), circle_names[kind].alias("circle"), F.lit(weight).alias("weight"))
-        for kind, weight in _CIRCLE_WEIGHTS.items()
-    ]
-    known = visits.groupBy(passenger).agg(F.count("*").alias("known_places"))
-    members = materialize(homes.join(known, passenger).select(passenger, "known_places", F.inline(F.array(*in_circles))), "circles")
+    riders = read_table(spark, data_dir, BOOKINGS).select(_PASSENGER, "fk_trip_id")
+    trips = by_trip(live_trips(spark, data_dir).where(F.col("departure_date") < split), *ROUTE)
+    history = materialize(lookup(riders, trips, ["fk_trip_id"]).groupBy(_PASSENGER, *ROUTE).count(), "history")
+    visits = history.select(*ARRIVAL_PLACE, _PASSENGER).distinct()
+    members = materialize(_circle_members(history, visits), "circles")
+    rankings = materialize(_circle_rankings(lookup(visits, members, [_PASSENGER], keys_from=history)), "rankings")
 
-    circle = Window.partitionBy("kind", "circle")
-    rankings = (
-        lookup(visits, members, [passenger], keys_from=history)
-        .groupBy("kind", "circle", *ARRIVAL_PLACE)
-        .agg(F.count("*").alias("visitors"))
-        .select(
-            "kind",
-            "circle",
-            *ARRIVAL_PLACE,
-            F.row_number().over(circle.orderBy(F.desc("visitors"), *ARRIVAL_PLACE)).cast("bigint").alias("position"),
-            (F.col("visitors") / (F.sum("visitors").over(circle) + _PRIOR_VISITS)).alias("share"),
-        )
-    )
     reading = members.withColumn("position", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("known_places") + k)))
     scores = (
-        lookup(reading, materialize(rankings, "rankings"), ["kind", "circle", "position"])
-        .groupBy(passenger, *ARRIVAL_PLACE)
+        lookup(reading, rankings, ["kind", "circle", "position"])
+        .groupBy(_PASSENGER, *ARRIVAL_PLACE)
         .agg(F.round(F.sum(F.col("weight") * F.col("share")), 12).alias("score"))
-        .join(visits, [passenger, *ARRIVAL_PLACE], "left_anti")
+        .join(visits, [_PASSENGER, *ARRIVAL_PLACE], "left_anti")
     )
-    best = top_per_group(scores, [passenger], [F.desc("score"), *ARRIVAL_PLACE], k, "suggestion_rank")
-    return best.select(passenger, "suggestion_rank", *ARRIVAL_PLACE, "score")
+    best = top_per_group(scores, [_PASSENGER], [F.desc("score"), *ARRIVAL_PLACE], k, "suggestion_rank")
+    return best.select(_PASSENGER, "suggestion_rank", *ARRIVAL_PLACE, "score")
+
+
+def _circle_members(history: DataFrame, visits: DataFrame) -> DataFrame:
+    """Each passenger once per `kind` of circle, with the `circle`, its `weight` and their number of `known_places`."""
+    departures = history.groupBy(_PASSENGER, *DEPARTURE_PLACE).agg(F.sum("count").alias("rides"))
+    homes = top_per_group(departures, [_PASSENGER], [F.desc("rides"), *DEPARTURE_PLACE], 1, "nth")
+    names = {"town": F.to_json(F.array(*DEPARTURE_PLACE)), "country": F.col("departure_country"), "everyone": F.lit("")}
+    circles = [
+        F.struct(F.lit(kind).alias("kind"), names[kind].alias("circle"), F.lit(weight).alias("weight"))
+        for kind, weight in _CIRCLE_WEIGHTS.items()
+    ]
+    known = visits.groupBy(_PASSENGER).agg(F.count("*").alias("known_places"))
+    return homes.join(known, _PASSENGER).select(_PASSENGER, "known_places", F.inline(F.array(*circles)))
+
+
+def _circle_rankings(visits: DataFrame) -> DataFrame:
+    """The places that each circle visits, with their `position` by visitors and their `share` of its visits."""
+    circle = Window.partitionBy("kind", "circle")
+    position = F.row_number().over(circle.orderBy(F.desc("count"), *ARRIVAL_PLACE)).cast("bigint")
+    share = F.col("count") / (F.sum("count").over(circle) + _PRIOR_VISITS)
+    return visits.groupBy("kind", "circle", *ARRIVAL_PLACE).count().withColumns({"position": position, "share": share})
 
 
-def departure_forecast(spark: SparkSession, data_dir: str, cutoff: date = date(2022, 11, 30), days: int = 28) -> DataFrame:
-    """Live departures per country for the `days` after `cutoff`: forecast, flat baseline and, to judge both, the real count.
+def departure_forecast(
+    spark: SparkSession, data_dir: str, cutoff: date = date(2022, 11, 30), days: int = 28
+) -> DataFrame:
+    """Live departures per country for the `days` after `cutoff`: the forecast, a flat baseline and the real count.
 
     The forecast is the country's recent daily level, times its weekday pattern,
     times a damped trend. Pattern and trend lean on all countries together, since
     a small country's own are mostly noise.
     """
     horizon_end = cutoff + timedelta(days=days)
-    daily = live_trips(spark, data_dir).where(F.col("departure_date") <= horizon_end).groupBy("departure_country", "departure_date").count()
-    daily = materialize(daily, "departures")
-    age = F.date_diff(F.lit(cutoff), "departure_date")
+    trips = live_trips(spark, data_dir).where(F.col("departure_date") <= horizon_end)
+    daily = materialize(trips.groupBy("departure_country", "departure_date").count(), "departures")
+    age, weekday = F.date_diff(F.lit(cutoff), "departure_date"), F.weekday("departure_date")
     history_days = 7 * _HISTORY_WEEKS
 
     def trips_when(condition: Column) -> Column:
@@ -110,18 +117,18 @@ def departure_forecast(spark: SparkSession, data_dir: str, cutoff: date = date(2
     summary = [
         trips_when(age < _LEVEL_DAYS).alias("recent"),
         trips_when(age < history_days).alias("history"),
-        F.array(*(trips_when((age < history_days) & (F.weekday("departure_date") == day)) for day in range(7))).alias("by_weekday"),
+        F.array(*(trips_when((age < history_days) & (weekday == day)) for day in range(7))).alias("by_weekday"),
     ]
     past = daily.where(age >= 0)
     everywhere = past.agg(*summary).first()
     recent, history = everywhere.recent or 0, everywhere.history or 0
     common_pattern = F.lit([((trips or 0) + 1) / (history + 7) for trips in everywhere.by_weekday])
-    # The recent weeks and the earlier ones lie half the history apart; one trip is added to each to keep the ratio finite.
+    # The recent weeks and the earlier ones lie half the history apart. One trip more in each keeps the ratio finite.
     growth = ((recent + 1) / _LEVEL_DAYS) / ((history - recent + 1) / (history_days - _LEVEL_DAYS))
     daily_growth = min(max(growth, 0.5), 2.0) ** (_TREND_DAMPING / (history_days / 2))
 
-    weekday = F.weekday("departure_date")
-    weekday_share = (F.col("by_weekday")[weekday] + common_pattern[weekday] * _PRIOR_TRIPS) / (F.col("history") + _PRIOR_TRIPS)
+    weekday_trips = F.col("by_weekday")[weekday] + common_pattern[weekday] * _PRIOR_TRIPS
+    weekday_share = weekday_trips / (F.col("history") + _PRIOR_TRIPS)
     baseline = F.col("recent") / _LEVEL_DAYS
     forecast = baseline * 7 * weekday_share * F.pow(F.lit(daily_growth), _LEVEL_DAYS / 2 - age)
     return (
@@ -129,5 +136,6 @@ def departure_forecast(spark: SparkSession, data_dir: str, cutoff: date = date(2
         .agg(*summary)
         .withColumn("departure_date", F.explode(F.sequence(F.lit(cutoff + timedelta(days=1)), F.lit(horizon_end))))
         .join(daily.withColumnRenamed("count", "actual_trips"), ["departure_country", "departure_date"], "left")
-        .select("departure_country", "departure_date", or_zero("actual_trips"), baseline.alias("baseline_trips"), forecast.alias("forecast_trips"))
+        .withColumns({"baseline_trips": baseline, "forecast_trips": forecast})
+        .select("departure_country", "departure_date", or_zero("actual_trips"), "baseline_trips", "forecast_trips")
     )

@@ -1,18 +1,16 @@
-"""Linear models on named feature columns, trained with MLlib."""
+"""Generalized linear models on named feature columns, trained with MLlib."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from typing import Literal
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayline.storage.scratch import materialize, scratch_folder
+from wayline.storage.scratch import save
 
 # Features are hashed into a vector of fixed size, so unseen categories need no vocabulary and cannot grow the model.
 _FEATURE_SLOTS = 512
@@ -25,30 +23,30 @@ def learn_and_score(
     features: Mapping[str, Column],
     label: Column,
     is_past: Column,
-    kind: Literal["regression", "probability"],
+    family: Literal["gaussian", "binomial"],
 ) -> DataFrame:
     """Learn `label` from the rows that are past, and return the others' `keep` columns with a `prediction`.
 
     Text and boolean features are categories, numbers are taken as they are, and
     a null feature contributes nothing. Without past rows nothing is scored.
+
+    The model is fitted by reweighted least squares. That takes a handful of
+    passes over the stored examples and, unlike gradient descent, caches nothing.
     """
-    named = [value.alias(f"feature_{name}") for name, value in features.items()]
-    examples = materialize(rows.select(*keep, *named, label.cast("double").alias("label"), is_past.alias("is_past")), "examples")
-    hasher = FeatureHasher(inputCols=[f"feature_{name}" for name in features], outputCol="features", numFeatures=_FEATURE_SLOTS)
-    past, later = examples.where("is_past"), examples.where(~F.col("is_past"))
-
-    lowest, highest = past.agg(F.min("label"), F.max("label")).first()
-    if lowest == highest:
-        constant = F.lit(lowest).cast("double")
-        return later.where(constant.isNotNull()).select(*keep, constant.alias("prediction"))
-    if kind == "regression":
-        model = LinearRegression(solver="normal", regParam=0.01).fit(hasher.transform(past))
-        # A linear model extrapolates without limit; staying within the labels seen keeps odd rows sane.
-        prediction = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
-    else:
-        model = LogisticRegression(regParam=0.01, maxIter=50, tol=1e-5).fit(hasher.transform(past))
-        prediction = vector_to_array(F.col("probability"))[1]
+    named = {f"feature_{name}": value for name, value in features.items()}
+    examples = rows.withColumns(named | {"label": label.cast("double"), "is_past": is_past})
+    known = F.when(F.col("is_past"), F.col("label"))
+    saved = save(examples.select(*keep, *named, "label", "is_past"), "examples", low=F.min(known), high=F.max(known))
+    past, later = saved.rows.where("is_past"), saved.rows.where(~F.col("is_past"))
+
+    low, high = (F.lit(saved.figures[bound]).cast("double") for bound in ("low", "high"))
+    if saved.figures["low"] == saved.figures["high"]:
+        return later.where(low.isNotNull()).select(*keep, low.alias("prediction"))
+
+    hasher = FeatureHasher(inputCols=list(named), outputCol="features", numFeatures=_FEATURE_SLOTS)
+    fitted = GeneralizedLinearRegression(family=family, regParam=1e-3, maxIter=10, tol=1e-2).fit(hasher.transform(past))
     # A freshly fitted model holds the session in its training summary and cannot be sent to tasks; a stored one can.
-    path = f"{scratch_folder(rows.sparkSession, 'model').path}/model"
-    model.save(path)
-    return type(model).load(path).transform(hasher.transform(later)).select(*keep, prediction.alias("prediction"))
+    fitted.save(f"{saved.folder.path}/model")
+    scored = GeneralizedLinearRegressionModel.load(f"{saved.folder.path}/model").transform(hasher.transform(later))
+    # A linear model extrapolates without limit; staying within the labels seen keeps odd rows sane.
+    return scored.select(*keep, F.least(F.greatest("prediction", low), high).alias("prediction"))

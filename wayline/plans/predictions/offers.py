@@ -60,23 +60,23 @@ def price_suggestion(spark: SparkSession, data_dir: str, split: date = date(2022
         features=_offer_features() | {"log_km": log_km, "log_km_squared": log_km * log_km},
         label=F.log("price_per_seat"),
         is_past=F.col("created_at_date") < instant(split),
-        kind="regression",
+        family="gaussian",
+    )
+    return scored.select(
+        "pk_trip_id", F.col("price_per_seat").alias("actual_price"), F.exp("prediction").alias("suggested_price")
     )
-    return scored.select("pk_trip_id", F.col("price_per_seat").alias("actual_price"), F.exp("prediction").alias("suggested_price"))
 
 
 def trip_booking_probability(
     spark: SparkSession, data_dir: str, split: date = date(2022, 11, 1), last: date = date(2022, 12, 31)
 ) -> DataFrame:
-    """The chance of a booking for each live trip that leaves from `split` to `last`, learned from earlier departures."""
+    """The chance of a booking for each live trip that leaves from `split` to `last`, learned from earlier ones."""
     trips = live_trips(spark, data_dir).where(F.col("departure_date") <= last)
-    booked = read_table(spark, data_dir, BOOKINGS).select(F.col("fk_trip_id").alias("pk_trip_id"), F.lit(True).alias("was_booked")).distinct()
+    booked = read_table(spark, data_dir, BOOKINGS).selectExpr("fk_trip_id AS pk_trip_id", "true AS was_booked")
     profile = _profile_features()
-    drivers = read_table(spark, data_dir, USERS).select(
-        F.col("pk_user_id").alias("fk_driver_id"), *(value.alias(name) for name, value in profile.items())
-    )
-    labelled = _located(trips).drop("departure_gps_coordinate", "arrival_gps_coordinate", "additional_information")
-    labelled = lookup(labelled.join(booked, "pk_trip_id", "left"), drivers, ["fk_driver_id"], "left", keys_from=trips)
+    drivers = by_user(read_table(spark, data_dir, USERS).withColumns(profile), "fk_driver_id", *profile)
+    labelled = _located(trips).join(booked.distinct(), "pk_trip_id", "left")
+    labelled = lookup(labelled, drivers, ["fk_driver_id"], "left", keys_from=trips)
 
     comparable = F.col("km").isNotNull() & (F.col("price_per_seat") > 0)
     lead_days = F.greatest(F.date_diff("departure_date", day_of("created_at_date")), F.lit(0))
@@ -93,7 +93,7 @@ def trip_booking_probability(
         features=features,
         label=F.col("was_booked"),
         is_past=F.col("departure_date") < split,
-        kind="probability",
+        family="binomial",
     )
     return scored.withColumnRenamed("prediction", "probability")
 
@@ -103,9 +103,11 @@ def driver_propensity(spark: SparkSession, data_dir: str, split: date = date(202
 
     Names, gender and ids are deliberately no features.
     """
-    users = read_table(spark, data_dir, USERS).where(is_live()).join(trips_per_user(spark, data_dir), "pk_user_id", "left")
+    users = read_table(spark, data_dir, USERS).where(is_live())
+    users = users.join(trips_per_user(spark, data_dir), "pk_user_id", "left")
     age = age_on(day_of("created_at_date"), F.col("birthdate"))
-    features = _profile_features() | {"age_decade": F.when(age.between(*_PLAUSIBLE_AGES), F.floor(age / 10).cast("string"))}
+    features = _profile_features()
+    features["age_decade"] = F.when(age.between(*_PLAUSIBLE_AGES), F.floor(age / 10).cast("string"))
     for preference, levels in PREFERENCE_LEVELS.items():
         level = F.col(level_column(preference))
         features[preference] = F.when(level.isin(*levels), level.cast("string"))
@@ -115,6 +117,6 @@ def driver_propensity(spark: SparkSession, data_dir: str, split: date = date(202
         features=features,
         label=F.col("is_driver"),
         is_past=F.col("created_at_date") < instant(split),
-        kind="probability",
+        family="binomial",
     )
     return scored.withColumnRenamed("prediction", "score")

@@ -49,11 +49,12 @@ def required_values_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def preference_domain_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every preference level of a user that is outside its declared range."""
     levels = [
-        F.when(column.outside_domain(), F.struct(F.lit(column.name).alias("column_name"), F.col(column.name).alias("bad_level")))
+        F.when(column.outside_domain(), F.struct(F.lit(column.name), F.col(column.name).alias("level")))
         for column in USERS.fields
         if column.allowed
     ]
-    return read_table(spark, data_dir, USERS).select("pk_user_id", F.inline(F.array_compact(F.array(*levels))))
+    offences = F.inline(F.array_compact(F.array(*levels))).alias("column_name", "bad_level")
+    return read_table(spark, data_dir, USERS).select("pk_user_id", offences)
 
 
 def primary_key_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +71,8 @@ def primary_key_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
         repeated = tables[name].groupBy(key).agg(F.count("*").alias("num_rows")).where(F.col("num_rows") > 1)
         return repeated.select(F.lit(name).alias("table_name"), key.cast("string").alias("key_value"), "num_rows")
 
-    repeated = save(reduce(DataFrame.union, map(repeated_keys, specs)), "repeated-keys", tables=F.collect_set("table_name"))
+    everywhere = reduce(DataFrame.union, map(repeated_keys, specs))
+    repeated = save(everywhere, "repeated-keys", tables=F.collect_set("table_name"))
 
     def with_versions(name: str) -> DataFrame:
         rows = tables[name].withColumn("key_value", F.col(specs[name].primary_key).cast("string"))

@@ -10,7 +10,6 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayline.functions.expressions import or_zero
 from wayline.model.rides import RIDE_MODEL
 from wayline.model.spec import BIGINT, STRING, Field, TableSpec
 from wayline.operators.rules import Rule, find_failures
@@ -69,5 +68,5 @@ def model_rule_report(
     every_rule = reduce(DataFrame.union, map(checked, sorted({rule.table for rule in rules})))
     failing = failures.read().groupBy(*RULE_REPORT.key).agg(F.sum("num_rows").alias("failing_rows"))
     report = warehouse.table(RULE_REPORT)
-    report.overwrite(every_rule.join(failing, list(RULE_REPORT.key), "left").withColumn("failing_rows", or_zero("failing_rows")))
+    report.overwrite(every_rule.join(failing, list(RULE_REPORT.key), "left").fillna(0))
     return report.read()

@@ -163,3 +163,26 @@ def booking_seat_admission(spark: SparkSession, data_dir: str) -> DataFrame:
     return admit_in_order(queued, "fk_step_id", turn="turn", size="number_of_seats", capacity="free").select(
         "pk_booking_id", "fk_step_id", "number_of_seats", "admitted", F.col("capacity_left").alias("seats_left")
     )
+
+
+def route_seat_shortage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The routes on which new bookings are turned away for lack of seats, and so where more offers are needed."""
+    seats = F.col("number_of_seats")
+    per_trip = (
+        booking_seat_admission(spark, data_dir)
+        .groupBy("fk_step_id")
+        .agg(F.sum(seats).alias("requested"), F.sum(F.when(~F.col("admitted"), seats)).alias("refused"))
+        .join(steps_by_id(spark, data_dir), "fk_step_id")
+        .groupBy(F.col("step_trip_id").alias("pk_trip_id"))
+        .agg(F.sum("requested").alias("requested"), F.sum("refused").alias("refused"))
+    )
+    return (
+        per_trip.join(read_table(spark, data_dir, TRIPS), "pk_trip_id")
+        .groupBy(*ROUTE)
+        .agg(
+            F.sum("requested").alias("seats_requested"),
+            F.sum("refused").alias("seats_refused"),
+            F.count("refused").alias("trips_short"),
+        )
+        .where(F.col("trips_short") > 0)
+    )

@@ -76,9 +76,11 @@ def monthly_country_ranking(spark: SparkSession, data_dir: str, k: int = 3) -> D
     history = Window.partitionBy("departure_country").orderBy(month)
     follows_on = F.lag(month).over(history) == F.add_months(month, -1)
     compared = counts.withColumn("previous_publications", F.when(follows_on, F.lag("num_publications").over(history)))
-    shares = compared.withColumn("share", F.col("num_publications") / F.sum("num_publications").over(Window.partitionBy(month)))
-    ranked = top_per_group(shares, ["publication_month"], [F.desc("num_publications"), "departure_country"], k, "country_rank")
-    return ranked.select(month, "country_rank", "departure_country", "num_publications", "share", or_zero("previous_publications"))
+    share = F.col("num_publications") / F.sum("num_publications").over(Window.partitionBy(month))
+    order = [F.desc("num_publications"), "departure_country"]
+    return top_per_group(compared.withColumn("share", share), ["publication_month"], order, k, "country_rank").select(
+        month, "country_rank", "departure_country", "num_publications", "share", or_zero("previous_publications")
+    )
 
 
 def daily_summaries(trips: DataFrame, first: date, last: date, summary: Column, *by: str) -> DataFrame:
@@ -98,7 +100,9 @@ def daily_summaries(trips: DataFrame, first: date, last: date, summary: Column,
     return repeated.where(as_of.between(first, last) & (F.add_months(as_of, -1) <= day))
 
 
-def rolling_month_daily_series(spark: SparkSession, data_dir: str, first: date = FIRST_DAY, last: date = AS_OF) -> DataFrame:
+def rolling_month_daily_series(
+    spark: SparkSession, data_dir: str, first: date = FIRST_DAY, last: date = AS_OF
+) -> DataFrame:
     """For every day from `first` to `last`, the offers of the rolling month and their top country."""
     per_country = (
         daily_summaries(live_trips(spark, data_dir), first, last, F.count("*").alias("trips"), "departure_country")
@@ -110,5 +114,5 @@ def rolling_month_daily_series(spark: SparkSession, data_dir: str, first: date =
         F.min_by("departure_country", F.struct(-F.col("trips"), "departure_country")).alias("top_country"),
         F.max("trips").alias("top_publications"),
     )
-    days = calendar_days(spark, first, last, "as_of")
-    return days.join(per_day, "as_of", "left").select("as_of", or_zero("num_trips"), "top_country", or_zero("top_publications"))
+    days = calendar_days(spark, first, last, "as_of").join(per_day, "as_of", "left")
+    return days.select("as_of", or_zero("num_trips"), "top_country", or_zero("top_publications"))

@@ -39,19 +39,19 @@ def ride_model_publish(
 ) -> DataFrame:
     """Replace the warehouse's four ride-share tables, each in its layout, and return a manifest of what is stored.
 
-    All four are checked for missing required values before any is written. With
-    `database`, they are also named in the catalog, with their descriptions.
+    All four are checked for missing required values before any is written. They
+    are also named in the catalog's `database`, with their types and descriptions.
     """
     sources = {name: read_table(spark, data_dir, spec) for name, spec in RIDE_MODEL.items()}
     nulls = reduce(DataFrame.union, (null_counts(rows, name, RIDE_MODEL[name]) for name, rows in sources.items()))
     if gaps := nulls.where(F.col("null_rows") > 0).collect():
-        raise RefusedInput("required values are missing in " + ", ".join(f"{gap.table_name}.{gap.column_name}" for gap in gaps))
+        columns = ", ".join(f"{gap.table_name}.{gap.column_name}" for gap in gaps)
+        raise RefusedInput(f"required values are missing in {columns}")
     sources[BOOKINGS.name] = once(sources[BOOKINGS.name])
 
     warehouse = Warehouse.at(spark, warehouse_dir)
     tables = [warehouse.table(spec) for spec in RIDE_MODEL.values()]
     for table in tables:
         table.overwrite(sources[table.spec.name])
-        if database:
-            register(table, database)
+        register(table, database)
     return reduce(DataFrame.union, map(manifest, tables))

@@ -110,7 +110,7 @@ def trip_step_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How full each live trip is on its busiest step and overall, and how many seats are free for the whole way."""
+    """How full each live trip is on its busiest step and overall, and the seats that are free for the whole way."""
     load = F.coalesce("load", F.lit(0))
     loads = (
         read_table(spark, data_dir, STEPS)

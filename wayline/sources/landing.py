@@ -71,7 +71,7 @@ def stream_landing(spark: SparkSession, landing: str, max_batch_bytes: int = MAX
 def _split(lines: DataFrame) -> Landed:
     """A line is damaged if it is not one JSON object, has a value of the wrong type or lacks a required one."""
     names = [column.name for column in _RECORD_FIELDS]
-    texts = parse_object(F.col("value"), ", ".join(f"{name}: string" for name in names))
+    texts = parse_object(F.col("value"), *(f"{name}: string" for name in names))
     records = lines.where(F.trim("value") != "").select(
         "ds", "value", F.col("_metadata.file_path").alias("file_name"), F.explode(F.array(texts)).alias("texts")
     )

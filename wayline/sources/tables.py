@@ -24,7 +24,7 @@ def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame
     So every report runs both on raw exports and on a warehouse that the loading
     jobs maintain. The declared schema spares a job for inferring it.
     """
-    rows = _find_table(spark, data_dir, spec)
+    rows = find_table(spark, data_dir, spec)
     if rows is None:
         raise FileNotFoundError(f"{data_dir} holds neither {spec.name}.parquet nor a stored table {spec.name}")
     return rows
@@ -33,11 +33,12 @@ def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame
 def open_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | None, spec: TableSpec) -> Warehouse:
     """The warehouse of a job that changes a table. Until it is stored there, the table is the data folder's, if any."""
     warehouse = Warehouse.at(spark, warehouse_dir)
-    rows = _find_table(spark, data_dir, spec)
+    rows = find_table(spark, data_dir, spec)
     return warehouse if rows is None else warehouse.starting_with(spec, rows)
 
 
-def _find_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame | None:
+def find_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame | None:
+    """As `read_table`, but None if the data folder does not hold the table."""
     export = Folder(spark, f"{data_dir}/{spec.name}.parquet")
     if export.exists():
         return spark.read.schema(spec.schema).parquet(export.path).selectExpr(spec.columns)

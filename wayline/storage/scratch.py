@@ -61,3 +61,17 @@ def save(rows: DataFrame, label: str, **figures: Column) -> Saved:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """The same rows, computed once for several consumers."""
     return save(rows, label).rows
+
+
+class Iteration:
+    """The state of a loop. Each pass is written out, which cuts the lineage, and frees the pass before it."""
+
+    def __init__(self, label: str):
+        self._label = label
+        self._last: Saved | None = None
+
+    def advance(self, rows: DataFrame, **figures: Column) -> Saved:
+        previous, self._last = self._last, save(rows, self._label, **figures)
+        if previous:
+            previous.discard()
+        return self._last

@@ -51,7 +51,7 @@ class LinesUpsert(StreamJob):
         self._deliveries = Changelog(warehouse, LINE_DELIVERIES)
 
     def writer(self, responses: DataFrame) -> DataStreamWriter:
-        return self.each_batch(extract.flatten(responses), self.apply)
+        return self.each_batch(extract.flatten(responses, with_raw_text=True), self.apply)
 
     def apply(self, flattened: DataFrame, batch_id: int) -> None:
         """Quarantine, merge, and last of all note the winners. Repeated from any point, this adds no rows."""
