@@ -43,3 +43,10 @@ def warehouse(spark, tmp_path) -> Warehouse:
 def as_on_a_cluster(spark):
     with session_settings(spark, AS_ON_A_CLUSTER):
         yield
+
+
+@pytest.fixture
+def in_many_tasks(spark, as_on_a_cluster):
+    """Keep every shuffle partition a task of its own, so that a test can see how rows are spread."""
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield

@@ -147,6 +147,16 @@ USER_FEED = _feed("user_feed", USERS)
 TRIP_FEED = _feed("trip_feed", TRIPS)
 BOOKING_FEED = _feed("booking_feed", BOOKINGS)
 
+BOOKING_OUTCOMES = TableSpec(
+    name="booking_feed_outcomes",
+    description="What became of each delivered booking when it was first judged.",
+    fields=(
+        BOOKING_FEED["feed_id"],
+        Field("outcome", STRING, "'appended', or the first rule that the row broke.", required=True),
+    ),
+    key=BOOKING_FEED.key,
+)
+
 
 def quarantine_of(feed: TableSpec) -> TableSpec:
     """The table that keeps the refused rows of a feed, by day of delivery."""

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayline.operators.skew import find_hot_keys, lookup
-from wayline.session import shuffle_width
 from wayline.storage.scratch import materialize
 
 
@@ -27,7 +26,7 @@ def admit_in_order(requests: DataFrame, key: str, *, turn: str, size: str, capac
 
     contenders = requests.where(F.col(size) <= F.col(capacity)).select(key, turn, size, capacity)
     if hot:
-        lane = F.when(hot.matches(), F.pmod(F.xxhash64(turn), F.lit(shuffle_width(requests))))
+        lane = F.pmod(F.xxhash64(turn), hot.pieces_of_row())
         contenders = _first_that_could_fit(contenders, [F.col(key), lane], turn, size, capacity)
     contenders = _first_that_could_fit(contenders.repartition(key), [F.col(key)], turn, size, capacity)
 

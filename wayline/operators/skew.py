@@ -7,7 +7,8 @@ needs both handled wherever they occur.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -20,20 +21,29 @@ from wayline.session import fits_broadcast, has_small_input, shuffle_width
 _SAMPLE_FRACTION = 0.02
 _MAX_HOT_KEYS = 1000
 _MIN_SAMPLED_ROWS = 4
+# A hot key is cut into pieces of this fraction of an average task, small enough to even out when they are hashed.
+_PIECE_OF_TASK = 1 / 32
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Keys with too many rows for one task. They steer where rows go and never change a result."""
+    """Keys with too many rows for one task. They steer where rows go and never change a result.
+
+    `pieces` says, by the hash of each such key, into how many pieces to cut its rows.
+    """
 
     columns: tuple[str, ...]
-    fingerprints: tuple[int, ...]
+    pieces: Mapping[int, int]
 
     def __bool__(self) -> bool:
-        return bool(self.fingerprints)
+        return bool(self.pieces)
 
     def matches(self) -> Column:
-        return F.xxhash64(*self.columns).isin(*self.fingerprints)
+        return F.xxhash64(*self.columns).isin(*self.pieces)
+
+    def pieces_of_row(self) -> Column:
+        by_hash = F.expr(f"map({', '.join(f'{key}L, {pieces}' for key, pieces in self.pieces.items())})")
+        return F.when(self.matches(), by_hash[F.xxhash64(*self.columns)]).otherwise(1)
 
 
 def find_hot_keys(rows: DataFrame, columns: Sequence[str], weight: str | None = None) -> HotKeys:
@@ -42,13 +52,13 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str], weight: str | None =
     Where each row stands for as many rows as its column `weight` says, all are counted.
     """
     if has_small_input(rows):
-        return HotKeys(tuple(columns), ())
+        return HotKeys(tuple(columns), {})
     keys = rows.select(F.xxhash64(*columns).alias("key"), (F.col(weight) if weight else F.lit(1)).alias("rows"))
     sizes = (keys if weight else keys.sample(_SAMPLE_FRACTION, seed=0)).rollup("key").agg(F.sum("rows").alias("rows"))
     largest = sizes.orderBy(F.desc("rows"), "key").limit(_MAX_HOT_KEYS + 1).collect()
-    total = max((size for _, size in largest), default=0)
-    threshold = max(total / (2 * shuffle_width(rows)), _MIN_SAMPLED_ROWS)
-    return HotKeys(tuple(columns), tuple(key for key, size in largest if key is not None and size >= threshold))
+    per_task = max((size for _, size in largest), default=0) / shuffle_width(rows)
+    hot = {key: size for key, size in largest if key is not None and size >= max(per_task / 2, _MIN_SAMPLED_ROWS)}
+    return HotKeys(tuple(columns), {key: math.ceil(size / (per_task * _PIECE_OF_TASK)) for key, size in hot.items()})
 
 
 def lookup(
@@ -83,13 +93,11 @@ def lookup(
 
 
 def _salted_join(facts: DataFrame, dimension: DataFrame, on: list[str], how: str, hot: HotKeys) -> DataFrame:
-    salts = shuffle_width(facts)
+    pieces = hot.pieces_of_row()
     # The leading column spreads different rows, and the input partition spreads copies.
     # Both are the same when a lost task is rerun, unlike a random number or a row's position.
-    salt = F.pmod(F.xxhash64(facts.columns[0], F.spark_partition_id()), F.lit(salts)).cast("int")
-    salted = facts.withColumn("_salt", F.when(hot.matches(), salt).otherwise(0))
-    last_salt = F.when(hot.matches(), salts - 1).otherwise(0)
-    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    salted = facts.withColumn("_salt", F.pmod(F.hash(facts.columns[0], F.spark_partition_id()), pieces))
+    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 

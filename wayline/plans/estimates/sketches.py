@@ -97,11 +97,11 @@ def approx_frequent_routes(spark: SparkSession, data_dir: str, share: float = 0.
         .groupBy("merge_group")
         .agg(F.count("*").alias("trips"), accumulated.alias("sketch"))
     )
-    merged = partial.agg(F.sum("trips").alias("total_trips"), combined.alias("sketch"))
+    # Spark cannot combine no sketches at all, which an aggregate without a group would ask of every empty task.
+    merged = partial.groupBy(F.lit(True)).agg(F.sum("trips").alias("total_trips"), combined.alias("sketch"))
     top = F.call_function("approx_top_k_estimate", sketch, reportable)
     return (
-        merged.where(F.col("total_trips") > 0)
-        .select(F.inline(top), "total_trips")
+        merged.select(F.inline(top), "total_trips")
         .where(F.col("count") >= F.col("total_trips") * (0.75 * share))
         .select(F.json_tuple("item", *ROUTE).alias(*ROUTE), F.col("count").alias("approx_trips"), "total_trips")
     )

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wayline.model.lines import LINE_VALUES, LINES, RESPONSES
 from wayline.plans.lines.extract import flatten, has_good_status, is_entry, latest_entries
 from wayline.session import spread
-from wayline.sources.tables import local_rows, read_table
+from wayline.sources.tables import read_table
 from wayline.storage.scratch import save
 
 
@@ -22,10 +22,14 @@ def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return entries.select("pk_line_id", "ds", F.struct(*LINE_VALUES).alias("line"))
 
 
+def _by_line() -> WindowSpec:
+    """A line has one snapshot per run date at most, so this window stays small whatever the skew of the responses."""
+    return Window.partitionBy("pk_line_id").orderBy("ds")
+
+
 def line_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each version of each line, with the days from which and until which it was valid."""
-    # A line has one snapshot per run date at most, so this window stays small whatever the skew of the responses.
-    by_line = Window.partitionBy("pk_line_id").orderBy("ds")
+    by_line = _by_line()
     changed = ~F.col("line").eqNullSafe(F.lag("line").over(by_line))
     snapshots = _snapshots(spark, data_dir).withColumns(
         {
@@ -48,15 +52,32 @@ def line_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def lines_daily_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines added, removed or changed from one delivery to the next. Days without accepted entries are skipped."""
     snapshots = save(_snapshots(spark, data_dir), "snapshots", days=F.collect_set("ds"))
-    days = sorted(snapshots.figures["days"])
-    deliveries = local_rows(spark, zip(days, days[1:]), "previous_ds date, ds date")
+    days = F.lit(sorted(snapshots.figures["days"])).cast("array<date>")
+    position = F.array_position(days, F.col("ds")).cast("int")
+    neighbours = snapshots.rows.withColumns(
+        {
+            "day_before": F.get(days, position - 2),
+            "day_after": F.get(days, position),
+            "earlier": F.lag(F.struct("ds", "line")).over(_by_line()),
+            "listed_next": F.lead("ds").over(_by_line()),
+        }
+    )
+
+    def comparison(day: str, previous_day: str, old: Column, new: Column) -> Column:
+        dates = F.col(day).alias("ds"), F.col(previous_day).alias("previous_ds")
+        return F.struct(*dates, old.alias("old"), new.alias("new"))
 
-    new = snapshots.rows.join(deliveries, "ds").withColumnRenamed("line", "new")
-    old = snapshots.rows.withColumnsRenamed({"ds": "previous_ds", "line": "old"}).join(deliveries, "previous_ds")
+    # A snapshot is compared with the delivery before it and, if the next one lacks the line, with that too.
+    line, line_before = F.col("line"), F.when(F.col("earlier.ds") == F.col("day_before"), F.col("earlier.line"))
+    dropped = ~F.col("listed_next").eqNullSafe(F.col("day_after"))
+    comparisons = F.array(
+        comparison("ds", "day_before", line_before, line),
+        F.when(dropped, comparison("day_after", "ds", line, F.lit(None))),
+    )
     change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
     return (
-        new.join(old, ["ds", "pk_line_id", "previous_ds"], "full")
-        .where(~F.col("old").eqNullSafe(F.col("new")))
+        neighbours.select("pk_line_id", F.inline(comparisons))
+        .where(F.col("previous_ds").isNotNull() & ~F.col("old").eqNullSafe(F.col("new")))
         .select(
             "ds",
             "pk_line_id",

@@ -15,7 +15,7 @@ from wayline.operators.ranking import latest_per_key
 from wayline.operators.upsert import MergeResult, merge_into
 from wayline.plans.lines.staging import is_mergeable, judge_staged, split_staged
 from wayline.sources.tables import local_rows, open_warehouse, read_table
-from wayline.storage.table import NO_DAY, StoredTable
+from wayline.storage.table import StoredTable
 from wayline.storage.warehouse import Warehouse
 
 # Of several stored rows for one line, the one that is greatest in these columns is the newest.
@@ -75,8 +75,8 @@ def lines_merge_changes(spark: SparkSession, data_dir: str, run_date: date | Non
     )
 
 
-def _rows_by_day(table: StoredTable) -> dict[str, int]:
-    return dict(table.read().groupBy(table.day()).count().collect())
+def _rows_by_day(table: StoredTable, name: str) -> DataFrame:
+    return table.read().groupBy(table.day().alias("day")).agg(F.count("*").alias(name))
 
 
 def lines_partition_refresh(
@@ -87,19 +87,17 @@ def lines_partition_refresh(
     before = warehouse.table(LINES).create_if_absent()
     result = merge_batches(warehouse, _batch(spark, data_dir, run_date))
     after = warehouse.table(LINES)
-    rows_before, rows_after = _rows_by_day(before), _rows_by_day(after)
-    report = [
-        (
-            None if day == NO_DAY else date.fromisoformat(day),
-            rows_before.get(day, 0),
-            result.replaced_by_day.get(day, 0),
-            rows_after.get(day, 0),
-            before.writes_by_day.get(day) != after.writes_by_day.get(day),
-        )
-        for day in sorted(rows_before | rows_after)
+    changes = [
+        (day, result.replaced_by_day.get(day, 0), before.writes_by_day.get(day) != after.writes_by_day.get(day))
+        for day in before.writes_by_day | after.writes_by_day
     ]
-    schema = "load_date date, rows_before bigint, rows_replaced bigint, rows_after bigint, rewritten boolean"
-    return local_rows(spark, report, schema)
+    return (
+        _rows_by_day(before, "rows_before")
+        .join(_rows_by_day(after, "rows_after"), "day", "full")
+        .join(local_rows(spark, changes, "day string, rows_replaced bigint, rewritten boolean"), "day")
+        .withColumn("load_date", F.col("day").try_cast("date"))
+        .select("load_date", or_zero("rows_before"), "rows_replaced", or_zero("rows_after"), "rewritten")
+    )
 
 
 def lines_latest_per_key(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

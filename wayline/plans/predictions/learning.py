@@ -1,19 +1,20 @@
-"""Generalized linear models on named feature columns, trained with MLlib."""
+"""Generalized linear models on named feature columns: fitted by MLlib, scored as a column expression."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from typing import Literal
 
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayline.storage.scratch import save
 
-# Features are hashed into a vector of fixed size, so unseen categories need no vocabulary and cannot grow the model.
-_FEATURE_SLOTS = 512
+# A category's values are hashed into this many buckets at most, so the model cannot grow with the data.
+_BUCKETS = 256
+_RIDGE = 1e-3
 
 
 def learn_and_score(
@@ -27,26 +28,46 @@ def learn_and_score(
 ) -> DataFrame:
     """Learn `label` from the rows that are past, and return the others' `keep` columns with a `prediction`.
 
-    Text and boolean features are categories, numbers are taken as they are, and
-    a null feature contributes nothing. Without past rows nothing is scored.
+    Text and boolean features are categories, in which null is a value like any
+    other. Numbers are taken as they are, with null as 0. Without past rows
+    nothing is scored.
 
     The model is fitted by reweighted least squares. That takes a handful of
     passes over the stored examples and, unlike gradient descent, caches nothing.
     """
     named = {f"feature_{name}": value for name, value in features.items()}
     examples = rows.withColumns(named | {"label": label.cast("double"), "is_past": is_past})
-    known = F.when(F.col("is_past"), F.col("label"))
-    saved = save(examples.select(*keep, *named, "label", "is_past"), "examples", low=F.min(known), high=F.max(known))
-    past, later = saved.rows.where("is_past"), saved.rows.where(~F.col("is_past"))
-
-    low, high = (F.lit(saved.figures[bound]).cast("double") for bound in ("low", "high"))
-    if saved.figures["low"] == saved.figures["high"]:
-        return later.where(low.isNotNull()).select(*keep, low.alias("prediction"))
-
-    hasher = FeatureHasher(inputCols=list(named), outputCol="features", numFeatures=_FEATURE_SLOTS)
-    fitted = GeneralizedLinearRegression(family=family, regParam=1e-3, maxIter=10, tol=1e-2).fit(hasher.transform(past))
-    # A freshly fitted model holds the session in its training summary and cannot be sent to tasks; a stored one can.
-    fitted.save(f"{saved.folder.path}/model")
-    scored = GeneralizedLinearRegressionModel.load(f"{saved.folder.path}/model").transform(hasher.transform(later))
+    categories = [name for name, kind in examples.dtypes if name in named and kind in ("string", "boolean")]
+    numbers = [name for name in named if name not in categories]
+    encoded = examples.selectExpr(
+        *keep,
+        *(f"pmod(xxhash64({name}), {_BUCKETS}) AS {name}" for name in categories),
+        *(f"coalesce(double({name}), 0) AS {name}" for name in numbers),
+        "label",
+        "is_past",
+    )
+    buckets = {name: F.expr(f"collect_set(if(is_past, {name}, NULL))") for name in categories}
+    ranges = {f"{name}_range": _past_range(name) for name in [*numbers, "label"]}
+    saved = save(encoded, "examples", **buckets, **ranges)
+    past, later, seen = saved.rows.where("is_past"), saved.rows.where("NOT is_past"), saved.figures
+
+    # What never varies in the past tells nothing, and would make the equations singular.
+    terms = [f"double({name} = {value})" for name in categories for value in sorted(seen[name]) if len(seen[name]) > 1]
+    terms += [name for name in numbers if len(set(seen[f"{name}_range"])) > 1]
+    low, high = seen["label_range"]
+    if low == high or not terms:
+        mean = F.lit(past.agg(F.avg("label")).first()[0]).cast("double")
+        return later.where(mean.isNotNull()).select(*keep, mean.alias("prediction"))
+
+    values = F.expr(f"array({', '.join(terms)})")
+    learner = GeneralizedLinearRegression(family=family, regParam=_RIDGE, maxIter=10, tol=1e-2)
+    model = learner.fit(past.select(array_to_vector(values).alias("features"), "label"))
+    contributions = F.zip_with(values, F.lit(model.coefficients.toArray()), lambda value, weight: value * weight)
+    margin = F.aggregate(contributions, F.lit(model.intercept), lambda total, part: total + part)
     # A linear model extrapolates without limit; staying within the labels seen keeps odd rows sane.
-    return scored.select(*keep, F.least(F.greatest("prediction", low), high).alias("prediction"))
+    bounded = F.least(F.greatest(margin, F.lit(low)), F.lit(high))
+    return later.select(*keep, (bounded if family == "gaussian" else 1 / (1 + F.exp(-margin))).alias("prediction"))
+
+
+def _past_range(name: str) -> Column:
+    return F.expr(f"array(min(if(is_past, {name}, NULL)), max(if(is_past, {name}, NULL)))")

@@ -10,7 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayline.functions.expressions import any_null, first_that_applies
-from wayline.model.rides import BOOKING_FEED, BOOKINGS, TRIP_FEED, TRIPS, USER_FEED, USERS, quarantine_of
+from wayline.model.rides import (
+    BOOKING_FEED,
+    BOOKING_OUTCOMES,
+    BOOKINGS,
+    TRIP_FEED,
+    TRIPS,
+    USER_FEED,
+    USERS,
+    quarantine_of,
+)
 from wayline.model.spec import TableSpec
 from wayline.operators.constraints import broken_constraint, fill_defaults
 from wayline.operators.ranking import latest_per_key
@@ -119,7 +128,8 @@ def judge_bookings(
 def bookings_validated_append(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Append the delivered bookings that satisfy the model, quarantine the others, and return every row's outcome.
 
-    Outcomes refer to the stored table, so a second run finds its own bookings already stored.
+    Outcomes refer to the stored table, so a second run finds its own bookings
+    already stored. Only rows that no earlier run has judged are quarantined.
     """
     warehouse = open_warehouse(spark, data_dir, warehouse_dir, BOOKINGS)
     bookings = warehouse.table(BOOKINGS)
@@ -128,6 +138,9 @@ def bookings_validated_append(spark: SparkSession, data_dir: str, warehouse_dir:
     judged = materialize(judge_bookings(feed, bookings.read(), trips, steps, users), "judged-bookings")
 
     accepted = F.col("outcome") == "appended"
-    _quarantine(warehouse, BOOKING_FEED, judged.where(~accepted).withColumnRenamed("outcome", "reason"))
+    outcomes = warehouse.table(BOOKING_OUTCOMES)
+    first_judged = judged.join(outcomes.read(), "feed_id", "left_anti")
+    _quarantine(warehouse, BOOKING_FEED, first_judged.where(~accepted).withColumnRenamed("outcome", "reason"))
+    outcomes.append(first_judged)
     bookings.append(judged.where(accepted))
     return judged.select("feed_id", "pk_booking_id", "outcome")

@@ -116,7 +116,11 @@ def trip_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, STEPS)
         .join(seats_taken_per_step(read_table(spark, data_dir, BOOKINGS)), "pk_step_id", "left")
         .groupBy(F.col("fk_trip_id").alias("pk_trip_id"))
-        .agg(F.count("*").alias("num_steps"), F.max(load).alias("peak_load"), F.sum(load.cast("double")).alias("total_load"))
+        .agg(
+            F.count("*").alias("num_steps"),
+            F.max(load).alias("peak_load"),
+            F.sum(load.cast("double")).alias("total_load"),
+        )
     )
     seats, peak = F.col("number_of_seats"), F.col("peak_load")
     return (

@@ -13,10 +13,20 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wayline.model.spec import TableSpec
 from wayline.retries import Retries
+from wayline.session import session_settings
 from wayline.sources.tables import MAX_BATCH_BYTES, follow_table
 from wayline.storage.scratch import scratch_folder
 from wayline.storage.warehouse import Warehouse
 
+# State that is never expired would outgrow the executors' heap, so unless the session says otherwise it is on disk.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 class StreamJob(ABC):
     """A stream that keeps a result current in a warehouse."""
@@ -38,7 +48,10 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run a batch every `interval`, such as '1 minute'. Without one, process what has arrived and stop."""
         writer = self.writer(*streams).option("checkpointLocation", self.warehouse.checkpoint(self.name))
-        return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
+        writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+        spark = self.warehouse.spark
+        with session_settings(spark, {name: spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}):
+            return writer.start()
 
     def catch_up(self, *streams: DataFrame, retries: Retries = Retries()) -> DataFrame:
         """Process what has arrived since the saved progress, and return the result.
