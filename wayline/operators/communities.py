@@ -1,7 +1,9 @@
-"""Communities of high modularity, by a parallel form of the Louvain method (Blondel et al., 2008).
+"""Communities of high modularity, by improving a first guess.
 
-Nodes move to the neighbouring community that raises modularity most. Then each
-community becomes one node of a smaller graph, and the same is done there.
+Nodes move to the neighbouring community that raises modularity most, as in the
+Louvain method (Blondel et al., 2008). Starting every node on its own, as that
+method does, fails when nodes move in parallel: all neighbours of a hub join it
+at once. So the caller gives a starting point from what it knows about the nodes.
 """
 
 from __future__ import annotations
@@ -11,88 +13,63 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wayline.operators.components import connected_components
 from wayline.operators.skew import HotKeys, find_hot_keys, lookup
-from wayline.storage.scratch import Iteration, Saved, materialize, save
+from wayline.storage.scratch import Iteration, Saved, save
 
-_SWEEPS_PER_LEVEL = 3
 
+def find_communities(links: DataFrame, start: DataFrame, sweeps: int) -> DataFrame:
+    """Each `node` with its weighted `degree` and its `community`, which is named by its smallest node.
 
-def find_communities(links: DataFrame, min_gain: float = 0.05) -> DataFrame:
-    """`node` and its `community` for the undirected `links` from `a` to `b` with a positive `weight`.
-
-    Levels are added until one raises modularity by less than `min_gain`. Nodes
-    only ever join their neighbours, so unconnected nodes never share a community.
+    `links` join different nodes `a` and `b`, in no direction, with a positive
+    `weight`. `start` gives every `node` its first `label`. In the end each
+    community is split into its connected parts, which only raises modularity.
     """
     both_ways = links.select("a", "b", "weight").union(links.select("b", "a", "weight"))
-    graph = _save_graph(both_ways)
-    degrees, modularity = _degrees(graph)
-    members = degrees.rows.select("node", F.col("node").alias("community"))
-    gain = min_gain
-    while graph.count and gain >= min_gain:
-        # Every edge is stored in both directions, so the same nodes are frequent at either end.
-        hot = find_hot_keys(graph.rows, ["b"])
-        labels = _move_nodes(graph, degrees.rows, hot)
-        smaller = _save_graph(_contract(graph.rows, labels, hot))
-        graph.discard()
-        graph = smaller
-        degrees, reached = _degrees(graph)
-        gain, modularity = reached - modularity, reached
-        if gain > 0:
-            moved = lookup(members, labels.withColumnRenamed("node", "community"), ["community"])
-            members = materialize(moved.select("node", F.col("label").alias("community")), "members")
-    return members
-
-
-def _save_graph(edges: DataFrame) -> Saved:
-    merged = edges.groupBy("a", "b").agg(F.sum("weight").cast("double").alias("weight"))
-    inside = F.sum(F.when(F.col("a") == F.col("b"), F.col("weight")).otherwise(0.0))
-    return save(merged, "graph", total=F.sum("weight"), inside=inside)
-
-
-def _degrees(graph: Saved) -> tuple[Saved, float]:
-    """Each node's weighted degree, and the modularity of taking every node as a community."""
-    degrees = graph.rows.groupBy(F.col("a").alias("node")).agg(F.sum("weight").alias("degree"))
-    saved = save(degrees, "degrees", squares=F.sum(F.col("degree") * F.col("degree")))
-    total = graph.figures["total"]
-    return saved, graph.figures["inside"] / total - saved.figures["squares"] / total**2 if total else 0.0
-
-
-def _move_nodes(graph: Saved, degrees: DataFrame, hot: HotKeys) -> DataFrame:
-    """`node` and `label` after a few sweeps.
-
-    In a sweep only half of the nodes, drawn by a hash, may move. If all moved at
-    once, neighbours would swap places without end.
-    """
-    edges = graph.rows.where(F.col("a") != F.col("b"))
-    nodes, state = degrees.withColumn("label", F.col("node")), Iteration("labels")
-    for sweep in range(_SWEEPS_PER_LEVEL):
-        may_move = F.pmod(F.xxhash64("node", F.lit(sweep), F.lit(graph.count)), F.lit(2)) == 0
-        movers = edges.withColumnRenamed("a", "node").where(may_move)
-        neighbours = nodes.withColumnsRenamed({"node": "b", "label": "option"})
-        options = (
-            lookup(movers, neighbours.drop("degree"), ["b"], keys_from=hot)
-            .select("node", "option", "weight")
-            .union(nodes.select("node", "label", F.lit(0.0)))
-            .groupBy("node", "option")
-            .agg(F.sum("weight").alias("weight"))
-        )
-        volumes = neighbours.groupBy("option").agg(F.sum("degree").alias("volume"))
-        # A community is an option as often as its members have links, and a node has options as it has links.
-        crowded = find_hot_keys(neighbours, ["option"], weight="degree")
-        priced = lookup(options, volumes, ["option"], keys_from=crowded).select("option", "node", "weight", "volume")
-        priced = lookup(priced, nodes, ["node"], keys_from=replace(hot, columns=("node",)))
-
-        stays = F.col("option") == F.col("label")
-        others = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0.0)
-        gain = F.col("weight") - F.col("degree") * others / graph.figures["total"]
-        best = F.max_by("option", F.struct(gain, stays, F.xxhash64("option", "node")))
-        nodes = state.advance(priced.groupBy("node", "degree").agg(best.alias("label"))).rows
-    return nodes.select("node", "label")
-
-
-def _contract(edges: DataFrame, labels: DataFrame, hot: HotKeys) -> DataFrame:
-    """The same edges between the communities of their ends. Each turn renames one end and flips the edge."""
-    for _ in range(2):
-        named = lookup(edges, labels.withColumnRenamed("node", "b"), ["b"], keys_from=hot)
-        edges = named.select(F.col("label").alias("a"), F.col("a").alias("b"), "weight")
-    return edges
+    edges = both_ways.groupBy(F.col("a").alias("node"), "b").agg(F.sum("weight").alias("weight"))
+    graph = save(edges, "graph", total=F.sum("weight"))
+    hot = find_hot_keys(graph.rows, ["b"])
+
+    state = Iteration("labels")
+    nodes = state.advance(graph.rows.groupBy("node").agg(F.sum("weight").alias("degree")).join(start, "node")).rows
+    for sweep in range(sweeps):
+        nodes = state.advance(_move_nodes(graph, nodes, hot, sweep)).rows
+
+    towards = _with_option(graph.rows.where("node < b"), nodes, hot).select("b", "node", "option")
+    inside = _with_node(towards, nodes, hot).where("option = label").withColumnRenamed("node", "a")
+    parts = connected_components(inside)
+    graph.discard()
+    return nodes.join(parts, "node", "left").select("node", "degree", F.nvl("component", "node").alias("community"))
+
+
+def _with_option(edges: DataFrame, nodes: DataFrame, hot: HotKeys) -> DataFrame:
+    """Add as `option` the label at the far end of each edge."""
+    return lookup(edges, nodes.selectExpr("node AS b", "label AS option"), ["b"], keys_from=hot)
+
+
+def _with_node(rows: DataFrame, nodes: DataFrame, hot: HotKeys) -> DataFrame:
+    """Add the near end's degree and label. Edges are stored both ways, so the same nodes are hot at either end."""
+    return lookup(rows, nodes, ["node"], keys_from=replace(hot, columns=("node",)))
+
+
+def _move_nodes(graph: Saved, nodes: DataFrame, hot: HotKeys, sweep: int) -> DataFrame:
+    """The nodes after one sweep. A third of them, drawn by a hash, sit it out, or neighbours would swap without end."""
+    may_move = F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(3)) > 0
+    options = (
+        _with_option(graph.rows.where(may_move), nodes, hot)
+        .select("node", "option", "weight")
+        .union(nodes.select("node", "label", F.lit(0)))
+        .groupBy("node", "option")
+        .agg(F.sum("weight").alias("weight"))
+    )
+    members = nodes.withColumnRenamed("label", "option")
+    volumes = members.groupBy("option").agg(F.sum("degree").alias("volume"))
+    # A community is an option about as often as its members have links.
+    crowded = find_hot_keys(members, ["option"], weight="degree")
+    priced = lookup(options, volumes, ["option"], keys_from=crowded).select("option", "node", "weight", "volume")
+
+    stays = F.col("option") == F.col("label")
+    others = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0)
+    gain = F.col("weight") - F.col("degree") * (others / F.lit(graph.figures["total"]))
+    best = F.max_by("option", F.struct(gain, stays, F.xxhash64("option", "node")))
+    return _with_node(priced, nodes, hot).groupBy("node", "degree").agg(best.alias("label"))

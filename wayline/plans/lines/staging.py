@@ -1,21 +1,22 @@
-"""Staged lines: loading them from dated files, and checking them before a merge."""
+"""Staged lines: loading them from dated files, checking them before a merge, and cleaning up."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayline.errors import RefusedInput
 from wayline.functions.dates import instant, midnight
-from wayline.functions.expressions import any_null, first_that_applies
+from wayline.functions.expressions import any_null, first_that_applies, or_zero
 from wayline.model.lines import STAGED_LINES, STAGING_QUARANTINE, STAGING_TABLE
 from wayline.operators.constraints import conform
 from wayline.operators.skew import lookup
-from wayline.sources.tables import read_table
-from wayline.storage.scratch import save
+from wayline.sources.tables import local_rows, read_table
+from wayline.storage.scratch import materialize, save
 from wayline.storage.staging import STAGING_TAG, StagingArea
 from wayline.storage.warehouse import Warehouse
 
@@ -62,6 +63,24 @@ def staged_files_load(
     return area.read(STAGING_TAG, STAGING_TABLE.schema)
 
 
+def purge_run(area: StagingArea, run_date: date, tags: Iterable[str]) -> DataFrame:
+    """Drop a run date's staging table and delete its files under `tags`. What does not exist is no error.
+
+    Returns, for every tag and run date of the area, the rows readable before and after, and whether it was purged.
+    """
+    before = materialize(_readable_rows(area, "rows_before"), "staged-rows")
+    removed = area.clean_up(run_date, tags)
+    purged = F.col("tag").isin(removed) & (F.col("ds") == run_date)
+    report = before.join(_readable_rows(area, "rows_after"), ["tag", "ds"], "left")
+    return report.select(*before.columns, or_zero("rows_after"), purged.alias("purged"))
+
+
+def _readable_rows(area: StagingArea, name: str) -> DataFrame:
+    tagged = (area.read(tag, STAGED_LINES.schema).select(F.lit(tag), "ds") for tag in area.tags())
+    rows = reduce(DataFrame.union, tagged, local_rows(area.spark, [], "tag string, ds date"))
+    return rows.groupBy("tag", "ds").agg(F.count("*").alias(name))
+
+
 def _count_copies(staged: DataFrame) -> DataFrame:
     return staged.groupBy(STAGED_LINES.columns).agg(F.count("*").alias("copies"))
 

@@ -13,8 +13,9 @@ from wayline.operators.communities import find_communities
 from wayline.operators.components import connected_components
 from wayline.operators.cooccurrence import recurring_pairs
 from wayline.operators.pagerank import pagerank
+from wayline.operators.ranking import top_per_group
 from wayline.operators.skew import lookup
-from wayline.sources.rides import rides_between
+from wayline.sources.rides import DEPARTURE_PLACE, rides_between
 from wayline.sources.tables import read_table
 from wayline.storage.scratch import materialize
 
@@ -60,16 +61,19 @@ def driver_trust_rank(spark: SparkSession, data_dir: str, damping: float = 0.85)
     return scores.join(given, "user_id", "left").select("user_id", "score", or_zero("rides_given"))
 
 
-def ride_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Riders split into communities that mostly ride among themselves, each named by its smallest user."""
-    rides = materialize(rides_between(spark, data_dir), "rides")
-    members = find_communities(rides.toDF("a", "b", "weight")).withColumnRenamed("node", "user_id")
-    communities = members.groupBy("community").agg(
-        F.min("user_id").alias("community_id"), F.count("*").alias("community_size")
-    )
-    per_user = (
-        rides.select(F.explode(F.array("passenger", "driver")).alias("user_id"), "rides")
-        .groupBy("user_id")
-        .agg(F.sum("rides").alias("num_rides"))
+def ride_communities(spark: SparkSession, data_dir: str, sweeps: int = 3) -> DataFrame:
+    """Riders split into communities that mostly ride among themselves, each named by its smallest user.
+
+    Everyone starts out with the people of the town from which they ride most.
+    """
+    rides = materialize(rides_between(spark, data_dir, F.xxhash64(*DEPARTURE_PLACE).alias("label")), "rides")
+    departures = (
+        rides.select(F.explode(F.array("passenger", "driver")).alias("node"), "label", "rides")
+        .groupBy("node", "label")
+        .agg(F.sum("rides").alias("rides"))
     )
-    return per_user.join(lookup(members, communities, ["community"]), "user_id").drop("community")
+    homes = top_per_group(departures, ["node"], [F.desc("rides"), "label"], 1, "nth").select("node", "label")
+    links = rides.selectExpr("passenger AS a", "driver AS b", "rides AS weight")
+    members = find_communities(links, homes, sweeps).toDF("user_id", "num_rides", "community_id")
+    sizes = members.groupBy("community_id").agg(F.count("*").alias("community_size"))
+    return lookup(members, sizes, ["community_id"])

@@ -22,6 +22,8 @@ from wayline.storage.scratch import materialize
 _CIRCLE_WEIGHTS = {"town": 1.0, "country": 1.0, "everyone": 0.05}
 # A circle's shares are computed as if it had this many more visits, so that tiny circles count little.
 _PRIOR_VISITS = 100
+# Scores are summed as whole points, so that the order of adding cannot change a rank.
+_POINTS_PER_SHARE = 1e12
 
 _PASSENGER = "fk_passenger_id"
 
@@ -60,16 +62,20 @@ def destination_recommendation(
     riders = read_table(spark, data_dir, BOOKINGS).select(_PASSENGER, "fk_trip_id")
     trips = by_trip(live_trips(spark, data_dir).where(F.col("departure_date") < split), *ROUTE)
     history = materialize(lookup(riders, trips, ["fk_trip_id"]).groupBy(_PASSENGER, *ROUTE).count(), "history")
-    visits = history.select(*ARRIVAL_PLACE, _PASSENGER).distinct()
+    visits = materialize(history.select(*ARRIVAL_PLACE, _PASSENGER).distinct(), "visits")
     members = materialize(_circle_members(history, visits), "circles")
     rankings = materialize(_circle_rankings(lookup(visits, members, [_PASSENGER], keys_from=history)), "rankings")
 
     reading = members.withColumn("position", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("known_places") + k)))
+    points = (F.col("weight") * F.col("share") * _POINTS_PER_SHARE).cast("bigint").alias("points")
+    votes = lookup(reading, rankings, ["kind", "circle", "position"]).select(_PASSENGER, *ARRIVAL_PLACE, points)
+    # A visit is a row without points. A passenger has at most four rows per place, so one shuffle serves all steps.
     scores = (
-        lookup(reading, rankings, ["kind", "circle", "position"])
+        votes.unionByName(visits, allowMissingColumns=True)
+        .repartition(_PASSENGER)
         .groupBy(_PASSENGER, *ARRIVAL_PLACE)
-        .agg(F.round(F.sum(F.col("weight") * F.col("share")), 12).alias("score"))
-        .join(visits, [_PASSENGER, *ARRIVAL_PLACE], "left_anti")
+        .agg((F.sum("points") / _POINTS_PER_SHARE).alias("score"), (F.count("points") == F.count("*")).alias("is_new"))
+        .where("is_new")
     )
     best = top_per_group(scores, [_PASSENGER], [F.desc("score"), *ARRIVAL_PLACE], k, "suggestion_rank")
     return best.select(_PASSENGER, "suggestion_rank", *ARRIVAL_PLACE, "score")

@@ -10,10 +10,12 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayline.storage.scratch import save
+from wayline.storage.scratch import materialize, save
 
 # A category's values are hashed into this many buckets at most, so the model cannot grow with the data.
 _BUCKETS = 256
+# Examples are merged if their numbers fall into the same steps of this width, which suits logarithms.
+_STEP = 0.5
 _RIDGE = 1e-3
 
 
@@ -32,8 +34,8 @@ def learn_and_score(
     other. Numbers are taken as they are, with null as 0. Without past rows
     nothing is scored.
 
-    The model is fitted by reweighted least squares. That takes a handful of
-    passes over the stored examples and, unlike gradient descent, caches nothing.
+    Similar examples are first merged into one weighted example, so the cost of
+    fitting stops growing with the data.
     """
     named = {f"feature_{name}": value for name, value in features.items()}
     examples = rows.withColumns(named | {"label": label.cast("double"), "is_past": is_past})
@@ -52,7 +54,7 @@ def learn_and_score(
     past, later, seen = saved.rows.where("is_past"), saved.rows.where("NOT is_past"), saved.figures
 
     # What never varies in the past tells nothing, and would make the equations singular.
-    terms = [f"double({name} = {value})" for name in categories for value in sorted(seen[name]) if len(seen[name]) > 1]
+    terms = [f"double({name} = {bucket})" for name in categories for bucket in _telling(sorted(seen[name]))]
     terms += [name for name in numbers if len(set(seen[f"{name}_range"])) > 1]
     low, high = seen["label_range"]
     if low == high or not terms:
@@ -60,8 +62,8 @@ def learn_and_score(
         return later.where(mean.isNotNull()).select(*keep, mean.alias("prediction"))
 
     values = F.expr(f"array({', '.join(terms)})")
-    learner = GeneralizedLinearRegression(family=family, regParam=_RIDGE, maxIter=10, tol=1e-2)
-    model = learner.fit(past.select(array_to_vector(values).alias("features"), "label"))
+    learner = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=_RIDGE, maxIter=10, tol=1e-2)
+    model = learner.fit(_merged(past, categories, numbers).withColumn("features", array_to_vector(values)))
     contributions = F.zip_with(values, F.lit(model.coefficients.toArray()), lambda value, weight: value * weight)
     margin = F.aggregate(contributions, F.lit(model.intercept), lambda total, part: total + part)
     # A linear model extrapolates without limit; staying within the labels seen keeps odd rows sane.
@@ -69,5 +71,16 @@ def learn_and_score(
     return later.select(*keep, (bounded if family == "gaussian" else 1 / (1 + F.exp(-margin))).alias("prediction"))
 
 
+def _telling(buckets: list[int]) -> list[int]:
+    """The values of a category that get a term. Of two, one says it all."""
+    return buckets if len(buckets) > 2 else buckets[1:]
+
+
+def _merged(examples: DataFrame, categories: list[str], numbers: list[str]) -> DataFrame:
+    steps = [F.floor(F.col(name) / _STEP).alias(f"{name}_step") for name in numbers]
+    means = [F.avg(name).alias(name) for name in [*numbers, "label"]]
+    return materialize(examples.groupBy(*categories, *steps).agg(F.count("*").alias("weight"), *means), "examples")
+
+
 def _past_range(name: str) -> Column:
     return F.expr(f"array(min(if(is_past, {name}, NULL)), max(if(is_past, {name}, NULL)))")

@@ -24,19 +24,19 @@ def model_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """
 
     def profile(column: Field) -> Column:
-        value, is_text = F.col(column.name), column.type == STRING
-        measure = F.length(value) if is_text else value
-        fingerprints = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), 14)
-        return F.struct(
-            F.lit(column.name).alias("column_name"),
-            F.count("*").alias("num_rows"),
-            F.count_if(value.isNull()).alias("null_rows"),
-            F.count_if(F.trim(value) == "" if is_text else F.lit(False)).alias("blank_rows"),
-            F.hll_sketch_estimate(fingerprints).alias("approx_values"),
-            F.lit("length" if is_text else "value").alias("range_of"),
-            F.min(measure).cast("string").alias("least"),
-            F.max(measure).cast("string").alias("greatest"),
-        )
+        name, is_text = column.name, column.type == STRING
+        measure = f"length({name})" if is_text else name
+        figures = {
+            "column_name": f"'{name}'",
+            "num_rows": "count(*)",
+            "null_rows": f"count(*) - count({name})",
+            "blank_rows": f"count_if(trim({name}) = '')" if is_text else "0L",
+            "approx_values": f"hll_sketch_estimate(hll_sketch_agg(nvl2({name}, xxhash64({name}), NULL), 14))",
+            "range_of": "'length'" if is_text else "'value'",
+            "least": f"string(min({measure}))",
+            "greatest": f"string(max({measure}))",
+        }
+        return F.expr(f"struct({', '.join(f'{figure} AS {label}' for label, figure in figures.items())})")
 
     def table_profile(spec: TableSpec) -> DataFrame:
         profiles = read_table(spark, data_dir, spec).agg(F.array(*map(profile, spec.fields)).alias("profiles"))

@@ -70,14 +70,17 @@ def trips_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.groupBy(F.col("fk_driver_id").alias("pk_user_id")).agg(F.count("*").alias("num_trips"))
 
 
-def rides_between(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`passenger`, `driver` and their number of `rides`: different live trips on which one drove the other."""
+def rides_between(spark: SparkSession, data_dir: str, *by: Column) -> DataFrame:
+    """`passenger`, `driver` and their number of `rides`: different live trips on which one drove the other.
+
+    Rides are counted apart for each value of the trip columns `by`.
+    """
     bookings = read_table(spark, data_dir, BOOKINGS)
     riders = bookings.select(F.col("fk_passenger_id").alias("passenger"), "fk_trip_id").distinct()
-    drivers = by_trip(live_trips(spark, data_dir), F.col("fk_driver_id").alias("driver"))
+    drivers = by_trip(live_trips(spark, data_dir), F.col("fk_driver_id").alias("driver"), *by)
     return (
         lookup(riders, drivers, ["fk_trip_id"], keys_from=bookings)
         .where(F.col("passenger") != F.col("driver"))
-        .groupBy("passenger", "driver")
+        .groupBy("passenger", *drivers.columns[1:])
         .agg(F.count("*").alias("rides"))
     )

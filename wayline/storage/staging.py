@@ -24,7 +24,7 @@ class StagingArea:
     """
 
     def __init__(self, spark: SparkSession, parent: str, dataset: str):
-        self._spark = spark
+        self.spark = spark
         self._folder = Folder(spark, parent).new_folder(f"{dataset}-")
 
     def __enter__(self) -> StagingArea:
@@ -49,7 +49,10 @@ class StagingArea:
 
     def read(self, tag: str, schema: StructType) -> DataFrame:
         """The rows of a tag under a declared schema. Columns that the files lack are null."""
-        return self._spark.read.schema(schema).parquet(f"{self._folder.path}/{tag}").select(schema.names)
+        return self.spark.read.schema(schema).parquet(f"{self._folder.path}/{tag}").select(schema.names)
+
+    def tags(self) -> list[str]:
+        return self._folder.names()
 
     def run_dates(self, tag: str) -> list[date]:
         """The run dates that have files under a tag."""
