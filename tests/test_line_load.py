@@ -69,6 +69,11 @@ def test_without_a_good_status_nothing_is_written(spark, warehouse):
     assert not Path(warehouse.location).exists()
 
 
+def test_a_date_without_a_usable_response_is_recorded_but_creates_no_destination(spark, warehouse):
+    assert LineLoad(warehouse).run_date(frame(spark, RESPONSES, RESPONSES_OF_THREE_DAYS), DAY_22).status == "skipped"
+    assert warehouse.table(RUN_AUDIT).exists and not warehouse.table(LINES).exists
+
+
 def test_a_run_that_fails_at_the_commit_changes_nothing_and_can_be_restarted(spark, warehouse, monkeypatch):
     responses, load = frame(spark, RESPONSES, RESPONSES_OF_THREE_DAYS), LineLoad(warehouse, retries=Retries(1, 0))
     load.run_date(responses, DAY_20)

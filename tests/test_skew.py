@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import tuples
+from wayline.operators.admission import admit_in_order
 from wayline.operators.ranking import latest_per_key
-from wayline.operators.skew import find_hot_keys, lookup, with_neighbour
+from wayline.operators.skew import find_hot_keys, lookup
+from wayline.operators.slices import SLICE, SlicedWindow
+from wayline.sources.tables import local_rows
 
 ROWS = 9000
 
@@ -44,12 +49,30 @@ def test_only_the_frequent_key_is_hot(facts):
     assert tuples(facts.where(find_hot_keys(facts, ["key"]).matches()).select("key").distinct()) == [(0,)]
 
 
-@pytest.mark.parametrize("previous", [True, False])
-def test_neighbours_of_a_hot_key_equal_those_of_a_plain_window(facts, previous):
-    rows = facts.where("key IS NOT NULL AND id % 1000 < 600")
-    plain = (F.lag if previous else F.lead)("id").over(Window.partitionBy("key").orderBy("time"))
-    sliced = with_neighbour(rows, "neighbour", "id", find_hot_keys(rows, ["key"]), "time", previous=previous)
-    assert tuples(sliced, "id", "neighbour") == tuples(rows.select("id", plain))
+def test_a_sliced_window_equals_the_plain_one_and_splits_the_hot_key(facts):
+    rows, plain = facts.dropna(), Window.partitionBy("key").orderBy("time")
+    expected = rows.select("id", F.lag("id").over(plain), F.lead("id").over(plain), F.sum("id").over(plain) - rows.id)
+    window = SlicedWindow("key", "time")
+    sliced = window.with_next(window.with_previous(window.cut(rows), "previous", "id"), "next", "id")
+    sliced = window.with_sum_before(sliced, "before", F.col("id"))
+    assert tuples(sliced, "id", "previous", "next", "before") == tuples(expected)
+    assert max(tuples(sliced.groupBy("key", SLICE).count(), "count")) < (ROWS / 6,)
+
+
+def test_short_and_long_queues_are_admitted_as_one_by_one(spark, in_many_tasks):
+    dice, requests, expected = random.Random(6), [], []
+    queues = [(0, 3), (4, 1), (7, 20), (0, 30), (5, 40), (900, 700), (10**9, 50), (2**63 - 1, 25)]
+    for queue, (capacity, length) in enumerate(queues):
+        left = capacity
+        for _ in range(length):
+            size = dice.choice([1, 1, 2, 3, 40, 600, 2**62 - 1])
+            admitted = size <= left
+            left -= size * admitted
+            expected.append((len(requests), queue, size, admitted, left))
+            requests.append((len(requests), queue, len(requests), size, capacity))
+    dice.shuffle(requests)
+    rows = local_rows(spark, requests, "request bigint, queue int, turn int, size bigint, capacity bigint")
+    assert tuples(admit_in_order(rows, short_queue=20)) == expected
 
 
 def test_the_latest_row_is_picked_before_the_shuffle_too(facts, capsys):

@@ -77,6 +77,8 @@ def test_a_backlog_is_taken_in_batches_of_bounded_size(spark, warehouse, tmp_pat
 
 def test_a_landing_zone_is_followed_and_an_older_entry_never_wins(spark, warehouse, tmp_path):
     landing = tmp_path / "landing"
+    landing.mkdir()
+    assert stream_lines_upsert(spark, warehouse.location, warehouse.location, str(landing)).isEmpty()
     for number, (name, day) in enumerate([("newer", 21), ("older", 20)]):
         land(to_records(frame(spark, RESPONSES, [response(number, {"A": entry(name)}, day)])), str(landing))
         # A damaged line, made up for the test.

@@ -2,68 +2,79 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayline.operators.skew import find_hot_keys, lookup
-from wayline.storage.scratch import materialize
+from wayline.operators.skew import lookup
+from wayline.operators.slices import SLICE, SlicedWindow
+from wayline.storage.scratch import materialize, save
+
+_DECISION = ["request", "queue", "size", "admitted", "left"]
 
 
-def admit_in_order(requests: DataFrame, key: str, *, turn: str, size: str, capacity: str) -> DataFrame:
-    """Add to each request whether it is `admitted`, and the `capacity_left` after that decision.
+def admit_in_order(requests: DataFrame, short_queue: int = 256) -> DataFrame:
+    """Each `request` with its `queue` and `size`, whether it is `admitted`, and what is `left` after that decision.
 
-    The requests of a key share its `capacity` and are decided in order of
-    `turn`, which is unique. One is admitted if its positive `size` fits in what
+    The requests of a queue share its `capacity` and are decided in order of
+    `turn`, which is unique. One is admitted if its positive size fits in what
     is left; a refused one takes nothing.
 
-    The decisions are sequential, but few requests can matter. What is left only
-    shrinks, so of the requests of one size only the first `capacity // size` can
-    be admitted. Just those contenders are gathered per key, in a list that is
-    bounded by the capacity however long the queue is.
+    A queue of up to `short_queue` requests is decided within one row. Longer
+    ones stay spread over the cluster.
+    """
+    requests = materialize(requests.select("request", "queue", "turn", "size", "capacity"), "requests")
+    long_queues = save(requests.groupBy("queue").count().where(F.col("count") > short_queue), "long-queues")
+    if not long_queues.count:
+        return _decide_in_one_row(requests)
+    short, long = (lookup(requests, long_queues.rows, ["queue"], how) for how in ("left_anti", "left_semi"))
+    return _decide_in_one_row(short).union(_decide_by_halving(long))
+
+
+def _left_after(before: Column, size: Column) -> Column:
+    return F.when(size <= before, before - size).otherwise(before)
+
+
+def _decided(requests: DataFrame) -> DataFrame:
+    """Decide requests for which it is known what was left `before` them."""
+    before, size = F.col("before"), F.col("size")
+    return requests.withColumns({"admitted": size <= before, "left": _left_after(before, size)})
+
+
+def _decide_in_one_row(requests: DataFrame) -> DataFrame:
+    def next_balance(balances: Column, size: Column) -> Column:
+        return F.array_append(balances, _left_after(F.element_at(balances, -1), size))
+
+    in_order = F.sort_array(F.collect_list(F.struct("turn", "request", "size")))
+    queues = requests.groupBy("queue", "capacity").agg(in_order.alias("waiting"))
+    before = F.aggregate(F.col("waiting.size"), F.array("capacity"), next_balance).alias("before")
+    waiting = queues.select("queue", F.inline(F.arrays_zip("waiting", before))).where(F.col("waiting").isNotNull())
+    return _decided(waiting.select("queue", "waiting.*", "before")).select(_DECISION)
+
+
+def _decide_by_halving(requests: DataFrame) -> DataFrame:
+    """Decide in passes, each of which at least halves what is left. So there are no more passes than it has bits.
+
+    A pass supposes that exactly the requests for up to half of the capacity are
+    admitted, which makes what is left a running sum. That is right up to the
+    first surprise: a smaller request that no longer fits, or a larger one that
+    does. Either leaves less than half, and the next pass starts behind it.
     """
-    requests = materialize(requests, "requests")
-    hot = find_hot_keys(requests, [key])
-
-    contenders = requests.where(F.col(size) <= F.col(capacity)).select(key, turn, size, capacity)
-    if hot:
-        lane = F.pmod(F.xxhash64(turn), hot.pieces_of_row())
-        contenders = _first_that_could_fit(contenders, [F.col(key), lane], turn, size, capacity)
-    contenders = _first_that_could_fit(contenders.repartition(key), [F.col(key)], turn, size, capacity)
-
-    queue = F.sort_array(F.collect_list(F.struct(F.col(turn).alias("turn"), F.col(size).alias("size"))))
-    admissions = (
-        contenders.groupBy(key)
-        .agg(queue.alias("queue"), F.first(capacity).alias("start"))
-        .select(key, _admitted(F.col("queue"), F.col("start")).alias("_admitted"))
-    )
-    latest = F.try_element_at(F.filter("_admitted", lambda admission: admission["turn"] <= F.col(turn)), F.lit(-1))
-    return (
-        lookup(requests, admissions, [key], "left", keys_from=hot)
-        .withColumn("_latest", latest)
-        .select(
-            *requests.columns,
-            F.col("_latest.turn").eqNullSafe(F.col(turn)).alias("admitted"),
-            F.coalesce("_latest.left", capacity).alias("capacity_left"),
-        )
-    )
-
-
-def _first_that_could_fit(requests: DataFrame, group: list[Column], turn: str, size: str, capacity: str) -> DataFrame:
-    position = F.row_number().over(Window.partitionBy(*group, size).orderBy(turn))
-    could_fit = F.col("_position") <= F.expr(f"{capacity} div {size}")
-    return requests.withColumn("_position", position).where(could_fit).drop("_position")
-
-
-def _admitted(queue: Column, capacity: Column) -> Column:
-    """The admitted requests of a sorted queue, each with its `turn` and what it `left`."""
-
-    def admission(request: Column, left: Column) -> Column:
-        return F.array(F.struct(request["turn"].alias("turn"), left.alias("left")))
-
-    def decide(admitted: Column, request: Column) -> Column:
-        left = F.element_at(admitted, -1)["left"] - request["size"]
-        return F.when(left >= 0, F.concat(admitted, admission(request, left))).otherwise(admitted)
-
-    # Every contender fits on its own, so the first is always admitted.
-    first = F.get(queue, 0)
-    return F.aggregate(F.slice(queue, 2, F.size(queue)), admission(first, capacity - first["size"]), decide)
+    window = SlicedWindow("queue", "turn")
+    is_modest = F.col("size") <= F.expr("capacity div 2")
+    supposed = F.when(is_modest, F.col("size")).cast("decimal(38,0)")
+    before = F.greatest(F.col("capacity") - F.col("taken"), F.lit(0)).cast("bigint")
+    is_behind = F.coalesce(F.col("turn") > F.col("surprise.turn"), F.lit(False))
+
+    pending, decisions = window.cut(requests), []
+    while True:
+        guessed = _decided(window.with_sum_before(pending, "taken", supposed).withColumn("before", before))
+        guessed = guessed.select(*_DECISION, "turn", SLICE, (F.col("admitted") != is_modest).alias("surprising"))
+        saved = save(guessed, "admissions", surprised=F.bool_or("surprising"))
+        if not saved.figures["surprised"]:
+            return reduce(DataFrame.union, decisions, saved.rows.select(_DECISION))
+        first = saved.rows.where("surprising").groupBy("queue").agg(F.min(F.struct("turn", "left")).alias("surprise"))
+        compared = lookup(saved.rows, materialize(first, "surprises"), ["queue"], "left")
+        decisions.append(compared.where(~is_behind).select(_DECISION))
+        pending = compared.where(is_behind).withColumn("capacity", F.col("surprise.left")).select(pending.columns)

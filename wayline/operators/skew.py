@@ -1,8 +1,8 @@
-"""Joins and windows that stay balanced when one key holds a large share of the rows.
+"""Joins that stay balanced when one key holds a large share of the rows.
 
 Spark's adaptive skew handling only splits a join that sits directly on two
-shuffles, and never a window. A coach firm that drives a tenth of all trips
-needs both handled wherever they occur.
+shuffles and whose partitioning no later step relies on. A coach firm that
+drives a tenth of all trips has to be handled wherever it occurs.
 """
 
 from __future__ import annotations
@@ -10,12 +10,10 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayline.functions.dates import time_slot
 from wayline.session import fits_broadcast, has_small_input, shuffle_width
 
 _SAMPLE_FRACTION = 0.02
@@ -99,26 +97,3 @@ def _salted_join(facts: DataFrame, dimension: DataFrame, on: list[str], how: str
     salted = facts.withColumn("_salt", F.pmod(F.hash(facts.columns[0], F.spark_partition_id()), pieces))
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
-
-
-def with_neighbour(rows: DataFrame, name: str, value: str, hot: HotKeys, time: str, *, previous: bool) -> DataFrame:
-    """Add as `name` the non-null `value` of the key's previous or next row in `time` order.
-
-    This is `lag` or `lead` over the key `hot.columns`, for rows whose times
-    differ within a key. A hot key is cut into hours: rows find their neighbour
-    within the hour, and only one row per hour crosses the cuts.
-    """
-    keys = list(hot.columns)
-    shift, edge = (F.lag, F.max_by) if previous else (F.lead, F.min_by)
-    if not hot:
-        return rows.withColumn(name, shift(value).over(Window.partitionBy(*keys).orderBy(time)))
-    sliced = rows.withColumn("_hour", F.when(hot.matches(), time_slot(F.col(time), timedelta(hours=1))).otherwise(0))
-    across = (
-        sliced.where(hot.matches())
-        .groupBy(*keys, "_hour")
-        .agg(edge(value, time).alias("_edge"))
-        .select(*keys, "_hour", shift("_edge").over(Window.partitionBy(*keys).orderBy("_hour")).alias("_across"))
-    )
-    within = shift(value).over(Window.partitionBy(*keys, "_hour").orderBy(time))
-    joined = sliced.join(across, [*keys, "_hour"], "left")
-    return joined.withColumn(name, F.coalesce(within, "_across")).drop("_hour", "_across")

@@ -16,6 +16,9 @@ from wayline.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# A date is loaded only if one of its responses has status 200 and a well-formed body.
+LOADED, SKIPPED = "loaded", "skipped"
+
 
 @dataclass(frozen=True)
 class RunOutcome:
@@ -46,9 +49,9 @@ def run_outcomes(judged: DataFrame, staged: DataFrame, before: DataFrame, run_da
         if row and row.usable:
             retained, total_rows = total_rows - row.updated, total_rows + row.inserted
             changes = (row.extracted, row.rejected, row.staged, row.inserted, row.updated, retained)
-            outcomes.append(RunOutcome(run_date, "loaded", *changes, total_rows))
+            outcomes.append(RunOutcome(run_date, LOADED, *changes, total_rows))
         else:
-            outcomes.append(RunOutcome(run_date, "skipped", 0, 0, 0, 0, 0, total_rows, total_rows))
+            outcomes.append(RunOutcome(run_date, SKIPPED, 0, 0, 0, 0, 0, total_rows, total_rows))
     return outcomes
 
 

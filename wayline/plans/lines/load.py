@@ -20,7 +20,7 @@ from wayline.model.lines import LINES, RESPONSE_QUARANTINE, RUN_AUDIT, SOURCE_SY
 from wayline.operators.ranking import latest_per_key
 from wayline.operators.upsert import merge_into
 from wayline.plans.lines import extract
-from wayline.plans.lines.audit import RunOutcome, record_outcomes, run_outcomes
+from wayline.plans.lines.audit import LOADED, RunOutcome, record_outcomes, run_outcomes
 from wayline.plans.lines.staging import TRANSFORMED_TAG, load_staging_table
 from wayline.retries import Retries
 from wayline.session import spread
@@ -66,7 +66,7 @@ class LineLoad:
             attempt(self.quarantine, judged, area.run_dates(RAW_TAG))
             winners = extract.latest_entries(judged, per_day=False).withColumn("ds", F.lit(run_time.date()))
             staged = attempt(self.stage, area, winners, run_dates, run_time)
-            _, loaded = attempt(self.merge, staged)
+            loaded = attempt(self.merge, staged)
             attempt(self.clean_up, area, run_dates)
         return loaded
 
@@ -87,8 +87,9 @@ class LineLoad:
             judged = attempt(self.extract, area, responses.where(F.col("ds").between(first, last)))
             attempt(self.quarantine, judged, run_dates)
             staged = attempt(self.stage, area, extract.latest_entries(judged, per_day=True), run_dates)
-            before, _ = attempt(self.merge, latest_per_key(staged, LINES.key, ["ds"]) if first < last else staged)
-            outcomes = attempt(run_outcomes, judged, staged, before, run_dates)
+            outcomes = attempt(run_outcomes, judged, staged, self.warehouse.table(LINES).read(), run_dates)
+            if any(outcome.status == LOADED for outcome in outcomes):
+                attempt(self.merge, latest_per_key(staged, LINES.key, ["ds"]) if first < last else staged)
             attempt(record_outcomes, self.warehouse, outcomes)
             attempt(self.clean_up, area, run_dates)
         return outcomes
@@ -111,11 +112,9 @@ class LineLoad:
         load_staging_table(area, run_dates, run_time)
         return area.read(STAGING_TAG, STAGING_TABLE.schema)
 
-    def merge(self, staged: DataFrame) -> tuple[DataFrame, int]:
-        """Merge into the destination, created if absent. Returns its earlier rows and the number of lines merged."""
-        lines = self.warehouse.table(LINES)
-        before = lines.read()
-        return before, merge_into(lines, staged).source_rows
+    def merge(self, staged: DataFrame) -> int:
+        """Merge into the destination, which is created if absent. Returns the number of lines merged."""
+        return merge_into(self.warehouse.table(LINES), staged).source_rows
 
     def clean_up(self, area: StagingArea, run_dates: list[date]) -> None:
         for run_date in run_dates:

@@ -159,10 +159,10 @@ def booking_seat_admission(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(seats_taken_per_step(bookings), "pk_step_id", "left")
         .select(F.col("pk_step_id").alias("fk_step_id"), free.alias("free"))
     )
-    queued = lookup(requests, free_seats, ["fk_step_id"], keys_from=feed)
-    return admit_in_order(queued, "fk_step_id", turn="turn", size="number_of_seats", capacity="free").select(
-        "pk_booking_id", "fk_step_id", "number_of_seats", "admitted", F.col("capacity_left").alias("seats_left")
+    queued = lookup(requests, free_seats, ["fk_step_id"], keys_from=feed).withColumnsRenamed(
+        {"pk_booking_id": "request", "fk_step_id": "queue", "number_of_seats": "size", "free": "capacity"}
     )
+    return admit_in_order(queued).toDF("pk_booking_id", "fk_step_id", "number_of_seats", "admitted", "seats_left")
 
 
 def route_seat_shortage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,11 +53,8 @@ def apply_versions(warehouse: Warehouse, spec: TableSpec, feed_spec: TableSpec,
 
     table = warehouse.table(spec)
     candidates = latest_per_key(checked.where(F.col("reason").isNull()), spec.key, [_VERSION, "feed_id"])
-    changes = save(newer_than_stored(candidates.select(spec.columns), table.read(), spec.key, _VERSION), "changes")
-    try:
-        return merge_into(table, changes.rows).source_rows
-    finally:
-        changes.discard()
+    with save(newer_than_stored(candidates.select(spec.columns), table.read(), spec.key, _VERSION), "newer") as newer:
+        return merge_into(table, newer.rows).source_rows
 
 
 def _upserted(

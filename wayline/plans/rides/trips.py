@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayline.functions.dates import age_on, at_time, days_from, seconds_between
@@ -12,7 +12,8 @@ from wayline.functions.expressions import any_null
 from wayline.functions.geo import distance_km, with_points
 from wayline.model.rides import BOOKINGS, STEPS, TRIP_FEED, TRIPS, USERS
 from wayline.operators.ranking import top_per_group
-from wayline.operators.skew import find_hot_keys, lookup, with_neighbour
+from wayline.operators.skew import find_hot_keys, lookup
+from wayline.operators.slices import SlicedWindow
 from wayline.session import spread
 from wayline.sources.rides import (
     ARRIVAL_PLACE,
@@ -24,7 +25,8 @@ from wayline.sources.rides import (
     seats_taken_per_step,
 )
 from wayline.sources.tables import open_warehouse, read_table
-from wayline.storage.scratch import materialize
+
+_PRICE_PERIOD = ["pk_trip_id", "valid_from", "valid_to", "price_per_seat", "previous_price"]
 
 
 def trips_by_departure_range(
@@ -148,12 +150,26 @@ def trip_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("pk_trip_id", F.col("last_updated_at_date").alias("valid_from"), "price_per_seat")
 
     hot = find_hot_keys(feed, ["pk_trip_id"])
-    compared = with_neighbour(prices, "previous_price", "price_per_seat", hot, "valid_from", previous=True)
-    changes = compared.where(~F.col("price_per_seat").eqNullSafe(F.col("previous_price")))
-    if hot:
-        changes = materialize(changes, "price-changes")
-    periods = with_neighbour(changes, "valid_to", "valid_from", hot, "valid_from", previous=False)
-    return periods.select("pk_trip_id", "valid_from", "valid_to", "price_per_seat", "previous_price")
+    if not hot:
+        return _price_periods(prices)
+    return _price_periods(prices.where(~hot.matches())).union(_sliced_price_periods(prices.where(hot.matches())))
+
+
+def _price_changed() -> Column:
+    return ~F.col("price_per_seat").eqNullSafe(F.col("previous_price"))
+
+
+def _price_periods(prices: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy("pk_trip_id").orderBy("valid_from")
+    changes = prices.withColumn("previous_price", F.lag("price_per_seat").over(in_order)).where(_price_changed())
+    return changes.withColumn("valid_to", F.lead("valid_from").over(in_order)).select(_PRICE_PERIOD)
+
+
+def _sliced_price_periods(prices: DataFrame) -> DataFrame:
+    """The same, for trips with more versions than one task should sort."""
+    in_order = SlicedWindow("pk_trip_id", "valid_from")
+    changes = in_order.with_previous(in_order.cut(prices), "previous_price", "price_per_seat").where(_price_changed())
+    return in_order.with_next(changes, "valid_to", "valid_from").select(_PRICE_PERIOD)
 
 
 def return_trip_pairs(spark: SparkSession, data_dir: str, max_stay_days: int = 30) -> DataFrame:

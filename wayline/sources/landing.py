@@ -35,7 +35,7 @@ DAMAGED_RECORDS = TableSpec(
 
 # The run date is the folder's name, so records do not repeat it.
 _RECORD_FIELDS = [column for column in RESPONSES.fields if column.name != RUN_DATE.name]
-_FILE_SCHEMA = StructType().add("value", STRING).add(RUN_DATE.name, RUN_DATE.type)
+_FILE_SCHEMA = StructType().add("value", STRING)
 
 
 @dataclass(frozen=True)
@@ -58,22 +58,32 @@ def land(records: DataFrame, landing: str) -> None:
     records.write.mode("append").partitionBy("ds").text(landing)
 
 
-def read_landing(spark: SparkSession, landing: str) -> Landed:
-    """Read a landing zone. A filter on `ds` skips the folders of other dates."""
-    return _split(spark.read.schema(_FILE_SCHEMA).format("text").load(landing))
+def landed_dates(spark: SparkSession, landing: str) -> list[date]:
+    names = Folder(spark, landing).names()
+    return [date.fromisoformat(name.removeprefix("ds=")) for name in names if name.startswith("ds=")]
+
+
+def read_landing(spark: SparkSession, landing: str, run_dates: list[date]) -> Landed:
+    """Read what has landed for the run dates. The files of other dates are not even listed."""
+    if not Folder(spark, landing).exists():
+        raise FileNotFoundError(f"there is no landing zone at {landing}")
+    return _split(spark.read.text([f"{landing}/ds={day}" for day in landed_dates(spark, landing) if day in run_dates]))
 
 
 def stream_landing(spark: SparkSession, landing: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> Landed:
     """Follow a landing zone as files appear in it."""
-    return _split(file_stream(spark, _FILE_SCHEMA, max_batch_bytes).text(landing))
+    return _split(file_stream(spark, _FILE_SCHEMA, max_batch_bytes).text(f"{landing}/ds=*"))
 
 
 def _split(lines: DataFrame) -> Landed:
     """A line is damaged if it is not one JSON object, has a value of the wrong type or lacks a required one."""
     names = [column.name for column in _RECORD_FIELDS]
     texts = parse_object(F.col("value"), *(f"{name}: string" for name in names))
+    # Spark's own partition discovery would fail on a landing zone that is still empty.
+    file_name = F.col("_metadata.file_path")
+    run_date = F.substring_index(F.substring_index(file_name, "/ds=", -1), "/", 1).try_cast("date")
     records = lines.where(F.trim("value") != "").select(
-        "ds", "value", F.col("_metadata.file_path").alias("file_name"), F.explode(F.array(texts)).alias("texts")
+        run_date.alias("ds"), "value", file_name.alias("file_name"), F.explode(F.array(texts)).alias("texts")
     )
     typed = records.withColumns({name: F.col("texts")[name].try_cast(RESPONSES[name].type) for name in names})
     damaged = any_null(RESPONSES.required)
@@ -87,12 +97,10 @@ def _split(lines: DataFrame) -> Landed:
 
 def _intact_responses(warehouse: Warehouse, landing: str, run_dates: list[date] | None = None) -> DataFrame:
     """The responses landed for the run dates, or for all. Their damaged lines replace these dates' quarantine."""
-    if run_dates is None:
-        folders = Folder(warehouse.spark, landing).names()
-        run_dates = [date.fromisoformat(name.removeprefix("ds=")) for name in folders]
-    landed, wanted = read_landing(warehouse.spark, landing), F.col("ds").isin(run_dates)
-    warehouse.table(DAMAGED_RECORDS).replace_days(landed.damaged.where(wanted), run_dates)
-    return landed.responses.where(wanted)
+    run_dates = run_dates or landed_dates(warehouse.spark, landing)
+    landed = read_landing(warehouse.spark, landing, run_dates)
+    warehouse.table(DAMAGED_RECORDS).replace_days(landed.damaged, run_dates)
+    return landed.responses
 
 
 def ingest_landing(warehouse: Warehouse, landing: str) -> DataFrame:

@@ -30,7 +30,7 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
 
 @dataclass(frozen=True)
 class Saved:
-    """Rows written to scratch space, with the figures measured while writing them."""
+    """Rows written to scratch space, with the figures measured on the way. A `with` block discards them."""
 
     rows: DataFrame
     count: int
@@ -41,6 +41,12 @@ class Saved:
         """Free the space. Neither `rows` nor anything lazily built on it can be used afterwards."""
         self.folder.remove()
 
+    def __enter__(self) -> Saved:
+        return self
+
+    def __exit__(self, *_exception: object) -> None:
+        self.discard()
+
 
 def save(rows: DataFrame, label: str, **figures: Column) -> Saved:
     """Compute `rows` once. Each keyword is an aggregate to measure in the same pass.

@@ -90,12 +90,12 @@ class BookingRevenue(StreamJob):
         with self.stored(batch) as rows:
             newer = self._counted.newer(latest_per_key(rows, BOOKINGS.key, ["feed_id"]), ["feed_id"])
             changes = save(lookup(newer, self._departures, ["fk_trip_id"], "left", keys_from=rows), "changed-bookings")
-        totals = self.warehouse.table(BOOKING_TOTALS)
-        if changes.count:
-            if totals.progress.get(self.name, -1) < batch_id:
-                totals.overwrite(_changed_totals(totals.read(), changes.rows), progress={self.name: batch_id})
-            self._counted.apply(changes.rows, batch_id)
-        changes.discard()
+        with changes:
+            if changes.count:
+                totals = self.warehouse.table(BOOKING_TOTALS)
+                if totals.progress.get(self.name, -1) < batch_id:
+                    totals.overwrite(_changed_totals(totals.read(), changes.rows), progress={self.name: batch_id})
+                self._counted.apply(changes.rows, batch_id)
 
     def result(self) -> DataFrame:
         return self.warehouse.table(BOOKING_TOTALS).read()

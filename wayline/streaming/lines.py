@@ -59,10 +59,10 @@ class LinesUpsert(StreamJob):
             self._quarantine(extract.refusals(judged))
             newer = self._deliveries.newer(extract.latest_entries(judged, per_day=False), extract.DELIVERY_ORDER)
             winners = save(extract.with_provenance(newer.drop("replaced"), self._source_system), "winners")
-        if winners.count:
-            merge_into(self.warehouse.table(LINES), winners.rows.withColumn("load_timestamp", F.col("fetched_at")))
-            self._deliveries.apply(winners.rows, batch_id)
-        winners.discard()
+        with winners:
+            if winners.count:
+                merge_into(self.warehouse.table(LINES), winners.rows.withColumn("load_timestamp", F.col("fetched_at")))
+                self._deliveries.apply(winners.rows, batch_id)
 
     def _quarantine(self, refused: DataFrame) -> None:
         quarantine = self.warehouse.table(RESPONSE_QUARANTINE)
