@@ -12,7 +12,9 @@ from wayline.errors import RefusedInput
 from wayline.functions.expressions import any_null
 from wayline.model.spec import Field
 from wayline.operators.constraints import conform
+from wayline.operators.ranking import latest_per_key
 from wayline.operators.skew import lookup
+from wayline.storage.scratch import save
 from wayline.storage.table import StoredTable
 
 
@@ -90,6 +92,12 @@ def merge_into(table: StoredTable, source: DataFrame) -> MergeResult:
     )
 
 
+def merge_latest_into(table: StoredTable, versions: DataFrame, newest_by: Sequence[str]) -> MergeResult:
+    """Merge only the newest of each key's `versions`. That equals merging them in turn, but rewrites the table once."""
+    with save(latest_per_key(versions, table.spec.key, newest_by), "latest") as latest:
+        return merge_into(table, latest.rows)
+
+
 def _with_fixed_default(rows: DataFrame, column: Field) -> DataFrame:
     """Evaluate a default such as the current time once, so that every pass over the rows sees the same day."""
     value = rows.sparkSession.range(1).select(column.default_value().cast("string")).first()[0]

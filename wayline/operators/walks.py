@@ -129,7 +129,9 @@ def _path_ahead(walkers: DataFrame, unused: DataFrame, limit: int) -> DataFrame:
     firsts = unused.groupBy(*_POINT).agg(F.min("leg").alias("first_leg"), F.min_by("arrival", "leg").alias("jump"))
     state = Iteration("points")
     points = state.advance(firsts.join(here, _POINT, "left"), ahead=F.count("ahead"))
-    for _ in range(limit.bit_length() - 1):
+    known, reach = 0, 1
+    while known < points.figures["ahead"] and 2 * reach <= limit:
+        known, reach = points.figures["ahead"], 2 * reach
         reached = points.rows.where("ahead").selectExpr("route", "jump AS departure", "true AS reached").distinct()
         onward = points.rows.selectExpr("route", "departure AS jump", "jump AS double_jump")
         doubled = (
@@ -137,7 +139,5 @@ def _path_ahead(walkers: DataFrame, unused: DataFrame, limit: int) -> DataFrame:
             .join(reached, _POINT, "left")
             .selectExpr(*_POINT, "first_leg", "double_jump AS jump", "coalesce(ahead, reached) AS ahead")
         )
-        before, points = points, state.advance(doubled, ahead=F.count("ahead"))
-        if points.figures["ahead"] == before.figures["ahead"]:
-            break
+        points = state.advance(doubled, ahead=F.count("ahead"))
     return points.rows.where("ahead").select(*_POINT, "first_leg")

@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 from wayline.errors import NoUsableResponse
 from wayline.functions.dates import days_from, utc_now
 from wayline.model.lines import LINES, RESPONSE_QUARANTINE, RUN_AUDIT, SOURCE_SYSTEM, STAGED_LINES, STAGING_TABLE
-from wayline.operators.ranking import latest_per_key
-from wayline.operators.upsert import merge_into
 from wayline.plans.lines import extract
 from wayline.plans.lines.audit import LOADED, RunOutcome, record_outcomes, run_outcomes
+from wayline.plans.lines.merge import merge_run_dates
 from wayline.plans.lines.staging import TRANSFORMED_TAG, load_staging_table
 from wayline.retries import Retries
 from wayline.session import spread
@@ -66,7 +65,7 @@ class LineLoad:
             attempt(self.quarantine, judged, area.run_dates(RAW_TAG))
             winners = extract.latest_entries(judged, per_day=False).withColumn("ds", F.lit(run_time.date()))
             staged = attempt(self.stage, area, winners, run_dates, run_time)
-            loaded = attempt(self.merge, staged)
+            loaded = attempt(self.merge, staged, run_dates)
             attempt(self.clean_up, area, run_dates)
         return loaded
 
@@ -89,7 +88,7 @@ class LineLoad:
             staged = attempt(self.stage, area, extract.latest_entries(judged, per_day=True), run_dates)
             outcomes = attempt(run_outcomes, judged, staged, self.warehouse.table(LINES).read(), run_dates)
             if any(outcome.status == LOADED for outcome in outcomes):
-                attempt(self.merge, latest_per_key(staged, LINES.key, ["ds"]) if first < last else staged)
+                attempt(self.merge, staged, run_dates)
             attempt(record_outcomes, self.warehouse, outcomes)
             attempt(self.clean_up, area, run_dates)
         return outcomes
@@ -112,9 +111,9 @@ class LineLoad:
         load_staging_table(area, run_dates, run_time)
         return area.read(STAGING_TAG, STAGING_TABLE.schema)
 
-    def merge(self, staged: DataFrame) -> int:
+    def merge(self, staged: DataFrame, run_dates: list[date]) -> int:
         """Merge into the destination, which is created if absent. Returns the number of lines merged."""
-        return merge_into(self.warehouse.table(LINES), staged).source_rows
+        return merge_run_dates(self.warehouse, staged, run_dates).source_rows
 
     def clean_up(self, area: StagingArea, run_dates: list[date]) -> None:
         for run_date in run_dates:

@@ -12,7 +12,7 @@ from wayline.functions.dates import days_from, midnight
 from wayline.functions.expressions import all_that_apply, or_zero
 from wayline.model.lines import LINE_VALUES, LINES, STAGED_LINES
 from wayline.operators.ranking import latest_per_key
-from wayline.operators.upsert import MergeResult, merge_into
+from wayline.operators.upsert import MergeResult, merge_into, merge_latest_into
 from wayline.plans.lines.staging import is_mergeable, judge_staged, split_staged
 from wayline.sources.tables import local_rows, open_warehouse, read_table
 from wayline.storage.table import StoredTable
@@ -22,6 +22,12 @@ from wayline.storage.warehouse import Warehouse
 STORED_ORDER = ["load_timestamp", "uuid_line"]
 
 
+def merge_run_dates(warehouse: Warehouse, staged: DataFrame, run_dates: Sequence[date]) -> MergeResult:
+    """Merge lines that are staged at most once per run date. A later date wins. The table is created if absent."""
+    lines = warehouse.table(LINES)
+    return merge_latest_into(lines, staged, ["ds"]) if len(run_dates) > 1 else merge_into(lines, staged)
+
+
 def merge_batches(warehouse: Warehouse, staged: DataFrame) -> MergeResult:
     """Merge staged batches as if one after the other, each timed at the midnight that starts its run date.
 
@@ -29,8 +35,7 @@ def merge_batches(warehouse: Warehouse, staged: DataFrame) -> MergeResult:
     """
     judged, run_dates = split_staged(warehouse, staged)
     rows = judged.where(is_mergeable()).withColumn("load_timestamp", midnight("ds"))
-    last_staged = latest_per_key(rows, LINES.key, ["ds"]) if len(run_dates) > 1 else rows
-    return merge_into(warehouse.table(LINES), last_staged)
+    return merge_run_dates(warehouse, rows, run_dates)
 
 
 def _batch(spark: SparkSession, data_dir: str, run_date: date | None) -> DataFrame:

@@ -9,6 +9,7 @@ from wayline.functions.dates import month_of
 from wayline.functions.expressions import any_null, or_zero
 from wayline.model.rides import BOOKING_FEED, BOOKINGS, STEPS, TRIPS, USERS
 from wayline.operators.admission import admit_in_order
+from wayline.operators.cube import cube_with_distinct
 from wayline.operators.ranking import top_per_group
 from wayline.operators.skew import lookup
 from wayline.sources.rides import ROUTE, by_trip, by_user, is_live, live_trips, once, seats_taken_per_step, steps_by_id
@@ -126,18 +127,13 @@ def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     month = month_of("departure_date").alias("departure_month")
     trips = by_trip(live_trips(spark, data_dir), "departure_country", "arrival_country", month)
     dimensions = trips.columns[1:]
-    # Rows are reduced to one per cell and passenger before the cube multiplies them by eight.
     per_passenger = (
         lookup(once(bookings), trips, ["fk_trip_id"], keys_from=bookings)
         .groupBy(*dimensions, "fk_passenger_id")
         .agg(*_totals())
     )
-    return per_passenger.cube(*dimensions).agg(
-        F.sum("bookings").alias("num_bookings"),
-        F.sum("seats").alias("seats_booked"),
-        F.sum("paid").alias("revenue"),
-        F.count_distinct("fk_passenger_id").alias("num_passengers"),
-    )
+    cube = cube_with_distinct(per_passenger, dimensions, "fk_passenger_id")
+    return cube.toDF(*dimensions, "num_bookings", "seats_booked", "revenue", "num_passengers")
 
 
 def booking_seat_admission(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -175,30 +175,29 @@ def _sliced_price_periods(prices: DataFrame) -> DataFrame:
 def return_trip_pairs(spark: SparkSession, data_dir: str, max_stay_days: int = 30) -> DataFrame:
     """For each live trip announced with a return, the driver's first trip back within `max_stay_days`.
 
-    Ways back are reduced to one per driver, route and day, and grouped into
-    blocks of days. An outward trip then meets one short list, however often its
-    driver travels the route.
+    Ways back are reduced to one per driver, route and day, and days are cut into
+    blocks as long as the longest stay. An outward trip then meets the ways back
+    of two blocks at most, however often its driver travels the route.
     """
     trips = live_trips(spark, data_dir).withColumn("day", F.unix_date("departure_date"))
-    day = F.col("day")
+    day, back_day = F.col("day"), F.col("back_day")
 
-    def block(days_before: int) -> Column:
-        return F.floor((day - days_before) / max_stay_days)
+    def block(of_day: Column) -> Column:
+        return F.floor(of_day / max_stay_days)
 
     reverse = [F.col(name).alias(other) for name, other in zip(ARRIVAL_PLACE + DEPARTURE_PLACE, ROUTE)]
-    key = ["fk_driver_id", *ROUTE, "block"]
     ways_back = (
-        trips.groupBy("fk_driver_id", *reverse, "day")
-        .agg(F.min("pk_trip_id").alias("trip"))
-        .withColumn("block", F.explode(F.array_distinct(F.array(block(max_stay_days), block(1)))))
-        .groupBy(*key)
-        .agg(F.collect_list(F.struct("day", "trip")).alias("ways_back"))
+        trips.groupBy("fk_driver_id", *reverse, day.alias("back_day"))
+        .agg(F.min("pk_trip_id").alias("return_trip_id"))
+        .withColumn("block", block(back_day))
     )
-    outward = trips.where("return_trip").select("pk_trip_id", *key[:-1], "day", block(0).alias("block"))
-    first_back = F.array_min(F.filter("ways_back", lambda back: (back["day"] - day).between(1, max_stay_days)))
+    blocks = F.explode(F.sequence(block(day + 1), block(day + max_stay_days)))
+    outward = trips.where("return_trip").select("pk_trip_id", "fk_driver_id", *ROUTE, day, blocks.alias("block"))
+    stay = back_day - day
+    candidate = F.when(stay.between(1, max_stay_days), F.struct(stay.alias("stay_days"), "return_trip_id"))
     return (
-        lookup(outward, ways_back, key, "left")
-        .withColumn("back", first_back)
-        .withColumns({"return_trip_id": F.col("back.trip"), "stay_days": F.col("back.day") - day})
-        .select("pk_trip_id", "fk_driver_id", "return_trip_id", "stay_days")
+        lookup(outward, ways_back, ["fk_driver_id", *ROUTE, "block"], "left")
+        .groupBy("pk_trip_id", "fk_driver_id")
+        .agg(F.min(candidate).alias("first"))
+        .select("pk_trip_id", "fk_driver_id", "first.return_trip_id", "first.stay_days")
     )

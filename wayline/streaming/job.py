@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wayline.model.spec import TableSpec
 from wayline.retries import Retries
-from wayline.session import session_settings
+from wayline.session import cores, session_settings
 from wayline.sources.tables import MAX_BATCH_BYTES, follow_table
 from wayline.storage.scratch import scratch_folder
 from wayline.storage.warehouse import Warehouse
@@ -50,7 +50,9 @@ class StreamJob(ABC):
         writer = self.writer(*streams).option("checkpointLocation", self.warehouse.checkpoint(self.name))
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         spark = self.warehouse.spark
-        with session_settings(spark, {name: spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}):
+        # Stateful shuffles are never resized, so Spark's default of 200 partitions suits hardly any cluster.
+        defaults = _STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(cores(spark))}
+        with session_settings(spark, {name: spark.conf.get(name, value) for name, value in defaults.items()}):
             return writer.start()
 
     def catch_up(self, *streams: DataFrame, retries: Retries = Retries()) -> DataFrame:
