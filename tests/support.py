@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 import re
+import sys
 from collections.abc import Iterable, Mapping
 from datetime import date, datetime
 from pathlib import Path
@@ -24,6 +25,14 @@ from wayline.session import get_session
 # With these settings every table counts as large, so that a few rows take the paths meant for a cluster.
 AS_ON_A_CLUSTER = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
+# Tests run many short queries and write many tiny files, for each of which Hadoop starts a `chmod` process.
+_JVM_FOR_SHORT_QUERIES = [
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    *(["-Djdk.lang.Process.launchMechanism=vfork"] if sys.platform == "linux" else []),
+]
+
 UUID_4 = re.compile("[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}")
 
 _LIBRARY = Path(wayline.__file__).parent
@@ -36,8 +45,9 @@ def local_session(folder: Path) -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            # Tests run many short queries, for which the JVM's optimizing compiler costs more than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": " ".join(_JVM_FOR_SHORT_QUERIES),
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Sao_Paulo",
             "spark.sql.warehouse.dir": str(folder / "catalog"),

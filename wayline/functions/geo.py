@@ -18,13 +18,16 @@ _TYPE, _COORDINATES = r'"type": ?"Point"', rf'"coordinates": ?\[{_DECIMAL}, ?{_D
 _PLAIN_POINT = rf"\A\{{ ?(?:{_TYPE}, ?{_COORDINATES}|{_COORDINATES}, ?{_TYPE}) ?\}}\z"
 
 
-def _coordinates(text: Column) -> Column:
-    """The numbers of a GeoJSON Point. Those of a plain one are cut out, which costs half of a JSON parse."""
+def _plain_coordinates(text: Column) -> Column:
+    """The numbers of a plainly written point, cut out at a fraction of the cost of a JSON parse; else null."""
     pair = F.substring_index(F.substring_index(text, "[", -1), "]", 1)
-    plain = F.array(F.substring_index(pair, ",", 1).cast("double"), F.substring_index(pair, ",", -1).cast("double"))
+    numbers = [F.substring_index(pair, ",", side).cast("double") for side in (1, -1)]
+    return F.when(text.rlike(_PLAIN_POINT), F.array(*numbers))
+
+
+def _parsed_coordinates(text: Column) -> Column:
     document = parse_object(text, "type: string", "coordinates: array<double>")
-    parsed = let(document, lambda point: F.when(point["type"] == "Point", point["coordinates"]))
-    return F.when(text.rlike(_PLAIN_POINT), plain).otherwise(parsed)
+    return let(document, lambda point: F.when(point["type"] == "Point", point["coordinates"]))
 
 
 def _point(coordinates: Column) -> Column:
@@ -41,9 +44,13 @@ def with_points(rows: DataFrame, *ends: str) -> DataFrame:
     numbers come out of a generator. Otherwise the optimizer would copy the parse
     into every later filter and field access.
     """
-    ends = ends or ("departure", "arrival")
-    numbers = F.struct(*(_coordinates(F.col(f"{end}_gps_coordinate")).alias(end) for end in ends))
-    return rows.select("*", F.inline(F.array(numbers))).withColumns({end: _point(F.col(end)) for end in ends})
+    texts = {end: F.col(f"{end}_gps_coordinate") for end in ends or ("departure", "arrival")}
+    numbers = [F.coalesce(end, _parsed_coordinates(text)).alias(f"_{end}") for end, text in texts.items()]
+    return (
+        rows.withColumns({end: _plain_coordinates(text) for end, text in texts.items()})
+        .select(*rows.columns, F.inline(F.array(F.struct(*numbers))))
+        .select(*rows.columns, *(_point(F.col(f"_{end}")).alias(end) for end in texts))
+    )
 
 
 def distance_km(a: Column, b: Column) -> Column:

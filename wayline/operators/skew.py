@@ -82,14 +82,17 @@ def lookup(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot keep unmatched dimension rows: {how}")
-    if isinstance(keys_from, HotKeys):
-        hot = keys_from if keys_from and not fits_broadcast(dimension) else None
-    else:
-        hot = None if fits_broadcast(dimension) else find_hot_keys(facts if keys_from is None else keys_from, on)
+    hot = _keys_to_salt(facts if keys_from is None else keys_from, dimension, on)
     joined = _salted_join(facts, dimension, list(on), how, hot) if hot else facts.join(dimension, list(on), how)
     return joined.select(*dict.fromkeys(facts.columns + joined.columns))
 
 
+def _keys_to_salt(keys_from: DataFrame | HotKeys, dimension: DataFrame, on: Sequence[str]) -> HotKeys | None:
+    if not keys_from or fits_broadcast(dimension):
+        return None
+    return keys_from if isinstance(keys_from, HotKeys) else find_hot_keys(keys_from, on)
+
+
 def _salted_join(facts: DataFrame, dimension: DataFrame, on: list[str], how: str, hot: HotKeys) -> DataFrame:
     pieces = hot.pieces_of_row()
     # The leading column spreads different rows, and the input partition spreads copies.

@@ -49,7 +49,8 @@ class StoredTable:
     handle was opened, so a read-modify-write cannot lose their change.
 
     A table that does not exist yet reads as its `initial` rows, or else as
-    empty. The first write creates it.
+    empty. The first write creates it. A stream can commit its `progress`, the
+    number of its last batch, together with that batch's rows.
     """
 
     def __init__(self, spark: SparkSession, location: str, spec: TableSpec, initial: DataFrame | None = None):
@@ -58,13 +59,8 @@ class StoredTable:
         self.folder = Folder(spark, location)
         self._versions = self.folder / "versions"
         names = self._versions.names()
-        state = json.loads(self._versions.read_text(names[-1])) if names else {}
-        self.version: int | None = state.get("version")
-        self.definition: dict = state.get("definition", {})
-        self.writes_by_day: dict[str, list[str]] = state.get("writes_by_day", {})
-        self.progress: dict[str, int] = state.get("progress", {})
+        self._move_to(json.loads(self._versions.read_text(names[-1])) if names else {})
         self._initial = None if self.exists else initial
-        self._scans: dict[tuple[str, ...], DataFrame] = {}
         if self.exists and _structure(self.definition) != _structure(_definition(spec)):
             raise ValueError(f"the table at {location} has other columns or partitioning than {spec.name}")
 
@@ -103,7 +99,7 @@ class StoredTable:
         """Replace all rows."""
         self._commit(self._write(rows), progress)
 
-    def replace_days(self, rows: DataFrame, days: Iterable[Day], progress: Mapping[str, int] | None = None) -> None:
+    def replace_days(self, rows: DataFrame, days: Iterable[Day]) -> None:
         """Replace the given days with `rows`. Days left without rows disappear; all others keep their files."""
         self._store_initial_rows()
         replaced = {_day_name(day) for day in days}
@@ -111,7 +107,7 @@ class StoredTable:
         if strays := sorted(set(written) - replaced):
             raise ValueError(f"rows for {strays} are outside the days being replaced in {self.spec.name}")
         kept = {day: writes for day, writes in self.writes_by_day.items() if day not in replaced}
-        self._commit(kept | written, progress)
+        self._commit(kept | written)
 
     def append(self, rows: DataFrame, progress: Mapping[str, int] | None = None) -> None:
         """Add rows without rewriting any."""
@@ -175,8 +171,15 @@ class StoredTable:
         }
         if not self._versions.publish_text(f"{state['version']:012d}.json", json.dumps(state, indent=1)):
             raise ConcurrentWrite(f"{self.folder.path} has changed since it was opened")
-        self.version, self.definition, self.writes_by_day, self.progress = state.values()
-        self._initial, self._scans = None, {}
+        self._initial = None
+        self._move_to(state)
+
+    def _move_to(self, state: dict) -> None:
+        self.version: int | None = state.get("version")
+        self.definition: dict = state.get("definition", {})
+        self.writes_by_day: dict[str, list[str]] = state.get("writes_by_day", {})
+        self.progress: dict[str, int] = state.get("progress", {})
+        self._scans: dict[tuple[str, ...], DataFrame] = {}
 
 
 def _laid_out(rows: DataFrame, spec: TableSpec) -> DataFrame:
