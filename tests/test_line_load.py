@@ -134,8 +134,8 @@ def test_responses_survive_landing_and_damaged_lines_are_set_aside(spark, wareho
 def test_the_daily_run_loads_from_a_landing_zone_into_a_new_warehouse(spark, warehouse, tmp_path):
     landing = str(tmp_path / "landing")
     land(to_records(frame(spark, RESPONSES, RESPONSES_OF_THREE_DAYS)), landing)
-    loaded = lines_daily_run(spark, warehouse.location, warehouse.location, DAY_21, landing)
-    assert tuples(loaded, "pk_line_id", "line_name") == [("A", "second"), ("D", "new")]
+    loaded = lines_daily_run(spark, warehouse.location, warehouse.location, DAY_21, landing, "mirror")
+    assert tuples(loaded, "line_name", "source_system") == [("new", "mirror"), ("second", "mirror")]
 
 
 def test_after_a_backfill_the_table_agrees_with_the_source(spark, messy_dir, warehouse):

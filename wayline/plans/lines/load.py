@@ -120,9 +120,9 @@ class LineLoad:
             log.info("%s: removed %s", run_date, area.clean_up(run_date, [TRANSFORMED_TAG, RAW_TAG]))
 
 
-def _load_if_answered(warehouse: Warehouse, responses: DataFrame, run_time: datetime, strict: bool) -> None:
+def _load_if_answered(load: LineLoad, responses: DataFrame, run_time: datetime, strict: bool) -> None:
     try:
-        log.info("%d lines loaded", LineLoad(warehouse).run_once(responses, run_time))
+        log.info("%d lines loaded", load.run_once(responses, run_time))
     except NoUsableResponse as refusal:
         if strict:
             raise
@@ -135,6 +135,7 @@ def lines_extract_and_load(
     warehouse_dir: str | None = None,
     run_time: datetime = ONE_OFF_RUN_TIME,
     landing_dir: str | None = None,
+    source_system: str = SOURCE_SYSTEM,
     strict: bool = False,
 ) -> DataFrame:
     """The lines table after one load of all responses.
@@ -142,7 +143,8 @@ def lines_extract_and_load(
     If the service never answered with status 200 the table stays as it is, and with `strict` the job fails.
     """
     warehouse = open_warehouse(spark, data_dir, warehouse_dir, LINES)
-    _load_if_answered(warehouse, read_responses(warehouse, data_dir, landing_dir), run_time, strict)
+    responses = read_responses(warehouse, data_dir, landing_dir)
+    _load_if_answered(LineLoad(warehouse, source_system), responses, run_time, strict)
     return warehouse.table(LINES).read()
 
 
@@ -152,12 +154,14 @@ def lines_first_load(
     warehouse_dir: str | None = None,
     run_time: datetime = ONE_OFF_RUN_TIME,
     landing_dir: str | None = None,
+    source_system: str = SOURCE_SYSTEM,
     database: str | None = None,
 ) -> DataFrame:
     """Create the documented, partitioned lines table, fill it, and name it in the catalog's `database`."""
     warehouse = Warehouse.at(spark, warehouse_dir)
     warehouse.table(LINES).create_if_absent()
-    _load_if_answered(warehouse, read_responses(warehouse, data_dir, landing_dir), run_time, strict=False)
+    responses = read_responses(warehouse, data_dir, landing_dir)
+    _load_if_answered(LineLoad(warehouse, source_system), responses, run_time, strict=False)
     lines = warehouse.table(LINES).create_if_absent()
     register(lines, database)
     return lines.read()
@@ -169,9 +173,10 @@ def lines_daily_run(
     warehouse_dir: str | None = None,
     run_date: date = FIRST_RUN_DATE,
     landing_dir: str | None = None,
+    source_system: str = SOURCE_SYSTEM,
 ) -> DataFrame:
     """The lines table after the scheduled run of one date."""
-    return lines_backfill(spark, data_dir, warehouse_dir, run_date, run_date, landing_dir)
+    return lines_backfill(spark, data_dir, warehouse_dir, run_date, run_date, landing_dir, source_system)
 
 
 def lines_backfill(
@@ -181,11 +186,12 @@ def lines_backfill(
     first: date = FIRST_RUN_DATE,
     last: date = LAST_RUN_DATE,
     landing_dir: str | None = None,
+    source_system: str = SOURCE_SYSTEM,
 ) -> DataFrame:
     """The lines table after the runs of all dates from `first` to `last`."""
     warehouse = open_warehouse(spark, data_dir, warehouse_dir, LINES)
     responses = read_responses(warehouse, data_dir, landing_dir, days_from(first, last))
-    LineLoad(warehouse).run_dates(responses, first, last)
+    LineLoad(warehouse, source_system).run_dates(responses, first, last)
     return warehouse.table(LINES).read()
 
 
@@ -196,8 +202,9 @@ def lines_run_summary(
     first: date = FIRST_RUN_DATE,
     last: date = LAST_RUN_DATE,
     landing_dir: str | None = None,
+    source_system: str = SOURCE_SYSTEM,
 ) -> DataFrame:
     """Run the dates from `first` to `last` and return their stored audit rows."""
     warehouse = Warehouse.at(spark, warehouse_dir)
-    lines_backfill(spark, data_dir, warehouse.location, first, last, landing_dir)
+    lines_backfill(spark, data_dir, warehouse.location, first, last, landing_dir, source_system)
     return warehouse.table(RUN_AUDIT).read().where(F.col("ds").between(first, last)).drop("status")

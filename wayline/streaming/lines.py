@@ -123,15 +123,19 @@ class ResponseHealth(StreamJob):
 
 
 def stream_lines_upsert(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, landing_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    landing_dir: str | None = None,
+    source_system: str = SOURCE_SYSTEM,
 ) -> DataFrame:
     """The lines table after all responses, of the landing zone or else of the data folder, have streamed into it."""
     warehouse = open_warehouse(spark, data_dir, warehouse_dir, LINES)
     if not landing_dir:
-        return LinesUpsert(warehouse).follow(data_dir)
+        return LinesUpsert(warehouse, source_system).follow(data_dir)
     landed = stream_landing(spark, landing_dir)
     DamagedRecords(warehouse).catch_up(landed.damaged)
-    return LinesUpsert(warehouse).catch_up(landed.responses)
+    return LinesUpsert(warehouse, source_system).catch_up(landed.responses)
 
 
 def stream_response_health(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
