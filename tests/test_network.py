@@ -1,4 +1,4 @@
-"""The graph and search jobs against brute force."""
+"""The graph and search jobs against brute force. All emails and phone numbers are made up."""
 
 from __future__ import annotations
 
