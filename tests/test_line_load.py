@@ -17,7 +17,7 @@ from wayline.plans.lines.merge import lines_by_public_number, lines_latest_per_k
 from wayline.plans.lines.monitoring import lines_source_reconciliation
 from wayline.plans.lines.staging import staging_quality_split
 from wayline.retries import Retries
-from wayline.sources.landing import DAMAGED_RECORDS, ingest_landing, land, to_records
+from wayline.sources.landing import DAMAGED_RECORDS, ingest_landing, land, stream_landing, to_records
 from wayline.storage.table import StoredTable
 
 DAY_20, DAY_21, DAY_22 = (date(2022, 12, day) for day in (20, 21, 22))
@@ -166,6 +166,20 @@ def test_repairing_a_repaired_table_removes_nothing(spark, messy_dir, warehouse)
     assert lines_latest_per_key(spark, warehouse.location, warehouse.location).where("rows_removed > 0").isEmpty()
 
 
+def test_a_mistyped_folder_is_an_error_and_not_an_empty_result(spark, tables, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        lines_by_public_number(spark, str(tmp_path / "mistyped"))
+    with pytest.raises(FileNotFoundError):
+        lines_daily_run(spark, tables.dir, landing_dir=str(tmp_path / "mistyped"))
+    with pytest.raises(FileNotFoundError):
+        stream_landing(spark, str(tmp_path / "mistyped"))
+
+
+def test_a_lookup_in_a_warehouse_copies_nothing(spark, messy_dir, warehouse):
+    stored = lines_by_public_number(spark, messy_dir, warehouse.location)
+    assert sorted(lines_by_public_number(spark, warehouse.location).inputFiles()) == sorted(stored.inputFiles())
+
+
 def test_a_lookup_by_number_opens_only_the_asked_days(spark, messy_dir):
     found = lines_by_public_number(spark, messy_dir, first=date(2022, 12, 12), last=date(2022, 12, 13))
     assert {Path(file).parent.name for file in found.inputFiles()} == {"load_date=2022-12-12", "load_date=2022-12-13"}

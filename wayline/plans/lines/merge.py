@@ -14,7 +14,7 @@ from wayline.model.lines import LINE_VALUES, LINES, STAGED_LINES
 from wayline.operators.ranking import latest_per_key
 from wayline.operators.upsert import MergeResult, merge_into, merge_latest_into
 from wayline.plans.lines.staging import is_mergeable, judge_staged, split_staged
-from wayline.sources.tables import local_rows, open_warehouse, read_table
+from wayline.sources.tables import laid_out_table, local_rows, open_warehouse, read_table
 from wayline.storage.table import StoredTable
 from wayline.storage.warehouse import Warehouse
 
@@ -126,5 +126,5 @@ def lines_by_public_number(
 
     Only those days' folders are opened, and within them clustering lets Parquet skip other numbers.
     """
-    lines = open_warehouse(spark, data_dir, warehouse_dir, LINES).table(LINES).create_if_absent()
+    lines = laid_out_table(spark, data_dir, warehouse_dir, LINES)
     return lines.read(days_from(first, last)).where(F.col("line_public_number").isin(*numbers))

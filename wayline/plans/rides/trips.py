@@ -24,7 +24,7 @@ from wayline.sources.rides import (
     live_trips,
     seats_taken_per_step,
 )
-from wayline.sources.tables import open_warehouse, read_table
+from wayline.sources.tables import laid_out_table, read_table
 
 _PRICE_PERIOD = ["pk_trip_id", "valid_from", "valid_to", "price_per_seat", "previous_price"]
 
@@ -40,7 +40,7 @@ def trips_by_departure_range(
 
     The trips are stored by departure day if the warehouse lacks them, and only the asked days are opened.
     """
-    trips = open_warehouse(spark, data_dir, warehouse_dir, TRIPS).table(TRIPS).create_if_absent()
+    trips = laid_out_table(spark, data_dir, warehouse_dir, TRIPS)
     departure = at_time(F.col("departure_date"), F.col("departure_time"))
     lead_minutes = F.floor(seconds_between(F.col("created_at_date"), departure) / 60).cast("bigint")
     return (

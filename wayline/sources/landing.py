@@ -58,21 +58,27 @@ def land(records: DataFrame, landing: str) -> None:
     records.write.mode("append").partitionBy("ds").text(landing)
 
 
+def _zone(spark: SparkSession, landing: str) -> Folder:
+    """A landing zone may be empty, but a missing one is a mistake."""
+    zone = Folder(spark, landing)
+    if not zone.exists():
+        raise FileNotFoundError(f"there is no landing zone at {landing}")
+    return zone
+
+
 def landed_dates(spark: SparkSession, landing: str) -> list[date]:
-    names = Folder(spark, landing).names()
+    names = _zone(spark, landing).names()
     return [date.fromisoformat(name.removeprefix("ds=")) for name in names if name.startswith("ds=")]
 
 
 def read_landing(spark: SparkSession, landing: str, run_dates: list[date]) -> Landed:
     """Read what has landed for the run dates. The files of other dates are not even listed."""
-    if not Folder(spark, landing).exists():
-        raise FileNotFoundError(f"there is no landing zone at {landing}")
     return _split(spark.read.text([f"{landing}/ds={day}" for day in landed_dates(spark, landing) if day in run_dates]))
 
 
 def stream_landing(spark: SparkSession, landing: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> Landed:
     """Follow a landing zone as files appear in it."""
-    return _split(file_stream(spark, _FILE_SCHEMA, max_batch_bytes).text(f"{landing}/ds=*"))
+    return _split(file_stream(spark, _FILE_SCHEMA, max_batch_bytes).text(f"{_zone(spark, landing).path}/ds=*"))
 
 
 def _split(lines: DataFrame) -> Landed:

@@ -37,6 +37,15 @@ def open_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     return warehouse if rows is None else warehouse.starting_with(spec, rows)
 
 
+def laid_out_table(spark: SparkSession, data_dir: str, warehouse_dir: str | None, spec: TableSpec) -> StoredTable:
+    """A table in its declared layout. If it is not stored yet, the data folder's is stored first."""
+    table = Warehouse(spark, warehouse_dir or data_dir).table(spec)
+    if not table.exists:
+        table = Warehouse.at(spark, warehouse_dir).table(spec)
+        table.overwrite(read_table(spark, data_dir, spec))
+    return table
+
+
 def find_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame | None:
     """As `read_table`, but None if the data folder does not hold the table."""
     export = Folder(spark, f"{data_dir}/{spec.name}.parquet")
