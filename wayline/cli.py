@@ -14,6 +14,7 @@ import pkgutil
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -27,14 +28,20 @@ log = logging.getLogger("wayline")
 Job = Callable[..., DataFrame]
 
 
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    jobs = {}
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        takes_data = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        if takes_data and function.__module__ == module.__name__ and not name.startswith("_"):
+            jobs[name] = function
+    return jobs
+
+
 def find_jobs() -> dict[str, Job]:
     jobs = {}
     for package in plans, streaming:
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                takes_data = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-                if takes_data and function.__module__ == found.name and not name.startswith("_"):
-                    jobs[name] = function
+            jobs |= jobs_of(importlib.import_module(found.name))
     return jobs
 
 
@@ -78,9 +85,9 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> int:
     """Run one job. The exit status is 0 on success, 1 if a retry may help and 3 if the input was refused."""
-    jobs = find_jobs()
+    jobs = jobs or find_jobs()
     options = vars(_parser(jobs).parse_args(argv))
     job, output = jobs[options.pop("job")], options.pop("output")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

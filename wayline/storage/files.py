@@ -26,9 +26,17 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return _Subfolder(self, name)
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system spelled out, as it means the same on every machine."""
+        return self._fs.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def create(self) -> None:
+        self._fs.mkdirs(self._path)
+
     def names(self) -> list[str]:
         """What the folder holds, without hidden entries such as `_SUCCESS`."""
         if not self.exists():
@@ -44,12 +52,15 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> bool:
+        return self.publish(name, text.encode())
+
+    def publish(self, name: str, content: bytes) -> bool:
         """Make a file appear whole or not at all. Returns False if the name is taken."""
         target = self._to_path(self._path, name)
         draft = self._to_path(self._path, f"_{name}.{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if not self._fs.exists(target) and self._fs.rename(draft, target):
@@ -78,7 +89,7 @@ class OwnFolder(_Subfolder):
         super().__init__(parent, name)
         if self.exists():
             raise FileExistsError(self.path)
-        self._fs.mkdirs(self._path)
+        self.create()
 
     def remove(self) -> bool:
         """Remove the folder with its content. Returns False if it was gone already."""
