@@ -26,10 +26,8 @@ class Forest:
 
 
 def group_leaders(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """`node` and `leader`, the smallest `rank` among the `nodes` that it is connected to by `edges` (`a`, `b`).
-
-    Nodes without an edge are left out.
-    """
-    with save(connected_components(edges).join(nodes.select("node", "rank"), "node"), "members") as members:
-        leaders = members.rows.groupBy("component").agg(F.min("rank").alias("leader"))
-        return materialize(lookup(members.rows, leaders, ["component"]).select("node", "leader"), "leaders")
+    """Every `node` and its `leader`: the smallest `rank` among the nodes that it reaches by `edges` (`a`, `b`)."""
+    members = nodes.select("node", "rank").join(connected_components(edges), "node", "left")
+    with save(members.withColumn("component", F.coalesce("component", "node")), "members") as saved:
+        leaders = saved.rows.groupBy("component").agg(F.min("rank").alias("leader"))
+        return materialize(lookup(saved.rows, leaders, ["component"]).select("node", "leader"), "leaders")

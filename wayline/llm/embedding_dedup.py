@@ -117,12 +117,9 @@ def _outcomes(nodes: DataFrame, found: DataFrame) -> DataFrame:
     totals = found.groupBy("node").agg(
         F.sum("links").alias("links"), F.max("beam").alias("beam"), F.min("recall").alias("audited_recall")
     )
-    return (
-        nodes.join(totals, "node")
-        .join(leaders, "node", "left")
-        .withColumns({"n_links": F.col("links") + F.col("copies") - 1, "leader": F.coalesce("leader", "rank")})
-        .select("label", "embedding", "n_links", "leader", "beam", "audited_recall")
-    )
+    n_links = (F.col("links") + F.col("copies") - 1).alias("n_links")
+    described = nodes.join(totals, "node").join(leaders, "node")
+    return described.select("label", "embedding", n_links, "leader", "beam", "audited_recall")
 
 
 def _build_shard(members: pa.Table) -> pa.Table:

@@ -117,12 +117,11 @@ def near_duplicates(
     with save(rows.groupBy("node").agg(F.min("rank").alias("rank")), "distinct") as nodes:
         with link_fingerprints(nodes.rows, nodes.count, max_distance) as edges:
             leaders = group_leaders(nodes.rows, edges.rows)
-    leader = F.coalesce("leader", "rank")
-    return lookup(rows, leaders, ["node"], "left").select(
+    return lookup(rows, leaders, ["node"]).select(
         "doc_id",
         F.col("node").alias("fingerprint"),
-        leader["doc_id"].alias("component_id"),
-        (leader == F.col("rank")).alias("kept"),
+        F.col("leader.doc_id").alias("component_id"),
+        (F.col("leader") == F.col("rank")).alias("kept"),
         "row_key",
     )
 
