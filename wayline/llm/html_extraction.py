@@ -9,7 +9,8 @@ too few pages to have a known template.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from wayline.llm.corpus import text_or_empty
-from wayline.llm.html_page import Page
+from wayline.llm.html_page import Page, Standing
 from wayline.llm.tasks import Batches, blocks, map_batches, rows_of, settle
 from wayline.operators.skew import lookup
 from wayline.session import spread
@@ -28,23 +29,26 @@ _HOST = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]
 _ANY_PAGE = -1
 
 
-@dataclass(frozen=True)
-class TemplateRule:
-    """On how many of a host's pages a subtree must occur to be deleted. Pages with the same main text count once.
+class Recurrence(NamedTuple):
+    """On how many of a host's pages a subtree must occur. Pages with the same main text count once."""
+
+    pages: int
+    share: float
 
-    Articles quote and share passages, so it takes more to delete a subtree inside an article or the main element.
-    """
 
-    min_pages: int = 3
-    min_share: float = 0.3
-    min_pages_in_content: int = 5
-    min_share_in_content: float = 0.8
+# A menu may belong to one small section of a site. Articles quote and share passages,
+# so inside an article or the main element a subtree goes only if nearly every page has it.
+TEMPLATE_RULE = {
+    Standing.LINKS: Recurrence(pages=3, share=0.01),
+    Standing.TEXT: Recurrence(pages=3, share=0.3),
+    Standing.CONTENT: Recurrence(pages=5, share=0.8),
+}
 
 
-def site_templates(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> DataFrame:
-    """Per `host`, the hashes of the subtrees to delete `anywhere` and of those to delete `outside_content`.
+def site_templates(pages: DataFrame, rule: Mapping[Standing, Recurrence] = TEMPLATE_RULE) -> DataFrame:
+    """Per `host` its `template`: a map from the hash of a subtree to the highest standing at which it is deleted.
 
-    As each is on a fixed share of the pages, they number a few times the subtrees of an average page at most.
+    As each entry is on a fixed share of the pages, a template's size is bounded by that of the host's average page.
     """
     hashed = map_batches(
         _with_hosts(pages).where("host != ''").select("host", "html"),
@@ -53,20 +57,20 @@ def site_templates(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> Dat
     )
     sightings = hashed.select("host", "main_text", F.explode(F.array_append("subtrees", _ANY_PAGE)).alias("subtree"))
     counts = sightings.groupBy("host", "subtree").agg(F.count_distinct("main_text").alias("pages"))
-    with settle(counts.where(F.col("pages") >= rule.min_pages), "subtrees") as recurring:
+    with settle(counts.where(F.col("pages") >= min(rule.values()).pages), "subtrees") as recurring:
         is_size = F.col("subtree") == _ANY_PAGE
         sizes = recurring.rows.where(is_size).select("host", F.col("pages").alias("host_pages"))
         shares = lookup(recurring.rows.where(~is_size).select("subtree", "host", "pages"), sizes, ["host"])
-        share = F.col("pages") / F.col("host_pages")
-        is_constant = (share >= rule.min_share_in_content) & (F.col("pages") >= rule.min_pages_in_content)
-        templates = shares.where(share >= rule.min_share).groupBy("host").agg(
-            F.collect_list(F.when(is_constant, F.col("subtree"))).alias("anywhere"),
-            F.collect_list("subtree").alias("outside_content"),
-        )
-        return settle(templates, "templates").rows
+        reached = [
+            F.when(F.col("pages") >= F.greatest(F.lit(needed.pages), F.col("host_pages") * needed.share), int(standing))
+            for standing, needed in rule.items()
+        ]
+        rated = shares.withColumn("standing", F.array_max(F.array(*reached))).dropna(subset="standing")
+        template = F.map_from_entries(F.collect_list(F.struct("subtree", "standing"))).alias("template")
+        return settle(rated.groupBy("host").agg(template), "templates").rows
 
 
-def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> DataFrame:
+def extract_main_text(pages: DataFrame, rule: Mapping[Standing, Recurrence] = TEMPLATE_RULE) -> DataFrame:
     """One row per row of `pages`: `page_id`, `url`, `text`, `n_chars` and `n_template_elements`, the number deleted.
 
     The text is the page's remaining blocks in order, one per line, with
@@ -106,12 +110,14 @@ def _hash_subtrees(batches: Batches) -> Batches:
 
 def _extract(batches: Batches) -> Batches:
     for block in blocks(batches, "html", _BLOCK_BYTES):
-        texts, deleted = [], []
-        for html, anywhere, outside_content in rows_of([block], "html", "anywhere", "outside_content"):
+        texts, deleted, templates = [], [], {}
+        for (html, host), template in zip(rows_of([block], "html", "host"), block["template"]):
+            if host not in templates:
+                templates[host] = dict(template.as_py() or ())
             page = Page(html)
-            template = page.template_elements(set(anywhere or ()), set(outside_content or ()))
-            texts.append(page.main_text(template))
-            deleted.append(len(template))
+            elements = page.template_elements(templates[host])
+            texts.append(page.main_text(elements))
+            deleted.append(len(elements))
         yield pa.record_batch(
             {"page_id": block["page_id"], "url": block["url"], "text": texts, "n_template_elements": deleted}
         )

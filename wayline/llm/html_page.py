@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Container, Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
+from enum import IntEnum
 from functools import lru_cache
 from html import unescape
 
@@ -22,6 +23,7 @@ _BLOCKS = _names(
     "footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table "
     "tbody td tfoot th thead tr ul"
 )
+_REMOVABLE_BLOCKS = _BLOCKS - _names("article body html main")
 _VOID = _names("area base br col embed hr img input link meta param source track wbr")
 _NOT_RENDERED = _names("iframe noembed noframes noscript script style textarea title")
 _ENDED_BY = {
@@ -54,6 +56,14 @@ _END_OF = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in _
 _BOUNDARY = "\0"
 
 
+class Standing(IntEnum):
+    """How much an element looks like main text, and so how much evidence it takes to delete it."""
+
+    LINKS = 1
+    TEXT = 2
+    CONTENT = 3
+
+
 @dataclass(slots=True)
 class Element:
     """An element whose content is `Page.parts[start:end]`."""
@@ -70,6 +80,10 @@ class Element:
     has_unlinked_text: bool = False
     children: list[str] = field(default_factory=list)
 
+    @property
+    def standing(self) -> Standing:
+        return Standing.CONTENT if self.in_content else Standing.TEXT if self.has_unlinked_text else Standing.LINKS
+
 
 class Page:
     """A parsed page. As in a browser, any input is accepted: missing end tags are implied and stray ones ignored.
@@ -102,13 +116,9 @@ class Page:
         """The hashes of the subtrees that could be part of a template."""
         return {element.subtree for element in self._removable_blocks()}
 
-    def template_elements(self, anywhere: Container[int], outside_content: Container[int]) -> list[Element]:
-        """The elements with given subtrees. The second kind is spared inside an article or the main element."""
-        return [
-            element
-            for element in self._removable_blocks()
-            if element.subtree in (anywhere if element.in_content else outside_content)
-        ]
+    def template_elements(self, template: Mapping[int, int]) -> list[Element]:
+        """The elements to delete. `template` gives for a subtree the highest standing at which it is deleted."""
+        return [each for each in self._removable_blocks() if template.get(each.subtree, 0) >= each.standing]
 
     def main_text(self, deleted: list[Element]) -> str:
         """The blocks left without the `deleted` elements and the furniture; only those of articles, if it has any."""
@@ -124,8 +134,7 @@ class Page:
         return _lines("".join(parts))
 
     def _removable_blocks(self) -> Iterator[Element]:
-        frames = ("html", "body", "main", "article")
-        return (each for each in self.elements if each.tag in _BLOCKS and each.tag not in frames and not each.holds_content)
+        return (each for each in self.elements if each.tag in _REMOVABLE_BLOCKS and not each.holds_content)
 
     def _text(self, raw: str) -> None:
         if not raw:
@@ -172,7 +181,7 @@ class Page:
             element.has_title |= element.tag == "h1"
             element.holds_content |= element.tag == "main" or element.tag == "article" and element.has_title
             # Outside the content, a list of nothing but links is a menu.
-            element.is_furniture |= element.tag in ("ul", "ol") and not (element.has_unlinked_text or element.in_content)
+            element.is_furniture |= element.tag in ("ul", "ol") and element.standing is Standing.LINKS
             parent.children.append(str(element.subtree))
             parent.has_title |= element.has_title
             parent.holds_content |= element.holds_content
