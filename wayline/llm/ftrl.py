@@ -19,9 +19,9 @@ class Ftrl:
     So rare features are learned quickly. A weight stays exactly zero until the evidence for it exceeds `l1`.
     """
 
-    alpha: float = 1.0
+    alpha: float = 2.0
     beta: float = 1.0
-    l1: float = 2.0
+    l1: float = 1.5
     l2: float = 0.1
     epochs: int = 5
 

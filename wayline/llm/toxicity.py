@@ -37,7 +37,7 @@ _PAIR_DISTANCES = (1, 2)
 _STEM_LENGTHS = (4, 6)
 # Pairs are many and mostly seen once, so they need more evidence than words to get a weight.
 _PAIR_VALUE = 0.25
-_PRIOR_EXAMPLES = 30
+_PRIOR_EXAMPLES = 100
 _EXAMPLE_OVERHEAD_BYTES = 100
 _BLOCK_BYTES = 2 * 2**20
 _BETWEEN_WORDS = r"[^\pL\pM\pN ]+"
