@@ -8,14 +8,20 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.messy import messy_tables
 from tests.support import at, run_sql, stated_result, trip, tuples, user
+from wayline.errors import NotConverged
 from wayline.plans.predictions import demand, offers
+from wayline.plans.predictions.learning import learn_and_score
 
 VISITS = """
     SELECT DISTINCT fk_passenger_id, arrival_country, arrival_display_name, departure_date < '2022-11-01'
     FROM bookings JOIN trips ON pk_trip_id = fk_trip_id WHERE deleted_at_date IS NULL"""
+DEPARTURES = """
+    SELECT fk_passenger_id, departure_country, departure_display_name
+    FROM bookings JOIN trips ON pk_trip_id = fk_trip_id WHERE deleted_at_date IS NULL AND departure_date < '2022-11-01'"""
 
 
 @pytest.fixture
@@ -89,6 +95,55 @@ def test_recommendations_beat_the_most_popular_places(spark, sample):
     assert hits >= 1.2 * popular_hits
 
 
+def test_recommendations_are_the_best_by_the_whole_sum_over_all_circles(spark, data_root):
+    data_dir, rides = str(data_root / "sf0.01"), defaultdict(Counter)
+    early, _ = early_and_later_visits(data_dir)
+    for passenger, *town in tuples(run_sql(DEPARTURES, data_dir)):
+        rides[passenger][tuple(town)] += 1
+    homes = {passenger: min(towns, key=lambda town: (-towns[town], town)) for passenger, towns in rides.items()}
+    visits = defaultdict(Counter)
+    for passenger, home in homes.items():
+        for circle in home, home[:1], ():
+            visits[circle].update(early[passenger])
+    sizes = {circle: places.total() + 100 for circle, places in visits.items()}
+
+    def score(home: tuple, place: tuple) -> float:
+        return sum(weight * (visits[c][place] / sizes[c]) for c, weight in ((home, 1), (home[:1], 1), ((), 0.05)))
+
+    found = defaultdict(list)
+    for passenger, _, country, town, value in tuples(demand.destination_recommendation(spark, data_dir)):
+        assert value == pytest.approx(score(homes[passenger], (country, town)))
+        found[passenger].append(value)
+    for passenger, home in homes.items():
+        best = sorted((score(home, place) for place in visits[()].keys() - early[passenger]), reverse=True)
+        assert found[passenger] == pytest.approx(best[:5])
+
+
+def test_every_category_gets_its_own_weight_and_numbers_are_not_rounded(spark):
+    rows = spark.range(4000).selectExpr("id", "string(id % 300) AS kind", "id % 7 / 20 AS x")
+    rows = rows.selectExpr("*", "hash(kind) % 10 + 5 * x AS y")
+    features, label = {name: F.col(name) for name in ("kind", "x")}, F.col("y")
+    scored = learn_and_score(rows, keep=["y"], features=features, label=label, is_past=rows.id < 3500, family="gaussian")
+    assert max(abs(actual - predicted) for actual, predicted in tuples(scored)) < 0.02
+
+
+def test_a_fit_that_has_not_converged_is_refused(spark):
+    rows = spark.range(200)
+    problem = {"keep": [], "features": {"x": rows.id}, "label": rows.id % 100 > 20, "is_past": rows.id < 150}
+    with pytest.raises(NotConverged):
+        learn_and_score(rows, **problem, family="binomial", max_iterations=1)
+
+
+def test_the_forecast_learns_from_old_weeks_too(spark, tables):
+    recent = [trip(1, departure_date=date(2022, 11, 30)), trip(2, departure_date=date(2022, 1, 1))]
+    mondays = [trip(n, departure_date=date(2022, 7, 4)) for n in range(3, 200)]
+    without, with_mondays = (
+        dict(tuples(demand.departure_forecast(spark, tables.put(trips=trips)), "departure_date", "forecast_trips"))
+        for trips in (recent, recent + mondays)
+    )
+    assert with_mondays[date(2022, 12, 5)] > 2 * without[date(2022, 12, 5)]
+
+
 def test_passengers_who_know_nearly_every_place_get_the_rest(spark, messy_dir, as_on_a_cluster):
     suggestions_of(spark, messy_dir, early_and_later_visits(messy_dir)[0])
 

@@ -15,3 +15,7 @@ class ConcurrentWrite(Exception):
 
 class StepFailed(Exception):
     """A step of a job kept failing until its retries were used up."""
+
+
+class NotConverged(RefusedInput):
+    """A model's fit did not settle on this input."""

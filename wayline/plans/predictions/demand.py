@@ -18,17 +18,17 @@ from wayline.sources.rides import ARRIVAL_PLACE, DEPARTURE_PLACE, ROUTE, by_trip
 from wayline.sources.tables import read_table
 from wayline.storage.scratch import materialize
 
-# How much the choices of each circle of similar passengers count in a recommendation.
-_CIRCLE_WEIGHTS = {"town": 1.0, "country": 1.0, "everyone": 0.05}
+# The circles of similar passengers, by the columns that their members share, and how much each one's choices count.
+_TOWN, _COUNTRY, _EVERYONE = tuple(DEPARTURE_PLACE), ("departure_country",), ("everyone",)
+_CIRCLE_WEIGHTS = {_TOWN: 1.0, _COUNTRY: 1.0, _EVERYONE: 0.05}
 # A circle's shares are computed as if it had this many more visits, so that tiny circles count little.
 _PRIOR_VISITS = 100
-# Scores are summed as whole points, so that the order of adding cannot change a rank.
-_POINTS_PER_SHARE = 1e12
 
 _PASSENGER = "fk_passenger_id"
 
-_LEVEL_DAYS = 28
-_HISTORY_WEEKS = 12
+_BASELINE_DAYS = 28
+# The weight of a week against the one after it: for the current level, and for the long run.
+_LEVEL_DECAY, _LONG_RUN_DECAY = 0.6, 0.9
 # A country's weekly pattern counts as much as the common one once it rests on this many trips.
 _PRIOR_TRIPS = 2000
 _TREND_DAMPING = 0.5
@@ -55,51 +55,61 @@ def destination_recommendation(
 
     Passengers are similar if they usually leave from the same town or, more
     loosely, the same country. A place scores by its share of those circles'
-    visits, with everyone's favourites as a last resort. No passenger is compared
-    with another or with every place: each reads just far enough down their circles'
-    rankings to get past the places that they know.
+    visits, with everyone's favourites as a last resort. The home town decides all
+    three circles, so places are ranked once per town, and each passenger reads just
+    far enough down that ranking to get past the places that they know.
     """
     riders = read_table(spark, data_dir, BOOKINGS).select(_PASSENGER, "fk_trip_id")
     trips = by_trip(live_trips(spark, data_dir).where(F.col("departure_date") < split), *ROUTE)
     history = materialize(lookup(riders, trips, ["fk_trip_id"]).groupBy(_PASSENGER, *ROUTE).count(), "history")
     visits = materialize(history.select(*ARRIVAL_PLACE, _PASSENGER).distinct(), "visits")
-    members = materialize(_circle_members(history, visits), "circles")
-    rankings = materialize(_circle_rankings(lookup(visits, members, [_PASSENGER], keys_from=history)), "rankings")
-
-    reading = members.withColumn("position", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("known_places") + k)))
-    points = (F.col("weight") * F.col("share") * _POINTS_PER_SHARE).cast("bigint").alias("points")
-    votes = lookup(reading, rankings, ["kind", "circle", "position"]).select(_PASSENGER, *ARRIVAL_PLACE, points)
-    # A visit is a row without points. A passenger has at most four rows per place, so one shuffle serves all steps.
-    scores = (
-        votes.unionByName(visits, allowMissingColumns=True)
-        .repartition(_PASSENGER)
-        .groupBy(_PASSENGER, *ARRIVAL_PLACE)
-        .agg((F.sum("points") / _POINTS_PER_SHARE).alias("score"), (F.count("points") == F.count("*")).alias("is_new"))
-        .where("is_new")
-    )
-    best = top_per_group(scores, [_PASSENGER], [F.desc("score"), *ARRIVAL_PLACE], k, "suggestion_rank")
+    homes = materialize(_homes(history, visits, k), "homes")
+    rankings = materialize(_town_rankings(lookup(visits, homes, [_PASSENGER], keys_from=history), homes), "rankings")
+
+    offered = lookup(_down_to_depth(homes), rankings, [*_TOWN, "position"])
+    new = offered.join(visits, [_PASSENGER, *ARRIVAL_PLACE], "left_anti")
+    best = top_per_group(new, [_PASSENGER], ["position"], k, "suggestion_rank")
     return best.select(_PASSENGER, "suggestion_rank", *ARRIVAL_PLACE, "score")
 
 
-def _circle_members(history: DataFrame, visits: DataFrame) -> DataFrame:
-    """Each passenger once per `kind` of circle, with the `circle`, its `weight` and their number of `known_places`."""
-    departures = history.groupBy(_PASSENGER, *DEPARTURE_PLACE).agg(F.sum("count").alias("rides"))
-    homes = top_per_group(departures, [_PASSENGER], [F.desc("rides"), *DEPARTURE_PLACE], 1, "nth")
-    names = {"town": F.to_json(F.array(*DEPARTURE_PLACE)), "country": F.col("departure_country"), "everyone": F.lit("")}
-    circles = [
-        F.struct(F.lit(kind).alias("kind"), names[kind].alias("circle"), F.lit(weight).alias("weight"))
-        for kind, weight in _CIRCLE_WEIGHTS.items()
-    ]
-    known = visits.groupBy(_PASSENGER).agg(F.count("*").alias("known_places"))
-    return homes.join(known, _PASSENGER).select(_PASSENGER, "known_places", F.inline(F.array(*circles)))
+def _homes(history: DataFrame, visits: DataFrame, k: int) -> DataFrame:
+    """Each passenger's home town, and the `depth` down to which any ranking holds `k` places that are new to them."""
+    departures = history.groupBy(_PASSENGER, *_TOWN).agg(F.sum("count").alias("rides"))
+    homes = top_per_group(departures, [_PASSENGER], [F.desc("rides"), *_TOWN], 1, "nth")
+    depths = visits.groupBy(_PASSENGER).agg((F.count("*") + k).cast("int").alias("depth"))
+    return homes.join(depths, _PASSENGER).select(_PASSENGER, *_TOWN, F.lit(True).alias(*_EVERYONE), "depth")
+
 
+def _down_to_depth(readers: DataFrame) -> DataFrame:
+    return readers.withColumn("position", F.explode(F.sequence(F.lit(1), "depth")))
 
-def _circle_rankings(visits: DataFrame) -> DataFrame:
-    """The places that each circle visits, with their `position` by visitors and their `share` of its visits."""
-    circle = Window.partitionBy("kind", "circle")
-    position = F.row_number().over(circle.orderBy(F.desc("count"), *ARRIVAL_PLACE)).cast("bigint")
-    share = F.col("count") / (F.sum("count").over(circle) + _PRIOR_VISITS)
-    return visits.groupBy("kind", "circle", *ARRIVAL_PLACE).count().withColumns({"position": position, "share": share})
+
+def _town_rankings(visits: DataFrame, homes: DataFrame) -> DataFrame:
+    """Per town, places with their whole `score` and their `position`, exact as far as its passengers read.
+
+    A place that nobody of the country visits scores by everyone's share alone,
+    so it ranks below every place that everyone visits more.
+    """
+    counts = materialize(visits.groupBy(*_TOWN, *_EVERYONE, *ARRIVAL_PLACE).count(), "town-visits")
+
+    def shares(circle: tuple[str, ...]) -> DataFrame:
+        share = F.col("visits") / (F.sum("visits").over(Window.partitionBy(*circle)) + _PRIOR_VISITS)
+        summed = counts.groupBy(*circle, *ARRIVAL_PLACE).agg(F.sum("count").alias("visits"))
+        return summed.select(*circle, *ARRIVAL_PLACE, (_CIRCLE_WEIGHTS[circle] * share).alias("share"))
+
+    def position_by(value: str, circle: tuple[str, ...]) -> Column:
+        return F.row_number().over(Window.partitionBy(*circle).orderBy(F.desc(value), *ARRIVAL_PLACE)).alias("position")
+
+    towns = homes.groupBy(*_TOWN, *_EVERYONE).agg(F.max("depth").alias("depth"))
+    favourites = shares(_EVERYONE).select(*ARRIVAL_PLACE, position_by("share", _EVERYONE))
+    candidate = [*_TOWN, *_EVERYONE, *ARRIVAL_PLACE]
+    of_country = lookup(towns, shares(_COUNTRY), _COUNTRY).select(candidate)
+    scored = of_country.union(_down_to_depth(towns).join(favourites, "position").select(candidate)).distinct()
+    scored = scored.withColumn("score", F.lit(0.0))
+    for circle in _CIRCLE_WEIGHTS:
+        scored = scored.join(shares(circle), [*circle, *ARRIVAL_PLACE], "left")
+        scored = scored.withColumn("score", F.col("score") + or_zero("share")).drop("share")
+    return scored.select(*_TOWN, *ARRIVAL_PLACE, "score", position_by("score", _TOWN))
 
 
 def departure_forecast(
@@ -109,34 +119,35 @@ def departure_forecast(
 
     The forecast is the country's recent daily level, times its weekday pattern,
     times a damped trend. Pattern and trend lean on all countries together, since
-    a small country's own are mostly noise.
+    a small country's own are mostly noise. Every past week counts, the older the less.
     """
     horizon_end = cutoff + timedelta(days=days)
     trips = live_trips(spark, data_dir).where(F.col("departure_date") <= horizon_end)
     daily = materialize(trips.groupBy("departure_country", "departure_date").count(), "departures")
     age, weekday = F.date_diff(F.lit(cutoff), "departure_date"), F.weekday("departure_date")
-    history_days = 7 * _HISTORY_WEEKS
+    past, week = daily.where(age >= 0), F.floor(age / 7)
 
-    def trips_when(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+    def trips_weighted(decay: float, condition: Column = F.lit(True)) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("count") * F.pow(F.lit(decay), week))), F.lit(0.0))
 
     summary = [
-        trips_when(age < _LEVEL_DAYS).alias("recent"),
-        trips_when(age < history_days).alias("history"),
-        F.array(*(trips_when((age < history_days) & (weekday == day)) for day in range(7))).alias("by_weekday"),
+        trips_weighted(1, age < _BASELINE_DAYS).alias("recent"),
+        trips_weighted(_LEVEL_DECAY).alias("level"),
+        trips_weighted(_LONG_RUN_DECAY).alias("long_run"),
+        F.array(*(trips_weighted(_LONG_RUN_DECAY, weekday == day) for day in range(7))).alias("by_weekday"),
     ]
-    past = daily.where(age >= 0)
-    everywhere = past.agg(*summary).first()
-    recent, history = everywhere.recent or 0, everywhere.history or 0
-    common_pattern = F.lit([((trips or 0) + 1) / (history + 7) for trips in everywhere.by_weekday])
-    # The recent weeks and the earlier ones lie half the history apart. One trip more in each keeps the ratio finite.
-    growth = ((recent + 1) / _LEVEL_DAYS) / ((history - recent + 1) / (history_days - _LEVEL_DAYS))
-    daily_growth = min(max(growth, 0.5), 2.0) ** (_TREND_DAMPING / (history_days / 2))
-
+    everywhere = past.agg(*summary, F.max(week).alias("oldest")).first()
+    level_days, level_age = _weighted_days(_LEVEL_DECAY, everywhere.oldest or 0)
+    long_run_days, long_run_age = _weighted_days(_LONG_RUN_DECAY, everywhere.oldest or 0)
+    # One trip more a day in each keeps the ratio finite.
+    growth = (everywhere.level / level_days + 1) / (everywhere.long_run / long_run_days + 1)
+    daily_growth = growth ** (_TREND_DAMPING / (long_run_age - level_age + 7))
+
+    common_pattern = F.lit([(trips + 1) / (everywhere.long_run + 7) for trips in everywhere.by_weekday])
     weekday_trips = F.col("by_weekday")[weekday] + common_pattern[weekday] * _PRIOR_TRIPS
-    weekday_share = weekday_trips / (F.col("history") + _PRIOR_TRIPS)
-    baseline = F.col("recent") / _LEVEL_DAYS
-    forecast = baseline * 7 * weekday_share * F.pow(F.lit(daily_growth), _LEVEL_DAYS / 2 - age)
+    weekday_share = weekday_trips / (F.col("long_run") + _PRIOR_TRIPS)
+    baseline = F.col("recent") / _BASELINE_DAYS
+    forecast = F.col("level") / level_days * 7 * weekday_share * F.pow(F.lit(daily_growth), level_age - age)
     return (
         past.groupBy("departure_country")
         .agg(*summary)
@@ -145,3 +156,9 @@ def departure_forecast(
         .withColumns({"baseline_trips": baseline, "forecast_trips": forecast})
         .select("departure_country", "departure_date", or_zero("actual_trips"), "baseline_trips", "forecast_trips")
     )
+
+
+def _weighted_days(decay: float, oldest_week: int) -> tuple[float, float]:
+    """How many days the history amounts to under a weekly decay, and their mean age."""
+    weights = [decay**week for week in range(oldest_week + 1)]
+    return 7 * sum(weights), 3 + 7 * sum(week * weight for week, weight in enumerate(weights)) / sum(weights)

@@ -10,12 +10,9 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayline.storage.scratch import materialize, save
+from wayline.errors import NotConverged
+from wayline.storage.scratch import save
 
-# A category's values are hashed into this many buckets at most, so the model cannot grow with the data.
-_BUCKETS = 256
-# Examples are merged if their numbers fall into the same steps of this width, which suits logarithms.
-_STEP = 0.5
 _RIDGE = 1e-3
 
 
@@ -27,34 +24,36 @@ def learn_and_score(
     label: Column,
     is_past: Column,
     family: Literal["gaussian", "binomial"],
+    tolerance: float = 1e-5,
+    max_iterations: int = 100,
 ) -> DataFrame:
-    """Learn `label` from the rows that are past, and return the others' `keep` columns with a `prediction`.
+    """Learn `label` from all rows that are past, and return the others' `keep` columns with a `prediction`.
 
-    Text and boolean features are categories, in which null is a value like any
-    other. Numbers are taken as they are, with null as 0. Without past rows
-    nothing is scored.
+    Text and boolean features are categories. Each past value, null included, has
+    a weight of its own, and a value not seen before has the weight 0. Numbers are
+    taken as they are, with null as 0. Without past rows nothing is scored.
 
-    Similar examples are first merged into one weighted example, so the cost of
-    fitting stops growing with the data.
+    Fitting goes on until no weight moves by `tolerance`, and fails with `NotConverged` after `max_iterations`.
     """
     named = {f"feature_{name}": value for name, value in features.items()}
     examples = rows.withColumns(named | {"label": label.cast("double"), "is_past": is_past})
     categories = [name for name, kind in examples.dtypes if name in named and kind in ("string", "boolean")]
     numbers = [name for name in named if name not in categories]
+    # In hexadecimal, any value can stand in SQL text and none is spelled 'null'.
     encoded = examples.selectExpr(
         *keep,
-        *(f"pmod(xxhash64({name}), {_BUCKETS}) AS {name}" for name in categories),
+        *(f"coalesce(hex(string({name})), 'null') AS {name}" for name in categories),
         *(f"coalesce(double({name}), 0) AS {name}" for name in numbers),
         "label",
         "is_past",
     )
-    buckets = {name: F.expr(f"collect_set(if(is_past, {name}, NULL))") for name in categories}
+    past_values = {name: F.expr(f"collect_set(if(is_past, {name}, NULL))") for name in categories}
     ranges = {f"{name}_range": _past_range(name) for name in [*numbers, "label"]}
-    saved = save(encoded, "examples", **buckets, **ranges)
+    saved = save(encoded, "examples", **past_values, **ranges)
     past, later, seen = saved.rows.where("is_past"), saved.rows.where("NOT is_past"), saved.figures
 
     # What never varies in the past tells nothing, and would make the equations singular.
-    terms = [f"double({name} = {bucket})" for name in categories for bucket in _telling(sorted(seen[name]))]
+    terms = [f"double({name} = '{value}')" for name in categories for value in _telling(sorted(seen[name]))]
     terms += [name for name in numbers if len(set(seen[f"{name}_range"])) > 1]
     low, high = seen["label_range"]
     if low == high or not terms:
@@ -62,8 +61,10 @@ def learn_and_score(
         return later.where(mean.isNotNull()).select(*keep, mean.alias("prediction"))
 
     values = F.expr(f"array({', '.join(terms)})")
-    learner = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=_RIDGE, maxIter=10, tol=1e-2)
-    model = learner.fit(_merged(past, categories, numbers).withColumn("features", array_to_vector(values)))
+    learner = GeneralizedLinearRegression(family=family, regParam=_RIDGE, maxIter=max_iterations, tol=tolerance)
+    model = learner.fit(past.select("label", array_to_vector(values).alias("features")))
+    if family != "gaussian" and model.summary.numIterations >= max_iterations:
+        raise NotConverged(f"the weights were still moving after {max_iterations} iterations")
     contributions = F.zip_with(values, F.lit(model.coefficients.toArray()), lambda value, weight: value * weight)
     margin = F.aggregate(contributions, F.lit(model.intercept), lambda total, part: total + part)
     # A linear model extrapolates without limit; staying within the labels seen keeps odd rows sane.
@@ -71,15 +72,9 @@ def learn_and_score(
     return later.select(*keep, (bounded if family == "gaussian" else 1 / (1 + F.exp(-margin))).alias("prediction"))
 
 
-def _telling(buckets: list[int]) -> list[int]:
+def _telling(values: list[str]) -> list[str]:
     """The values of a category that get a term. Of two, one says it all."""
-    return buckets if len(buckets) > 2 else buckets[1:]
-
-
-def _merged(examples: DataFrame, categories: list[str], numbers: list[str]) -> DataFrame:
-    steps = [F.floor(F.col(name) / _STEP).alias(f"{name}_step") for name in numbers]
-    means = [F.avg(name).alias(name) for name in [*numbers, "label"]]
-    return materialize(examples.groupBy(*categories, *steps).agg(F.count("*").alias("weight"), *means), "examples")
+    return values if len(values) > 2 else values[1:]
 
 
 def _past_range(name: str) -> Column:
