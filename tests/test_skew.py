@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from tests.support import tuples
 from wayline.operators.admission import admit_in_order
 from wayline.operators.ranking import latest_per_key
-from wayline.operators.skew import find_hot_keys, lookup
+from wayline.operators.skew import find_hot_keys, hot_keys_by_column, lookup
 from wayline.operators.slices import SLICE, SlicedWindow
+from wayline.session import session_settings
 from wayline.sources.tables import local_rows
 
 ROWS = 9000
@@ -49,6 +50,17 @@ def test_only_the_frequent_key_is_hot(facts):
     assert tuples(facts.where(find_hot_keys(facts, ["key"]).matches()).select("key").distinct()) == [(0,)]
 
 
+def test_all_hot_keys_are_found_however_wide_the_shuffle(spark, in_many_tasks):
+    rows = spark.range(1500).selectExpr("id AS key", "1000 AS weight")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "800"}):
+        assert len(find_hot_keys(rows, ["key"], weight="weight").pieces) == 1500
+
+
+def test_one_sample_serves_all_key_columns(facts):
+    hot = hot_keys_by_column(facts, ["id", "key"])
+    assert not hot["id"] and hot["key"].pieces.keys() == find_hot_keys(facts, ["key"]).pieces.keys()
+
+
 def test_a_sliced_window_equals_the_plain_one_and_splits_the_hot_key(facts):
     rows, plain = facts.dropna(), Window.partitionBy("key").orderBy("time")
     expected = rows.select("id", F.lag("id").over(plain), F.lead("id").over(plain), F.sum("id").over(plain) - rows.id)

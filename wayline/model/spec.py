@@ -85,6 +85,10 @@ class TableSpec:
     def required(self) -> list[str]:
         return [column.name for column in self.fields if column.required]
 
+    @property
+    def foreign_keys(self) -> list[str]:
+        return [column.name for column in self.fields if column.parent]
+
     @property
     def primary_key(self) -> str:
         """The key column of a table whose key is a single column."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wayline.functions.expressions import all_that_apply
 from wayline.model.spec import TableSpec
-from wayline.operators.skew import lookup
+from wayline.operators.skew import hot_keys_by_column, lookup
 
 
 @dataclass(frozen=True)
@@ -59,11 +59,14 @@ def find_failures(rules: Sequence[Rule], tables: Mapping[str, DataFrame], specs:
         return rule.table, rule.through or ""
 
     row_rules = sorted((rule for rule in rules if rule.kind in ("has_parent", "condition")), key=scan)
+    joined_tables = {rule.table for rule in row_rules if rule.through}
+    hot = {table: hot_keys_by_column(tables[table], specs[table].foreign_keys) for table in joined_tables}
     for (table, through), group in groupby(row_rules, scan):
         rows, spec = tables[table], specs[table]
         if through:
             parent = specs[spec[through].parent]
-            rows = lookup(rows, _as_parent(tables[parent.name], parent, through), [through], "left")
+            parents = _as_parent(tables[parent.name], parent, through)
+            rows = lookup(rows, parents, [through], "left", keys_from=hot[table][through])
         found.append(_breaking(list(group), rows, spec))
     return reduce(DataFrame.union, found)
 

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from wayline.session import fits_broadcast, has_small_input, shuffle_width
 
 _SAMPLE_FRACTION = 0.02
-_MAX_HOT_KEYS = 1000
 _MIN_SAMPLED_ROWS = 4
 # A hot key is cut into pieces of this fraction of an average task, small enough to even out when they are hashed.
 _PIECE_OF_TASK = 1 / 32
@@ -36,6 +35,9 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.pieces)
 
+    def renamed(self, *columns: str) -> HotKeys:
+        return HotKeys(columns, self.pieces)
+
     def matches(self) -> Column:
         return F.xxhash64(*self.columns).isin(*self.pieces)
 
@@ -49,14 +51,29 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str], weight: str | None =
 
     Where each row stands for as many rows as its column `weight` says, all are counted.
     """
-    if has_small_input(rows):
-        return HotKeys(tuple(columns), {})
-    keys = rows.select(F.xxhash64(*columns).alias("key"), (F.col(weight) if weight else F.lit(1)).alias("rows"))
-    sizes = (keys if weight else keys.sample(_SAMPLE_FRACTION, seed=0)).rollup("key").agg(F.sum("rows").alias("rows"))
-    largest = sizes.orderBy(F.desc("rows"), "key").limit(_MAX_HOT_KEYS + 1).collect()
-    per_task = max((size for _, size in largest), default=0) / shuffle_width(rows)
-    hot = {key: size for key, size in largest if key is not None and size >= max(per_task / 2, _MIN_SAMPLED_ROWS)}
-    return HotKeys(tuple(columns), {key: math.ceil(size / (per_task * _PIECE_OF_TASK)) for key, size in hot.items()})
+    return _sample_keys(rows, [columns], weight)[0]
+
+
+def hot_keys_by_column(rows: DataFrame, columns: Sequence[str]) -> dict[str, HotKeys]:
+    """The hot keys of each of several key columns, from one sample of the table."""
+    return dict(zip(columns, _sample_keys(rows, [[column] for column in columns])))
+
+
+def _sample_keys(rows: DataFrame, keys: Sequence[Sequence[str]], weight: str | None = None) -> list[HotKeys]:
+    if not keys or has_small_input(rows):
+        return [HotKeys(tuple(columns), {}) for columns in keys]
+    hashes = F.posexplode(F.array(*(F.xxhash64(*columns) for columns in keys))).alias("which", "key")
+    counted = rows if weight else rows.sample(_SAMPLE_FRACTION, seed=0)
+    weighted = counted.select(hashes, (F.col(weight) if weight else F.lit(1)).alias("rows"))
+    sizes = weighted.groupingSets([("which", "key"), ("which",)], "which", "key").agg(F.sum("rows").alias("rows"))
+    # No more than two keys per task can each fill half of one. The largest rows are the totals.
+    largest = sizes.orderBy(F.desc("rows"), "key").limit(len(keys) * (2 * shuffle_width(rows) + 1)).collect()
+    per_task = max((row.rows for row in largest), default=0) / shuffle_width(rows)
+    pieces: list[dict[int, int]] = [{} for _ in keys]
+    for which, key, size in largest:
+        if key is not None and size >= max(per_task / 2, _MIN_SAMPLED_ROWS):
+            pieces[which][key] = math.ceil(size / (per_task * _PIECE_OF_TASK))
+    return [HotKeys(tuple(columns), hot) for columns, hot in zip(keys, pieces)]
 
 
 def lookup(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wayline.model.lines import LINES, STAGED_LINES
 from wayline.model.rides import BOOKING_FEED, BOOKINGS, RIDE_MODEL, STEPS, TRIP_FEED, TRIPS, USER_FEED, USERS
 from wayline.model.spec import TableSpec
-from wayline.operators.skew import lookup
+from wayline.operators.skew import hot_keys_by_column, lookup
 from wayline.sources.tables import read_table
 from wayline.storage.scratch import save
 
@@ -84,15 +84,18 @@ def primary_key_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the ride-share model whose foreign key points to nothing, per relation."""
+    tables = {name: read_table(spark, data_dir, spec) for name, spec in RIDE_MODEL.items()}
+    hot = {name: hot_keys_by_column(rows, RIDE_MODEL[name].foreign_keys) for name, rows in tables.items()}
 
     def orphans(relation: str) -> DataFrame:
         child, foreign_key = _RELATIONS[relation]
         parent = RIDE_MODEL[child[foreign_key].parent]
-        children = read_table(spark, data_dir, child).select(
+        children = tables[child.name].select(
             F.col(child.primary_key).alias("child_id"), F.col(foreign_key).alias("missing_id")
         )
-        parents = read_table(spark, data_dir, parent).select(F.col(parent.primary_key).alias("missing_id"))
-        found = lookup(children, parents, ["missing_id"], "left_anti")
+        parents = tables[parent.name].select(F.col(parent.primary_key).alias("missing_id"))
+        hot_ids = hot[child.name][foreign_key].renamed("missing_id")
+        found = lookup(children, parents, ["missing_id"], "left_anti", keys_from=hot_ids)
         return found.select(F.lit(relation).alias("relation"), "child_id", "missing_id")
 
     return reduce(DataFrame.union, map(orphans, _RELATIONS)).distinct()

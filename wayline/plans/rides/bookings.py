@@ -11,7 +11,7 @@ from wayline.model.rides import BOOKING_FEED, BOOKINGS, STEPS, TRIPS, USERS
 from wayline.operators.admission import admit_in_order
 from wayline.operators.cube import cube_with_distinct
 from wayline.operators.ranking import top_per_group
-from wayline.operators.skew import lookup
+from wayline.operators.skew import hot_keys_by_column, lookup
 from wayline.sources.rides import ROUTE, by_trip, by_user, is_live, live_trips, once, seats_taken_per_step, steps_by_id
 from wayline.sources.tables import read_table
 
@@ -29,9 +29,9 @@ def booking_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     passengers = by_user(users, "fk_passenger_id", F.col("last_name").alias("passenger_last_name"))
     # The narrowest table is joined first, so that the text columns cross as few shuffles as possible.
     dimensions = {"fk_step_id": steps_by_id(spark, data_dir), "fk_passenger_id": passengers, "fk_trip_id": trips}
-    facts = once(bookings)
+    facts, hot = once(bookings), hot_keys_by_column(bookings, list(dimensions))
     for key, dimension in dimensions.items():
-        facts = lookup(facts, dimension, [key], keys_from=bookings)
+        facts = lookup(facts, dimension, [key], keys_from=hot[key])
     return facts.select(
         "pk_booking_id",
         "fk_trip_id",
