@@ -9,8 +9,10 @@ import numpy as np
 import pytest
 
 from tests.support import assert_same_rows, booking, point, records, run_sql, stated_result, step, trip, tuples, user
+from wayline.operators.cooccurrence import meetings_to_count
 from wayline.plans.network import people, places
 from wayline.portable_sql import portable_sql
+from wayline.storage.scratch import Iteration
 
 
 def rides_in(data_dir) -> list[tuple[int, int]]:
@@ -59,7 +61,7 @@ def test_communities_of_sample_data_have_high_modularity(spark, data_root):
     community = {row["user_id"]: row["community_id"] for row in found}
     volumes = Counter(community[member] for ride in rides for member in ride)
     inside = sum(community[passenger] == community[driver] for passenger, driver in rides)
-    assert inside / len(rides) - sum((volume / 2 / len(rides)) ** 2 for volume in volumes.values()) >= 0.3
+    assert inside / len(rides) - sum((volume / 2 / len(rides)) ** 2 for volume in volumes.values()) >= 0.355
 
     sizes = Counter(community.values())
     assert {row["user_id"]: row["num_rides"] for row in found} == Counter(member for ride in rides for member in ride)
@@ -112,6 +114,35 @@ def test_a_trip_too_long_for_one_task_is_walked_in_stretches(spark, tables):
     assert_same_rows(walked, stated_result("trip_itinerary", data_dir))
 
 
+def test_chains_rings_and_branches_of_long_trips(spark, tables):
+    dice, spots, steps = random.Random(8), [point(40 + n / 100, 4) for n in range(60)], []
+    for trip_id in range(1, 13):
+        path = [spots[0], *dice.choices(spots[:55], k=dice.randint(5, 50))]
+        ring = [(spots[55], spots[56]), (spots[56], spots[57]), (spots[57], spots[55]), (spots[58], spots[58])]
+        legs = [*zip(path, path[1:]), *ring, (spots[1], "broken")]
+        dice.shuffle(legs)
+        steps += [step(100 * trip_id + n, trip_id, start, end, n) for n, (start, end) in enumerate(legs)]
+    trips = [trip(n, departure_gps_coordinate=spots[0], arrival_gps_coordinate=spots[n - 1]) for n in range(1, 13)]
+    data_dir = tables.put(trips=trips, trip_steps=steps)
+    assert_same_rows(places.trip_itinerary(spark, data_dir, steps_per_task=16), stated_result("trip_itinerary", data_dir))
+
+
+def test_a_very_long_chain_takes_a_logarithmic_number_of_passes(spark, tables, monkeypatch):
+    passes, advance = [], Iteration.advance
+    monkeypatch.setattr(Iteration, "advance", lambda *given, **figures: passes.append(1) or advance(*given, **figures))
+    tour, ids = [point(n / 1000, 4) for n in range(50_001)], random.Random(5).sample(range(50_000), 50_000)
+    steps = [step(i, 1, start, end, 2) for i, start, end in zip(ids, tour, tour[1:])]
+    trips = [trip(1, departure_gps_coordinate=tour[0], arrival_gps_coordinate=tour[-1])]
+    walked = places.trip_itinerary(spark, tables.put(trips=trips, trip_steps=steps))
+    assert tuples(walked) == sorted((i, 1, number, 2 * number, True) for number, i in enumerate(ids, 1))
+    assert len(passes) <= 20
+
+
+def test_members_of_two_crowds_who_never_meet_again_are_not_paired(spark):
+    grid = spark.range(150 * 150).selectExpr("id AS member", "explode(array(id % 150, 150 + id div 150)) AS occasion")
+    assert meetings_to_count(grid.selectExpr("*", "occasion AS slot"), crowd_limit=64).isEmpty()
+
+
 def test_pairs_in_crowds_are_all_found(spark, messy_dir):
     expected = stated_result("co_traveller_pairs", messy_dir)
     assert expected.num_rows > 100

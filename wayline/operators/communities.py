@@ -8,8 +8,6 @@ at once. So the caller gives a starting point from what it knows about the nodes
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,12 +16,13 @@ from wayline.operators.skew import HotKeys, find_hot_keys, lookup
 from wayline.storage.scratch import Iteration, Saved, save
 
 
-def find_communities(links: DataFrame, start: DataFrame, sweeps: int) -> DataFrame:
+def find_communities(links: DataFrame, start: DataFrame, min_gain: float) -> DataFrame:
     """Each `node` with its weighted `degree` and its `community`, which is named by its smallest node.
 
     `links` join different nodes `a` and `b`, in no direction, with a positive
-    `weight`. `start` gives every `node` its first `label`. In the end each
-    community is split into its connected parts, which only raises modularity.
+    `weight`. `start` gives every `node` its first `label`. Sweeps go on until
+    a pair of them, in which every node has a turn, raises modularity by less than `min_gain`.
+    In the end each community is split into its connected parts, which only raises modularity.
     """
     both_ways = links.select("a", "b", "weight").union(links.select("b", "a", "weight"))
     edges = both_ways.groupBy(F.col("a").alias("node"), "b").agg(F.sum("weight").alias("weight"))
@@ -32,8 +31,13 @@ def find_communities(links: DataFrame, start: DataFrame, sweeps: int) -> DataFra
 
     state = Iteration("labels")
     nodes = state.advance(graph.rows.groupBy("node").agg(F.sum("weight").alias("degree")).join(start, "node")).rows
-    for sweep in range(sweeps):
-        nodes = state.advance(_move_nodes(graph, nodes, hot, sweep)).rows
+    reached, is_done = [], False
+    while not is_done:
+        # A sweep also measures the labels that it starts from.
+        moved = state.advance(_move_nodes(graph, nodes, hot, len(reached)), modularity=F.sum("modularity"))
+        reached.append(moved.figures["modularity"] or 0.0)
+        is_done = len(reached) > 2 and len(reached) % 2 == 1 and reached[-1] - reached[-3] < min_gain
+        nodes = moved.rows.select("node", "degree", F.col("label" if is_done else "choice").alias("label"))
 
     towards = _with_option(graph.rows.where("node < b"), nodes, hot).select("b", "node", "option")
     inside = _with_node(towards, nodes, hot).where("option = label").withColumnRenamed("node", "a")
@@ -49,14 +53,17 @@ def _with_option(edges: DataFrame, nodes: DataFrame, hot: HotKeys) -> DataFrame:
 
 def _with_node(rows: DataFrame, nodes: DataFrame, hot: HotKeys) -> DataFrame:
     """Add the near end's degree and label. Edges are stored both ways, so the same nodes are hot at either end."""
-    return lookup(rows, nodes, ["node"], keys_from=replace(hot, columns=("node",)))
+    return lookup(rows, nodes, ["node"], keys_from=hot.renamed("node"))
 
 
 def _move_nodes(graph: Saved, nodes: DataFrame, hot: HotKeys, sweep: int) -> DataFrame:
-    """The nodes after one sweep. A third of them, drawn by a hash, sit it out, or neighbours would swap without end."""
-    may_move = F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(3)) > 0
+    """Each node's `choice` of community, and its part of the `modularity` before anyone moves.
+
+    A third of the nodes sit a sweep out, or neighbours would swap without end. None sits out both sweeps of a pair.
+    """
+    may_move = F.pmod(F.xxhash64("node", F.lit(sweep // 2)), F.lit(3)) != sweep % 2
     options = (
-        _with_option(graph.rows.where(may_move), nodes, hot)
+        _with_option(graph.rows, nodes, hot)
         .select("node", "option", "weight")
         .union(nodes.select("node", "label", F.lit(0)))
         .groupBy("node", "option")
@@ -70,6 +77,8 @@ def _move_nodes(graph: Saved, nodes: DataFrame, hot: HotKeys, sweep: int) -> Dat
 
     stays = F.col("option") == F.col("label")
     others = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0)
-    gain = F.col("weight") - F.col("degree") * (others / F.lit(graph.figures["total"]))
-    best = F.max_by("option", F.struct(gain, stays, F.xxhash64("option", "node")))
-    return _with_node(priced, nodes, hot).groupBy("node", "degree").agg(best.alias("label"))
+    total = F.lit(graph.figures["total"])
+    gain = F.col("weight") - F.col("degree") * (others / total)
+    best = F.max_by("option", F.struct(may_move | stays, gain, stays, F.xxhash64("option", "node"))).alias("choice")
+    own_part = F.sum(F.when(stays, gain - F.col("degree") * (F.col("degree") / total))) / total
+    return _with_node(priced, nodes, hot).groupBy("node", "degree", "label").agg(best, own_part.alias("modularity"))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayline.operators.skew import lookup
-from wayline.session import shuffle_width
 from wayline.storage.scratch import materialize, save
 
 _PLACE = ["occasion", "slot"]
@@ -15,71 +14,56 @@ _PLACE = ["occasion", "slot"]
 def recurring_pairs(visits: DataFrame, crowd_limit: int = 64) -> DataFrame:
     """Members `a` < `b` who share a `slot` on at least two occasions, with the `occasions` and `slots` shared.
 
-    `visits` has `member`, `occasion` and `slot`. Members are paired directly
-    only in slots of at most `crowd_limit`, which keeps the work linear. Larger
-    crowds are handled exactly by prefix filtering: a pair that shares two
-    occasions shares one that is neither member's most crowded. So everyone's
-    most crowded occasion is left out of the pairing, and only checked for the
-    pairs found without it.
+    `visits` has `member`, `occasion` and `slot`.
+    """
+    counts = [F.count_distinct("occasion").alias("occasions"), F.count("*").alias("slots")]
+    return meetings_to_count(visits, crowd_limit).groupBy("a", "b").agg(*counts).where("occasions >= 2")
+
+
+def meetings_to_count(visits: DataFrame, crowd_limit: int) -> DataFrame:
+    """`a`, `b`, `occasion` and `slot` of every meeting of the pairs that can have met on two occasions.
+
+    Members are paired directly only in slots of at most `crowd_limit`, which
+    keeps the work linear. In larger slots, the crowds, two members matter only
+    if they also share a small slot or a second crowd. Regulars, who are in more
+    than `crowd_limit` crowds, have too many pairs of crowds, and look through
+    each of their crowds instead.
     """
     visits = materialize(visits.select("member", *_PLACE).distinct(), "visits")
-    slots = visits.groupBy(*_PLACE).count().where(F.col("count") > crowd_limit)
-    crowded = save(slots.groupBy("occasion").agg(F.max("count").alias("crowd")), "crowded")
-    if not crowded.count:
-        return _meetings(visits, visits, _PLACE).where(F.col("occasions") >= 2)
-
-    sized = lookup(visits, crowded.rows, ["occasion"], "left")
-    most_crowded = F.max(F.struct("crowd", "occasion")).alias("set_aside")
-    in_crowds = materialize(sized.dropna(subset="crowd"), "crowded-visits")
-    set_aside = materialize(in_crowds.groupBy("member").agg(most_crowded), "set-aside")
-    marked = lookup(sized.select(*_PLACE, "member", "crowd"), set_aside, ["member"], "left", keys_from=visits)
-    kept = materialize(marked.where(~F.col("occasion").eqNullSafe(F.col("set_aside.occasion"))), "kept-visits")
-
-    # Crowds that remain hold people who are in another crowd too. Their pairing is dealt out over lanes.
-    lanes = F.least(F.coalesce(F.ceil(F.col("crowd") / crowd_limit), F.lit(1)), F.lit(shuffle_width(visits)))
-    one_lane = kept.withColumn("lane", F.pmod(F.xxhash64("member"), lanes))
-    every_lane = kept.withColumn("lane", F.explode(F.sequence(F.lit(0).cast("bigint"), lanes - 1)))
-    pairs = materialize(_meetings(one_lane, every_lane, [*_PLACE, "lane"]), "pairs")
-
-    extra = F.coalesce("extra_slots", F.lit(0))
+    crowds = save(visits.groupBy(_PLACE).count().where(F.col("count") > crowd_limit).select(_PLACE), "crowds")
+    if not crowds.count:
+        return _paired(visits, _PLACE)
+
+    in_small_slots = materialize(_paired(lookup(visits, crowds.rows, _PLACE, "left_anti"), _PLACE), "meetings")
+    with crowds, save(lookup(visits, crowds.rows, _PLACE, "left_semi"), "crowded") as in_crowds:
+        kinds = in_crowds.rows.groupBy("member").agg((F.count("*") > crowd_limit).alias("is_regular"))
+        marked = materialize(lookup(in_crowds.rows.select(*_PLACE, "member"), kinds, ["member"]), "crowded")
     return (
-        pairs.join(_shared_when_set_aside(pairs, set_aside, in_crowds.drop("crowd")), ["a", "b"], "left")
-        .withColumns({"occasions": F.col("occasions") + F.least(extra, F.lit(1)), "slots": F.col("slots") + extra})
-        .where(F.col("occasions") >= 2)
-        .select(pairs.columns)
+        in_small_slots.unionByName(_meetings_of_regulars(marked))
+        .unionByName(_meetings_of_others(marked.where("NOT is_regular"), in_small_slots.select("a", "b")))
     )
 
 
-def _meetings(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
-    first, second = left.select(*on, F.col("member").alias("a")), right.select(*on, F.col("member").alias("b"))
-    return (
-        first.join(second, on)
-        .where(F.col("a") < F.col("b"))
-        .groupBy("a", "b")
-        .agg(F.count_distinct("occasion").alias("occasions"), F.count("*").alias("slots"))
-    )
+def _paired(rows: DataFrame, on: list[str]) -> DataFrame:
+    first, second = (rows.select(F.col("member").alias(end), *on) for end in ("a", "b"))
+    return lookup(first, second, on).where("a < b")
 
 
-def _shared_when_set_aside(pairs: DataFrame, set_aside: DataFrame, visits: DataFrame) -> DataFrame:
-    """The `extra_slots` that a pair shares on an occasion that was left out.
+def _meetings_of_regulars(visits: DataFrame) -> DataFrame:
+    regulars = visits.where("is_regular").select(F.col("member").alias("regular"), *_PLACE)
+    met = lookup(visits.select("member", "is_regular", *_PLACE), regulars, _PLACE)
+    ends = F.least("member", "regular").alias("a"), F.greatest("member", "regular").alias("b")
+    return met.where("NOT is_regular OR member < regular").select(*ends, *_PLACE)
 
-    That can only be the less crowded of their two. It is probed from the member with fewer slots in it.
-    """
-    checks = pairs.select(F.xxhash64("a", "b").alias("pair"), "a", "b")
-    for end in "a", "b":
-        checks = lookup(checks, set_aside.toDF(end, f"set_aside_{end}"), [end], keys_from=pairs)
-    occasion = F.least("set_aside_a", "set_aside_b")["occasion"].alias("occasion")
-    checks = unsized = materialize(checks.select("pair", "a", "b", occasion), "checks")
-    slot_counts = visits.groupBy("member", "occasion").count()
+
+def _meetings_of_others(visits: DataFrame, met_elsewhere: DataFrame) -> DataFrame:
+    """The crowds shared by pairs that `met_elsewhere`, or that a join on pairs of crowds shows to have met twice."""
+    lists = visits.groupBy("member").agg(F.collect_list(F.struct(*_PLACE)).alias("crowds"))
+    lists = materialize(lists, "crowd-lists")
+    two_crowds = lists.withColumn("first", F.explode("crowds")).withColumn("second", F.explode("crowds"))
+    met_twice = _paired(two_crowds.where("first.occasion < second.occasion"), ["first", "second"])
+    pairs = candidates = materialize(met_twice.select("a", "b").union(met_elsewhere).distinct(), "pairs")
+    pairs = pairs.select(F.xxhash64("a", "b").alias("pair"), "a", "b")
     for end in "a", "b":
-        checks = lookup(checks, slot_counts.toDF(end, "occasion", f"slots_{end}"), [end, "occasion"], keys_from=unsized)
-
-    a_probes = F.col("slots_a") <= F.col("slots_b")
-    member = F.when(a_probes, F.col("a")).otherwise(F.col("b"))
-    other = F.when(a_probes, F.col("b")).otherwise(F.col("a"))
-    probes = materialize(checks.select(*unsized.columns, member.alias("member"), other.alias("other")), "probes")
-    key = ["member", "occasion"]
-    probed_slots = lookup(visits.select("slot", *key), probes.select(*key).distinct(), key, "left_semi")
-    candidates = lookup(probes, probed_slots, key).select("a", "b", *_PLACE, F.col("other").alias("member"))
-    shared = lookup(candidates, visits, ["member", *_PLACE], "left_semi")
-    return shared.groupBy("a", "b").agg(F.count("*").alias("extra_slots"))
+        pairs = lookup(pairs, lists.toDF(end, f"crowds_of_{end}"), [end], keys_from=candidates)
+    return pairs.select("a", "b", F.inline(F.array_intersect("crowds_of_a", "crowds_of_b")))

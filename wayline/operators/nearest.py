@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wayline.functions.geo import distance_km, position_km
 from wayline.operators.ranking import top_per_group
 from wayline.operators.skew import lookup
-from wayline.storage.scratch import materialize, save
+from wayline.storage.scratch import Iteration
 
 _ENDS = ("departure", "arrival")
 _AXES = [f"{end}_{axis}" for end in _ENDS for axis in "xyz"]
@@ -38,21 +38,23 @@ def nearest_journeys(
     journeys = _positioned(wanted).withColumnsRenamed({name: f"wanted_{name}" for name in ("id", *_ENDS)})
     visits = _first_visits(journeys, size, radius_km)
     offers = _positioned(offers).withColumnRenamed("id", "offer_id")
-    best = None
+    best, levels = None, {name: Iteration(name) for name in ("met", "best", "offers", "visits")}
     while True:
         offers = offers.withColumn("cell", _cell([F.floor(F.col(axis) / size) for axis in _AXES]))
         if size < _FINEST_CELL_KM:
             return _best(visits, offers, best, radius_km, k)
-        met = save(top_per_group(offers, _CELL, ["offer_id"], offers_per_cell, "nth"), "offers", fullest=F.max("nth"))
+        first_offers = top_per_group(offers, _CELL, ["offer_id"], offers_per_cell, "nth")
+        met = levels["met"].advance(first_offers, fullest=F.max("nth"))
         improved = _best(visits, met.rows, best, radius_km, k)
         if (met.figures["fullest"] or 0) < offers_per_cell:
             return improved
 
-        best, size = materialize(improved, "best-offers"), size / 2
+        best, size = levels["best"].advance(improved).rows, size / 2
         # Of offers between the very same points, only the first k can ever be chosen.
         unmet = offers.join(met.rows.select("offer_id"), "offer_id", "left_anti")
-        offers = materialize(top_per_group(unmet, ["day", *_ENDS], ["offer_id"], k, "nth").drop("nth"), "offers")
-        next_visits = save(_visits_to_parts(visits, offers, best.where(F.col("rank") == k), size, radius_km), "visits")
+        choosable = top_per_group(unmet, ["day", *_ENDS], ["offer_id"], k, "nth").drop("nth")
+        offers, worst_kept = levels["offers"].advance(choosable).rows, best.where(F.col("rank") == k)
+        next_visits = levels["visits"].advance(_visits_to_parts(visits, offers, worst_kept, size, radius_km))
         if not next_visits.count:
             return best
         visits = next_visits.rows

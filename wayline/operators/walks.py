@@ -14,8 +14,10 @@ from wayline.operators.skew import lookup
 from wayline.session import shuffle_width
 from wayline.storage.scratch import Iteration, materialize, save
 
-_LEG = ["leg", "departure", "arrival", "price"]
+_LEG = ["leg", "departure", "arrival", "price", "length"]
 _POINT = ["route", "departure"]
+# A walk within one row takes time in the square of its legs.
+_SHORT_ROUTE = 500
 
 
 def walk_routes(routes: DataFrame, legs: DataFrame, sizes: DataFrame, legs_per_task: int = 5000) -> DataFrame:
@@ -26,21 +28,23 @@ def walk_routes(routes: DataFrame, legs: DataFrame, sizes: DataFrame, legs_per_t
     with one is never taken. Returns every leg of a known route with `complete`
     and, if taken, its `number` and `running_price`.
 
-    `sizes` gives each route's `count` of legs. A route of up to `legs_per_task`
-    is walked within one row. A longer one is walked in stretches, each over that
-    many legs near the current point, so no row ever holds more.
+    `sizes` gives each route's `count` of legs. A short route is walked within one
+    row. In a longer one, chains without branches are first numbered by pointer
+    doubling and stand in as one leg each. What is left is walked in stretches,
+    each over `legs_per_task` legs near the current point, so no row ever holds more.
     """
     usable = F.col("departure").isNotNull() & F.col("arrival").isNotNull()
     legs = legs.select("leg", "route", F.when(usable, F.col("departure")).alias("departure"), "arrival", "price")
+    legs = legs.withColumn("length", F.lit(1))
     walkers = routes.selectExpr("route", "start AS at", "goal", "0 AS count", "0L AS spent")
-    long_routes = save(sizes.where(F.col("count") > legs_per_task).select("route"), "long-routes")
+    long_routes = save(sizes.where(F.col("count") > min(_SHORT_ROUTE, legs_per_task)).select("route"), "long-routes")
     if not long_routes.count:
         return _each_leg(_walk(walkers, legs))
 
     short = _each_leg(_walk(walkers, lookup(legs, long_routes.rows, ["route"], "left_anti")))
     long_walkers = materialize(walkers.join(long_routes.rows, "route", "left_semi"), "walkers")
     long_legs = materialize(lookup(legs, long_walkers.select("route"), ["route"], "left_semi"), "legs")
-    return short.unionByName(_walk_in_stretches(long_walkers, long_legs, legs_per_task))
+    return short.unionByName(_walk_by_chains(long_walkers, long_legs, legs_per_task))
 
 
 def _numbered(leg: Column, number: Column, running_price: Column) -> Column:
@@ -50,15 +54,16 @@ def _numbered(leg: Column, number: Column, running_price: Column) -> Column:
 def _walk(walkers: DataFrame, legs: DataFrame) -> DataFrame:
     """Move each walker as far as `legs` take it. `walk` then tells where it is and the legs `taken` and `left`."""
 
-    def state(**parts: Column) -> Column:
-        return F.struct(*(value.alias(name) for name, value in parts.items()))
+    def state(*parts: Column) -> Column:
+        names = ("at", "count", "spent", "taken", "left", "complete", "stopped")
+        return F.struct(*(value.alias(name) for name, value in zip(names, parts, strict=True)))
 
     def take(walk: Column, leg: Column) -> Column:
-        spent = walk["spent"] + leg["price"]
-        taken = F.array_append(walk["taken"], _numbered(leg, F.col("count") + F.size(walk["taken"]) + 1, spent))
+        count, spent = walk["count"] + leg["length"], walk["spent"] + leg["price"]
+        taken = F.array_append(walk["taken"], _numbered(leg, count, spent))
         left = F.filter(walk["left"], lambda other: other["leg"] != leg["leg"])
         arrived = leg["arrival"].eqNullSafe(F.col("goal"))
-        moved = state(at=leg["arrival"], spent=spent, taken=taken, left=left, complete=arrived, stopped=arrived)
+        moved = state(leg["arrival"], count, spent, taken, left, arrived, arrived)
         return F.when(leg.isNotNull(), moved).otherwise(walk.withField("stopped", F.lit(True)))
 
     def advance(walk: Column, _leg: Column) -> Column:
@@ -66,8 +71,7 @@ def _walk(walkers: DataFrame, legs: DataFrame) -> DataFrame:
         return F.when(walk["stopped"], walk).otherwise(let(next_leg, lambda leg: take(walk, leg)))
 
     none_taken = F.slice(F.array(_numbered(F.col("legs")[0], F.col("count"), F.col("spent"))), 1, 0)
-    no = F.lit(False)
-    start = state(at=F.col("at"), spent=F.col("spent"), taken=none_taken, left=F.col("legs"), complete=no, stopped=no)
+    start = state(F.col("at"), F.col("count"), F.col("spent"), none_taken, F.col("legs"), F.lit(False), F.lit(False))
     gathered = legs.groupBy("route").agg(F.sort_array(F.collect_list(F.struct(*_LEG))).alias("legs"))
     # Coming out of a generator, the walk is computed once however many of its fields are used.
     walk = F.explode(F.array(F.aggregate("legs", start, advance)))
@@ -81,6 +85,52 @@ def _each_leg(walks: DataFrame) -> DataFrame:
     return walks.select("route", "walk.complete", F.inline(F.concat("walk.taken", F.transform("walk.left", not_taken))))
 
 
+def _walk_by_chains(walkers: DataFrame, legs: DataFrame, legs_per_task: int) -> DataFrame:
+    """Walk over whole chains, each named by its first leg, and then number the legs within those that were taken."""
+    linked = _number_chains(walkers, legs)
+    chains = linked.groupBy("route", F.col("head").alias("leg")).agg(
+        F.min_by("departure", "length").alias("departure"),
+        F.max_by("arrival", "length").alias("arrival"),
+        F.max_by("price", "length").alias("price"),
+        F.max("length").alias("length"),
+    )
+    chains = materialize(chains, "chains")
+    before = _walk_in_stretches(walkers, chains, legs_per_task).join(chains.drop("route"), "leg")
+    before = before.selectExpr("leg AS head", "complete", "number - length AS count", "running_price - price AS spent")
+    return lookup(linked, materialize(before, "walked-chains"), ["head"]).selectExpr(
+        "leg", "route", "complete", "count + length AS number", "spent + price AS running_price"
+    )
+
+
+def _number_chains(walkers: DataFrame, legs: DataFrame) -> DataFrame:
+    """Each leg with the `head` of its chain, and the `length` and `price` from there up to and including itself.
+
+    A chain runs through points with one way in and one way out, where a walk neither starts nor ends.
+    """
+    usable = legs.where(F.col("departure").isNotNull())
+    ends = walkers.select("route", F.explode(F.array("at", "goal")).alias("departure"))
+    ways_in = usable.groupBy("route", F.col("arrival").alias("departure"))
+    ways_in = ways_in.agg(F.count("*").alias("count"), F.min("leg").alias("before"))
+    passed = ways_in.join(usable.groupBy(_POINT).count(), [*_POINT, "count"]).where("count = 1").drop("count")
+    first = lookup(legs, passed.join(ends, _POINT, "left_anti"), _POINT, "left")
+    first = first.withColumns({"head": F.nvl("before", "leg"), "done": F.isnull("before")}).drop("before")
+
+    state = Iteration("chain-legs")
+    links = state.advance(first, going_on=~F.bool_and("done"))
+    while links.figures["going_on"]:
+        behind = links.rows.select(F.col("leg").alias("head"), F.struct("head", "length", "price", "done").alias("far"))
+        sums = ["length + far.length AS length", "try_add(price, far.price) AS price"]
+        jumped = links.rows.where("NOT done").join(behind, "head")
+        jumped = jumped.selectExpr("leg", *_POINT, "arrival", *sums, "far.head", "far.done", "far.done AS just_done")
+        both = links.rows.where("done").withColumn("just_done", F.lit(False)).unionByName(jumped)
+        links = state.advance(both, going_on=F.bool_or("just_done") & ~F.bool_and("done"))
+    # Legs that never reach a head form a closed ring, which no walk can enter.
+    done = F.col("done")
+    return links.rows.withColumns(
+        {"head": F.when(done, F.col("head")).otherwise(F.col("leg")), "departure": F.when(done, F.col("departure"))}
+    )
+
+
 def _walk_in_stretches(walkers: DataFrame, legs: DataFrame, legs_per_task: int) -> DataFrame:
     routes, unused, stretches = walkers.select("route"), legs.where(F.col("departure").isNotNull()), []
     walking, remaining = walkers.where(F.col("at").isNotNull()), Iteration("legs")
@@ -92,10 +142,7 @@ def _walk_in_stretches(walkers: DataFrame, legs: DataFrame, legs_per_task: int)
         if not stretch.figures["going_on"]:
             break
         # A stretch may end only because the next leg was not at hand, so walkers go on until they take none.
-        last = F.element_at("walk.taken", -1)
-        walking = stretch.rows.where(~F.col("walk.complete")).select(
-            "route", "walk.at", "goal", last["number"].alias("count"), "walk.spent"
-        )
+        walking = stretch.rows.where("NOT walk.complete").select("route", "walk.at", "goal", "walk.count", "walk.spent")
         taken = stretch.rows.select(F.explode("walk.taken.leg").alias("leg"))
         still_needed = lookup(unused, walking.select("route"), ["route"], "left_semi")
         unused = remaining.advance(still_needed.join(taken, "leg", "left_anti")).rows

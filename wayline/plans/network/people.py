@@ -61,10 +61,11 @@ def driver_trust_rank(spark: SparkSession, data_dir: str, damping: float = 0.85)
     return scores.join(given, "user_id", "left").select("user_id", "score", or_zero("rides_given"))
 
 
-def ride_communities(spark: SparkSession, data_dir: str, sweeps: int = 3) -> DataFrame:
+def ride_communities(spark: SparkSession, data_dir: str, min_gain: float = 0.002) -> DataFrame:
     """Riders split into communities that mostly ride among themselves, each named by its smallest user.
 
-    Everyone starts out with the people of the town from which they ride most.
+    Everyone starts out with the people of the town from which they ride most,
+    and riders change community for as long as their turns add `min_gain` to the modularity.
     """
     rides = materialize(rides_between(spark, data_dir, F.xxhash64(*DEPARTURE_PLACE).alias("label")), "rides")
     departures = (
@@ -74,6 +75,6 @@ def ride_communities(spark: SparkSession, data_dir: str, sweeps: int = 3) -> Dat
     )
     homes = top_per_group(departures, ["node"], [F.desc("rides"), "label"], 1, "nth").select("node", "label")
     links = rides.selectExpr("passenger AS a", "driver AS b", "rides AS weight")
-    members = find_communities(links, homes, sweeps).toDF("user_id", "num_rides", "community_id")
+    members = find_communities(links, homes, min_gain).toDF("user_id", "num_rides", "community_id")
     sizes = members.groupBy("community_id").agg(F.count("*").alias("community_size"))
     return lookup(members, sizes, ["community_id"])
