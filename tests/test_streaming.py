@@ -9,16 +9,28 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.messy import messy_tables
-from tests.support import arrow_table, assert_same_rows, entry, frame, response, stated_result, trip, tuples
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    at,
+    booking,
+    delivered,
+    entry,
+    frame,
+    response,
+    stated_result,
+    trip,
+    tuples,
+)
 from wayline.model.lines import LINES, RESPONSE_QUARANTINE, RESPONSES
-from wayline.model.rides import TRIPS
+from wayline.model.rides import BOOKING_FEED, TRIP_FEED, TRIPS
 from wayline.retries import Retries
 from wayline.sources.landing import DAMAGED_RECORDS, land, to_records
 from wayline.sources.tables import follow_table, read_table
 from wayline.storage.table import StoredTable
-from wayline.streaming.bookings import BookingRevenue, CancellationAlerts
+from wayline.streaming.bookings import COUNTED_BOOKINGS, TRIP_EVENTS, BookingRevenue, CancellationAlerts
 from wayline.streaming.changelog import Changelog
-from wayline.streaming.lines import LinesUpsert, ResponseHealth, stream_lines_upsert
+from wayline.streaming.lines import LinesUpsert, Refusals, ResponseHealth, stream_lines_upsert
 from wayline.streaming.trips import DriverSessions, TripPublications, TripState
 
 JOBS = [LinesUpsert, ResponseHealth, TripPublications, TripState, DriverSessions, BookingRevenue, CancellationAlerts]
@@ -58,6 +70,8 @@ def test_shuffled_deliveries_and_stops_give_the_batch_result(spark, warehouse, m
             deliver(inbox, spec, tables[spec.name][delivery::3])
         streams = [follow_table(spark, str(inbox), spec) for spec in kind.inputs]
         result = kind(warehouse, *arguments).catch_up(*streams, retries=Retries(delay=0))
+        if kind is LinesUpsert:
+            Refusals(warehouse).catch_up(*streams, retries=Retries(delay=0))
 
     expected = stated_result(f"stream_{kind.name}", messy_dir)
     assert expected.num_rows > 10
@@ -67,6 +81,44 @@ def test_shuffled_deliveries_and_stops_give_the_batch_result(spark, warehouse, m
         assert_same_rows(refused, stated_result("lines_quarantine", messy_dir))
 
 
+def spoil(warehouse, spec, day: str) -> None:
+    """Make a day's files unreadable, so that a batch fails if it opens them."""
+    files = list(Path(warehouse.location, spec.name).glob(f"data/*/*={day}/*.parquet"))
+    assert files
+    for file in files:
+        file.write_text("made unreadable by the test")
+
+
+def test_a_batch_of_responses_reads_only_its_own_days_of_the_quarantine(spark, warehouse, tmp_path):
+    deliver(tmp_path, RESPONSES, [response(1, "cut", 20), response(2, "cut", 21)])
+    Refusals(warehouse).follow(str(tmp_path))
+    spoil(warehouse, RESPONSE_QUARANTINE, "2022-12-20")
+    deliver(tmp_path, RESPONSES, [response(2, "cut", 21), response(3, "cut", 21)])
+    Refusals(warehouse).follow(str(tmp_path))
+    assert tuples(warehouse.table(RESPONSE_QUARANTINE).read(["2022-12-21"]), "response_id") == [(2,), (3,)]
+
+
+def test_a_correction_reads_only_the_days_on_which_its_booking_came(spark, warehouse, tmp_path):
+    job = BookingRevenue(warehouse, frame(spark, TRIPS, [trip(1)]))
+    deliver(tmp_path, BOOKING_FEED, [delivered(day, booking(day, 1, 1, 1), f"2023-01-0{day}") for day in (1, 2)])
+    job.follow(str(tmp_path))
+    spoil(warehouse, COUNTED_BOOKINGS, "2023-01-01")
+    corrected, new = booking(2, 1, 1, 1, seats=3, total=30), booking(4, 1, 1, 1)
+    deliver(tmp_path, BOOKING_FEED, [delivered(3, corrected, "2023-01-05"), delivered(4, new, "2023-01-01")])
+    assert tuples(job.follow(str(tmp_path)), "num_bookings", "seats_booked", "revenue") == [(3, 5, 50)]
+
+
+def test_a_cancellation_is_stored_once_and_meets_only_the_days_around_it(spark, warehouse, tmp_path):
+    job, withdrawn = CancellationAlerts(warehouse), trip(1, deleted_at_date=at("2023-01-09"))
+    deliver(tmp_path, BOOKING_FEED, [delivered(day, booking(day, 1, 1, 1), f"2023-01-0{day}") for day in (1, 7)])
+    deliver(tmp_path, TRIP_FEED, [])
+    job.follow(str(tmp_path))
+    spoil(warehouse, TRIP_EVENTS, "2023-01-01")
+    deliver(tmp_path, TRIP_FEED, [delivered(20, withdrawn, "2023-01-09")])
+    assert tuples(job.follow(str(tmp_path)), "booking_feed_id", "trip_feed_id") == [(7, 20)]
+    assert warehouse.table(TRIP_EVENTS).read(["2023-01-09"]).count() == 1
+
+
 def test_a_backlog_is_taken_in_batches_of_bounded_size(spark, warehouse, tmp_path):
     for number in range(3):
         deliver(tmp_path, TRIPS, [trip(number)])

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wayline.functions.dates import time_slot
+from wayline.functions.dates import day_of, time_slot
 from wayline.model.rides import BOOKING_FEED, BOOKINGS, TRIP_FEED, TRIPS
-from wayline.model.spec import BIGINT, TIMESTAMP, Field, TableSpec
-from wayline.operators.ranking import latest_per_key
+from wayline.model.spec import BIGINT, TIMESTAMP, ByDay, Field, TableSpec
 from wayline.operators.skew import lookup
 from wayline.sources.rides import by_trip, is_live
 from wayline.sources.tables import read_table
@@ -25,6 +24,7 @@ ALERT_BEFORE = timedelta(hours=48)
 ALERT_AFTER = timedelta(hours=1)
 
 _DEPARTURE = ("departure_country", "departure_date")
+_BY_DELIVERY_DAY = ByDay("received_at", "received_day")
 
 COUNTED_BOOKINGS = TableSpec(
     name="counted_bookings",
@@ -32,11 +32,13 @@ COUNTED_BOOKINGS = TableSpec(
     fields=(
         BOOKINGS["pk_booking_id"],
         BOOKING_FEED["feed_id"],
+        BOOKING_FEED["received_at"],
         BOOKINGS["number_of_seats"],
         BOOKINGS["total_price"],
         *(TRIP_FEED[name] for name in _DEPARTURE),
     ),
     key=BOOKINGS.key,
+    partitioning=_BY_DELIVERY_DAY,
 )
 
 BOOKING_TOTALS = TableSpec(
@@ -51,6 +53,16 @@ BOOKING_TOTALS = TableSpec(
     key=_DEPARTURE,
 )
 
+TRIP_EVENTS = TableSpec(
+    name="bookings_and_cancellations",
+    description="Delivered bookings and cancellations, kept to meet later arrivals. Only a booking has a passenger.",
+    fields=tuple(
+        BOOKING_FEED[name] for name in ("feed_id", "received_at", "fk_trip_id", "pk_booking_id", "fk_passenger_id")
+    ),
+    key=("feed_id", "fk_passenger_id"),
+    partitioning=_BY_DELIVERY_DAY,
+)
+
 CANCELLATION_ALERTS = TableSpec(
     name="cancellation_alerts",
     description="Bookings whose trip was withdrawn around the time at which they were made.",
@@ -68,7 +80,11 @@ CANCELLATION_ALERTS = TableSpec(
 
 
 class BookingRevenue(StreamJob):
-    """Keeps seats and revenue per country and departure day. A corrected booking takes back what it added before."""
+    """Keeps seats and revenue per country and departure day. A corrected booking takes back what it added before.
+
+    Spark's state holds each booking's latest delivery and the days of all its
+    deliveries. So a new booking needs no lookup, and one that comes again needs only those days.
+    """
 
     name = "booking_revenue"
     inputs = (BOOKING_FEED,)
@@ -79,7 +95,10 @@ class BookingRevenue(StreamJob):
         self._counted = Changelog(warehouse, COUNTED_BOOKINGS)
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
-        return self.each_batch(feed.dropna().drop("received_at", "fk_step_id", "fk_passenger_id"), self.apply)
+        latest = F.max(F.struct("feed_id", "received_at", "fk_trip_id", "number_of_seats", "total_price"))
+        days = F.when(F.count("*") > 1, F.collect_set(day_of("received_at")))
+        bookings = feed.dropna().groupBy("pk_booking_id").agg(latest.alias("latest"), days.alias("days"))
+        return self.each_batch(bookings.select("pk_booking_id", "latest.*", "days"), self.apply)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Change the totals, then note what was counted.
@@ -88,7 +107,7 @@ class BookingRevenue(StreamJob):
         between the two, the repeated batch finds the same changes and only notes them.
         """
         with self.stored(batch) as rows:
-            newer = self._counted.newer(latest_per_key(rows, BOOKINGS.key, ["feed_id"]), ["feed_id"])
+            newer = self._counted.newer(rows.drop("days"), ["feed_id"], _days_among(rows, F.col("days")))
             changes = save(lookup(newer, self._departures, ["fk_trip_id"], "left", keys_from=rows), "changed-bookings")
         with changes:
             if changes.count:
@@ -101,6 +120,10 @@ class BookingRevenue(StreamJob):
         return self.warehouse.table(BOOKING_TOTALS).read()
 
 
+def _days_among(rows: DataFrame, days: Column) -> list[date]:
+    return [day for (day,) in rows.select(F.explode(days)).distinct().collect()]
+
+
 def _changed_totals(totals: DataFrame, changes: DataFrame) -> DataFrame:
     def amounts(bookings: DataFrame, sign: int) -> DataFrame:
         counted = bookings.where(F.col("departure_date").isNotNull())
@@ -118,44 +141,47 @@ def _changed_totals(totals: DataFrame, changes: DataFrame) -> DataFrame:
 class CancellationAlerts(StreamJob):
     """Matches bookings with cancellations of their trip, whichever arrives first.
 
-    Besides the trip, the join key has a time slot, so that a row is compared only
-    with rows near it in time, and a lane, so that one popular trip is spread over
-    `lanes` tasks. Cancellations, the rarer side, are repeated to cover both.
-    Spark's file sink writes each alert exactly once.
+    Each is stored once, under the day of its delivery. A batch is joined with
+    itself and with the stored days around its own, however late it comes.
     """
 
     name = "cancellation_alerts"
     inputs = (BOOKING_FEED, TRIP_FEED)
 
-    def __init__(self, warehouse: Warehouse, lanes: int = 8):
-        super().__init__(warehouse)
-        self._lanes = lanes
-        self._path = f"{warehouse.location}/{CANCELLATION_ALERTS.name}.parquet"
-
     def writer(self, booking_feed: DataFrame, trip_feed: DataFrame) -> DataStreamWriter:
-        slot_length, received = ALERT_BEFORE + ALERT_AFTER, F.col("received_at")
-        bookings = booking_feed.dropna(subset=["fk_trip_id", "fk_passenger_id"]).select(
-            F.col("feed_id").alias("booking_feed_id"),
-            F.col("fk_trip_id").alias("pk_trip_id"),
-            "pk_booking_id",
-            "fk_passenger_id",
-            received.alias("booked_at"),
-            time_slot(received, slot_length).alias("slot"),
-            F.pmod(F.xxhash64("feed_id"), F.lit(self._lanes)).cast("int").alias("lane"),
-        )
-        earliest, latest = F.col("cancelled_at") - F.lit(ALERT_BEFORE), F.col("cancelled_at") + F.lit(ALERT_AFTER)
-        cancellations = (
-            trip_feed.dropna(subset=["pk_trip_id", "deleted_at_date"])
-            .select(F.col("feed_id").alias("trip_feed_id"), "pk_trip_id", received.alias("cancelled_at"))
-            .withColumn("slot", F.explode(F.sequence(time_slot(earliest, slot_length), time_slot(latest, slot_length))))
-            .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(self._lanes - 1))))
-        )
-        nearby = bookings.join(cancellations, ["pk_trip_id", "slot", "lane"])
-        alerts = nearby.where(F.col("booked_at").between(earliest, latest))
-        return alerts.select(CANCELLATION_ALERTS.columns).writeStream.format("parquet").option("path", self._path)
+        bookings = booking_feed.dropna(subset=["fk_trip_id", "fk_passenger_id"]).select(TRIP_EVENTS.columns)
+        cancellations = by_trip(trip_feed.dropna(subset=["pk_trip_id", "deleted_at_date"]), "feed_id", "received_at")
+        return self.each_batch(bookings.unionByName(cancellations, allowMissingColumns=True), self.apply)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Alert, then store the batch. Each step happens once per batch, so each alert is written once."""
+        reach, day = max(ALERT_BEFORE, ALERT_AFTER).days + 1, day_of("received_at")
+        with self.stored(batch) as new:
+            near_days = _days_among(new, F.sequence(F.date_sub(day, reach), F.date_add(day, reach)))
+            old = self.warehouse.table(TRIP_EVENTS).read(near_days)
+            self.append_once(CANCELLATION_ALERTS, _alerts(new, new.union(old)).union(_alerts(old, new)), batch_id)
+            self.append_once(TRIP_EVENTS, new, batch_id)
 
     def result(self) -> DataFrame:
-        return read_table(self.warehouse.spark, self.warehouse.location, CANCELLATION_ALERTS)
+        return self.warehouse.table(CANCELLATION_ALERTS).read()
+
+
+def _alerts(bookings_among: DataFrame, cancellations_among: DataFrame) -> DataFrame:
+    """The join key has a time slot besides the trip, so that a row is compared only with rows near it in time."""
+    slot_length, is_booking = ALERT_BEFORE + ALERT_AFTER, F.isnotnull("fk_passenger_id")
+    earliest, latest = F.col("cancelled_at") - F.lit(ALERT_BEFORE), F.col("cancelled_at") + F.lit(ALERT_AFTER)
+    bookings = (
+        bookings_among.where(is_booking)
+        .withColumnsRenamed({"feed_id": "booking_feed_id", "received_at": "booked_at"})
+        .withColumn("slot", time_slot(F.col("booked_at"), slot_length))
+    )
+    cancellations = (
+        cancellations_among.where(~is_booking)
+        .selectExpr("feed_id AS trip_feed_id", "fk_trip_id", "received_at AS cancelled_at")
+        .withColumn("slot", F.explode(F.sequence(time_slot(earliest, slot_length), time_slot(latest, slot_length))))
+    )
+    nearby = lookup(bookings, cancellations, ["fk_trip_id", "slot"]).withColumnRenamed("fk_trip_id", "pk_trip_id")
+    return nearby.where(F.col("booked_at").between(earliest, latest)).select(CANCELLATION_ALERTS.columns)
 
 
 def stream_booking_revenue(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

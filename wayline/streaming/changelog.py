@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wayline.model.spec import BIGINT, Field, TableSpec
 from wayline.operators.ranking import latest_per_key
-from wayline.storage.table import StoredTable
+from wayline.storage.table import Day
 from wayline.storage.warehouse import Warehouse
 
 _BATCH_ID = Field("batch_id", BIGINT, "Batch that wrote this version of the key's row.", required=True)
@@ -19,8 +19,8 @@ _BATCH_ID = Field("batch_id", BIGINT, "Batch that wrote this version of the key'
 class Changelog:
     """A stored table to which each batch appends the rows that it changed. A key's last row counts.
 
-    A batch costs what it changes, not the size of the table, and repeating one
-    only repeats equal rows. Every `compact_after` batches, superseded rows are dropped.
+    Writing a batch costs what it changes, and repeating one only repeats equal
+    rows. After `compact_after` writes to a partition, its superseded rows are dropped.
     """
 
     def __init__(self, warehouse: Warehouse, spec: TableSpec, compact_after: int = 64):
@@ -32,23 +32,22 @@ class Changelog:
     def apply(self, changed: DataFrame, batch_id: int) -> None:
         table = self._warehouse.table(self._spec)
         table.append(changed.withColumn(_BATCH_ID.name, F.lit(batch_id)))
-        if _writes(table) > self._compact_after:
-            table.overwrite(self._latest(table.read()))
+        if crowded := [day for day, writes in table.writes_by_day.items() if len(writes) > self._compact_after]:
+            table.replace_days(self._latest(table.read(crowded)), crowded)
 
-    def read(self, keys_of: DataFrame | None = None) -> DataFrame:
-        """The current rows; with `keys_of`, only those whose key is in that DataFrame."""
+    def read(self) -> DataFrame:
+        """The current rows."""
         table = self._warehouse.table(self._spec)
-        rows = table.read()
-        if keys_of is not None:
-            rows = rows.join(keys_of.select(self._key), self._key, "left_semi")
-        return (self._latest(rows) if _writes(table) > 1 else rows).drop(_BATCH_ID.name)
+        is_one_write = len({write for writes in table.writes_by_day.values() for write in writes}) <= 1
+        return (table.read() if is_one_write else self._latest(table.read())).drop(_BATCH_ID.name)
 
-    def newer(self, candidates: DataFrame, order: Sequence[str]) -> DataFrame:
+    def newer(self, candidates: DataFrame, order: Sequence[str], days: Iterable[Day]) -> DataFrame:
         """The candidates, one per key, that are greater in `order` than the key's current row, if it has one.
 
-        That row is added as the struct `replaced`.
+        That row is added as the struct `replaced`. Only `days` are read, so they must include those of these rows.
         """
-        current = self.read(candidates)
+        known = self._warehouse.table(self._spec).read(days).join(candidates.select(self._key), self._key, "left_semi")
+        current = self._latest(known).drop(_BATCH_ID.name)
         replaced = current.select(*self._key, F.struct(*current.columns).alias("replaced"))
         previous_order = F.struct(*(F.col("replaced")[name].alias(name) for name in order))
         is_newer = F.col("replaced").isNull() | (F.struct(*order) > previous_order)
@@ -56,8 +55,3 @@ class Changelog:
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self._key, [_BATCH_ID.name])
-
-
-def _writes(table: StoredTable) -> int:
-    """The number of writes that make up the table. Each holds a key at most once."""
-    return sum(map(len, table.writes_by_day.values()))

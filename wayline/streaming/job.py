@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wayline.model.spec import TableSpec
 from wayline.retries import Retries
-from wayline.session import cores, session_settings
+from wayline.session import cores, is_local, session_settings
 from wayline.sources.tables import MAX_BATCH_BYTES, follow_table
 from wayline.storage.scratch import scratch_folder
 from wayline.storage.warehouse import Warehouse
@@ -50,8 +50,8 @@ class StreamJob(ABC):
         writer = self.writer(*streams).option("checkpointLocation", self.warehouse.checkpoint(self.name))
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         spark = self.warehouse.spark
-        # Stateful shuffles are never resized, so Spark's default of 200 partitions suits hardly any cluster.
-        defaults = _STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(cores(spark))}
+        # Stateful shuffles are never resized. One machine keeps its cores, but a cluster may start small and grow.
+        defaults = _STATE_ON_DISK | ({"spark.sql.shuffle.partitions": str(cores(spark))} if is_local(spark) else {})
         with session_settings(spark, {name: spark.conf.get(name, value) for name, value in defaults.items()}):
             return writer.start()
 
@@ -78,6 +78,12 @@ class StreamJob(ABC):
         """
         return rows.writeStream.outputMode("update").foreachBatch(apply)
 
+    def append_once(self, spec: TableSpec, rows: DataFrame, batch_id: int) -> None:
+        """The rows commit together with the batch's number, so a repeated batch is recognised."""
+        table = self.warehouse.table(spec)
+        if table.progress.get(self.name, -1) < batch_id:
+            table.append(rows, progress={self.name: batch_id})
+
     @contextmanager
     def stored(self, batch: DataFrame) -> Iterator[DataFrame]:
         """A batch's rows, computed once and readable many times by ordinary, adaptively planned queries."""

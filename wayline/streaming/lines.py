@@ -2,28 +2,22 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wayline.model.lines import LINES, RESPONSE_QUARANTINE, RESPONSES, SOURCE_SYSTEM
+from wayline.model.lines import LINE_VALUES, LINES, RESPONSE_QUARANTINE, RESPONSES, SOURCE_SYSTEM
 from wayline.model.spec import BIGINT, BOOLEAN, DOUBLE, TIMESTAMP, Field, TableSpec
 from wayline.operators.upsert import merge_into
 from wayline.plans.lines import extract
 from wayline.sources.landing import DAMAGED_RECORDS, stream_landing
-from wayline.sources.tables import open_warehouse
-from wayline.storage.scratch import save
+from wayline.sources.tables import follow_table, open_warehouse
 from wayline.storage.warehouse import Warehouse
 from wayline.streaming.changelog import Changelog
 from wayline.streaming.job import StreamJob, first_occurrences
 
-LINE_DELIVERIES = TableSpec(
-    name="line_deliveries",
-    description="The response from which each streamed line has its current values.",
-    fields=(LINES["pk_line_id"], *(RESPONSES[name] for name in extract.DELIVERY_ORDER)),
-    key=LINES.key,
-)
-
 RESPONSE_HEALTH = TableSpec(
     name="response_health",
     description="Failures of the line service in one-hour windows that start every quarter of an hour.",
@@ -40,7 +34,10 @@ RESPONSE_HEALTH = TableSpec(
 
 
 class LinesUpsert(StreamJob):
-    """Keeps the lines table current. An older entry that arrives later never replaces a newer one."""
+    """Keeps the lines table current.
+
+    Spark's state holds the latest entry of each line, so an older one that arrives later never replaces it.
+    """
 
     name = "lines_upsert"
     inputs = (RESPONSES,)
@@ -48,31 +45,43 @@ class LinesUpsert(StreamJob):
     def __init__(self, warehouse: Warehouse, source_system: str = SOURCE_SYSTEM):
         super().__init__(warehouse)
         self._source_system = source_system
-        self._deliveries = Changelog(warehouse, LINE_DELIVERIES)
 
     def writer(self, responses: DataFrame) -> DataStreamWriter:
-        return self.each_batch(extract.flatten(responses, with_raw_text=True), self.apply)
-
-    def apply(self, flattened: DataFrame, batch_id: int) -> None:
-        """Quarantine, merge, and last of all note the winners. Repeated from any point, this adds no rows."""
-        with self.stored(flattened) as judged:
-            self._quarantine(extract.refusals(judged))
-            newer = self._deliveries.newer(extract.latest_entries(judged, per_day=False), extract.DELIVERY_ORDER)
-            winners = save(extract.with_provenance(newer.drop("replaced"), self._source_system), "winners")
-        with winners:
-            if winners.count:
-                merge_into(self.warehouse.table(LINES), winners.rows.withColumn("load_timestamp", F.col("fetched_at")))
-                self._deliveries.apply(winners.rows, batch_id)
-
-    def _quarantine(self, refused: DataFrame) -> None:
-        quarantine = self.warehouse.table(RESPONSE_QUARANTINE)
-        known = quarantine.read().select("response_id").distinct()
-        quarantine.append(refused.join(known, "response_id", "left_anti"))
+        accepted = extract.flatten(responses.where(extract.has_good_status())).where(extract.is_accepted())
+        latest = F.max(F.struct(*extract.DELIVERY_ORDER, *LINE_VALUES)).alias("latest")
+        return self.each_batch(accepted.groupBy("pk_line_id").agg(latest).select("pk_line_id", "latest.*"), self.apply)
+
+    def apply(self, winners: DataFrame, batch_id: int) -> None:
+        """Merge the latest entries of the lines that the batch delivered. Repeating this adds no rows."""
+        with self.stored(extract.with_provenance(winners, self._source_system)) as rows:
+            merge_into(self.warehouse.table(LINES), rows.withColumn("load_timestamp", F.col("fetched_at")))
 
     def result(self) -> DataFrame:
         return self.warehouse.table(LINES).read()
 
 
+class Refusals(StreamJob):
+    """Quarantines the responses and entries that `LinesUpsert` passes over."""
+
+    name = "refusals"
+    inputs = (RESPONSES,)
+
+    def writer(self, responses: DataFrame) -> DataStreamWriter:
+        judged = extract.flatten(responses, with_raw_text=True)
+        return self.each_batch(judged.select(RESPONSE_QUARANTINE.columns).dropna(subset="reason"), self.apply)
+
+    def apply(self, refused: DataFrame, batch_id: int) -> None:
+        """Add the responses that are new to the quarantine, of which only the batch's run dates are read."""
+        with self.stored(refused) as rows:
+            if run_dates := [row.ds for row in rows.select("ds").distinct().collect()]:
+                quarantine = self.warehouse.table(RESPONSE_QUARANTINE)
+                known = quarantine.read(run_dates).select("response_id").distinct()
+                quarantine.append(extract.refusals(rows).join(known, "response_id", "left_anti"))
+
+    def result(self) -> DataFrame:
+        return self.warehouse.table(RESPONSE_QUARANTINE).read()
+
+
 class DamagedRecords(StreamJob):
     """Quarantines the lines of landed files that are no response record."""
 
@@ -80,13 +89,7 @@ class DamagedRecords(StreamJob):
     inputs = (DAMAGED_RECORDS,)
 
     def writer(self, damaged: DataFrame) -> DataStreamWriter:
-        return self.each_batch(damaged, self.apply)
-
-    def apply(self, damaged: DataFrame, batch_id: int) -> None:
-        """The rows commit together with the batch's number, so a repeated batch is recognised."""
-        quarantine = self.warehouse.table(DAMAGED_RECORDS)
-        if quarantine.progress.get(self.name, -1) < batch_id:
-            quarantine.append(damaged, progress={self.name: batch_id})
+        return self.each_batch(damaged, partial(self.append_once, DAMAGED_RECORDS))
 
     def result(self) -> DataFrame:
         return self.warehouse.table(DAMAGED_RECORDS).read()
@@ -131,11 +134,14 @@ def stream_lines_upsert(
 ) -> DataFrame:
     """The lines table after all responses, of the landing zone or else of the data folder, have streamed into it."""
     warehouse = open_warehouse(spark, data_dir, warehouse_dir, LINES)
-    if not landing_dir:
-        return LinesUpsert(warehouse, source_system).follow(data_dir)
-    landed = stream_landing(spark, landing_dir)
-    DamagedRecords(warehouse).catch_up(landed.damaged)
-    return LinesUpsert(warehouse, source_system).catch_up(landed.responses)
+    if landing_dir:
+        landed = stream_landing(spark, landing_dir)
+        DamagedRecords(warehouse).catch_up(landed.damaged)
+        responses = landed.responses
+    else:
+        responses = follow_table(spark, data_dir, RESPONSES)
+    Refusals(warehouse).catch_up(responses)
+    return LinesUpsert(warehouse, source_system).catch_up(responses)
 
 
 def stream_response_health(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
