@@ -17,6 +17,7 @@ MAX_LINKS = 2 * LINKS
 
 _BUILD_BEAM = 48
 _IN_LOCKSTEP = 256
+_FRINGE = 1.5
 _NONE = -1
 
 
@@ -47,7 +48,7 @@ class Graph:
         """For each unit query, the nodes found to have at least this cosine.
 
         A beam search leads to the query's surroundings, from where links are
-        followed as long as they stay inside, so the beam does not limit the
+        followed as long as they stay near, so the beam does not limit the
         number of results. A beam as wide as the graph looks at every node.
         """
         queries = queries.astype(np.float32)
@@ -56,7 +57,8 @@ class Graph:
         nodes = np.zeros((len(queries), 1), np.int32)
         for level in reversed(range(len(self.layers))):
             nodes, similarities = self._search(self.layers[level], queries, nodes, 1 if level else beam)
-        return [self._flood(*each, cosine) for each in zip(queries, nodes, similarities >= cosine)]
+        near = similarities >= _fringe(cosine)
+        return [self._flood(query, nodes[row, near[row]], cosine) for row, query in enumerate(queries)]
 
     def _insert(self, newcomers: np.ndarray) -> None:
         queries, nodes = self.units[newcomers], np.zeros((len(newcomers), 1), np.int32)
@@ -135,15 +137,24 @@ class Graph:
         pairs = np.unique(np.concatenate([sources * size + targets, targets * size + sources]))
         return pairs % size, offsets_of(np.bincount(pairs // size, minlength=size))
 
-    def _flood(self, query: np.ndarray, beam_nodes: np.ndarray, inside: np.ndarray, cosine: float) -> np.ndarray:
-        found = [beam_nodes[inside]]
-        if len(found[0]):
-            neighbours, offsets = self._both_ways
-            seen = np.zeros(len(self.units), bool)
-            seen[found[0]] = True
-            while len(frontier := found[-1]):
-                met = neighbours[ranges(offsets[frontier], offsets[frontier + 1] - offsets[frontier])]
-                met = np.unique(met[~seen[met]])
-                seen[met] = True
-                found.append(met[self.units[met] @ query >= cosine])
+    def _flood(self, query: np.ndarray, starts: np.ndarray, cosine: float) -> np.ndarray:
+        if not len(starts):
+            return starts
+        neighbours, offsets = self._both_ways
+        met, found, reached = starts, [], np.zeros(len(self.units), np.int32)
+        reached[met] = 1
+        while len(met):
+            similarities = self.units[met] @ query
+            found.append(met[similarities >= cosine])
+            frontier = met[similarities >= _fringe(cosine)]
+            met = neighbours[ranges(offsets[frontier], offsets[frontier + 1] - offsets[frontier])]
+            met = met[reached[met] == 0]
+            # Of the ways to one node, only that whose ticket is written last goes on.
+            reached[met] = tickets = np.arange(1, len(met) + 1)
+            met = met[reached[met] == tickets]
         return np.concatenate(found)
+
+
+def _fringe(cosine: float) -> float:
+    """Where the limit cuts through a dense group, the nodes inside may be linked only through some just outside."""
+    return 1 - _FRINGE * (1 - cosine)
