@@ -10,7 +10,7 @@ import json
 import random
 from datetime import date, datetime, timedelta
 
-from tests.support import booking, entry, line, point, response, step, trip, user
+from tests.support import booking, entry, line, point, repair, response, step, trip, user
 from wayline.model import rides
 
 USERS, TRIPS, STEPS, BOOKINGS, FEED_ROWS = 900, 1200, 1500, 1800, 1200
@@ -108,7 +108,15 @@ class _Dice(random.Random):
         ]
 
     def member(self) -> str:
-        fields = entry(
+        fields = self.fields()
+        return f"{json.dumps(self.line_id())}: {json.dumps(self.rarely([None, '{}', [], 5, {}], fields))}"
+
+    def repair(self, repair_id: int) -> dict:
+        corrected = self.rarely(BAD_BODIES, json.dumps(self.fields()))
+        return repair(repair_id, self.skewed(400), self.line_id(), corrected)
+
+    def fields(self) -> dict:
+        return entry(
             self.choice(["Ring", "ring", None, 12, '{"quoted": 1}', {"nested": [1, None]}, "two\nlines ☃"]),
             TransportType=self.choice(["BUS", "TRAM", "bus", "BUS ", None, 3, True]),
             DataOwnerCode=self.rarely([None, "", "OTHER"], "OWN"),
@@ -116,7 +124,6 @@ class _Dice(random.Random):
             LineDirection=self.rarely([None, "2", -1, 1.0, "x", " 1", 2**63], 1),
             **self.rarely([{"linename": "lower"}, {"Extra": [{}]}], {}),
         )
-        return f"{json.dumps(self.line_id())}: {json.dumps(self.rarely([None, '{}', [], 5, {}], fields))}"
 
     def response(self, response_id: int) -> dict:
         day = self.choice([20, 21, 23, 24, 25])
@@ -166,4 +173,5 @@ def messy_tables(seed: int = 7) -> dict[str, list[dict]]:
         "user_feed": dice.feed([dice.user(dice.skewed(USERS)) for _ in range(FEED_ROWS)]),
         "trip_feed": dice.feed([dice.trip(dice.skewed(TRIPS)) for _ in range(FEED_ROWS)]),
         "booking_feed": dice.feed([dice.booking(number, steps) for number in new_bookings]),
+        "line_repairs": [dice.repair(number) for number in range(FEED_ROWS)],
     }

@@ -6,7 +6,9 @@ import json
 import math
 import re
 import sys
-from collections.abc import Iterable, Mapping
+import uuid
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
 
@@ -106,6 +108,23 @@ def tuples(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan_of(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def spark_jobs(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that holds, after the `with` block, the ids of the Spark jobs that the block started."""
+    context, group, started = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield started
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    started += context.statusTracker().getJobIdsForGroup(group)
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows, in any row order. Floats may differ in their last digits.
 
@@ -154,6 +173,11 @@ def response(response_id: int, body: Mapping | str | None, day: int = 20, **valu
     } | values
 
 
+def repair(repair_id: int, response_id: int, line_id: str, corrected: Mapping | str | None) -> dict:
+    corrected_json = json.dumps(corrected) if isinstance(corrected, Mapping) else corrected
+    return {"repair_id": repair_id, "response_id": response_id, "pk_line_id": line_id, "corrected_json": corrected_json}
+
+
 def line(line_id: str, **values: object) -> dict:
     """A row for the lines table or, given a `ds`, for staging."""
     return {

@@ -7,11 +7,14 @@ import sys
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 import wayline
-from tests.support import at, line, response, trip, tuples
+from tests.support import at, entry, frame, line, response, trip, tuples
 from wayline.cli import find_jobs, main
 from wayline.functions.dates import utc_now
+from wayline.model.lines import RESPONSES
+from wayline.sources.landing import land, to_records
 
 
 def run(tmp_path, *arguments: str):
@@ -25,9 +28,9 @@ def test_help_lists_every_job_without_starting_spark():
     assert find_jobs().keys() <= set(shown.stdout.split())
 
 
-def test_a_report_can_be_asked_as_of_today(spark, tables, tmp_path):
+def test_a_report_is_as_of_today_by_default(spark, tables, tmp_path):
     data_dir = tables.put(trips=[trip(1), trip(2, created_at_date=at(str(utc_now().date())))])
-    assert tuples(run(tmp_path, "trips_rolling_month", data_dir, "--as-of", "today")) == [(1, 1)]
+    assert tuples(run(tmp_path, "trips_rolling_month", data_dir)) == [(1, 1)]
 
 
 def test_an_option_can_take_several_values(spark, tables, tmp_path):
@@ -41,6 +44,20 @@ def test_sql_sees_the_tables_by_name(spark, tables, tmp_path):
     assert tuples(run(tmp_path, "run_sql", tables.put(trips=[trip(1), trip(2)]), "--query", query)) == [(2,)]
 
 
-def test_refused_input_gives_a_failing_exit_status(spark, tables):
-    data_dir = tables.put(line_responses=[response(1, {}, http_status=500)])
-    assert main(["lines_extract_and_load", data_dir, "--strict"]) == 3
+def test_a_load_is_stamped_with_the_current_time_by_default(spark, tables, tmp_path):
+    start = utc_now()
+    loaded = run(tmp_path, "lines_extract_and_load", tables.put(line_responses=[response(1, {"A": entry()})]))
+    assert [start <= stamp <= utc_now() for (stamp,) in tuples(loaded, "load_timestamp")] == [True]
+
+
+def test_a_date_that_cannot_mean_the_present_must_be_given(tables, capsys):
+    with pytest.raises(SystemExit):
+        main(["lines_backfill", tables.dir])
+    assert "required: --first" in capsys.readouterr().err
+
+
+def test_a_landing_zone_without_an_answer_creates_no_warehouse_and_fails(spark, tables, tmp_path):
+    landing, warehouse = str(tmp_path / "landing"), tmp_path / "warehouse"
+    land(to_records(frame(spark, RESPONSES, [response(1, {}, http_status=503)])), landing)
+    assert main(["lines_extract_and_load", tables.dir, "--landing-dir", landing, "--warehouse-dir", str(warehouse)]) == 3
+    assert not warehouse.exists()

@@ -2,22 +2,42 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import astuple
 from datetime import date
 from pathlib import Path
 
 import pytest
 
-from tests.support import UUID_4, at, entry, frame, line, records, response, tuples
+from tests.support import UUID_4, at, entry, frame, line, plan_of, records, repair, response, spark_jobs, tuples
 from wayline.errors import NoUsableResponse, RefusedInput, StepFailed
-from wayline.model.lines import LINES, RESPONSE_QUARANTINE, RESPONSES, RUN_AUDIT, STAGED_LINES, STAGING_QUARANTINE
+from wayline.functions.dates import utc_now
+from wayline.model.lines import (
+    LINES,
+    REPAIR_OUTCOMES,
+    RESPONSE_QUARANTINE,
+    RESPONSES,
+    RUN_AUDIT,
+    STAGED_LINES,
+    STAGING_QUARANTINE,
+    UNLOADABLE_LINES,
+)
 from wayline.plans.lines.extract import lines_extract, lines_quarantine
-from wayline.plans.lines.load import LineLoad, lines_backfill, lines_daily_run
+from wayline.plans.lines.load import (
+    LineLoad,
+    lines_backfill,
+    lines_daily_run,
+    lines_extract_and_load,
+    saved_documents_load,
+)
 from wayline.plans.lines.merge import lines_by_public_number, lines_latest_per_key, lines_merge_upsert
 from wayline.plans.lines.monitoring import lines_source_reconciliation
-from wayline.plans.lines.staging import staging_quality_split
+from wayline.plans.lines.profiles import payload_field_drift, transport_type_audit
+from wayline.plans.lines.replay import lines_quarantine_replay
+from wayline.plans.lines.staging import staged_files_load, staging_quality_split
 from wayline.retries import Retries
 from wayline.sources.landing import DAMAGED_RECORDS, ingest_landing, land, stream_landing, to_records
+from wayline.storage.staging import StagingArea
 from wayline.storage.table import StoredTable
 
 DAY_20, DAY_21, DAY_22 = (date(2022, 12, day) for day in (20, 21, 22))
@@ -43,6 +63,24 @@ def test_entries_are_typed_and_the_last_of_a_name_counts(spark, tables):
     assert len({row["uuid_line"] for row in rows if UUID_4.fullmatch(row["uuid_line"])}) == 2
 
 
+def test_numbers_keep_their_own_digits(spark, tables, warehouse):
+    values = ["12345678901234567890.123", "1e400", "12345678.5", "1.50", "-0", '[1.0,"2.0, ",{"a":-1E-7}]']
+    bodies = [json.dumps({"A": entry("here")}).replace('"here"', value) for value in values]
+    bodies += ['{"A": {"LineDirection": 1.0}}', '{"A": 2.50}', "{1.5: {}}", '{"A": {"LineName": 01.5}}', '{"A": 1.}']
+    data_dir = tables.put(line_responses=[response(number, body) for number, body in enumerate(bodies)])
+    assert tuples(lines_extract(spark, data_dir).where("accepted"), "response_id", "line_name") == [*enumerate(values)]
+    lines_quarantine(spark, data_dir, warehouse.location)
+    refused = [text for _, text in tuples(warehouse.table(RESPONSE_QUARANTINE).read(), "response_id", "raw_text")]
+    assert refused == ['{"LineDirection":1.0}', "2.50", *bodies[-3:]]
+
+
+@pytest.mark.parametrize("job", [lines_extract, transport_type_audit, payload_field_drift])
+def test_the_status_is_filtered_at_the_scan_and_no_shuffle_is_keyed_on_bodies(spark, messy_dir, job):
+    steps = plan_of(job(spark, messy_dir)).splitlines()
+    assert all("EqualNullSafe(http_status,200)" in step for step in steps if "FileScan" in step)
+    assert not any("body" in step for step in steps if "Exchange" in step)
+
+
 def test_a_backfill_equals_the_daily_runs_and_leaves_no_staging(spark, warehouse, tmp_path):
     responses = frame(spark, RESPONSES, RESPONSES_OF_THREE_DAYS)
     stored = frame(spark, LINES, [line("B"), line("Z")] * 2)
@@ -60,7 +98,7 @@ def test_a_backfill_equals_the_daily_runs_and_leaves_no_staging(spark, warehouse
     assert tuples(daily.table(RUN_AUDIT).read()) == list(map(astuple, outcomes))
     ids = dict(tuples(at_once.table(LINES).read(), "uuid_line", "pk_line_id"))
     assert ids.pop("id-Z") == "Z" and sorted(ids.values()) == ["A", "B", "D"] and all(map(UUID_4.fullmatch, ids))
-    assert not list(Path(at_once.location, "_staging").iterdir())
+    assert not list(Path(at_once.location, "_staging").rglob("write=*"))
 
 
 def test_without_a_good_status_nothing_is_written(spark, warehouse):
@@ -95,6 +133,88 @@ def test_a_run_that_fails_at_the_commit_changes_nothing_and_can_be_restarted(spa
     assert warehouse.table(RUN_AUDIT).read().count() == 2
 
 
+def test_a_run_killed_after_its_merge_leaves_neither_staging_nor_wrong_counts(spark, warehouse, monkeypatch):
+    responses, load = frame(spark, RESPONSES, RESPONSES_OF_THREE_DAYS), LineLoad(warehouse, retries=Retries(0))
+    with monkeypatch.context() as killed, pytest.raises(ZeroDivisionError):
+        killed.setattr(Retries, "attempt", lambda _, step, *arguments: step(*arguments))
+        killed.setattr("wayline.plans.lines.load.record_outcomes", lambda *_: 1 / 0)
+        killed.setattr(StagingArea, "__exit__", lambda *_: None)
+        load.run_date(responses, DAY_20)
+    area = warehouse.staging_area(LINES.name)
+    assert [area.run_dates(tag) for tag in area.tags()] == [[DAY_20]] * 3
+
+    load.run_date(responses, DAY_20)
+    assert tuples(warehouse.table(RUN_AUDIT).read(), "inserted", "updated") == [(2, 0)]
+    assert [area.run_dates(tag) for tag in area.tags()] == [[]] * 3 and len(names(warehouse)) == 2
+    assert load.run_date(responses, DAY_20).updated == 2
+
+
+def test_a_daily_run_matches_keys_once_before_it_writes(spark, messy_dir, warehouse):
+    with spark_jobs(spark) as started:
+        lines_daily_run(spark, messy_dir, warehouse.location)
+    assert len(started) < 23
+
+
+def test_saved_documents_are_loaded_as_they_are(spark, tables, warehouse, tmp_path):
+    documents = {
+        "2022-12-20_9.json": json.dumps({"A": entry("ninth"), "B": entry(LineDirection=None)}),
+        "2022-12-20_10.json": json.dumps({"A": entry("tenth")}, indent=2),
+        "2022-12-21_1.json": "{} trailing",
+        "lines.json": json.dumps({"C": entry("undated ☃")}, ensure_ascii=False),
+    }
+    (folder := tmp_path / "documents").mkdir()
+    for name, text in documents.items():
+        (folder / name).write_text(text, encoding="utf-8")
+    data_dir, start = tables.put(transit_lines=[line("A"), line("Z", load_timestamp=None)]), utc_now()
+
+    loaded = saved_documents_load(spark, data_dir, str(folder), warehouse.location)
+    assert tuples(loaded, "line_name", "loaded_now") == [("Stored", False), ("tenth", True), ("undated ☃", True)]
+    assert all(start <= stamp <= utc_now() for (stamp,) in tuples(loaded.where("loaded_now"), "load_timestamp"))
+    again = saved_documents_load(spark, data_dir, str(folder / "2022-12-20_10.json"), warehouse.location)
+    assert tuples(again.where("loaded_now"), "pk_line_id") == [("A",)]
+    refused = [(Path(url).name, why) for url, why in tuples(warehouse.table(RESPONSE_QUARANTINE).read(), "url", "reason")]
+    assert refused == [("2022-12-20_9.json", "missing_direction"), ("2022-12-21_1.json", "bad_body")]
+
+
+def test_every_repair_gets_its_outcome_and_none_replaces_a_later_delivery(spark, tables, warehouse):
+    refused = entry(LineDirection="x")
+    responses = [response(1, dict.fromkeys("ABC", refused) | {"D": entry("fine")}), response(2, "<html>")]
+    responses.append(response(3, {"B": entry("later")}, 21))
+    repairs = {
+        "superseded": (1, "A", entry("first try")),
+        "merged": (1, "A", entry("repaired")),
+        "delivered_later": (1, "B", entry("too late")),
+        "missing_owner": (1, "C", {}),
+        "not_quarantined": (1, "D", entry("needless")),
+        "bad_body": (2, "E", '{}, "F": {}'),
+        "unknown_response": (9, "A", entry()),
+    }
+    data_dir = tables.put(line_responses=responses, line_repairs=[repair(n, *r) for n, r in enumerate(repairs.values())])
+    lines_extract_and_load(spark, data_dir, warehouse.location)
+    for _ in range(2):
+        lines_quarantine_replay(spark, data_dir, warehouse.location)
+        loaded, replayed = at("2022-12-26"), at("2022-12-27")
+        assert names(warehouse) == [("A", "repaired", replayed), ("B", "later", loaded), ("D", "fine", loaded)]
+        assert tuples(warehouse.table(REPAIR_OUTCOMES).read(), "repair_id", "outcome") == [*enumerate(repairs)]
+    assert warehouse.table(RESPONSE_QUARANTINE).read().count() == 4
+
+
+def test_staging_twice_replaces_and_spares_the_quarantine_of_the_quality_split(spark, tables, warehouse):
+    staged = [line("A", ds=DAY_20, line_direction=None), line("B", ds=DAY_20, transport_type="bus")]
+    data_dir = tables.put(line_staging=staged)
+    staging_quality_split(spark, data_dir, warehouse.location)
+    for _ in range(2):
+        assert tuples(staged_files_load(spark, data_dir, warehouse.location), "pk_line_id") == [("B",)]
+    assert [warehouse.table(spec).read().count() for spec in (STAGING_QUARANTINE, UNLOADABLE_LINES)] == [2, 1]
+
+
+def test_a_repair_keeps_what_was_loaded_into_the_warehouse(spark, tables, warehouse):
+    data_dir = tables.put(line_responses=RESPONSES_OF_THREE_DAYS, transit_lines=[line("B"), line("Z")] * 2)
+    loaded = set(tuples(lines_daily_run(spark, data_dir, warehouse.location)))
+    lines_latest_per_key(spark, data_dir, warehouse.location)
+    assert tuples(warehouse.table(LINES).read()) == sorted(loaded) and len(loaded) == 3
+
+
 def test_a_step_is_retried_three_times_unless_its_input_is_refused():
     attempts = []
 
@@ -125,7 +245,9 @@ def test_responses_survive_landing_and_damaged_lines_are_set_aside(spark, wareho
     land(to_records(frame(spark, RESPONSES, rows + rows[:1])), str(landing))
     (landing / "ds=2022-12-20" / "cut.txt").write_text('{broken\n{"response_id": "x"}\n')
 
-    found = records(ingest_landing(warehouse, str(landing)).orderBy("response_id"))
+    ingested = ingest_landing(warehouse, str(landing))
+    assert "from_json" not in plan_of(ingested) and not any(".txt" in file for file in ingested.inputFiles())
+    found = records(ingested.orderBy("response_id"))
     assert found == [row | {"copies": copies} for row, copies in zip(rows, (2, 1, 1))]
     damaged = records(warehouse.table(DAMAGED_RECORDS).read())
     assert [Path(row["file_name"]).name for row in damaged] == ["cut.txt"] * 2

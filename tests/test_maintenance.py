@@ -2,20 +2,36 @@
 
 from __future__ import annotations
 
-from tests.support import booking, frame, tuples
+from datetime import date
+
+from tests.support import booking, frame, line, tuples
+from wayline.model.lines import LINES, STAGED_LINES
 from wayline.model.rides import BOOKINGS
-from wayline.plans.maintenance import recluster_tables, refresh_catalog, superseded_folders
+from wayline.plans.maintenance import drop_staging, recluster_tables, refresh_catalog, superseded_folders
 
 
-def test_reclustering_keeps_the_rows_and_the_catalog_follows_when_refreshed(spark, warehouse):
+def test_reclustering_keeps_the_rows_and_the_catalog_follows(spark, warehouse):
     for number in 3, 2, 1:
         warehouse.table(BOOKINGS).append(frame(spark, BOOKINGS, [booking(number, number, number, number)]))
-        refresh_catalog(spark, warehouse.location, "maintained")
+    assert tuples(refresh_catalog(spark, warehouse.location, "maintained")) == [("`maintained`.bookings", 3)]
     appended = tuples(spark.table("maintained.bookings"))
     assert len(appended) == 3
 
     assert tuples(recluster_tables(spark, warehouse.location, max_appends=2)) == []
     assert tuples(recluster_tables(spark, warehouse.location, max_appends=1)) == [("bookings", 1)]
-    assert tuples(refresh_catalog(spark, warehouse.location, "maintained"), "version") == [(3,)]
     assert tuples(spark.table("maintained.bookings")) == appended
+    assert spark.sql("SELECT DISTINCT input_file_name() FROM maintained.bookings").count() == 1
     assert superseded_folders(spark, warehouse.location).count() == 3
+
+
+def test_staging_is_dropped_by_dataset_and_date_from_storage_alone(spark, warehouse):
+    days = [date(2022, 12, day) for day in (17, 18, 19)]
+    for dataset in LINES.name, "other":
+        warehouse.staging_area(dataset).replace("raw", frame(spark, STAGED_LINES, [line("A", ds=day) for day in days]))
+
+    assert tuples(drop_staging(spark, warehouse.location, days[0], days[1])) == [("raw", day) for day in days[:2]]
+    assert tuples(drop_staging(spark, warehouse.location, days[0], days[1])) == []
+    assert tuples(warehouse.staging_area(LINES.name).read("raw", STAGED_LINES.schema), "ds") == [(days[2],)]
+    assert warehouse.staging_area("other").run_dates("raw") == days
+    listed = [folder.rsplit("/", 1)[1] for _, folder in tuples(superseded_folders(spark, warehouse.location))]
+    assert listed == [f"ds={day}" for day in days[:2]]

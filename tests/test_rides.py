@@ -89,7 +89,8 @@ def test_published_tables_answer_reports_and_sql_like_their_source(spark, messy_
     manifest = tuples(ride_model_publish(spark, messy_dir, warehouse.location, "published"))
     assert tuples(ride_model_publish(spark, messy_dir, warehouse.location, "published")) == manifest
     assert tuples(country_metrics(spark, warehouse.location)) == tuples(country_metrics(spark, messy_dir))
-    assert tuples(spark.table("published.ride_users")) == tuples(spark.read.parquet(f"{messy_dir}/ride_users.parquet"))
+    users = spark.read.parquet(f"{messy_dir}/ride_users.parquet")
+    assert tuples(spark.table("published.ride_users")) == tuples(users.selectExpr("*", "date(created_at_date) AS day"))
 
 
 def test_one_missing_value_stops_the_publication_of_all_tables(spark, tables, warehouse):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,7 +15,7 @@ from wayline.errors import ConcurrentWrite, RefusedInput
 from wayline.functions.dates import utc_now
 from wayline.model.lines import LINES, STAGED_LINES
 from wayline.operators.upsert import merge_into
-from wayline.storage.catalog import register
+from wayline.session import cores
 from wayline.storage.files import Folder
 from wayline.storage.scratch import Iteration
 from wayline.storage.staging import STAGING_TAG
@@ -102,31 +103,38 @@ def test_a_merge_refuses_repeated_and_null_keys(spark, warehouse, lines, keys):
     assert warehouse.table(LINES).version == 0
 
 
-def test_a_busy_day_is_split_into_files_that_each_hold_a_range_of_numbers(spark, warehouse, in_many_tasks):
+def test_a_busy_day_is_split_into_files_that_each_hold_a_range_of_numbers(spark, warehouse):
     rows = [line(f"L{n}", line_public_number=str(n % 90 if n % 3 else 1)) for n in range(3000)]
     table = warehouse.table(LINES)
     table.overwrite(frame(spark, LINES, rows))
     files = Path(table.data_path).glob("*/load_date=2022-12-01/*.parquet")
     numbers = sorted(pq.read_table(file)["line_public_number"].to_pylist() for file in files)
-    assert max(map(len, numbers)) < 750
+    assert max(map(len, numbers)) < 2 * len(rows) / min(cores(spark), 8)
     assert sum(numbers, []) == sorted(row["line_public_number"] for row in rows)
 
 
-def test_the_catalog_shows_the_documentation_and_the_registered_version(spark, lines):
-    view = register(lines)
-    merge_into(lines, frame(spark, LINES, [line("B", load_timestamp=THIRD), line("C", load_timestamp=THIRD)]))
-    assert spark.table(view).count() == 3
-    assert tuples(spark.table(register(lines))) == tuples(lines.read())
+def test_a_named_table_is_documented_current_after_every_write_and_pruned_by_day(spark, warehouse, lines):
+    view = lines.name_in()
+    asked_before = spark.table(view)
+    source = frame(spark, LINES, [line("B", load_timestamp=THIRD), line("C", load_timestamp=THIRD)])
+    merge_into(warehouse.table(LINES), source)
+    assert asked_before.count() == 3
+    assert tuples(spark.table(view), *LINES.columns) == tuples(warehouse.table(LINES).read())
+
+    for file in warehouse.table(LINES).read([FIRST.date(), None]).inputFiles():
+        Path(urlparse(file).path).write_text("made unreadable by the test")
+    assert tuples(spark.table(view).where("load_date = '2022-12-03'"), "pk_line_id") == [("B",), ("C",)]
+
     described = {row["col_name"]: row["comment"] for row in records(spark.sql(f"DESCRIBE {view}"))}
-    assert described == {column.name: column.description for column in LINES.fields}
+    assert described.pop("load_date") and described == {column.name: column.description for column in LINES.fields}
     assert LINES.labels.items() <= set(tuples(spark.sql(f"SHOW TBLPROPERTIES {view}")))
 
 
 def test_staging_is_replaced_and_cleaned_up_per_run_date(spark, warehouse):
     days = [date(2022, 12, 17), date(2022, 12, 18)]
     rows = frame(spark, STAGED_LINES, [line("A", ds=day) for day in days])
-    with warehouse.staging_area("lines") as area, warehouse.staging_area("lines") as other_run:
-        other_run.replace("raw", rows)
+    with warehouse.staging_area("lines") as area, warehouse.staging_area("trips") as other_dataset:
+        other_dataset.replace("raw", rows)
         for tag in "raw", "archive", STAGING_TAG:
             area.replace(tag, rows)
         area.replace(STAGING_TAG, rows, days[:1])
@@ -135,10 +143,22 @@ def test_staging_is_replaced_and_cleaned_up_per_run_date(spark, warehouse):
         assert area.clean_up(days[1], ["raw", "missing"]) == [STAGING_TAG, "raw"]
         assert area.clean_up(days[1], ["raw", "missing"]) == []
         assert area.run_dates("raw") == area.run_dates(STAGING_TAG) == days[:1]
-        assert area.run_dates("archive") == other_run.run_dates("raw") == days
+        assert area.run_dates("archive") == other_dataset.run_dates("raw") == days
     assert not list(Path(warehouse.location).rglob("*.parquet"))
 
 
+def test_another_runs_staging_is_replaced_but_never_deleted(spark, warehouse):
+    day = date(2022, 12, 17)
+    warehouse.staging_area("lines").replace("raw", frame(spark, STAGED_LINES, [line("left over", ds=day)]))
+    left_over = set(Path(warehouse.location).rglob("*.parquet"))
+    with warehouse.staging_area("lines") as area:
+        area.replace("raw", frame(spark, STAGED_LINES, [line("new", ds=day)]))
+        assert tuples(warehouse.staging_area("lines").read("raw", STAGED_LINES.schema), "pk_line_id") == [("new",)]
+    assert area.read("raw", STAGED_LINES.schema).isEmpty()
+    assert set(Path(warehouse.location).rglob("*.parquet")) == left_over
+    assert set(map(Path, area.superseded_folders())) == {file.parent for file in left_over}
+
+
 @pytest.mark.parametrize("name", ["..", "", "a/b"])
 def test_removal_cannot_leave_the_folder_that_the_run_made(spark, tmp_path, name):
     with pytest.raises(ValueError):

@@ -2,6 +2,9 @@
 
 Every public function of `wayline.plans` and `wayline.streaming` that takes
 `(spark, data_dir)` is a job, and its other parameters are the job's options.
+
+A function's default dates describe the 2022 reporting year. A command never
+falls back on those: it means the present, or it has to be given the date.
 """
 
 from __future__ import annotations
@@ -27,6 +30,15 @@ log = logging.getLogger("wayline")
 
 Job = Callable[..., DataFrame]
 
+_PRESENT = {
+    "as_of": "today",
+    "cutoff": "yesterday",
+    "last": "today",
+    "replay_time": "now",
+    "run_date": "today",
+    "run_time": "now",
+}
+
 
 def jobs_of(module: ModuleType) -> dict[str, Job]:
     jobs = {}
@@ -61,16 +73,23 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
         flag, hint = "--" + parameter.name.replace("_", "-"), hints[parameter.name]
         kind = (typing.get_args(hint) or [hint])[0]
+        default = parameter.default
+        if isinstance(default, date):
+            default = _PRESENT.get(parameter.name, parameter.empty)
         if kind is bool:
-            command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
+            command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
         else:
             command.add_argument(
                 flag,
                 type={date: day, datetime: moment}.get(kind, kind),
                 nargs="+" if typing.get_origin(hint) is Sequence else None,
-                default=parameter.default,
-                help=None if parameter.default is None else "default: %(default)s",
+                required=default is parameter.empty,
+                default=default,
+                help=None if default in (None, parameter.empty) else "default: %(default)s",
             )
+    if "require_answer" in hints:
+        # A scheduler learns from the exit status alone that there was nothing to load.
+        command.set_defaults(require_answer=True)
 
 
 def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:

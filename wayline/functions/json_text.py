@@ -20,6 +20,12 @@ _CHARACTERS = r'(?:[^"\\]++|\\.)*+'
 # Any string. Its characters are captured only if it is a name, that is, if a colon follows.
 _STRING = rf'"(?:({_CHARACTERS})"(?=\s*:)|{_CHARACTERS}")'
 
+# A number that Spark's parser would not give back digit for digit, where JSON allows a value.
+_INEXACT = r"(?:-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][-+]?\d++)?|-0)(?=\s*[,}\]])"
+_INEXACT_VALUE = rf"(?<=[:,\[\s]){_INEXACT}"
+# Noncharacters, which Unicode sets aside for uses such as this.
+_DIGITS_MARK = "\ufdd0digits\ufdd1"
+
 
 def _sealed(text: Column, element_type: str, seal_json: Column, is_seal: Callable[[Column], Column]) -> Column:
     """Parse `text`, giving null unless it is exactly one well-formed object of the type.
@@ -101,6 +107,18 @@ def _last_of_each_name(members: Column) -> Column:
     return F.when(F.size(F.array_distinct(members["name"])) == F.size(members), members).otherwise(last)
 
 
+def shield_numbers(text: Column) -> Column:
+    """JSON in which decimals are marked strings, so that parsing does not pass them through a double."""
+    before = rf'(?:"{_CHARACTERS}"|[^"\d-]++|(?!{_INEXACT_VALUE})[\d-]++)*+'
+    return F.regexp_replace(text, rf"\G({before})({_INEXACT_VALUE})", f'$1"{_DIGITS_MARK}$2{_DIGITS_MARK}"')
+
+
+def unshield_numbers(text: Column) -> Column:
+    """A value that was read as text from the result of `shield_numbers`, with its numbers as they were written."""
+    restored = F.regexp_replace(text, f'"?{_DIGITS_MARK}([-+.eE0-9]+){_DIGITS_MARK}"?', "$1")
+    return F.when(text.contains(_DIGITS_MARK), restored).otherwise(text)
+
+
 def blank_strings(text: Column) -> Column:
     """Well-formed JSON with its names kept and every string value emptied, so that a value's text tells its type."""
     return F.regexp_replace(text, _STRING, '"$1"')

@@ -1,7 +1,7 @@
 """Table declarations: columns, constraints, documentation and layout."""
 
-from wayline.model.lines import LINES, RESPONSES, STAGED_LINES
+from wayline.model.lines import LINES, REPAIRS, RESPONSES, STAGED_LINES
 from wayline.model.rides import BOOKING_FEED, RIDE_MODEL, TRIP_FEED, USER_FEED
 
 # The tables that jobs look for in a data folder.
-INPUT_TABLES = (RESPONSES, STAGED_LINES, LINES, *RIDE_MODEL.values(), USER_FEED, TRIP_FEED, BOOKING_FEED)
+INPUT_TABLES = (RESPONSES, STAGED_LINES, LINES, REPAIRS, *RIDE_MODEL.values(), USER_FEED, TRIP_FEED, BOOKING_FEED)

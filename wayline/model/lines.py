@@ -89,6 +89,12 @@ STAGING_QUARANTINE = replace(
     ),
 )
 
+UNLOADABLE_LINES = replace(
+    STAGING_QUARANTINE,
+    name="line_files_quarantine",
+    description="Lines in dated files that the staging table's schema refused.",
+)
+
 RESPONSE_QUARANTINE = TableSpec(
     name="line_quarantine",
     description="Responses and line entries that the load refused, kept for repair and replay.",
@@ -104,6 +110,29 @@ RESPONSE_QUARANTINE = TableSpec(
     partitioning=BY_RUN_DATE,
 )
 
+REPAIRS = TableSpec(
+    name="line_repairs",
+    description="Entries corrected by hand after the load refused them. They are unchecked.",
+    fields=(
+        Field("repair_id", BIGINT, "Id of the repair; later ones have greater ids.", required=True),
+        RESPONSES["response_id"],
+        LINES["pk_line_id"],
+        Field("corrected_json", STRING, "The entry's whole value anew, as the service should have sent it."),
+    ),
+    key=("repair_id",),
+)
+
+REPAIR_OUTCOMES = TableSpec(
+    name="line_repair_outcomes",
+    description="What became of each repair when it was last replayed.",
+    fields=(
+        *REPAIRS.fields[:3],
+        Field("outcome", STRING, "'merged', or the first reason why it was not.", required=True),
+        Field("replayed_at", TIMESTAMP, "Time of that replay (UTC).", required=True),
+    ),
+    key=REPAIRS.key,
+)
+
 RUN_AUDIT = TableSpec(
     name="line_runs",
     description="What each daily run did.",

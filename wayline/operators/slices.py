@@ -47,6 +47,12 @@ class SlicedWindow:
         offset = self._with_carry(rows, F.sum(value), sum_before(F.col("_summary"), self._across()))
         return offset.withColumn(name, F.col("_carry") + sum_before(value, self._within())).drop("_carry")
 
+    def with_running_max(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+        """The greatest `value` among the key's rows up to this one."""
+        earlier_slices = self._across().rowsBetween(Window.unboundedPreceding, -1)
+        carried = self._with_carry(rows, F.max(value), F.max("_summary").over(earlier_slices))
+        return carried.withColumn(name, F.greatest("_carry", F.max(value).over(self._within()))).drop("_carry")
+
     def _with_carry(self, rows: DataFrame, summary: Column, carry: Column) -> DataFrame:
         summaries = rows.groupBy(self.key, SLICE).agg(summary.alias("_summary"))
         return rows.join(summaries.select(self.key, SLICE, carry.alias("_carry")), [self.key, SLICE])

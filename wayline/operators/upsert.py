@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -15,7 +15,7 @@ from wayline.operators.constraints import conform
 from wayline.operators.ranking import latest_per_key
 from wayline.operators.skew import lookup
 from wayline.storage.scratch import save
-from wayline.storage.table import StoredTable
+from wayline.storage.table import Day, Progress, StoredTable
 
 
 def upsert(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -37,16 +37,6 @@ def upsert(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFram
     return existing.unionByName(inserted.select(existing.columns)).select(target.columns)
 
 
-def newer_than_stored(source: DataFrame, stored: DataFrame, key: Sequence[str], version: str) -> DataFrame:
-    """The source rows whose key is new, or whose `version` is strictly greater than the stored one.
-
-    Both sides hold each key at most once.
-    """
-    versions = stored.select(*key, F.col(version).alias("_stored"))
-    is_newer = F.col("_stored").isNull() | (F.col(version) > F.col("_stored"))
-    return source.join(versions, list(key), "left").where(is_newer).select(source.columns)
-
-
 @dataclass(frozen=True)
 class MergeResult:
     """How many rows were merged, and how many stored rows they replaced in each day partition."""
@@ -81,21 +71,20 @@ def merge_into(table: StoredTable, source: DataFrame) -> MergeResult:
     if ambiguous := sum(row.ambiguous for row in days):
         raise RefusedInput(f"{ambiguous} keys are null or repeated in the rows to merge into {spec.name}")
 
-    source = conform(source, spec)
-    if not table.exists:
-        table.overwrite(upsert(table.read(), source, key))
-    elif touched := {row.day for row in days}:
-        table.replace_days(upsert(table.read(touched), source, key), touched)
+    rewrite_days(table, source, {row.day for row in days})
     return MergeResult(
         source_rows=sum(row.rows for row in days if row.arrives),
         replaced_by_day={row.day: row.rows for row in days if not row.arrives},
     )
 
 
-def merge_latest_into(table: StoredTable, versions: DataFrame, newest_by: Sequence[str]) -> MergeResult:
-    """Merge only the newest of each key's `versions`. That equals merging them in turn, but rewrites the table once."""
-    with save(latest_per_key(versions, table.spec.key, newest_by), "latest") as latest:
-        return merge_into(table, latest.rows)
+def rewrite_days(table: StoredTable, source: DataFrame, days: Collection[Day], progress: Progress = None) -> None:
+    """The write of a merge, for a caller that knows its keys to be unique and which `days` gain or lose rows."""
+    source = conform(source, table.spec)
+    if not table.exists:
+        table.overwrite(upsert(table.read(), source, table.spec.key), progress)
+    elif days:
+        table.replace_days(upsert(table.read(days), source, table.spec.key), days, progress)
 
 
 def _with_fixed_default(rows: DataFrame, column: Field) -> DataFrame:

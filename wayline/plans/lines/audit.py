@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import astuple, dataclass
+import uuid
+from dataclasses import astuple, dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayline.model.lines import RUN_AUDIT
+from wayline.model.lines import LINES, RUN_AUDIT
 from wayline.plans.lines.extract import is_entry
 from wayline.sources.tables import local_rows
+from wayline.storage.table import Day, Progress, StoredTable
 from wayline.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -19,6 +21,8 @@ log = logging.getLogger(__name__)
 # A date is loaded only if one of its responses has status 200 and a well-formed body.
 LOADED, SKIPPED = "loaded", "skipped"
 
+_LAST_MERGE = "daily_runs"
+
 
 @dataclass(frozen=True)
 class RunOutcome:
@@ -35,35 +39,67 @@ class RunOutcome:
     total_rows: int
 
 
-def run_outcomes(judged: DataFrame, staged: DataFrame, before: DataFrame, run_dates: list[date]) -> list[RunOutcome]:
-    """The counts of merging each date's `staged` lines in turn into a table that held `before`.
+@dataclass(frozen=True)
+class RunPlan:
+    """What a merge is going to do: the outcome of each run date, and the load days that gain or lose rows."""
 
-    `judged` is what `flatten` made of these dates' responses. One row per date reaches the Spark driver.
-    """
-    figures = _delivery_counts(judged).join(_merge_counts(staged, before), "ds", "full").fillna(0)
-    counts = {row.ds: row for row in figures.collect()}
+    outcomes: dict[date, RunOutcome]
+    days: set[Day]
+    id: str = field(default_factory=lambda: uuid.uuid4().hex)
+
+    def note(self) -> Progress:
+        """The outcomes, to be committed with the merge. After it they could not be counted again."""
+        outcomes = [(str(run_date), *astuple(outcome)[1:]) for run_date, outcome in self.outcomes.items()]
+        return {_LAST_MERGE: {"id": self.id, "outcomes": outcomes}}
+
+
+def plan_runs(
+    warehouse: Warehouse, lines: StoredTable, judged: DataFrame, staged: DataFrame, run_dates: list[date]
+) -> RunPlan:
+    """The plan of merging each date's `staged` lines in turn into `lines`, from one match of their keys.
 
-    outcomes, total_rows = [], counts[None].updated if None in counts else 0
+    `judged` is what `flatten` made of these dates' responses. If the last run stopped
+    between its merge and its audit, its counts are carried over, and they stand where
+    this run only repeats it.
+    """
+    figures = _delivery_counts(judged).unionByName(_merge_counts(staged, lines), allowMissingColumns=True).collect()
+    delivered = {row.ds: row for row in figures if row.usable}
+    merged = {row.ds: (row.staged, row.inserted, row.updated) for row in figures if row.staged}
+    outcomes, total_rows = _unrecorded(warehouse, lines), sum(row.stored or 0 for row in figures)
     for run_date in run_dates:
-        row = counts.get(run_date)
-        if row and row.usable:
-            retained, total_rows = total_rows - row.updated, total_rows + row.inserted
-            changes = (row.extracted, row.rejected, row.staged, row.inserted, row.updated, retained)
-            outcomes.append(RunOutcome(run_date, LOADED, *changes, total_rows))
-        else:
-            outcomes.append(RunOutcome(run_date, SKIPPED, 0, 0, 0, 0, 0, total_rows, total_rows))
-    return outcomes
+        outcome = RunOutcome(run_date, SKIPPED, 0, 0, 0, 0, 0, total_rows, total_rows)
+        if row := delivered.get(run_date):
+            _, inserted, updated = changes = merged.get(run_date, (0, 0, 0))
+            retained, total_rows = total_rows - updated, total_rows + inserted
+            outcome = RunOutcome(run_date, LOADED, row.extracted, row.rejected, *changes, retained, total_rows)
+        if not _repeats(outcome, outcomes.get(run_date)):
+            outcomes[run_date] = outcome
+    return RunPlan(outcomes, {row.day for row in figures if row.touched})
 
 
-def record_outcomes(warehouse: Warehouse, outcomes: list[RunOutcome]) -> None:
+def record_outcomes(warehouse: Warehouse, plan: RunPlan) -> None:
     """Store each date's outcome, replacing the record of an earlier run of that date."""
     runs = warehouse.table(RUN_AUDIT)
-    others = runs.read().where(~F.col("ds").isin([outcome.ds for outcome in outcomes]))
-    runs.overwrite(others.union(local_rows(warehouse.spark, map(astuple, outcomes), RUN_AUDIT.schema)))
-    for outcome in outcomes:
+    others = runs.read().where(~F.col("ds").isin(list(plan.outcomes)))
+    new = local_rows(warehouse.spark, map(astuple, plan.outcomes.values()), RUN_AUDIT.schema)
+    runs.overwrite(others.union(new), progress={_LAST_MERGE: warehouse.table(LINES).progress.get(_LAST_MERGE)})
+    for outcome in plan.outcomes.values():
         log.info("%s", outcome)
 
 
+def _unrecorded(warehouse: Warehouse, lines: StoredTable) -> dict[date, RunOutcome]:
+    note = lines.progress.get(_LAST_MERGE)
+    if not note or note == warehouse.table(RUN_AUDIT).progress.get(_LAST_MERGE):
+        return {}
+    outcomes = (RunOutcome(date.fromisoformat(run_date), *counts) for run_date, *counts in note["outcomes"])
+    return {outcome.ds: outcome for outcome in outcomes}
+
+
+def _repeats(outcome: RunOutcome, earlier: RunOutcome | None) -> bool:
+    same_input = earlier and (earlier.extracted, earlier.staged) == (outcome.extracted, outcome.staged)
+    return bool(same_input) and outcome.status == earlier.status and not outcome.inserted
+
+
 def _delivery_counts(judged: DataFrame) -> DataFrame:
     """Per run date. A response that landed several times gave all its rows as often, and is counted once."""
     refused = F.col("reason").isNotNull()
@@ -80,18 +116,31 @@ def _delivery_counts(judged: DataFrame) -> DataFrame:
     )
 
 
-def _merge_counts(staged: DataFrame, before: DataFrame) -> DataFrame:
-    """Per run date. The stored rows count as a delivery without a date, so its `updated` is their number."""
-    sightings = staged.select("pk_line_id", "ds").unionByName(before.select("pk_line_id"), allowMissingColumns=True)
-    per_line = sightings.groupBy("pk_line_id").agg(
-        F.count_if(F.col("ds").isNull()).alias("stored_rows"),
-        F.min("ds").alias("first_staged"),
-        F.collect_set(F.struct("ds")).alias("days"),
+def _merge_counts(staged: DataFrame, lines: StoredTable) -> DataFrame:
+    """A row per run date, and one without `ds` per stored load `day`. The `stored` counts add up to the table's size."""
+    arriving = staged.select("pk_line_id", lines.day().alias("day"), "ds")
+    present = lines.read().select("pk_line_id", lines.day().alias("day"))
+    ds, is_stored = F.col("ds"), F.isnull("ds")
+    per_line = (
+        arriving.unionByName(present, allowMissingColumns=True)
+        .groupBy("pk_line_id")
+        .agg(
+            F.count_if(is_stored).alias("stored_rows"),
+            F.min(ds).alias("first_staged"),
+            F.collect_set(F.struct(ds, "day")).alias("sightings"),
+        )
     )
     # A new line is inserted on the first date that stages it. From then on it is one row to update.
-    matched = F.greatest("stored_rows", (F.col("ds") > F.col("first_staged")).cast("bigint"))
+    matched = F.when(~is_stored, F.greatest("stored_rows", (ds > F.col("first_staged")).cast("bigint")))
     return (
-        per_line.select("stored_rows", "first_staged", F.inline("days"))
-        .groupBy("ds")
-        .agg(F.count("*").alias("staged"), F.count_if(matched == 0).alias("inserted"), F.sum(matched).alias("updated"))
+        per_line.select("stored_rows", "first_staged", F.posexplode("sightings").alias("nth", "sighting"))
+        .select("*", "sighting.*")
+        .groupBy("ds", "day")
+        .agg(
+            F.count(matched).alias("staged"),
+            F.count_if(matched == 0).alias("inserted"),
+            F.sum(matched).alias("updated"),
+            F.sum(F.when(F.col("nth") == 0, F.col("stored_rows"))).alias("stored"),
+            F.bool_or(F.isnotnull("first_staged")).alias("touched"),
+        )
     )

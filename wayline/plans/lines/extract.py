@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayline.functions.expressions import first_that_applies
-from wayline.functions.json_text import is_object, object_members, whole_number
+from wayline.functions.expressions import first_that_applies, let
+from wayline.functions.json_text import is_object, object_members, shield_numbers, unshield_numbers, whole_number
 from wayline.model.lines import (
     LINE_VALUES,
     PAYLOAD_FIELDS,
@@ -20,6 +20,7 @@ from wayline.model.lines import (
     SOURCE_SYSTEM,
     TRANSPORT_TYPES,
 )
+from wayline.operators.copies import without_copies
 from wayline.operators.ranking import latest_per_key
 from wayline.session import spread
 from wayline.sources.tables import read_table
@@ -49,9 +50,9 @@ def is_accepted() -> Column:
     return is_entry() & F.col("reason").isNull()
 
 
-def each_once(responses: DataFrame) -> DataFrame:
-    """Drop the copies of responses that were landed several times."""
-    return responses.distinct()
+def answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The responses with status 200, once however often they were landed."""
+    return spread(without_copies(read_table(spark, data_dir, RESPONSES).where(has_good_status()), "response_id"))
 
 
 def _refusal(fields: Column) -> Column:
@@ -62,7 +63,7 @@ def _refusal(fields: Column) -> Column:
             "missing_owner": fields["DataOwnerCode"].isNull(),
             "missing_planning_number": fields["LinePlanningNumber"].isNull(),
             "missing_direction": fields["LineDirection"].isNull(),
-            "bad_direction": whole_number(fields["LineDirection"]).isNull(),
+            "bad_direction": whole_number(unshield_numbers(fields["LineDirection"])).isNull(),
         }
     )
 
@@ -75,18 +76,20 @@ def flatten(responses: DataFrame, *, with_raw_text: bool = False) -> DataFrame:
     response. Whatever is refused has a `reason` and, if asked for, its `raw_text`.
     """
     body, fields, reason = F.col("body"), F.col("member.value"), F.col("reason")
-    members = F.when(has_good_status(), object_members(body, _PAYLOAD_TYPE, _is_refused if with_raw_text else None))
+    keep_text = _is_refused if with_raw_text else None
+    parsed = let(shield_numbers(body), lambda shielded: object_members(shielded, _PAYLOAD_TYPE, keep_text))
+    members = F.when(has_good_status(), parsed)
     # An unusable response stands in as one member without a name, whose text is the body.
     unusable = F.expr("array(named_struct('name', NULL, 'value', NULL, 'text', body))")
     exploded = responses.select("*", F.posexplode_outer(F.coalesce(members, unusable)).alias("position", "member"))
 
-    values = {column: fields[name] for name, column in PAYLOAD_FIELDS.items()}
+    values = {column: unshield_numbers(fields[name]) for name, column in PAYLOAD_FIELDS.items()}
     raw_type = values["transport_type"]
     values["transport_type"] = F.when(raw_type.isin(*TRANSPORT_TYPES), raw_type)
     values["line_direction"] = whole_number(values["line_direction"])
     verdict = F.when(~has_good_status(), "bad_status").when(F.col("member.name").isNull(), "bad_body")
     judged = exploded.withColumn("reason", F.when(F.col("member").isNotNull(), verdict.otherwise(_refusal(fields))))
-    raw_text = [F.when(reason.isNotNull(), F.col("member.text")).alias("raw_text")] if with_raw_text else []
+    raw_text = F.when(reason.isNotNull(), unshield_numbers(F.col("member.text"))).alias("raw_text")
     return judged.select(
         "response_id",
         "ds",
@@ -97,7 +100,7 @@ def flatten(responses: DataFrame, *, with_raw_text: bool = False) -> DataFrame:
         *(value.alias(column) for column, value in values.items()),
         raw_type.alias("raw_type"),
         reason,
-        *raw_text,
+        *([raw_text] if with_raw_text else []),
     )
 
 
@@ -123,7 +126,7 @@ def with_provenance(entries: DataFrame, source_system: str = SOURCE_SYSTEM) -> D
 
 def lines_extract(spark: SparkSession, data_dir: str, source_system: str = SOURCE_SYSTEM) -> DataFrame:
     """Every line entry of every usable response, typed, with its provenance and whether it is accepted."""
-    entries = flatten(each_once(read_table(spark, data_dir, RESPONSES))).where(is_entry())
+    entries = flatten(answers(spark, data_dir)).where(is_entry())
     return with_provenance(entries, source_system).select(
         "response_id",
         "ds",

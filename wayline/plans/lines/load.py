@@ -1,8 +1,8 @@
 """The load: extract, write dated files, load staging, merge, drop staging, purge the files.
 
 The destination changes in one commit at the end of the merge, and everything
-before that lives in the run's own staging area. So a run can stop anywhere and
-be started again with nothing but the same arguments.
+before that is staged under its run date and replaced by the next attempt. So a
+run can stop anywhere and be started again with nothing but the same arguments.
 """
 
 from __future__ import annotations
@@ -15,17 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayline.errors import NoUsableResponse
-from wayline.functions.dates import days_from, utc_now
+from wayline.functions.dates import days_from, instant, utc_now
 from wayline.model.lines import LINES, RESPONSE_QUARANTINE, RUN_AUDIT, SOURCE_SYSTEM, STAGED_LINES, STAGING_TABLE
+from wayline.operators.upsert import merge_into, rewrite_days
 from wayline.plans.lines import extract
-from wayline.plans.lines.audit import LOADED, RunOutcome, record_outcomes, run_outcomes
-from wayline.plans.lines.merge import merge_run_dates
+from wayline.plans.lines.audit import LOADED, RunOutcome, RunPlan, plan_runs, record_outcomes
+from wayline.plans.lines.merge import last_staged
 from wayline.plans.lines.staging import TRANSFORMED_TAG, load_staging_table
 from wayline.retries import Retries
 from wayline.session import spread
-from wayline.sources.landing import read_responses
+from wayline.sources.documents import read_documents
+from wayline.sources.landing import Landed, delivery
 from wayline.sources.tables import open_warehouse
-from wayline.storage.catalog import register
 from wayline.storage.staging import STAGING_TAG, StagingArea
 from wayline.storage.warehouse import Warehouse
 
@@ -60,14 +61,11 @@ class LineLoad:
         run_dates, attempt = [run_time.date()], self.retries.attempt
         if responses.where(extract.has_good_status()).isEmpty():
             raise NoUsableResponse("no response has status 200")
-        with self.warehouse.staging_area(LINES.name) as area:
-            judged = attempt(self.extract, area, responses)
-            attempt(self.quarantine, judged, area.run_dates(RAW_TAG))
+        with self.warehouse.staging_area(f"{LINES.name}_one_off") as area:
+            judged, delivery_dates = attempt(self.extract, area, responses)
+            attempt(self.add_to_quarantine, judged, delivery_dates)
             winners = extract.latest_entries(judged, per_day=False).withColumn("ds", F.lit(run_time.date()))
-            staged = attempt(self.stage, area, winners, run_dates, run_time)
-            loaded = attempt(self.merge, staged, run_dates)
-            attempt(self.clean_up, area, run_dates)
-        return loaded
+            return attempt(self.merge_once, attempt(self.stage, area, winners, run_dates, run_time))
 
     def run_date(self, responses: DataFrame, run_date: date) -> RunOutcome:
         """The scheduled run: load one date's responses, timed at the midnight that starts it."""
@@ -83,50 +81,65 @@ class LineLoad:
         """
         run_dates, attempt = days_from(first, last), self.retries.attempt
         with self.warehouse.staging_area(LINES.name) as area:
-            judged = attempt(self.extract, area, responses.where(F.col("ds").between(first, last)))
+            judged, _ = attempt(self.extract, area, responses.where(F.col("ds").between(first, last)))
             attempt(self.quarantine, judged, run_dates)
             staged = attempt(self.stage, area, extract.latest_entries(judged, per_day=True), run_dates)
-            outcomes = attempt(run_outcomes, judged, staged, self.warehouse.table(LINES).read(), run_dates)
-            if any(outcome.status == LOADED for outcome in outcomes):
-                attempt(self.merge, staged, run_dates)
-            attempt(record_outcomes, self.warehouse, outcomes)
+            plan = attempt(self.merge, judged, staged, run_dates)
+            attempt(record_outcomes, self.warehouse, plan)
             attempt(self.clean_up, area, run_dates)
-        return outcomes
+        return [plan.outcomes[run_date] for run_date in run_dates]
 
-    def extract(self, area: StagingArea, responses: DataFrame) -> DataFrame:
+    def extract(self, area: StagingArea, responses: DataFrame) -> tuple[DataFrame, list[date]]:
         """Parse every body where it is read, into files per run date. Copies fall away in the later steps."""
         judged = extract.flatten(spread(responses), with_raw_text=True)
-        area.replace(RAW_TAG, judged)
-        return area.read(RAW_TAG, judged.schema)
+        run_dates = area.replace(RAW_TAG, judged)
+        return area.read(RAW_TAG, judged.schema, run_dates), run_dates
 
     def quarantine(self, judged: DataFrame, run_dates: list[date]) -> None:
+        """Replace the quarantine of run dates whose responses have all been judged."""
         self.warehouse.table(RESPONSE_QUARANTINE).replace_days(extract.refusals(judged), run_dates)
 
+    def add_to_quarantine(self, judged: DataFrame, run_dates: list[date]) -> None:
+        """Replace the quarantine of the judged responses, and keep that of the others of their run dates."""
+        quarantine = self.warehouse.table(RESPONSE_QUARANTINE)
+        others = quarantine.read(run_dates).join(judged.select("response_id").distinct(), "response_id", "left_anti")
+        quarantine.replace_days(extract.refusals(judged).unionByName(others), run_dates)
+
     def stage(
         self, area: StagingArea, entries: DataFrame, run_dates: list[date], run_time: datetime | None = None
     ) -> DataFrame:
         """Write the entries as dated files, which fixes their row ids, and load these into the staging table."""
         rows = extract.with_provenance(entries, self.source_system).select(STAGED_LINES.columns)
-        area.replace(TRANSFORMED_TAG, rows)
+        area.replace(TRANSFORMED_TAG, rows, run_dates)
         load_staging_table(area, run_dates, run_time)
-        return area.read(STAGING_TAG, STAGING_TABLE.schema)
+        return area.read(STAGING_TAG, STAGING_TABLE.schema, run_dates)
+
+    def merge(self, judged: DataFrame, staged: DataFrame, run_dates: list[date]) -> RunPlan:
+        """Merge the dates that were not skipped into the destination, which is created if absent."""
+        lines = self.warehouse.table(LINES)
+        plan = plan_runs(self.warehouse, lines, judged, staged, run_dates)
+        if any(plan.outcomes[run_date].status == LOADED for run_date in run_dates):
+            with last_staged(staged, run_dates) as latest:
+                rewrite_days(lines, latest, plan.days, plan.note())
+        return plan
 
-    def merge(self, staged: DataFrame, run_dates: list[date]) -> int:
-        """Merge into the destination, which is created if absent. Returns the number of lines merged."""
-        return merge_run_dates(self.warehouse, staged, run_dates).source_rows
+    def merge_once(self, staged: DataFrame) -> int:
+        return merge_into(self.warehouse.table(LINES), staged).source_rows
 
     def clean_up(self, area: StagingArea, run_dates: list[date]) -> None:
         for run_date in run_dates:
             log.info("%s: removed %s", run_date, area.clean_up(run_date, [TRANSFORMED_TAG, RAW_TAG]))
 
 
-def _load_if_answered(load: LineLoad, responses: DataFrame, run_time: datetime, strict: bool) -> None:
+def _load_if_answered(load: LineLoad, landed: Landed, run_time: datetime, require_answer: bool) -> None:
     try:
-        log.info("%d lines loaded", load.run_once(responses, run_time))
+        log.info("%d lines loaded", load.run_once(landed.responses, run_time))
     except NoUsableResponse as refusal:
-        if strict:
+        if require_answer:
             raise
         log.warning("nothing was loaded: %s", refusal)
+    else:
+        landed.quarantine_damaged(load.warehouse)
 
 
 def lines_extract_and_load(
@@ -136,18 +149,37 @@ def lines_extract_and_load(
     run_time: datetime = ONE_OFF_RUN_TIME,
     landing_dir: str | None = None,
     source_system: str = SOURCE_SYSTEM,
-    strict: bool = False,
+    require_answer: bool = False,
 ) -> DataFrame:
     """The lines table after one load of all responses.
 
-    If the service never answered with status 200 the table stays as it is, and with `strict` the job fails.
+    If the service never answered with status 200 nothing at all is written, and with `require_answer` the job fails.
     """
     warehouse = open_warehouse(spark, data_dir, warehouse_dir, LINES)
-    responses = read_responses(warehouse, data_dir, landing_dir)
-    _load_if_answered(LineLoad(warehouse, source_system), responses, run_time, strict)
+    with delivery(spark, data_dir, landing_dir) as landed:
+        _load_if_answered(LineLoad(warehouse, source_system), landed, run_time, require_answer)
     return warehouse.table(LINES).read()
 
 
+def saved_documents_load(
+    spark: SparkSession,
+    data_dir: str,
+    documents: str,
+    warehouse_dir: str | None = None,
+    run_time: datetime | None = None,
+    source_system: str = SOURCE_SYSTEM,
+    require_answer: bool = False,
+) -> DataFrame:
+    """The lines table after loading one saved JSON document or a folder of them, by default at the current time.
+
+    `loaded_now` marks the rows that this load wrote. What is refused is quarantined with its file as the url.
+    """
+    warehouse, run_time = open_warehouse(spark, data_dir, warehouse_dir, LINES), run_time or utc_now()
+    landed = Landed.intact(read_documents(spark, documents))
+    _load_if_answered(LineLoad(warehouse, source_system), landed, run_time, require_answer)
+    return warehouse.table(LINES).read().withColumn("loaded_now", F.col("load_timestamp").eqNullSafe(instant(run_time)))
+
+
 def lines_first_load(
     spark: SparkSession,
     data_dir: str,
@@ -159,12 +191,10 @@ def lines_first_load(
 ) -> DataFrame:
     """Create the documented, partitioned lines table, fill it, and name it in the catalog's `database`."""
     warehouse = Warehouse.at(spark, warehouse_dir)
-    warehouse.table(LINES).create_if_absent()
-    responses = read_responses(warehouse, data_dir, landing_dir)
-    _load_if_answered(LineLoad(warehouse, source_system), responses, run_time, strict=False)
-    lines = warehouse.table(LINES).create_if_absent()
-    register(lines, database)
-    return lines.read()
+    warehouse.table(LINES).name_in(database)
+    with delivery(spark, data_dir, landing_dir) as landed:
+        _load_if_answered(LineLoad(warehouse, source_system), landed, run_time, require_answer=False)
+    return warehouse.table(LINES).create_if_absent().read()
 
 
 def lines_daily_run(
@@ -190,8 +220,9 @@ def lines_backfill(
 ) -> DataFrame:
     """The lines table after the runs of all dates from `first` to `last`."""
     warehouse = open_warehouse(spark, data_dir, warehouse_dir, LINES)
-    responses = read_responses(warehouse, data_dir, landing_dir, days_from(first, last))
-    LineLoad(warehouse, source_system).run_dates(responses, first, last)
+    with delivery(spark, data_dir, landing_dir, days_from(first, last)) as landed:
+        landed.quarantine_damaged(warehouse)
+        LineLoad(warehouse, source_system).run_dates(landed.responses, first, last)
     return warehouse.table(LINES).read()
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +13,10 @@ from wayline.functions.dates import days_from, midnight
 from wayline.functions.expressions import all_that_apply, or_zero
 from wayline.model.lines import LINE_VALUES, LINES, STAGED_LINES
 from wayline.operators.ranking import latest_per_key
-from wayline.operators.upsert import MergeResult, merge_into, merge_latest_into
+from wayline.operators.upsert import MergeResult, merge_into
 from wayline.plans.lines.staging import is_mergeable, judge_staged, split_staged
 from wayline.sources.tables import laid_out_table, local_rows, open_warehouse, read_table
+from wayline.storage.scratch import save
 from wayline.storage.table import StoredTable
 from wayline.storage.warehouse import Warehouse
 
@@ -22,10 +24,14 @@ from wayline.storage.warehouse import Warehouse
 STORED_ORDER = ["load_timestamp", "uuid_line"]
 
 
-def merge_run_dates(warehouse: Warehouse, staged: DataFrame, run_dates: Sequence[date]) -> MergeResult:
-    """Merge lines that are staged at most once per run date. A later date wins. The table is created if absent."""
-    lines = warehouse.table(LINES)
-    return merge_latest_into(lines, staged, ["ds"]) if len(run_dates) > 1 else merge_into(lines, staged)
+@contextmanager
+def last_staged(staged: DataFrame, run_dates: Sequence[date]) -> Iterator[DataFrame]:
+    """Of lines staged at most once per run date, each one's last row. Merging these equals merging date by date."""
+    if len(run_dates) <= 1:
+        yield staged
+        return
+    with save(latest_per_key(staged, LINES.key, ["ds"]), "latest") as latest:
+        yield latest.rows
 
 
 def merge_batches(warehouse: Warehouse, staged: DataFrame) -> MergeResult:
@@ -33,9 +39,10 @@ def merge_batches(warehouse: Warehouse, staged: DataFrame) -> MergeResult:
 
     Invalid and ambiguous rows are quarantined first. All batches become visible together.
     """
-    judged, run_dates = split_staged(warehouse, staged)
-    rows = judged.where(is_mergeable()).withColumn("load_timestamp", midnight("ds"))
-    return merge_run_dates(warehouse, rows, run_dates)
+    with split_staged(warehouse, staged) as judged:
+        rows = judged.rows.where(is_mergeable()).withColumn("load_timestamp", midnight("ds"))
+        with last_staged(rows, judged.figures["run_dates"]) as latest:
+            return merge_into(warehouse.table(LINES), latest)
 
 
 def _batch(spark: SparkSession, data_dir: str, run_date: date | None) -> DataFrame:
@@ -106,10 +113,13 @@ def lines_partition_refresh(
 
 
 def lines_latest_per_key(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Repair a lines table that holds keys more than once: store the newest row of each, and count what went."""
-    lines = read_table(spark, data_dir, LINES)
-    surplus = lines.groupBy("pk_line_id").agg((F.count("*") - 1).alias("rows_removed")).where("rows_removed > 0")
+    """Repair a lines table that holds keys more than once: store the newest row of each, and count what went.
+
+    The table is the warehouse's, or else the data folder's. If a load commits meanwhile, the repair fails.
+    """
     repaired = Warehouse.at(spark, warehouse_dir).table(LINES)
+    lines = repaired.read() if repaired.exists else read_table(spark, data_dir, LINES)
+    surplus = lines.groupBy("pk_line_id").agg((F.count("*") - 1).alias("rows_removed")).where("rows_removed > 0")
     repaired.overwrite(latest_per_key(lines, LINES.key, STORED_ORDER))
     return repaired.read().join(surplus, "pk_line_id", "left").select(*LINES.columns, or_zero("rows_removed"))
 

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from wayline.errors import RefusedInput
 from wayline.functions.dates import instant, midnight
 from wayline.functions.expressions import any_null, first_that_applies, or_zero
-from wayline.model.lines import STAGED_LINES, STAGING_QUARANTINE, STAGING_TABLE
+from wayline.model.lines import STAGED_LINES, STAGING_QUARANTINE, STAGING_TABLE, UNLOADABLE_LINES
 from wayline.operators.constraints import conform
 from wayline.operators.skew import lookup
 from wayline.sources.tables import local_rows, read_table
-from wayline.storage.scratch import materialize, save
+from wayline.storage.scratch import Saved, materialize, save
 from wayline.storage.staging import STAGING_TAG, StagingArea
 from wayline.storage.warehouse import Warehouse
 
@@ -36,30 +36,29 @@ def load_staging_table(area: StagingArea, run_dates: Iterable[date], run_time: d
     not loaded but returned.
     """
     run_dates = list(run_dates)
-    files = area.read(TRANSFORMED_TAG, STAGING_TABLE.schema).where(F.col("ds").isin(run_dates))
+    files = area.read(TRANSFORMED_TAG, STAGING_TABLE.schema, run_dates)
     default = instant(run_time) if run_time else midnight("ds")
     complete = files.where(~lacks_required()).withColumn("load_timestamp", F.coalesce("load_timestamp", default))
     area.replace(STAGING_TAG, conform(complete, STAGING_TABLE), run_dates)
     return files.where(lacks_required()).select(STAGED_LINES.columns)
 
 
-def staged_files_load(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, loads: int = 2
-) -> DataFrame:
-    """Write each run date's rows as Parquet files, load them into its staging table and return all those tables.
+def stage_batches(warehouse: Warehouse, area: StagingArea, batches: DataFrame) -> list[date]:
+    """Write each run date's rows as Parquet files and load them into its staging table. Returns the run dates.
 
-    Rows that lack a required value go to the quarantine. Loading is repeated
-    `loads` times, as happens when a step is retried; each load replaces the last.
+    Rows that lack a required value go to a quarantine of their own.
     """
+    run_dates = area.replace(TRANSFORMED_TAG, batches)
+    set_aside = _count_copies(load_staging_table(area, run_dates)).withColumn("verdict", F.lit("missing_required"))
+    warehouse.table(UNLOADABLE_LINES).replace_days(set_aside, run_dates)
+    return run_dates
+
+
+def staged_files_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load each run date's rows into its staging table, replacing what that held, and return all those tables."""
     warehouse = Warehouse.at(spark, warehouse_dir)
-    area = warehouse.staging_area("lines")
-    area.replace(TRANSFORMED_TAG, read_table(spark, data_dir, STAGED_LINES))
-    run_dates = area.run_dates(TRANSFORMED_TAG)
-    for _ in range(loads - 1):
-        load_staging_table(area, run_dates)
-    incomplete = load_staging_table(area, run_dates)
-    set_aside = _count_copies(incomplete).withColumn("verdict", F.lit("missing_required"))
-    warehouse.table(STAGING_QUARANTINE).replace_days(set_aside, run_dates)
+    area = warehouse.staging_area(STAGED_LINES.name)
+    stage_batches(warehouse, area, read_table(spark, data_dir, STAGED_LINES))
     return area.read(STAGING_TAG, STAGING_TABLE.schema)
 
 
@@ -110,8 +109,8 @@ def is_mergeable() -> Column:
     return F.col("verdict") == "accepted"
 
 
-def split_staged(warehouse: Warehouse, staged: DataFrame, *, strict: bool = False) -> tuple[DataFrame, list[date]]:
-    """Judge staged rows and quarantine the refused ones. Returns all judged rows and their run dates.
+def split_staged(warehouse: Warehouse, staged: DataFrame, *, strict: bool = False) -> Saved:
+    """Judge staged rows and quarantine the refused ones. Returns all judged rows, with the figure `run_dates`.
 
     In strict mode a single refused row fails the job, before anything is written.
     """
@@ -119,9 +118,8 @@ def split_staged(warehouse: Warehouse, staged: DataFrame, *, strict: bool = Fals
     if strict and (refused := judged.where(~is_mergeable()).groupBy("verdict").count().collect()):
         raise RefusedInput(f"staged rows were refused: {dict(sorted(refused))}")
     saved = save(judged, "judged-lines", run_dates=F.collect_set("ds"))
-    run_dates = sorted(saved.figures["run_dates"])
-    warehouse.table(STAGING_QUARANTINE).replace_days(saved.rows.where(~is_mergeable()), run_dates)
-    return saved.rows, run_dates
+    warehouse.table(STAGING_QUARANTINE).replace_days(saved.rows.where(~is_mergeable()), saved.figures["run_dates"])
+    return saved
 
 
 def staging_quality_split(
@@ -129,6 +127,6 @@ def staging_quality_split(
 ) -> DataFrame:
     """Write staged rows to the accepted table or the quarantine, and return each row's verdict."""
     warehouse = Warehouse.at(spark, warehouse_dir)
-    judged, run_dates = split_staged(warehouse, read_table(spark, data_dir, STAGED_LINES), strict=strict)
-    warehouse.table(STAGED_LINES).replace_days(judged.where(is_mergeable()), run_dates)
-    return judged.select("uuid_line", "ds", "pk_line_id", "copies", "verdict")
+    judged = split_staged(warehouse, read_table(spark, data_dir, STAGED_LINES), strict=strict)
+    warehouse.table(STAGED_LINES).replace_days(judged.rows.where(is_mergeable()), judged.figures["run_dates"])
+    return judged.rows.select("uuid_line", "ds", "pk_line_id", "copies", "verdict")

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wayline.model import INPUT_TABLES
+from wayline.model.lines import LINES
 from wayline.sources.tables import local_rows
-from wayline.storage.catalog import register
 from wayline.storage.table import StoredTable
 from wayline.storage.warehouse import Warehouse
 
@@ -16,8 +18,8 @@ def _stored_tables(spark: SparkSession, data_dir: str) -> list[StoredTable]:
 
 
 def refresh_catalog(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
-    """Move the catalog's views to the latest version of each table. Until then SQL readers see the earlier one."""
-    views = [(register(table, database), table.version) for table in _stored_tables(spark, data_dir)]
+    """Name every stored table in this session's catalog. From then on each write keeps its table's name current."""
+    views = [(table.name_in(database), table.version) for table in _stored_tables(spark, data_dir)]
     return local_rows(spark, views, "view string, version bigint")
 
 
@@ -31,8 +33,20 @@ def recluster_tables(spark: SparkSession, data_dir: str, max_appends: int = 30)
     return local_rows(spark, rewritten, "table_name string, partitions bigint")
 
 
+def drop_staging(spark: SparkSession, data_dir: str, first: date, last: date, dataset: str = LINES.name) -> DataFrame:
+    """Drop whatever any run left staged for a dataset from day `first` to day `last`, and list it.
+
+    The rows can no longer be read. Their files are handed to the retention job through `superseded_folders`.
+    """
+    area = Warehouse(spark, data_dir).staging_area(dataset)
+    run_dates = sorted({day for tag in area.tags() for day in area.run_dates(tag) if first <= day <= last})
+    dropped = [(tag, day) for day in run_dates for tag in area.clean_up(day, area.tags())]
+    return local_rows(spark, dropped, "tag string, ds date")
+
+
 def superseded_folders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The folders that the tables no longer use. Remove only those older than any reader or writer still running."""
-    tables = _stored_tables(spark, data_dir)
+    """The folders that tables and staging no longer use. Remove only those older than any job still running."""
+    tables, areas = _stored_tables(spark, data_dir), Warehouse(spark, data_dir).staging_areas()
     folders = [(table.spec.name, folder) for table in tables for folder in table.superseded_folders()]
+    folders += [("staging", folder) for area in areas for folder in area.superseded_folders()]
     return local_rows(spark, folders, "table_name string, folder string")

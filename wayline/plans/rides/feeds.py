@@ -6,7 +6,9 @@ changes nothing when it is given the same feed again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayline.functions.expressions import any_null, first_that_applies
@@ -14,6 +16,8 @@ from wayline.model.rides import (
     BOOKING_FEED,
     BOOKING_OUTCOMES,
     BOOKINGS,
+    RIDE_MODEL,
+    STEPS,
     TRIP_FEED,
     TRIPS,
     USER_FEED,
@@ -23,11 +27,11 @@ from wayline.model.rides import (
 from wayline.model.spec import TableSpec
 from wayline.operators.constraints import broken_constraint, fill_defaults
 from wayline.operators.ranking import latest_per_key
-from wayline.operators.skew import lookup
-from wayline.operators.upsert import merge_into, newer_than_stored
-from wayline.sources.rides import by_trip, by_user, expected_price, steps_by_id
+from wayline.operators.skew import hot_keys_by_column, lookup
+from wayline.operators.upsert import merge_into
+from wayline.sources.rides import by_step, by_trip, by_user, expected_price, once, steps_by_id
 from wayline.sources.tables import open_warehouse, read_table
-from wayline.storage.scratch import materialize, save
+from wayline.storage.scratch import materialize
 from wayline.storage.warehouse import Warehouse
 
 _VERSION = "last_updated_at_date"
@@ -42,19 +46,32 @@ def _quarantine(warehouse: Warehouse, feed_spec: TableSpec, refused: DataFrame)
         table.overwrite(refused)
 
 
-def apply_versions(warehouse: Warehouse, spec: TableSpec, feed_spec: TableSpec, feed: DataFrame) -> int:
-    """Apply a feed of whole-row versions to a stored table. Returns the number of rows inserted or replaced.
+def apply_versions(
+    warehouse: Warehouse, spec: TableSpec, feed_spec: TableSpec, feed: DataFrame, objection: Column | None = None
+) -> DataFrame:
+    """Apply a feed of whole-row versions to a stored table. Returns each row's `feed_id`, `row_id` and `outcome`.
 
-    Defaults are filled in, and rows that still break a constraint are refused.
-    A key's latest valid version replaces the stored row only if it is strictly newer.
+    Defaults are filled in. Rows that still break a constraint are refused, and
+    so are those for which `objection` names a reason. A key's latest remaining
+    version replaces the stored row only if it is strictly newer.
     """
-    checked = fill_defaults(feed, spec).withColumn("reason", broken_constraint(spec))
+    broken = broken_constraint(spec)
+    checked = fill_defaults(feed, spec).withColumn("reason", F.coalesce(broken, F.lit(objection)))
     _quarantine(warehouse, feed_spec, checked.where(F.col("reason").isNotNull()))
 
     table = warehouse.table(spec)
     candidates = latest_per_key(checked.where(F.col("reason").isNull()), spec.key, [_VERSION, "feed_id"])
-    with save(newer_than_stored(candidates.select(spec.columns), table.read(), spec.key, _VERSION), "newer") as newer:
-        return merge_into(table, newer.rows).source_rows
+    stored = table.read().select(*spec.key, F.col(_VERSION).alias("stored_version"))
+    action = first_that_applies(
+        {"inserted": F.isnull("stored_version"), "updated": F.col(_VERSION) > F.col("stored_version")}
+    )
+    compared = candidates.join(stored, list(spec.key), "left").withColumn("action", action.otherwise("stale"))
+    actions = materialize(compared.select("feed_id", "action", *spec.columns), "versions")
+    merge_into(table, actions.where("action != 'stale'"))
+
+    outcome = F.coalesce(F.when(broken.isNotNull(), "invalid"), "reason", "action", F.lit("superseded"))
+    accounted = checked.join(actions.select("feed_id", "action"), "feed_id", "left")
+    return accounted.select("feed_id", F.col(spec.primary_key).alias("row_id"), outcome.alias("outcome"))
 
 
 def _upserted(
@@ -103,9 +120,9 @@ def judge_bookings(
         "fk_step_id": steps,
         "fk_passenger_id": by_user(users, "fk_passenger_id", F.lit(True).alias("passenger_exists")),
     }
-    rows = complete
+    rows, hot = complete, hot_keys_by_column(complete, list(known))
     for key, dimension in known.items():
-        rows = lookup(rows, dimension, [key], "left", keys_from=complete)
+        rows = lookup(rows, dimension, [key], "left", keys_from=hot[key])
     broken = first_that_applies(
         {
             "already_stored": F.col("is_stored").isNotNull(),
@@ -122,16 +139,15 @@ def judge_bookings(
     return judged.unionByName(feed.where(incomplete).withColumn("outcome", F.lit("missing_value")))
 
 
-def bookings_validated_append(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def append_bookings(
+    warehouse: Warehouse, feed: DataFrame, trips: DataFrame, steps: DataFrame, users: DataFrame
+) -> DataFrame:
     """Append the delivered bookings that satisfy the model, quarantine the others, and return every row's outcome.
 
     Outcomes refer to the stored table, so a second run finds its own bookings
     already stored. Only rows that no earlier run has judged are quarantined.
     """
-    warehouse = open_warehouse(spark, data_dir, warehouse_dir, BOOKINGS)
     bookings = warehouse.table(BOOKINGS)
-    trips, users = read_table(spark, data_dir, TRIPS), read_table(spark, data_dir, USERS)
-    feed, steps = read_table(spark, data_dir, BOOKING_FEED), steps_by_id(spark, data_dir)
     judged = materialize(judge_bookings(feed, bookings.read(), trips, steps, users), "judged-bookings")
 
     accepted = F.col("outcome") == "appended"
@@ -141,3 +157,43 @@ def bookings_validated_append(spark: SparkSession, data_dir: str, warehouse_dir:
     outcomes.append(first_judged)
     bookings.append(judged.where(accepted))
     return judged.select("feed_id", "pk_booking_id", "outcome")
+
+
+def bookings_validated_append(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """The outcome of each delivered booking, after those that satisfy the model are appended."""
+    warehouse = open_warehouse(spark, data_dir, warehouse_dir, BOOKINGS)
+    feed, trips, users = (read_table(spark, data_dir, spec) for spec in (BOOKING_FEED, TRIPS, USERS))
+    return append_bookings(warehouse, feed, trips, steps_by_id(spark, data_dir), users)
+
+
+def refresh_model(
+    warehouse: Warehouse, user_feed: DataFrame, trip_feed: DataFrame, booking_feed: DataFrame
+) -> DataFrame:
+    """Apply all three feeds, parents before children. Returns `feed_name`, `feed_id`, `row_id` and `outcome`.
+
+    Each table is checked against its refreshed parents and commits after them,
+    so no reader meets a new row whose parent is missing. A run that stopped
+    between two tables is completed by running it again.
+    """
+    outcomes = {USER_FEED.name: apply_versions(warehouse, USERS, USER_FEED, user_feed)}
+    users = warehouse.table(USERS).read()
+
+    drivers = by_user(users, "fk_driver_id", F.lit(True).alias("driver_exists"))
+    with_drivers = lookup(trip_feed, drivers, ["fk_driver_id"], "left")
+    objection = F.when(F.isnull("driver_exists"), "unknown_driver")
+    outcomes[TRIP_FEED.name] = apply_versions(warehouse, TRIPS, TRIP_FEED, with_drivers, objection)
+
+    trips, steps = warehouse.table(TRIPS).read(), by_step(warehouse.table(STEPS).create_if_absent().read())
+    outcomes[BOOKING_FEED.name] = append_bookings(warehouse, booking_feed, trips, steps, users)
+    return reduce(DataFrame.union, (rows.select(F.lit(name).alias("feed_name"), "*") for name, rows in outcomes.items()))
+
+
+def ride_model_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """What became of every delivered row, after the ride-share model has taken all three feeds in one run."""
+    warehouse = Warehouse.at(spark, warehouse_dir)
+    for spec in RIDE_MODEL.values():
+        if not warehouse.table(spec).exists:
+            rows = read_table(spark, data_dir, spec)
+            warehouse = warehouse.starting_with(spec, once(rows) if spec is BOOKINGS else rows)
+    feeds = (read_table(spark, data_dir, spec) for spec in (USER_FEED, TRIP_FEED, BOOKING_FEED))
+    return refresh_model(warehouse, *feeds)

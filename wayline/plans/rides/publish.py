@@ -12,7 +12,6 @@ from wayline.model.rides import BOOKINGS, RIDE_MODEL
 from wayline.plans.quality.keys import null_counts
 from wayline.sources.rides import once
 from wayline.sources.tables import read_table
-from wayline.storage.catalog import register
 from wayline.storage.table import StoredTable
 from wayline.storage.warehouse import Warehouse
 
@@ -52,6 +51,5 @@ def ride_model_publish(
     warehouse = Warehouse.at(spark, warehouse_dir)
     tables = [warehouse.table(spec) for spec in RIDE_MODEL.values()]
     for table in tables:
-        table.overwrite(sources[table.spec.name])
-        register(table, database)
+        table.publish(sources[table.spec.name], database)
     return reduce(DataFrame.union, map(manifest, tables))

@@ -46,6 +46,10 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def shuffle_width(rows: DataFrame) -> int:
     """The number of partitions that a shuffle starts out with."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -61,6 +65,11 @@ def has_small_input(rows: DataFrame) -> bool:
     return _input_bytes(rows) <= _broadcast_limit(rows)
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks would each get a row group's worth of the files behind `rows`, up to the shuffle width."""
+    return min(-(-_input_bytes(rows) // _ROW_GROUP_BYTES), shuffle_width(rows))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out over all cores if their files are too few to occupy them. A large input is left as it is.
 

@@ -6,6 +6,8 @@ bad, as a record with the columns of `line_responses`.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
@@ -17,8 +19,10 @@ from wayline.functions.expressions import any_null
 from wayline.functions.json_text import parse_object
 from wayline.model.lines import BY_RUN_DATE, RESPONSES, RUN_DATE
 from wayline.model.spec import STRING, Field, TableSpec
+from wayline.operators.copies import without_copies
 from wayline.sources.tables import MAX_BATCH_BYTES, file_stream, read_table
 from wayline.storage.files import Folder
+from wayline.storage.scratch import Saved, save
 from wayline.storage.warehouse import Warehouse
 
 DAMAGED_RECORDS = TableSpec(
@@ -40,10 +44,27 @@ _FILE_SCHEMA = StructType().add("value", STRING)
 
 @dataclass(frozen=True)
 class Landed:
-    """The lines of landed files, split into responses and damaged lines."""
+    """The parsed lines of landed files. A damaged line has a `record`; the others are responses."""
 
-    responses: DataFrame
-    damaged: DataFrame
+    lines: DataFrame
+    run_dates: Sequence[date] = ()
+
+    @classmethod
+    def intact(cls, responses: DataFrame) -> Landed:
+        return cls(responses.withColumn("record", F.lit(None)))
+
+    @property
+    def responses(self) -> DataFrame:
+        return self.lines.where(F.isnull("record")).select(RESPONSES.columns)
+
+    @property
+    def damaged(self) -> DataFrame:
+        return self.lines.where(F.isnotnull("record")).select(DAMAGED_RECORDS.columns)
+
+    def quarantine_damaged(self, warehouse: Warehouse) -> None:
+        """Make the damaged lines the quarantine of the run dates that were read."""
+        if self.run_dates:
+            warehouse.table(DAMAGED_RECORDS).replace_days(self.damaged, self.run_dates)
 
 
 def to_records(responses: DataFrame) -> DataFrame:
@@ -71,17 +92,18 @@ def landed_dates(spark: SparkSession, landing: str) -> list[date]:
     return [date.fromisoformat(name.removeprefix("ds=")) for name in names if name.startswith("ds=")]
 
 
-def read_landing(spark: SparkSession, landing: str, run_dates: list[date]) -> Landed:
-    """Read what has landed for the run dates. The files of other dates are not even listed."""
-    return _split(spark.read.text([f"{landing}/ds={day}" for day in landed_dates(spark, landing) if day in run_dates]))
+def _parse_once(spark: SparkSession, landing: str, run_dates: list[date]) -> Saved:
+    """What has landed for the run dates. The files of other dates are not even listed."""
+    folders = [f"{landing}/ds={day}" for day in landed_dates(spark, landing) if day in run_dates]
+    return save(_parse(spark.read.text(folders)), "landed")
 
 
 def stream_landing(spark: SparkSession, landing: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> Landed:
     """Follow a landing zone as files appear in it."""
-    return _split(file_stream(spark, _FILE_SCHEMA, max_batch_bytes).text(f"{_zone(spark, landing).path}/ds=*"))
+    return Landed(_parse(file_stream(spark, _FILE_SCHEMA, max_batch_bytes).text(f"{_zone(spark, landing).path}/ds=*")))
 
 
-def _split(lines: DataFrame) -> Landed:
+def _parse(lines: DataFrame) -> DataFrame:
     """A line is damaged if it is not one JSON object, has a value of the wrong type or lacks a required one."""
     names = [column.name for column in _RECORD_FIELDS]
     texts = parse_object(F.col("value"), *(f"{name}: string" for name in names))
@@ -95,29 +117,28 @@ def _split(lines: DataFrame) -> Landed:
     damaged = any_null(RESPONSES.required)
     for name in names:
         damaged |= F.col("texts")[name].isNotNull() & F.col(name).isNull()
-    return Landed(
-        responses=typed.where(~damaged).select(RESPONSES.columns),
-        damaged=typed.where(damaged).select("ds", "file_name", F.col("value").alias("record")),
-    )
-
-
-def _intact_responses(warehouse: Warehouse, landing: str, run_dates: list[date] | None = None) -> DataFrame:
-    """The responses landed for the run dates, or for all. Their damaged lines replace these dates' quarantine."""
-    run_dates = run_dates or landed_dates(warehouse.spark, landing)
-    landed = read_landing(warehouse.spark, landing, run_dates)
-    warehouse.table(DAMAGED_RECORDS).replace_days(landed.damaged, run_dates)
-    return landed.responses
+    return typed.select(*RESPONSES.columns, "file_name", F.when(damaged, F.col("value")).alias("record"))
 
 
 def ingest_landing(warehouse: Warehouse, landing: str) -> DataFrame:
     """Each landed response once, with its number of `copies`. Damaged lines are quarantined with their file."""
-    return _intact_responses(warehouse, landing).groupBy(RESPONSES.columns).agg(F.count("*").alias("copies"))
-
-
-def read_responses(
-    warehouse: Warehouse, data_dir: str, landing_dir: str | None, run_dates: list[date] | None = None
-) -> DataFrame:
-    """What a load works on: the landing zone if there is one, or else the data folder's table of responses."""
-    if landing_dir:
-        return _intact_responses(warehouse, landing_dir, run_dates)
-    return read_table(warehouse.spark, data_dir, RESPONSES)
+    run_dates = landed_dates(warehouse.spark, landing)
+    landed = Landed(_parse_once(warehouse.spark, landing, run_dates).rows, run_dates)
+    landed.quarantine_damaged(warehouse)
+    return without_copies(landed.responses, "response_id")
+
+
+@contextmanager
+def delivery(
+    spark: SparkSession, data_dir: str, landing_dir: str | None, run_dates: list[date] | None = None
+) -> Iterator[Landed]:
+    """What a load works on: the landing zone, for some or all run dates, or else the data folder's responses.
+
+    Nothing but scratch space is written, and that is freed on the way out.
+    """
+    if not landing_dir:
+        yield Landed.intact(read_table(spark, data_dir, RESPONSES))
+        return
+    run_dates = run_dates or landed_dates(spark, landing_dir)
+    with _parse_once(spark, landing_dir, run_dates) as parsed:
+        yield Landed(parsed.rows, run_dates)

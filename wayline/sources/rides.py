@@ -45,8 +45,12 @@ def by_user(users: DataFrame, role: str, *columns: str | Column) -> DataFrame:
 
 
 def steps_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    return by_step(read_table(spark, data_dir, STEPS))
+
+
+def by_step(steps: DataFrame) -> DataFrame:
     """Steps under the key by which bookings name them, with their own trip and price."""
-    return read_table(spark, data_dir, STEPS).select(
+    return steps.select(
         F.col("pk_step_id").alias("fk_step_id"),
         F.col("fk_trip_id").alias("step_trip_id"),
         F.col("price_per_seat").alias("step_price"),

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
-import hashlib
+from collections.abc import Mapping, Sequence
 
-from wayline.model.spec import Field
-from wayline.storage.table import NO_DAY, WRITE_ID, StoredTable
+from pyspark.sql import SparkSession
+
+from wayline.model.spec import DATE, Field, TableSpec
+
+WRITE_ID = "write_id"
+
+# Spark's folder name for a null partition value. It also stands for the whole of an unpartitioned table.
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _text(value: str) -> str:
@@ -17,48 +23,47 @@ def _column(field: Field) -> str:
     return f"{field.name} {field.type.simpleString()}{default} COMMENT {_text(field.description)}"
 
 
-def register(table: StoredTable, database: str | None = None) -> str:
-    """Point the view `<database>.<table name>` at the table's version, and return that name.
+def point_view(
+    spark: SparkSession, database: str, spec: TableSpec, data_path: str, writes_by_day: Mapping[str, Sequence[str]]
+) -> None:
+    """Make the view `<database>.<table name>` show one version of a table.
 
-    The view has the declared columns with their descriptions, and the table's
-    description and labels. It selects the version's partitions from an
-    external table over all written folders, so replacing the view moves SQL
-    readers to the new version in one step. Without `database`, each warehouse
-    gets one of its own, named after a hash of its location.
+    The view has the declared columns with their descriptions, then the partition
+    column, by which SQL can prune, and the table's description and labels. It
+    selects the version's partitions from an external table over all written
+    folders, so replacing the view moves SQL readers to the new version in one step.
     """
-    spark, spec = table.spark, table.spec
-    warehouse = table.folder.path.rsplit("/", 1)[0]
-    database = database or f"wayline_{hashlib.sha256(warehouse.encode()).hexdigest()[:12]}"
+    warehouse = data_path.rsplit("/", 2)[0]
     view, files = f"`{database}`.{spec.name}", f"`{database}`.{spec.name}_files"
     day = spec.partitioning.name if spec.partitioning else None
     properties = {**spec.labels, "clustered_by": ",".join(spec.cluster_by)}
     pairs = ", ".join(f"{_text(name)} = {_text(value)}" for name, value in properties.items())
     documentation = f"COMMENT {_text(spec.description)} TBLPROPERTIES ({pairs})"
 
-    columns = [*map(_column, spec.fields), f"{WRITE_ID} string"]
+    columns, shown = [*map(_column, spec.fields), f"{WRITE_ID} string"], list(spec.fields)
     if day and day not in spec.columns:
         columns.append(f"{day} date")
+        shown.append(Field(day, DATE, f"Day of {spec.partitioning.source}. A filter on it reads only those days."))
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_text(warehouse)}")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {files} ({', '.join(columns)}) USING parquet "
-        f"PARTITIONED BY ({WRITE_ID}{f', {day}' if day else ''}) LOCATION {_text(table.data_path)} {documentation}"
+        f"PARTITIONED BY ({WRITE_ID}{f', {day}' if day else ''}) LOCATION {_text(data_path)} {documentation}"
     )
 
     days_by_write: dict[str, list[str]] = {}
-    for name, writes in table.writes_by_day.items():
+    for name, writes in writes_by_day.items():
         for write in writes:
             days_by_write.setdefault(write, []).append(name)
     if days_by_write:
         partitions = " ".join(_partition(write, day, name) for write, names in days_by_write.items() for name in names)
         spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {partitions}")
 
-    described = ", ".join(f"{field.name} COMMENT {_text(field.description)}" for field in spec.fields)
+    described = ", ".join(f"{field.name} COMMENT {_text(field.description)}" for field in shown)
     current = " OR ".join(_selects(write, day, names) for write, names in days_by_write.items()) or "false"
     spark.sql(
         f"CREATE OR REPLACE VIEW {view} ({described}) {documentation} "
-        f"AS SELECT {', '.join(spec.columns)} FROM {files} WHERE {current}"
+        f"AS SELECT {', '.join(field.name for field in shown)} FROM {files} WHERE {current}"
     )
-    return view
 
 
 def _partition(write: str, day: str | None, name: str) -> str:

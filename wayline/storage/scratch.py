@@ -13,6 +13,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from wayline.session import is_local
 from wayline.storage.files import Folder, OwnFolder
 
 
@@ -21,7 +22,7 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if context.master.split("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="wayline-"))
         root = context.getCheckpointDir()

@@ -1,4 +1,4 @@
-"""Files that a run keeps between its steps, per tag and run date."""
+"""Files that a load keeps between its steps, named by dataset, tag and run date."""
 
 from __future__ import annotations
 
@@ -9,59 +9,109 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wayline.storage.files import Folder
+from wayline.storage.files import Folder, OwnFolder
 
 # The tag of the staging table, as opposed to the file sets that it is loaded from.
 STAGING_TAG = "staging"
 
 
 class StagingArea:
-    """One run's private folder, laid out as `<tag>/ds=<run date>/*.parquet`.
+    """A dataset's staged rows, laid out as `<tag>/write=<number>-<id>/ds=<run date>/*.parquet`.
 
-    Because the folder is new, a run can neither read what a crashed run left
-    behind nor remove anything that it did not write. Used in a `with` block,
-    the area is removed on the way out, after a failure too.
+    A run date's content is that of the last write that has a folder for it, so
+    any process can read, replace or drop it by name. Only files written through
+    this handle are ever deleted. Those of another run, which may still be using
+    them, are put out of sight by a later folder and listed by `superseded_folders`.
+
+    A `with` block deletes what it wrote on the way out, after a failure too.
     """
 
     def __init__(self, spark: SparkSession, parent: str, dataset: str):
         self.spark = spark
-        self._folder = Folder(spark, parent).new_folder(f"{dataset}-")
+        self._root = Folder(spark, parent) / dataset
+        self._own: dict[str, list[OwnFolder]] = {}
 
     def __enter__(self) -> StagingArea:
         return self
 
     def __exit__(self, *_exception: object) -> None:
-        self._folder.remove()
+        for tag, writes in self._own.items():
+            self._drop(tag, {run_date for write in writes for run_date in _dates_in(write)})
 
-    def replace(self, tag: str, rows: DataFrame, run_dates: Iterable[date] | None = None) -> None:
-        """Make `rows` the content of the given run dates, by their `ds`, or of all dates.
+    def replace(self, tag: str, rows: DataFrame, run_dates: Iterable[date] | None = None) -> list[date]:
+        """Make `rows` the content of the given run dates, or else of the dates that they have. Returns the latter.
 
-        Earlier content of these dates is replaced, never added to.
+        Earlier content of these dates is replaced, never added to, whichever run staged it.
         """
-        if run_dates is None:
-            self._folder.remove_inside(tag)
-        else:
+        if run_dates is not None:
             run_dates = list(run_dates)
             rows = rows.where(F.col("ds").isin(run_dates))
-            for run_date in run_dates:
-                self.purge(run_date, [tag])
-        rows.write.mode("append").partitionBy("ds").parquet(f"{self._folder.path}/{tag}")
-
-    def read(self, tag: str, schema: StructType) -> DataFrame:
-        """The rows of a tag under a declared schema. Columns that the files lack are null."""
-        return self.spark.read.schema(schema).parquet(f"{self._folder.path}/{tag}").select(schema.names)
+        write = self._new_write(tag)
+        try:
+            rows.write.mode("append").partitionBy("ds").parquet(write.path)
+        except Exception:
+            write.remove()
+            raise
+        written = _dates_in(write)
+        self._delete_own(tag, written)
+        self._own.setdefault(tag, []).append(write)
+        self._drop(tag, set(run_dates or ()) - set(written))
+        return written
+
+    def read(self, tag: str, schema: StructType, run_dates: Iterable[date] | None = None) -> DataFrame:
+        """The rows of a tag, for some or all run dates, under a declared schema. Columns that files lack are null."""
+        current = self._current(tag)
+        paths = [current[day].path for day in (current if run_dates is None else run_dates) if day in current]
+        reader = self.spark.read.schema(schema)
+        return (reader.option("basePath", (self._root / tag).path) if paths else reader).parquet(*paths).select(schema.names)
 
     def tags(self) -> list[str]:
-        return self._folder.names()
+        return self._root.names()
 
     def run_dates(self, tag: str) -> list[date]:
-        """The run dates that have files under a tag."""
-        return [date.fromisoformat(name.removeprefix("ds=")) for name in (self._folder / tag).names()]
-
-    def purge(self, run_date: date, tags: Iterable[str]) -> list[str]:
-        """Delete one run date's files under each tag, and return the tags that really had some."""
-        return [tag for tag in tags if self._folder.remove_inside(tag, f"ds={run_date}")]
+        """The run dates that have rows under a tag."""
+        return sorted(self._current(tag))
 
     def clean_up(self, run_date: date, tags: Iterable[str]) -> list[str]:
-        """Drop a run date's staging table and purge its files under `tags`. Returns the tags of what really went."""
-        return self.purge(run_date, [STAGING_TAG, *tags])
+        """Drop a run date's staging table and its files under `tags`. Returns the tags that really had some."""
+        found = [tag for tag in dict.fromkeys([STAGING_TAG, *tags]) if run_date in self._current(tag)]
+        for tag in found:
+            self._drop(tag, {run_date})
+        return found
+
+    def superseded_folders(self) -> list[str]:
+        """Folders that nothing reads any more. An empty one is listed once it has no other to keep out of sight."""
+        histories = (folders for tag in self.tags() for folders in self._histories(tag).values())
+        return [each.path for *older, last in histories for each in older or ([] if last.names() else [last])]
+
+    def _histories(self, tag: str) -> dict[date, list[Folder]]:
+        histories: dict[date, list[Folder]] = {}
+        for write in (self._root / tag / name for name in (self._root / tag).names()):
+            for run_date in _dates_in(write):
+                histories.setdefault(run_date, []).append(write / f"ds={run_date}")
+        return histories
+
+    def _current(self, tag: str) -> dict[date, Folder]:
+        return {run_date: folders[-1] for run_date, folders in self._histories(tag).items() if folders[-1].names()}
+
+    def _new_write(self, tag: str) -> OwnFolder:
+        numbers = [int(name.removeprefix("write=").split("-")[0]) for name in (self._root / tag).names()]
+        return (self._root / tag).new_folder(f"write={max(numbers, default=0) + 1:09d}-")
+
+    def _drop(self, tag: str, run_dates: set[date]) -> None:
+        self._delete_own(tag, run_dates)
+        if left_by_others := run_dates and run_dates & self._current(tag).keys():
+            cover = self._new_write(tag)
+            for run_date in left_by_others:
+                (cover / f"ds={run_date}").create()
+
+    def _delete_own(self, tag: str, run_dates: Iterable[date]) -> None:
+        for write in self._own.get(tag, []):
+            for run_date in run_dates:
+                write.remove_inside(f"ds={run_date}")
+            if not write.names():
+                write.remove()
+
+
+def _dates_in(write: Folder) -> list[date]:
+    return [date.fromisoformat(name.removeprefix("ds=")) for name in write.names()]

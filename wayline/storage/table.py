@@ -13,9 +13,11 @@ not touch keep pointing at their old folders.
 
 from __future__ import annotations
 
+import hashlib
 import json
 from collections.abc import Iterable, Mapping
 from datetime import date
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,18 +26,15 @@ from pyspark.sql import types as T
 from wayline.errors import ConcurrentWrite
 from wayline.model.spec import DATE, TableSpec
 from wayline.operators.constraints import conform
-from wayline.session import cores, has_small_input, session_settings
+from wayline.session import cores, session_settings, tasks_for
+from wayline.storage.catalog import NO_DAY, WRITE_ID, point_view
 from wayline.storage.files import Folder
 
-WRITE_ID = "write_id"
-
-# Spark's folder name for a null partition value. It also stands for the whole of an unpartitioned table.
-NO_DAY = "__HIVE_DEFAULT_PARTITION__"
-
-# A small write spends its time opening a file per day, so up to this many tasks share its days.
-_SMALL_WRITE_TASKS = 16
+# Even few rows can mean a file for each of many days, so at least this many tasks share a write if cores allow.
+_MIN_WRITE_TASKS = 16
 
 Day = date | str | None
+Progress = Mapping[str, Any] | None
 
 
 def _day_name(day: Day) -> str:
@@ -49,8 +48,8 @@ class StoredTable:
     handle was opened, so a read-modify-write cannot lose their change.
 
     A table that does not exist yet reads as its `initial` rows, or else as
-    empty. The first write creates it. A stream can commit its `progress`, the
-    number of its last batch, together with that batch's rows.
+    empty. The first write creates it. A job can commit a note of its `progress`,
+    such as the number of a stream's last batch, together with the rows.
     """
 
     def __init__(self, spark: SparkSession, location: str, spec: TableSpec, initial: DataFrame | None = None):
@@ -80,6 +79,25 @@ class StoredTable:
             self._commit({})
         return self
 
+    def name_in(self, database: str | None = None) -> str:
+        """Give the table, created if absent, a name in the catalog and return it. Every later write keeps it current.
+
+        Without `database`, each warehouse gets one of its own, named after a hash of its location.
+        """
+        is_new_name = self._choose_database(database)
+        if not self.exists:
+            self.create_if_absent()
+        elif is_new_name:
+            self._commit(self.writes_by_day)
+        else:
+            self._update_catalog()
+        return f"`{self.database}`.{self.spec.name}"
+
+    def publish(self, rows: DataFrame, database: str | None = None) -> None:
+        """Replace all rows and name the table as `name_in` does, in one step."""
+        self._choose_database(database)
+        self.overwrite(rows)
+
     def read(self, days: Iterable[Day] | None = None) -> DataFrame:
         """The table's rows. With `days`, the folders of other days are not even listed."""
         names = self.writes_by_day if days is None else {_day_name(day) for day in days}
@@ -95,11 +113,11 @@ class StoredTable:
         partitioning = self.spec.partitioning
         return F.coalesce(partitioning.day().cast("string"), F.lit(NO_DAY)) if partitioning else F.lit(NO_DAY)
 
-    def overwrite(self, rows: DataFrame, progress: Mapping[str, int] | None = None) -> None:
+    def overwrite(self, rows: DataFrame, progress: Progress = None) -> None:
         """Replace all rows."""
         self._commit(self._write(rows), progress)
 
-    def replace_days(self, rows: DataFrame, days: Iterable[Day]) -> None:
+    def replace_days(self, rows: DataFrame, days: Iterable[Day], progress: Progress = None) -> None:
         """Replace the given days with `rows`. Days left without rows disappear; all others keep their files."""
         self._store_initial_rows()
         replaced = {_day_name(day) for day in days}
@@ -107,9 +125,9 @@ class StoredTable:
         if strays := sorted(set(written) - replaced):
             raise ValueError(f"rows for {strays} are outside the days being replaced in {self.spec.name}")
         kept = {day: writes for day, writes in self.writes_by_day.items() if day not in replaced}
-        self._commit(kept | written)
+        self._commit(kept | written, progress)
 
-    def append(self, rows: DataFrame, progress: Mapping[str, int] | None = None) -> None:
+    def append(self, rows: DataFrame, progress: Progress = None) -> None:
         """Add rows without rewriting any."""
         self._store_initial_rows()
         added = {day: self.writes_by_day.get(day, []) + writes for day, writes in self._write(rows).items()}
@@ -128,6 +146,12 @@ class StoredTable:
         live = {self._path(write, day) for day, writes in self.writes_by_day.items() for write in writes}
         return [path for path in found if path not in live]
 
+    def _choose_database(self, database: str | None) -> bool:
+        """Set the database that the next commit records. Returns whether it is another than before."""
+        before, warehouse = self.database, self.folder.path.rsplit("/", 1)[0]
+        self.database = database or before or f"wayline_{hashlib.sha256(warehouse.encode()).hexdigest()[:12]}"
+        return self.database != before
+
     def _store_initial_rows(self) -> None:
         if self._initial is not None:
             self.create_if_absent()
@@ -162,10 +186,11 @@ class StoredTable:
         days = [name.split("=", 1)[1] for name in folder.names()] if partitioning else [NO_DAY]
         return {day: [folder.name.split("=", 1)[1]] for day in days}
 
-    def _commit(self, writes_by_day: dict[str, list[str]], progress: Mapping[str, int] | None = None) -> None:
+    def _commit(self, writes_by_day: dict[str, list[str]], progress: Progress = None) -> None:
         state = {
             "version": self.version + 1 if self.exists else 0,
             "definition": self.definition or _definition(self.spec),
+            "database": self.database,
             "writes_by_day": writes_by_day,
             "progress": self.progress | dict(progress or {}),
         }
@@ -173,12 +198,18 @@ class StoredTable:
             raise ConcurrentWrite(f"{self.folder.path} has changed since it was opened")
         self._initial = None
         self._move_to(state)
+        self._update_catalog()
+
+    def _update_catalog(self) -> None:
+        if self.database:
+            point_view(self.spark, self.database, self.spec, self.data_path, self.writes_by_day)
 
     def _move_to(self, state: dict) -> None:
         self.version: int | None = state.get("version")
         self.definition: dict = state.get("definition", {})
+        self.database: str | None = state.get("database")
         self.writes_by_day: dict[str, list[str]] = state.get("writes_by_day", {})
-        self.progress: dict[str, int] = state.get("progress", {})
+        self.progress: dict[str, Any] = state.get("progress", {})
         self._scans: dict[tuple[str, ...], DataFrame] = {}
 
 
@@ -188,17 +219,15 @@ def _laid_out(rows: DataFrame, spec: TableSpec) -> DataFrame:
     Ranges rather than hashes spread a busy day over many tasks. The key splits
     a busy cluster value, and the input partition splits identical copies.
     """
-    order = list(spec.cluster_by)
+    order, min_tasks = list(spec.cluster_by), 1
     if spec.partitioning:
         rows = rows.withColumn(spec.partitioning.name, spec.partitioning.day())
-        order.insert(0, spec.partitioning.name)
-        if has_small_input(rows):
-            tasks = min(cores(rows.sparkSession), _SMALL_WRITE_TASKS)
-            return rows.repartition(tasks, spec.partitioning.name).sortWithinPartitions(*order)
+        order, min_tasks = [spec.partitioning.name, *order], min(cores(rows.sparkSession), _MIN_WRITE_TASKS)
     if not spec.cluster_by:
         return rows.hint("rebalance", *order)
     order += [name for name in spec.key if name not in order]
-    spread = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
+    marked = rows.withColumn("_origin", F.spark_partition_id())
+    spread = marked.repartitionByRange(max(min_tasks, tasks_for(rows)), *order, "_origin")
     return spread.drop("_origin").sortWithinPartitions(*order)
 
 

@@ -8,6 +8,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from wayline.model.spec import TableSpec
+from wayline.storage.files import Folder
 from wayline.storage.scratch import scratch_folder
 from wayline.storage.staging import StagingArea
 from wayline.storage.table import StoredTable
@@ -40,6 +41,9 @@ class Warehouse:
     def staging_area(self, dataset: str) -> StagingArea:
         return StagingArea(self.spark, f"{self.location}/_staging", dataset)
 
+    def staging_areas(self) -> list[StagingArea]:
+        return [self.staging_area(dataset) for dataset in Folder(self.spark, f"{self.location}/_staging").names()]
+
     def checkpoint(self, stream: str) -> str:
         """Where a stream that writes to this warehouse saves its progress."""
         return f"{self.location}/_streams/{stream}"
