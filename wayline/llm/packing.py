@@ -8,7 +8,7 @@ batches are drawn. So nothing is padded and no sequence crosses documents.
 from __future__ import annotations
 
 import math
-from itertools import compress
+import os
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,7 @@ from wayline.session import shuffle_width, spread
 MAX_LENGTH = 4096
 
 _BLOCK_BYTES = 8 * 2**20
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_WORDS = 1_500_000
 _ENCODED_AT_ONCE = 4096
 _SPACING_SAMPLE = " It's  a\ttest,\n\nof 12 3 words . Ünd more "
 _SEQUENCES_PER_SHARD = 50_000
@@ -36,14 +36,18 @@ _MAX_SHARDS = 2**20
 
 
 class _Encoder:
-    """Token ids of texts. If white space only separates words for the tokenizer, each word is encoded once."""
+    """Token ids of texts.
+
+    If white space only separates words for the tokenizer, each word is encoded
+    once and remembered, for as many tasks as a Python worker keeps the encoder.
+    """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        whole, *words = self._encode([_SPACING_SAMPLE, *_SPACING_SAMPLE.split()])
+        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        whole, *words = self._encode(pa.array([_SPACING_SAMPLE, *_SPACING_SAMPLE.split()])).to_pylist()
         self._by_word = whole == b"".join(words)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -52,28 +56,30 @@ class _Encoder:
             words = Words.of(texts)
             parts, first_parts = self._recall(words.distinct).take(words.codes), offsets_of(words.counts)
         else:
-            parts, first_parts = pa.array(self._encode(texts.to_pylist()), pa.binary()), np.arange(len(texts) + 1)
+            parts, first_parts = self._encode(texts), np.arange(len(texts) + 1)
         data, offsets = flat_bytes(parts)
         return np.frombuffer(data, ID_TYPE), offsets[first_parts] // ID_TYPE.itemsize
 
     def _recall(self, distinct: pa.Array) -> pa.Array:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        words = distinct.to_numpy(zero_copy_only=False)
-        encoded = pa.array(map(self._known.get, words), pa.binary(), size=len(words))
-        new_words = list(compress(words, encoded.is_null().to_numpy(zero_copy_only=False)))
-        new_ids = self._encode(new_words)
-        self._known.update(zip(new_words, new_ids))
-        return pc.replace_with_mask(encoded, encoded.is_null(), pa.array(new_ids, pa.binary()))
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        encoded = []
+        # The words met first are mostly the frequent ones, so they are the ones to keep.
+        self._words, self._word_ids = self._words[:_REMEMBERED_WORDS], self._word_ids[:_REMEMBERED_WORDS]
+        in_block = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        positions = np.full(len(distinct), -1)
+        positions[in_block[in_block >= 0]] = np.flatnonzero(in_block >= 0)
+        new_words = distinct.filter(positions < 0).cast(pa.string())
+        positions[positions < 0] = len(self._words) + np.arange(len(new_words))
+        self._words = pa.concat_arrays([self._words, new_words])
+        self._word_ids = pa.concat_arrays([self._word_ids, self._encode(new_words)])
+        return self._word_ids.take(positions)
+
+    def _encode(self, texts: pa.Array) -> pa.Array:
+        encoded = [pa.array([], pa.binary())]
         for start in range(0, len(texts), _ENCODED_AT_ONCE):
-            some = self._tokenizer.encode_batch_fast(texts[start : start + _ENCODED_AT_ONCE], add_special_tokens=False)
-            ids = pa.array([encoding.ids for encoding in some], pa.list_(pa.uint32()))
-            values = binary_values(ids.values.to_numpy().astype(ID_TYPE), ids.offsets.to_numpy())
-            encoded.extend(values.to_numpy(zero_copy_only=False))
-        return encoded
+            some = texts[start : start + _ENCODED_AT_ONCE].to_numpy(zero_copy_only=False).tolist()
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            ids = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
+            encoded.append(binary_values(ids.values.to_numpy().astype(ID_TYPE), ids.offsets.to_numpy()))
+        return pa.concat_arrays(encoded)
 
 
 def decompose(documents: DataFrame, tokenizer_path: str, end_id: int, max_length: int = MAX_LENGTH) -> DataFrame:
@@ -90,12 +96,13 @@ def decompose(documents: DataFrame, tokenizer_path: str, end_id: int, max_length
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError(f"the maximum length must be a power of two, not {max_length}")
     spark = documents.sparkSession
-    definition = spark.sparkContext.broadcast(read_vocabulary_file(spark, tokenizer_path))
+    encoder = spark.sparkContext.broadcast(_Encoder(read_vocabulary_file(spark, tokenizer_path)))
 
     def cut(batches: Batches) -> Batches:
-        encode = _Encoder(definition.value)
+        # A task has one core, and the tokenizer would start a thread for each that the machine has.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         for block in blocks(batches, "text", _BLOCK_BYTES):
-            ids, offsets = encode(block["text"])
+            ids, offsets = encoder.value(block["text"])
             ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
             rows, lengths = binary_lengths(sizes, max_length)
             cuts = offsets_of(lengths)
