@@ -9,6 +9,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
+GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+
 _ZSTD = pa.Codec("zstd", compression_level=1)
 _COLUMN_HEADER = struct.Struct("<3sI")
 _PLANE_HEADER = struct.Struct("<I")
@@ -41,6 +43,11 @@ def positions_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         yield int(values[order[start]]), order[start:end]
 
 
+def top_hash_bits(values: np.ndarray, bits: int) -> np.ndarray:
+    """Integers hashed to the given number of bits, by multiplication with the golden ratio."""
+    return (values.astype(np.uint64, copy=False) * GOLDEN_RATIO >> np.uint64(64 - bits)).view(np.int64)
+
+
 def find_sorted(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The position of each wanted value among sorted `keys`, or -1."""
     if not len(keys):

@@ -10,13 +10,12 @@ from collections.abc import Mapping
 
 import numpy as np
 
-from wayline.llm.arrays import positions_by_value
+from wayline.llm.arrays import positions_by_value, top_hash_bits
 
 NO_MERGE = np.iinfo(np.int32).max
 
 _PADDING = -1
 _EMPTY_SLOT = np.iinfo(np.int64).min
-_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 # A row takes one round per merge, so the matrix is quadratic in its width. Longer pieces go through a heap.
 _WIDTHS = np.array([2, 4, 6, 8, 10, 12, 16, 20, 24, 32, 48, 64, 96, 128, 192, 256])
 _CELLS_PER_MATRIX = 2**18
@@ -36,7 +35,7 @@ class PairTable:
         self._bits = (4 * len(splits) + 1).bit_length()
         self._keys = np.full(1 << self._bits, _EMPTY_SLOT)
         self._merged = np.full(1 << self._bits, NO_MERGE, np.int32)
-        for slot, key, rank in zip(self._home(keys).tolist(), keys.tolist(), merged.tolist()):
+        for slot, key, rank in zip(top_hash_bits(keys, self._bits).tolist(), keys.tolist(), merged.tolist()):
             while self._keys[slot] != _EMPTY_SLOT:
                 slot = (slot + 1) % len(self._keys)
             self._keys[slot], self._merged[slot] = key, rank
@@ -44,7 +43,7 @@ class PairTable:
     def merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The id that each pair merges into, or `NO_MERGE`."""
         keys = (left.astype(np.int64) << 32 | right).ravel()
-        slots = self._home(keys)
+        slots = top_hash_bits(keys, self._bits)
         probing = np.arange(len(keys))
         while len(probing):
             held = self._keys[slots[probing]]
@@ -52,9 +51,6 @@ class PairTable:
             slots[probing] = (slots[probing] + 1) % len(self._keys)
         return self._merged[slots].reshape(left.shape)
 
-    def _home(self, keys: np.ndarray) -> np.ndarray:
-        return (keys.astype(np.uint64) * _GOLDEN_RATIO >> np.uint64(64 - self._bits)).view(np.int64)
-
 
 def merge_pieces(pairs: PairTable, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Merge the pieces that lie between consecutive offsets in `ids`.
