@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayline.llm.tasks import settle
+from wayline.operators.copies import sift
 from wayline.session import spread
+from wayline.storage.scratch import Saved
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -41,6 +44,18 @@ def keyed_texts(documents: DataFrame) -> DataFrame:
     return spread(documents.select(doc_id, row_key().alias("row_key"), text_or_empty().alias("text")))
 
 
+def labelled_texts(documents: DataFrame, labels: DataFrame, label: str) -> Saved:
+    """`doc_id`, `text` and `label` for each id that has both, with the figure `bytes`. Few other texts are shuffled.
+
+    Where an id has several texts or labels, the greatest of each counts. Null ids and null labels are ignored.
+    """
+    labels = labels.select("doc_id", label).dropna()
+    likely, _ = sift(documents.select("doc_id", text_or_empty().alias("text")), labels, "doc_id")
+    by_id = likely.unionByName(labels, allowMissingColumns=True).groupBy("doc_id")
+    matched = by_id.agg(F.max("text").alias("text"), F.max(label).alias(label)).dropna()
+    return settle(matched, "labelled", bytes=F.sum(F.octet_length("text")))
+
+
 def boxed(documents: DataFrame) -> DataFrame:
     """`row_key` and the whole row as the struct `document`, in which no name can clash with an operator's columns."""
     return documents.select(row_key().alias("row_key"), F.struct("*").alias("document"))

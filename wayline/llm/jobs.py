@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayline.llm.bpe import BytePairCoder
-from wayline.llm.corpus import read_corpus_table
+from wayline.llm.corpus import labelled_texts, read_corpus_table
 from wayline.llm.embedding_dedup import embedding_duplicates
 from wayline.llm.exact_dedup import exact_duplicates
 from wayline.llm.html_extraction import extract_main_text
@@ -20,7 +20,6 @@ from wayline.llm.suffix_dedup import cut_repeats
 from wayline.llm.token_ids import ID_TYPE
 from wayline.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 from wayline.llm.warc import page_index, read_warc, write_warc
-from wayline.operators.skew import lookup
 from wayline.session import spread
 from wayline.storage.scratch import scratch_folder
 
@@ -48,8 +47,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     The model learns from every document that is labelled as of good quality and not as toxic.
     """
     documents, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
-    trusted_ids = labels.where("quality = 1 and toxic is distinct from 1").select("doc_id").distinct()
-    with train_language_model(lookup(documents, trusted_ids, ["doc_id"], "left_semi")) as model:
+    with labelled_texts(documents, labels.where("quality = 1 and toxic is distinct from 1"), "quality") as trusted:
+        model = train_language_model(trusted.rows)
+    with model:
         return classify_quality(documents, model)
 
 

@@ -1,29 +1,28 @@
 """A Kneser-Ney n-gram model whose counts stay sharded on the cluster, and perplexity by joining texts to them.
 
-Only the vocabulary, which has a fixed bound, is broadcast. N-grams travel in
-*cells*: everything that a block of texts has for one shard, counted and packed
-into one row, at a few bytes per n-gram.
+Only the vocabulary, which has a fixed bound, is broadcast. To score a text, its
+n-grams are sent as *questions* to the shards that hold their counts, and each
+shard sends back its share of the text's log probability.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayline.llm.arrays import pack, positions_by_value, run_starts, unpack
+from wayline.llm.arrays import pack, run_starts, top_hash_bits, unpack
 from wayline.llm.corpus import keyed_texts, text_or_empty
+from wayline.llm.exchange import CELL, FAN_OUT, Exchange, Parcel, arrivals, cell
 from wayline.llm.ngram_counts import (
     RESERVED_IDS,
     UNKNOWN,
@@ -40,15 +39,16 @@ from wayline.storage.scratch import Saved
 
 ORDER = 3
 VOCABULARY_SIZE = 2_000_000
-SHARD_TOKENS = 1_500_000
-PASSES = 3
+SHARD_TOKENS = 1_000_000
+PASSES = 2
+TASK_BYTES = 128 * 2**20
 
-_BLOCK_BYTES = 6 * 2**20
+_BLOCK_BYTES = 4 * 2**20
+_ROWS_PER_SUM = 2**20
+_ADDRESSES_TOGETHER = 2**10
 
-# A cell's kind is the order of the counts that it holds, or one of these, which sort after all counts.
-_QUESTIONS, _ROSTER = 100, 101
-_CELL = "shard int, kind int, block long, packed binary"
-_CELL_TYPES = pa.schema({"shard": pa.int32(), "kind": pa.int32(), "block": pa.int64(), "packed": pa.binary()})
+# A cell's kind is the order of the counts that it holds, or one of these, which arrive after all counts.
+_ROSTER, _QUESTIONS, _ANSWERS = 100, 101, 102
 
 
 @dataclass(frozen=True)
@@ -59,6 +59,22 @@ class _Parameters:
     unigrams: np.ndarray
 
 
+@dataclass(frozen=True)
+class _Pass:
+    """The `shards` that one job asks. Each is repeated in several `lanes`, which share out the texts between them."""
+
+    shards: range
+    lanes: int
+    sums: Exchange
+
+    @property
+    def parts(self) -> int:
+        return len(self.shards) * self.lanes
+
+    def part_of(self, shards: np.ndarray, addresses: np.ndarray) -> np.ndarray:
+        return shards // self.shards.step * self.lanes + _scattered(addresses, self.lanes)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """A trained model. Its tables lie in scratch space, which a `with` block frees."""
@@ -67,6 +83,7 @@ class LanguageModel:
     parameters: Broadcast[_Parameters]
     ngrams: Saved
     bigrams: Saved
+    fan_out: int
 
     def __enter__(self) -> LanguageModel:
         return self
@@ -74,35 +91,47 @@ class LanguageModel:
     def __exit__(self, *_exception: object) -> None:
         self.ngrams.discard()
         self.bigrams.discard()
+        self.layout.destroy()
+        self.parameters.destroy()
 
-    def perplexities(self, documents: DataFrame, passes: int = PASSES) -> DataFrame:
+    def perplexities(self, documents: DataFrame, passes: int = PASSES, task_bytes: int = TASK_BYTES) -> DataFrame:
         """`row_key`, `n_tokens` and `perplexity` of each distinct row. The end of a text counts as a token.
 
-        The shards are asked in `passes` jobs, which divides the peak size of the shuffle and changes no result.
+        The shards are asked in `passes` jobs, which divides the peak size of the shuffle,
+        and one task answers the questions of about `task_bytes` of text. Neither changes a result.
         """
-        # Sorted input makes a task that is run again form the same blocks, to which the answers are addressed.
+        shards = self.layout.value.shards
+        rows, size = documents.agg(F.count("*"), F.sum(F.octet_length(text_or_empty()))).first()
+        lanes = max(1, math.ceil((size or 0) / shards / task_bytes))
+        sums = Exchange(max(math.ceil(rows / _ROWS_PER_SUM), cores(documents.sparkSession)), self.fan_out)
+        turns = [_Pass(range(first, shards, passes), lanes, sums) for first in range(min(passes, shards))]
+        # After the sort, a task that is run again gives each row the same address for its answers.
         texts = keyed_texts(documents).select("row_key.*", "text").sortWithinPartitions("id", "content")
+        texts = texts.withColumn("address", F.monotonically_increasing_id())
         with ExitStack() as scratch:
-            parts = [scratch.enter_context(self._ask(texts, turn, passes)).rows for turn in range(passes)]
-            totals = reduce(DataFrame.union, parts).groupBy(F.struct("id", "content").alias("row_key"))
-            perplexity = F.exp(-passes * F.sum("log_probability") / F.sum("n_tokens")).alias("perplexity")
+            shares = [scratch.enter_context(self._ask(texts, turn)).rows for turn in turns]
+            totals = reduce(DataFrame.union, shares).groupBy(F.struct("id", "content").alias("row_key"))
+            perplexity = F.exp(-len(turns) * F.sum("log_probability") / F.sum("n_tokens")).alias("perplexity")
             return settle(totals.agg(F.max("n_tokens").alias("n_tokens"), perplexity), "perplexities").rows
 
-    def _ask(self, texts: DataFrame, turn: int, passes: int) -> Saved:
+    def _ask(self, texts: DataFrame, turn: _Pass) -> Saved:
         """Each row's log probability over those of its n-grams that lie in this turn's shards."""
-        shards = self.layout.value.shards
-        asked = range(turn * shards // passes, (turn + 1) * shards // passes)
-        counts = self.ngrams.rows.union(self.bigrams.rows).where(F.col("shard").between(asked.start, asked.stop - 1))
-        questions = map_batches(texts, partial(_pose_questions, self.layout, asked), _CELL)
-        joined = _by_shard(counts.union(questions), max(1, len(asked)))
-        answers = map_batches(joined, partial(_answer_questions, self.layout, self.parameters), _CELL)
-        by_block = answers.repartition("block").sortWithinPartitions("block", F.desc("kind"))
-        sums = map_batches(by_block, _sum_answers, "id long, content long, n_tokens long, log_probability double")
-        return settle(sums, "log-probabilities")
+        first_lane = F.floor(F.col("part") / turn.shards.step).cast("int") * turn.lanes
+        counts = self.ngrams.rows.union(self.bigrams.rows).where(F.col("part") % turn.shards.step == turn.shards.start)
+        counts = counts.withColumn("part", F.explode(F.sequence(first_lane, first_lane + (turn.lanes - 1))))
+        join = Exchange(turn.parts, self.fan_out)
+        joined = join.gather(counts.union(join.send_parcels(texts, partial(_pose_questions, self.layout, turn))))
+        answers = turn.sums.send_parcels(joined, partial(_answer_questions, self.layout, self.parameters, turn))
+        schema = "id long, content long, n_tokens long, log_probability double"
+        return settle(map_batches(turn.sums.gather(answers), _sum_answers, schema), "log-probabilities")
 
 
 def train_language_model(
-    trusted: DataFrame, order: int = ORDER, vocabulary_size: int = VOCABULARY_SIZE, shard_tokens: int = SHARD_TOKENS
+    trusted: DataFrame,
+    order: int = ORDER,
+    vocabulary_size: int = VOCABULARY_SIZE,
+    shard_tokens: int = SHARD_TOKENS,
+    fan_out: int = FAN_OUT,
 ) -> LanguageModel:
     """An interpolated modified Kneser-Ney model of every whole `text` in `trusted`; no n-gram is pruned.
 
@@ -116,16 +145,17 @@ def train_language_model(
     context = trusted.sparkSession.sparkContext
     texts = spread(trusted.select(text_or_empty().alias("text")))
     layout, left_out = _lay_out(texts, order, vocabulary_size, shard_tokens)
-    shared = context.broadcast(layout)
+    shared, exchange = context.broadcast(layout), Exchange(layout.shards, fan_out)
 
-    def add_up(cells: DataFrame, label: str) -> Saved:
-        return settle(map_batches(_by_shard(cells, layout.shards), _add_cells, _CELL), label)
+    def add_up(rows: DataFrame, count: Callable[[Broadcast[Layout], Batches], Iterator[Parcel]]) -> Saved:
+        cells = exchange.gather(exchange.send_parcels(rows, partial(count, shared)))
+        return settle(map_batches(cells, _add_counts, CELL), "counts")
 
-    ngrams = add_up(map_batches(texts, partial(_count_ngrams, shared), _CELL), "ngrams")
-    with add_up(map_batches(ngrams.rows, partial(_count_bigrams, shared), _CELL), "bigrams") as distinct_bigrams:
+    ngrams = add_up(texts, _count_ngrams)
+    with add_up(ngrams.rows, _count_bigrams) as distinct_bigrams:
         parameters = _estimate(ngrams.rows.union(distinct_bigrams.rows), shared, left_out)
-        bigrams = add_up(map_batches(distinct_bigrams.rows, partial(_deal_bigrams, shared), _CELL), "dealt-bigrams")
-    return LanguageModel(shared, context.broadcast(parameters), ngrams, bigrams)
+        bigrams = add_up(distinct_bigrams.rows, _repeat_bigrams)
+    return LanguageModel(shared, context.broadcast(parameters), ngrams, bigrams, fan_out)
 
 
 def _lay_out(texts: DataFrame, order: int, vocabulary_size: int, shard_tokens: int) -> tuple[Layout, int]:
@@ -138,14 +168,12 @@ def _lay_out(texts: DataFrame, order: int, vocabulary_size: int, shard_tokens: i
             yield pa.record_batch({"token": pa.nulls(1, pa.int64()), "n": [len(block)]})
 
     totals = map_batches(texts, count_tokens, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
-    ends_of_text = F.sum(F.when(F.isnull("token"), F.col("n")))
-    with settle(totals, "tokens", tokens=F.sum("n"), texts=ends_of_text) as counted:
-        tokens = counted.rows.where("token is not null")
-        kept = tokens.orderBy(F.desc("n"), "token").limit(vocabulary_size).toArrow()
-        left_out = tokens.count() - len(kept)
-    shards = max(math.ceil((counted.figures["tokens"] or 0) / shard_tokens), cores(texts.sparkSession))
-    hashes, counts = kept["token"].to_numpy(), kept["n"].to_numpy()
-    return Layout(order, shards, hashes, counts, counted.figures["texts"] or 0), left_out
+    with settle(totals, "tokens") as counted:
+        ends_of_text = F.sum(F.when(F.isnull("token"), F.col("n")))
+        tokens, different, ends = counted.rows.agg(F.sum("n"), F.count("token"), ends_of_text).fillna(0).first()
+        kept = counted.rows.dropna().orderBy(F.desc("n"), "token").limit(vocabulary_size).toArrow()
+    shards = max(math.ceil(tokens / shard_tokens), cores(texts.sparkSession))
+    return Layout(order, shards, kept["token"].to_numpy(), kept["n"].to_numpy(), ends), different - len(kept)
 
 
 def _estimate(tables: DataFrame, shared: Broadcast[Layout], left_out: int) -> _Parameters:
@@ -162,19 +190,6 @@ def _estimate(tables: DataFrame, shared: Broadcast[Layout], left_out: int) -> _P
     return _Parameters({order: discounts_from(seen_times) for order, seen_times in higher.items()}, unigrams)
 
 
-def _by_shard(cells: DataFrame, tasks: int) -> DataFrame:
-    return cells.repartitionById(tasks, F.pmod("shard", F.lit(tasks))).sortWithinPartitions("shard", "kind")
-
-
-def _cell(shard: int, kind: int, packed: bytes, block: int = 0) -> pa.RecordBatch:
-    return pa.record_batch([[shard], [kind], [block], [packed]], _CELL_TYPES)
-
-
-def _deal(kind: int, shards: np.ndarray, *columns: np.ndarray, block: int = 0) -> Batches:
-    for shard, positions in positions_by_value(shards):
-        yield _cell(shard, kind, pack(*(column[positions] for column in columns)), block)
-
-
 def _tables(batches: Batches) -> Iterator[tuple[int, Counts]]:
     return ((order, Counts(*unpack(packed))) for order, packed in rows_of(batches, "kind", "packed"))
 
@@ -187,31 +202,31 @@ def _with_lower_orders(layout: Layout, order: int, table: Counts, lowest: int) -
         yield lower, table
 
 
-def _count_ngrams(shared: Broadcast[Layout], batches: Batches) -> Batches:
+def _count_ngrams(shared: Broadcast[Layout], batches: Batches) -> Iterator[Parcel]:
     layout = shared.value
     for block in blocks(batches, "text", _BLOCK_BYTES):
         table = Counts.of(layout.ngrams(block["text"])[1])
-        yield from _deal(layout.order, layout.shard_of(table.grams), table.grams, table.counts)
+        yield Parcel(layout.order, layout.shard_of(table.grams), [table.grams, table.counts])
 
 
-def _add_cells(batches: Batches) -> Batches:
-    for (shard, kind), cells in groupby(rows_of(batches, "shard", "kind", "packed"), key=itemgetter(0, 1)):
-        table = Counts.total(Counts(*unpack(packed)) for _, _, packed in cells)
-        yield _cell(shard, kind, pack(table.grams, table.counts))
-
-
-def _count_bigrams(shared: Broadcast[Layout], batches: Batches) -> Batches:
+def _count_bigrams(shared: Broadcast[Layout], batches: Batches) -> Iterator[Parcel]:
     layout = shared.value
     for order, table in _tables(batches):
         *_, (_, bigrams) = _with_lower_orders(layout, order, table, lowest=2)
         shards = ((bigrams.grams >> layout.bits) + layout.last_words(bigrams.grams, 1)) % layout.shards
-        yield from _deal(2, shards, bigrams.grams, bigrams.counts)
+        yield Parcel(2, shards, [bigrams.grams, bigrams.counts])
 
 
-def _deal_bigrams(shared: Broadcast[Layout], batches: Batches) -> Batches:
+def _repeat_bigrams(shared: Broadcast[Layout], batches: Batches) -> Iterator[Parcel]:
     for _, bigrams in _tables(batches):
         positions, shards = shared.value.shards_needing(bigrams.grams)
-        yield from _deal(2, shards, bigrams.grams[positions], bigrams.counts[positions])
+        yield Parcel(2, shards, [bigrams.grams[positions], bigrams.counts[positions]])
+
+
+def _add_counts(batches: Batches) -> Batches:
+    for shard, order, cells in arrivals(batches):
+        table = Counts.total(Counts(*unpack(packed)) for packed in cells)
+        yield cell(shard, order, pack(table.grams, table.counts))
 
 
 def _tally(shared: Broadcast[Layout], batches: Batches) -> Batches:
@@ -222,46 +237,56 @@ def _tally(shared: Broadcast[Layout], batches: Batches) -> Batches:
             yield pa.record_batch({"order": np.full(len(tally.grams), order), "key": tally.grams, "n": tally.counts})
 
 
-def _pose_questions(shared: Broadcast[Layout], asked: range, batches: Batches) -> Batches:
-    """For each block the n-grams by shard, with row and frequency, and a roster that says which rows those are."""
-    layout, first_number = shared.value, TaskContext.get().partitionId() << 32
-    for number, block in enumerate(blocks(batches, "text", _BLOCK_BYTES), first_number):
+def _scattered(addresses: np.ndarray, choices: int) -> np.ndarray:
+    """One of the choices for each address; the same for neighbours, so that their cells stay full."""
+    return top_hash_bits(addresses // _ADDRESSES_TOGETHER, 31) * choices >> 31
+
+
+def _pose_questions(shared: Broadcast[Layout], turn: _Pass, batches: Batches) -> Iterator[Parcel]:
+    """Each row's distinct n-grams with their frequency, and a roster that tells which row an address stands for."""
+    layout = shared.value
+    for block in blocks(batches, "text", _BLOCK_BYTES):
         rows, grams = layout.ngrams(block["text"])
-        roster = pack(block["id"].to_numpy(), block["content"].to_numpy(), np.bincount(rows))
-        yield _cell(asked.start + (number + (number >> 32)) % max(1, len(asked)), _ROSTER, roster, number)
+        addresses, ids, contents = (block[name].to_numpy() for name in ("address", "id", "content"))
+        yield Parcel(_ROSTER, _scattered(addresses, turn.parts), [addresses, ids, contents, np.bincount(rows)])
         shards = layout.shard_of(grams)
-        due = np.flatnonzero((shards >= asked.start) & (shards < asked.stop))
+        due = np.flatnonzero(shards % turn.shards.step == turn.shards.start)
         due = due[np.argsort(grams[due], kind="stable")]
         starts = run_starts(grams[due], rows[due])
-        distinct, times = due[starts], np.diff(starts, append=len(due))
-        yield from _deal(_QUESTIONS, shards[distinct], grams[distinct], rows[distinct], times, block=number)
+        distinct, times = due[starts], np.diff(starts, append=len(due)).astype(np.int32)
+        askers = addresses[rows[distinct]]
+        yield Parcel(_QUESTIONS, turn.part_of(shards[distinct], askers), [grams[distinct], askers, times])
 
 
-def _answer_questions(shared: Broadcast[Layout], parameters: Broadcast[_Parameters], batches: Batches) -> Batches:
-    """Hold one shard's counts at a time and stream its questions past them."""
+def _answer_questions(
+    shared: Broadcast[Layout], parameters: Broadcast[_Parameters], turn: _Pass, batches: Batches
+) -> Iterator[Parcel]:
+    """Hold the counts of the partition's shard, and stream its questions past them."""
     layout, discounts, unigrams = shared.value, parameters.value.discounts, parameters.value.unigrams
-    for shard, cells in groupby(rows_of(batches, "shard", "kind", "block", "packed"), key=itemgetter(0)):
-        levels: dict[int, Level] = {}
-        for _, kind, block, packed in cells:
-            if kind == _ROSTER:
-                yield _cell(shard, kind, packed, block)
-            elif kind == _QUESTIONS:
-                grams, rows, times = unpack(packed)
-                probabilities = unigrams[layout.last_words(grams, 1)]
-                for order in sorted(levels):
-                    probabilities = levels[order].interpolate(layout.last_words(grams, order), probabilities)
-                sums = np.bincount(rows, times * np.log(probabilities))
-                yield _cell(shard, kind, pack(np.flatnonzero(sums), sums[sums != 0]), block)
-            else:
-                for order, table in _with_lower_orders(layout, kind, Counts(*unpack(packed)), lowest=3):
-                    levels[order] = Level(table, discounts[order], layout.bits)
+    levels: dict[int, Level] = {}
+    for kind, packed in rows_of(batches, "kind", "packed"):
+        columns = unpack(packed)
+        if kind == _ROSTER:
+            yield Parcel(_ROSTER, _scattered(columns[0], turn.sums.parts), columns)
+        elif kind == _QUESTIONS:
+            grams, askers, times = columns
+            probabilities = unigrams[layout.last_words(grams, 1)]
+            for order in sorted(levels):
+                probabilities = levels[order].interpolate(layout.last_words(grams, order), probabilities)
+            addresses, rows = np.unique(askers, return_inverse=True)
+            sums = np.bincount(rows, times * np.log(probabilities))
+            yield Parcel(_ANSWERS, _scattered(addresses, turn.sums.parts), [addresses, sums])
+        else:
+            for order, table in _with_lower_orders(layout, kind, Counts(*columns), lowest=3):
+                levels[order] = Level(table, discounts[order], layout.bits)
 
 
 def _sum_answers(batches: Batches) -> Batches:
-    for _, cells in groupby(rows_of(batches, "block", "packed"), key=itemgetter(0)):
-        unpacked = (unpack(packed) for _, packed in cells)
-        ids, contents, tokens = next(unpacked)
-        totals = np.zeros(len(ids))
-        for rows, sums in unpacked:
-            totals[rows] += sums
+    kinds = (map(unpack, cells) for _, _, cells in arrivals(batches))
+    if rosters := next(kinds, None):
+        roster = np.hstack(list(rosters))
+        addresses, ids, contents, tokens = np.ascontiguousarray(roster[:, np.argsort(roster[0])])
+        totals = np.zeros(len(addresses))
+        for answered, sums in next(kinds, ()):
+            np.add.at(totals, np.searchsorted(addresses, answered), sums)
         yield pa.record_batch({"id": ids, "content": contents, "n_tokens": tokens, "log_probability": totals})

@@ -22,7 +22,10 @@ from wayline.storage.scratch import Saved, save, scratch_folder
 
 Batches = Iterator[pa.RecordBatch]
 
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SPARING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
@@ -53,8 +56,8 @@ def column_function(
 
 
 def settle(rows: DataFrame, label: str, **figures: Column) -> Saved:
-    """Save `rows` to scratch space and free the shuffle files behind them, which may be as large as the corpus."""
-    with session_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+    """Save `rows` to scratch space, computing them in small batches, and free the shuffle files behind them at once."""
+    with session_settings(rows.sparkSession, _SPARING):
         return save(rows, label, **figures)
 
 
@@ -62,7 +65,8 @@ def blocks(batches: Iterable[pa.RecordBatch], column: str, block_bytes: int) ->
     """Cut batches between rows into blocks that hold about `block_bytes` of `column`."""
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy(), dtype=np.int64)
-        cuts = np.flatnonzero(np.diff(ends // block_bytes)) + 1
+        total = ends[-1] if len(ends) else 0
+        cuts = np.flatnonzero(np.diff(ends * round(total / block_bytes) // (total + 1))) + 1
         for start, end in pairwise([0, *cuts.tolist(), len(batch)]):
             if end > start:
                 yield batch.slice(start, end - start)
