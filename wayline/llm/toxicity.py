@@ -18,12 +18,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayline.llm.arrays import run_starts
-from wayline.llm.corpus import text_or_empty
+from wayline.llm.arrays import GOLDEN_RATIO, run_starts, top_hash_bits
+from wayline.llm.corpus import labelled_texts, text_or_empty
 from wayline.llm.ftrl import Ftrl, sigmoid
 from wayline.llm.tasks import Batches, blocks, column_function, map_batches, settle
 from wayline.llm.words import Words
-from wayline.operators.skew import lookup
 from wayline.session import spread
 
 THRESHOLD = 0.7
@@ -41,7 +40,6 @@ _PRIOR_EXAMPLES = 100
 _EXAMPLE_OVERHEAD_BYTES = 100
 _BLOCK_BYTES = 2 * 2**20
 _BETWEEN_WORDS = r"[^\pL\pM\pN ]+"
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -72,19 +70,15 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the whole `text` of every document whose `doc_id` has a `toxic` value of 0 or 1 in `labels`.
 
-    Null labels and null ids are ignored, and of conflicting labels 1 wins. A
-    repeated document is one example. Without examples, every score is 0.5.
+    Null labels and null ids are ignored, and of conflicting labels 1 wins. Rows
+    that share an id are one example. Without examples, every score is 0.5.
     """
-    verdicts = labels.where("toxic is not null").groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-    examples = lookup(documents.select("doc_id", text_or_empty().alias("text")), verdicts, ["doc_id"])
-    examples = examples.select(F.xxhash64("doc_id", "text").alias("draw"), "text", "toxic")
-    size = F.sum(F.octet_length("text") + _EXAMPLE_OVERHEAD_BYTES)
-    with settle(examples.dropDuplicates(["draw"]), "examples", bytes=size) as saved:
-        shards = max(1, math.ceil((saved.figures["bytes"] or 0) / shard_bytes))
-        shuffled = saved.rows.repartitionById(shards, F.pmod("draw", F.lit(shards)).cast("int"))
-        fitted = map_batches(
-            shuffled.sortWithinPartitions("draw"), partial(_fit_shard, optimizer), "slot long, weight double"
-        )
+    with labelled_texts(documents, labels, "toxic") as examples:
+        size = (examples.figures["bytes"] or 0) + examples.count * _EXAMPLE_OVERHEAD_BYTES
+        shards, draw = max(1, math.ceil(size / shard_bytes)), F.xxhash64("doc_id")
+        shuffled = examples.rows.repartitionById(shards, F.pmod(draw, F.lit(shards)).cast("int"))
+        fit = partial(_fit_shard, optimizer)
+        fitted = map_batches(shuffled.sortWithinPartitions(draw), fit, "slot long, weight double")
         sums = fitted.groupBy("slot").agg(F.sum("weight").alias("weight"), F.count("*").alias("shards"))
         with settle(sums, "weights") as model:
             slots, weights, fits = (column.to_numpy() for column in model.rows.toArrow().sort_by("slot").columns)
@@ -120,17 +114,18 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     stems = [replace(words, distinct=pc.utf8_slice_codeunits(words.distinct, 0, length)) for length in _STEM_LENGTHS]
     hashes = words.hashes()[words.codes]
     rows = [words.rows] * (1 + len(stems))
-    slots = [_slot(hashes), *(_slot(stem.hashes() + np.uint64(kind))[words.codes] for kind, stem in enumerate(stems, 1))]
+    slots = [_slot(hashes)]
+    slots += [_slot(stem.hashes() + np.uint64(kind))[words.codes] for kind, stem in enumerate(stems, 1)]
     for distance in _PAIR_DISTANCES:
         in_one_text = words.rows[:-distance] == words.rows[distance:]
-        pairs = hashes[:-distance] * _MIXER + hashes[distance:] + np.uint64(distance)
+        pairs = hashes[:-distance] * GOLDEN_RATIO + hashes[distance:] + np.uint64(distance)
         rows.append(words.rows[distance:][in_one_text])
         slots.append(_slot(pairs[in_one_text]) + (1 << _HALF_BITS))
     return np.concatenate(rows), np.concatenate(slots)
 
 
 def _slot(hashes: np.ndarray) -> np.ndarray:
-    return (hashes * _MIXER >> np.uint64(64 - _HALF_BITS)).astype(np.int32)
+    return top_hash_bits(hashes, _HALF_BITS).astype(np.int32)
 
 
 def _distinct(rows: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -155,7 +150,7 @@ def _fit_shard(optimizer: Ftrl, batches: Batches) -> Batches:
 
 
 def _feature_values(examples: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """Each slot's smoothed log-count ratio (Wang and Manning, 2012), so that common words cannot drown a rare insult."""
+    """Each slot's smoothed log-count ratio (Wang and Manning, 2012), so that common words drown no rare insult."""
     counts = np.zeros((2, _SLOTS), np.float32)
     for example, label in zip(examples, labels.tolist()):
         counts[int(label), example] += 1
