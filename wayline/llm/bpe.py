@@ -10,12 +10,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wayline.llm.arrays import binary_values, flat_bytes, offsets_of, ranges
 from wayline.llm.bpe_merges import PairTable, merge_pieces
-from wayline.llm.tasks import column_function
+from wayline.llm.tasks import Batches, blocks, column_function, map_batches
 from wayline.llm.token_ids import ID_TYPE, read_vocabulary_file
+from wayline.session import spread
 
 # The split of the GPT-2 family of vocabularies: contractions, letters, numbers, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -84,3 +86,16 @@ class BytePairCoder:
         """The bytes that ids stand for. An id outside the vocabulary fails the job."""
         shared = self._vocabulary
         return column_function(self._spark, lambda block: shared.value.decode(block), "binary", _BLOCK_BYTES)(token_ids)
+
+    def round_trip(self, documents: DataFrame) -> DataFrame:
+        """`doc_id`, the `token_ids` of `text` and the bytes `decoded` from them, in one pass."""
+        shared = self._vocabulary
+
+        def code(batches: Batches) -> Batches:
+            for block in blocks(batches, "text", _BLOCK_BYTES):
+                ids = shared.value.encode(block["text"])
+                decoded = shared.value.decode(ids)
+                yield pa.record_batch({"doc_id": block["doc_id"], "token_ids": ids, "decoded": decoded})
+
+        texts = spread(documents.select(F.col("doc_id").cast("long"), "text"))
+        return map_batches(texts, code, "doc_id long, token_ids binary, decoded binary")

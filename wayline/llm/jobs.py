@@ -20,7 +20,6 @@ from wayline.llm.suffix_dedup import cut_repeats
 from wayline.llm.token_ids import ID_TYPE
 from wayline.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 from wayline.llm.warc import page_index, read_warc, write_warc
-from wayline.session import spread
 from wayline.storage.scratch import scratch_folder
 
 BYTE_BPE_RANKS = "byte_bpe_50k.tiktoken"
@@ -94,12 +93,11 @@ def embedding_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of byte-level BPE tokens, with digests of the ids and of what they decode to."""
     coder = BytePairCoder(spark, vocabulary_path(BYTE_BPE_RANKS, tokenizer_dir))
-    texts = spread(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
-    return texts.withColumn("token_ids", coder.encode("text")).select(
+    return coder.round_trip(read_corpus_table(spark, data_dir, "documents")).select(
         "doc_id",
         F.expr(f"length(token_ids) div {ID_TYPE.itemsize}").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(coder.decode("token_ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -131,7 +129,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
 
 def checksummed_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     pieces = decompose(documents, vocabulary_path(PACKING_TOKENIZER, tokenizer_dir), END_OF_DOCUMENT)
-    return pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "token_ids")
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "token_ids")
 
 
 def vocabulary_path(name: str, tokenizer_dir: str | None = None) -> str:
