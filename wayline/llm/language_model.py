@@ -135,7 +135,7 @@ def train_language_model(
 ) -> LanguageModel:
     """An interpolated modified Kneser-Ney model of every whole `text` in `trusted`; no n-gram is pruned.
 
-    The vocabulary is the `vocabulary_size` most frequent tokens, of which an
+    The vocabulary is the most frequent tokens, at most `vocabulary_size`; an
     `order` of 3, 4 or 5 has room for about 2^21, 2^15 or 2^12. The others share
     the probability of the unknown token. A shard holds the counts of about
     `shard_tokens` tokens. Without trusted text all tokens are equally likely.
@@ -165,15 +165,16 @@ def _lay_out(texts: DataFrame, order: int, vocabulary_size: int, shard_tokens: i
         for block in blocks(batches, "text", _BLOCK_BYTES):
             tokens = tokens_of(block["text"])
             yield pa.record_batch({"token": tokens.hashes().view(np.int64), "n": np.bincount(tokens.codes)})
-            yield pa.record_batch({"token": pa.nulls(1, pa.int64()), "n": [len(block)]})
 
     totals = map_batches(texts, count_tokens, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
     with settle(totals, "tokens") as counted:
-        ends_of_text = F.sum(F.when(F.isnull("token"), F.col("n")))
-        tokens, different, ends = counted.rows.agg(F.sum("n"), F.count("token"), ends_of_text).fillna(0).first()
-        kept = counted.rows.dropna().orderBy(F.desc("n"), "token").limit(vocabulary_size).toArrow()
-    shards = max(math.ceil(tokens / shard_tokens), cores(texts.sparkSession))
-    return Layout(order, shards, kept["token"].to_numpy(), kept["n"].to_numpy(), ends), different - len(kept)
+        histogram = counted.rows.groupBy("n").count().toArrow().sort_by([("n", "descending")])
+        times, tokens = (column.to_numpy() for column in histogram.columns)
+        too_rare = int(times[np.cumsum(tokens) > vocabulary_size].max(initial=0))
+        kept = counted.rows.where(F.col("n") > too_rare).toArrow()
+    kept, ends = kept.sort_by([("n", "descending"), ("token", "ascending")]), texts.count()
+    shards = max(math.ceil((times @ tokens + ends) / shard_tokens), cores(texts.sparkSession))
+    return Layout(order, shards, kept["token"].to_numpy(), kept["n"].to_numpy(), ends), int(tokens.sum()) - len(kept)
 
 
 def _estimate(tables: DataFrame, shared: Broadcast[Layout], left_out: int) -> _Parameters:

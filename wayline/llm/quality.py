@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayline.llm.corpus import row_key
@@ -44,8 +44,6 @@ def classify_quality(documents: DataFrame, model: LanguageModel, keep_quantile:
 
 
 def _quantile_steps(scored: DataFrame, quantile: float) -> DataFrame:
-    """Each language's quantile, read off a histogram whose size does not depend on the number of documents."""
-    language = Window.partitionBy("language")
-    share = F.sum("count").over(language.orderBy("step")) / F.sum("count").over(language)
-    reached = scored.groupBy("language", "step").count().withColumn("share", share).where(F.col("share") >= quantile)
-    return reached.groupBy("language").agg(F.min("step").alias("last_step"))
+    """Each language's exact quantile. Spark merges a count per step for it, however many documents there are."""
+    last_step = F.expr(f"percentile_disc({quantile}) WITHIN GROUP (ORDER BY step)")
+    return scored.groupBy("language").agg(last_step.alias("last_step"))
