@@ -2,6 +2,7 @@
 
 1. A sample of the text gives splitters that cut the order of suffixes into ranges.
 2. Each task sorts the suffixes of a block of texts and sends every range its share as a front-coded run.
+   Where ranges are many, runs are merged and cut anew on the way, so that they stay long.
 3. A task per range merges its runs with a loser tree, which also gives the common prefix of neighbours,
    and reads the repeated spans off those lengths.
 
@@ -13,38 +14,40 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from wayline.llm.arrays import pack, unpack
 from wayline.llm.corpus import boxed, keyed_texts, text_or_empty
-from wayline.llm.suffix_runs import RunBuilder, SuffixOrder, repeats_in_range
-from wayline.llm.tasks import Batches, map_batches, rows_of, settle
+from wayline.llm.exchange import FAN_OUT, Exchange, Hop, arrivals, cell
+from wayline.llm.suffix_runs import SuffixBlock, SuffixOrder, merged_entries, repeats_in_range
+from wayline.llm.tasks import Batches, blocks, column_function, map_batches, rows_of, settle
 from wayline.operators.skew import lookup
 from wayline.session import cores
+from wayline.storage.scratch import save
 
 MIN_REPEAT_BYTES = 200
 RANGE_BYTES = 16 * 2**20
 
-# Together these bound the sample that the splitters are chosen from. Beyond that, ranges grow.
 _SAMPLES_PER_RANGE = 48
-_MAX_RANGES = 2**17
+# This bounds the splitters, which are broadcast. Beyond it, ranges grow.
+_MAX_RANGES = 2**20
 _SUFFIXES_PER_BLOCK = 100_000
 _WINDOWS_AT_ONCE = 2**16
+_BLOCK_BYTES = 8 * 2**20
 
+# The kinds of cell: spans that a block found by itself, and runs.
+_SPANS, _RUN = 0, 1
 _SPAN_COLUMNS = ["id", "content", "start", "end"]
 _NO_SPANS = "cast(array() as array<struct<start: long, end: long>>)"
 
 
 def repeated_spans(
-    documents: DataFrame, min_bytes: int = MIN_REPEAT_BYTES, range_bytes: int = RANGE_BYTES
+    documents: DataFrame, min_bytes: int = MIN_REPEAT_BYTES, range_bytes: int = RANGE_BYTES, fan_out: int = FAN_OUT
 ) -> DataFrame:
     """`row_key` and `spans` of the documents that hold a string of `min_bytes` which also starts somewhere else.
 
@@ -55,12 +58,12 @@ def repeated_spans(
     """
     if min_bytes < 1:
         raise ValueError("a repeat is at least one byte long")
-    order = documents.sparkSession.sparkContext.broadcast(_choose_order(documents, min_bytes, range_bytes))
+    order = documents.sparkSession.sparkContext.broadcast(choose_order(documents, min_bytes, range_bytes))
     # Sorted input makes a task that is run again form the same blocks, and so send the same runs.
     texts = keyed_texts(documents).select("row_key.*", F.col("text").cast("binary"))
     texts = texts.sortWithinPartitions("id", "content")
-    runs = map_batches(texts, partial(_sort_blocks, order), "part int, is_run boolean, packed binary")
-    ranges = runs.repartitionById(len(order.value.splitters) + 1, "part").sortWithinPartitions("part", "is_run")
+    exchange = Exchange(order.value.ranges, fan_out)
+    ranges = exchange.gather(exchange.send(texts, partial(_sort_blocks, order), partial(_merge_on_the_way, order)))
     found = map_batches(ranges, partial(_merge_ranges, order), "id long, content long, start long, end long")
     # A set of spans is bounded by the length of its text, however often the row is repeated.
     per_row = found.groupBy(F.struct("id", "content").alias("row_key")).agg(
@@ -69,17 +72,17 @@ def repeated_spans(
     return settle(_unite(per_row), "spans").rows
 
 
-def cut_repeats(documents: DataFrame, min_bytes: int = MIN_REPEAT_BYTES, range_bytes: int = RANGE_BYTES) -> DataFrame:
+def cut_repeats(documents: DataFrame, min_bytes: int = MIN_REPEAT_BYTES, **sizing: int) -> DataFrame:
     """One row per row of `documents`: the row as `document`, its `n_bytes`, repeated `spans` and `remains`.
 
     `remains` lists the byte strings before, between and after the spans. Every
-    occurrence of a repeat is cut, judged on the input.
+    occurrence of a repeat is cut, judged on the input. `sizing` is passed to `repeated_spans`.
 
     A null text is empty, and texts of any length are searched whole. Repeated
     rows repeat each other's text. Ids play no part and may be null. Other
     columns stay inside `document`, and an empty table gives an empty result.
     """
-    spans = repeated_spans(documents, min_bytes, range_bytes)
+    spans = repeated_spans(documents, min_bytes, **sizing)
     rows = lookup(boxed(documents), spans, ["row_key"], "left").select(
         "document",
         F.coalesce("spans", F.expr(_NO_SPANS)).alias("spans"),
@@ -118,7 +121,8 @@ def _whole_characters(piece: Column) -> Column:
     return F.coalesce(*(F.try_validate_utf8(part.cast("string")) for part in trimmed), piece.cast("string"))
 
 
-def _choose_order(documents: DataFrame, window: int, range_bytes: int) -> SuffixOrder:
+def _sample_windows(documents: DataFrame, window: int, range_bytes: int) -> DataFrame:
+    """Windows at even distances all over the corpus, a fixed number for each range that it is going to need."""
     texts = documents.select("doc_id", text_or_empty().cast("binary").alias("text"))
     texts = texts.withColumn("windows", F.length("text").cast("long") - (window - 1)).where("windows > 0")
     windows = texts.agg(F.sum("windows")).first()[0] or 0
@@ -126,37 +130,63 @@ def _choose_order(documents: DataFrame, window: int, range_bytes: int) -> Suffix
     stride = max(1, math.ceil(windows / (ranges * _SAMPLES_PER_RANGE)))
     sampled = texts.withColumn("first", F.pmod(F.xxhash64("doc_id", "text"), F.lit(stride))).where("first < windows")
     starts = F.sequence("first", F.col("windows") - 1, F.lit(stride))
-    sample = sampled.select("doc_id", F.explode(F.transform(starts, lambda at: F.substring("text", at + 1, window))))
+    picked = F.explode(F.transform(starts, lambda start: F.substring("text", start + 1, window))).alias("window")
     # Repeated rows are sampled all or none, so they count once.
-    return SuffixOrder.from_sample(window, sample.distinct().toArrow()["col"].to_pylist(), _SAMPLES_PER_RANGE)
+    return sampled.select("doc_id", picked).distinct().select("window")
 
 
-def _sort_blocks(shared_order: Broadcast[SuffixOrder], batches: Batches) -> Batches:
-    order = shared_order.value
-    for block in _blocks_of_suffixes(order, batches):
-        cells = [(part, True, packed) for part, packed in block.runs()]
-        known = pack(*block.repeats())
-        cells.append((xxh3_64_intdigest(known) % (len(order.splitters) + 1), False, known))
-        parts, is_run, packed = zip(*cells)
-        yield pa.record_batch({"part": pa.array(parts, pa.int32()), "is_run": is_run, "packed": packed})
+def choose_order(documents: DataFrame, window: int, range_bytes: int) -> SuffixOrder:
+    """Ranges of equal load. A key that would fill a range by itself is frequent."""
 
+    def keys_of(windows: pa.Array) -> pa.Array:
+        return pa.array(map(SuffixOrder(window).key_of, windows.to_pylist()), pa.binary())
 
-def _blocks_of_suffixes(order: SuffixOrder, batches: Batches) -> Iterator[RunBuilder]:
-    block = RunBuilder(order)
+    key = column_function(documents.sparkSession, keys_of, "binary", _BLOCK_BYTES)("window")
+    with save(_sample_windows(documents, window, range_bytes).withColumn("key", key), "sample") as sample:
+        frequent = sample.rows.groupBy("key").count().where(F.col("count") >= _SAMPLES_PER_RANGE).select("key")
+        keys = lookup(sample.rows, frequent, ["key"], "left_anti").select("key")
+        windows = lookup(sample.rows, frequent, ["key"], "left_semi").select("window").distinct()
+        # Single windows are about as much denser than anchors as the sample is denser than the splitters.
+        windows_per_range = max(1, math.ceil(sample.count / _MAX_RANGES))
+        cuts = _every_nth(keys, _SAMPLES_PER_RANGE), _every_nth(windows, windows_per_range)
+        return SuffixOrder.cut_at(window, *cuts, frequent.toArrow()["key"].to_pylist())
+
+
+def _every_nth(values: DataFrame, nth: int) -> list[bytes]:
+    ranked = values.orderBy(values.columns).withColumn("rank", F.monotonically_increasing_id())
+    return ranked.where(F.col("rank") % nth == nth - 1).toArrow().column(0).to_pylist()
+
+
+def _sort_blocks(order: Broadcast[SuffixOrder], hop: Hop, batches: Batches) -> Batches:
+    for block in _blocks_of_suffixes(order.value, batches):
+        yield cell(TaskContext.get().partitionId() % hop.parts, _SPANS, pack(*block.repeats()))
+        for group, run in order.value.runs(block.sorted_entries(), hop.stride):
+            yield hop.cell(group, _RUN, run)
+
+
+def _merge_on_the_way(order: Broadcast[SuffixOrder], hop: Hop, batches: Batches) -> Batches:
+    for block in blocks(batches, "packed", _BLOCK_BYTES):
+        is_run = block["kind"].to_numpy() == _RUN
+        yield block.filter(~is_run)
+        for group, run in order.value.runs(merged_entries(block["packed"].filter(is_run).to_pylist()), hop.stride):
+            yield hop.cell(group, _RUN, run)
+
+
+def _blocks_of_suffixes(order: SuffixOrder, batches: Batches) -> Iterator[SuffixBlock]:
+    block = SuffixBlock(order)
     for row_id, row_content, text in rows_of(batches, "id", "content", "text"):
         for offset in range(0, len(text) - order.window + 1, _WINDOWS_AT_ONCE):
             block.add(row_id, row_content, text[offset : offset + _WINDOWS_AT_ONCE + order.window - 1], offset)
             if len(block) >= _SUFFIXES_PER_BLOCK:
                 yield block
-                block = RunBuilder(order)
+                block = SuffixBlock(order)
     if len(block):
         yield block
 
 
 def _merge_ranges(order: Broadcast[SuffixOrder], batches: Batches) -> Batches:
-    for (_, is_run), cells in groupby(rows_of(batches, "part", "is_run", "packed"), key=itemgetter(0, 1)):
-        packed = map(itemgetter(2), cells)
-        for spans in repeats_in_range(order.value, packed) if is_run else map(unpack, packed):
+    for _, kind, cells in arrivals(batches):
+        for spans in repeats_in_range(order.value, cells) if kind == _RUN else map(unpack, cells):
             yield pa.record_batch([np.ascontiguousarray(column) for column in spans], _SPAN_COLUMNS)
 
 

@@ -15,23 +15,26 @@ need only meet their equals, so their stretch of the order can be cut anywhere.
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain, pairwise
+from itertools import chain, count, pairwise
 
 import numpy as np
 
-from wayline.llm.arrays import offsets_of, pack, run_starts, unpack
+from wayline.llm.arrays import offsets_of, pack, run_starts, top_hash_bits, unpack
 from wayline.llm.loser_tree import common_prefixes, front_code, front_decode, merge_runs
 
 # The first byte of a sorted string keeps anchored suffixes and single windows apart.
 _ANCHORED, _SINGLE = b"\0", b"\1"
-_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
-_POSITION_BITS = np.uint64(24)
+_POSITION_BITS = 24
 _JUDGED_AT_ONCE = 16384
 
+# The key of a row, and a position in its text.
+Place = tuple[int, int, int]
+# A suffix, its lead, and where it starts.
+Entry = tuple[bytes, bytes, Place]
+
 
 @dataclass(frozen=True)
 class SuffixOrder:
@@ -42,39 +45,50 @@ class SuffixOrder:
     frequent_keys: frozenset[bytes] = frozenset()
 
     @classmethod
-    def from_sample(cls, window: int, sample: Sequence[bytes], samples_per_range: int) -> SuffixOrder:
-        """Ranges of equal load, from an even sample of windows. A key that would fill a range is frequent."""
-        plain = cls(window)
-        anchors = (int(plain.anchors(text)[1][0]) for text in sample)
-        keys = [text[anchor : anchor + plain.key_length] for text, anchor in zip(sample, anchors)]
-        frequent = frozenset(key for key, count in Counter(keys).items() if count >= samples_per_range)
-        anchored = sorted(_ANCHORED + key for key in keys if key not in frequent)
-        # Single windows are as much denser than anchors as the sample is denser than the splitters.
-        singles = {_SINGLE + text for text, key in zip(sample, keys) if key in frequent}
-        return cls(window, sorted({*anchored[samples_per_range::samples_per_range], _SINGLE, *singles}), frequent)
+    def cut_at(cls, window: int, keys: list[bytes], windows: list[bytes], frequent: list[bytes]) -> SuffixOrder:
+        """An order whose anchored suffixes are cut at `keys`, and the windows of `frequent` keys at `windows`."""
+        splitters = {*(_ANCHORED + key for key in keys), _SINGLE, *(_SINGLE + text for text in windows)}
+        return cls(window, sorted(splitters), frozenset(frequent))
+
+    @property
+    def ranges(self) -> int:
+        return len(self.splitters) + 1
 
     @property
     def key_length(self) -> int:
         return max(1, self.window // 5)
 
+    def key_of(self, window: bytes) -> bytes:
+        return window[self.anchors(window)[1][0] :][: self.key_length]
+
+    def runs(self, entries: Sequence[Entry], stride: int = 1) -> Iterator[tuple[int, bytes]]:
+        """Sorted entries as one front-coded run for each group of `stride` ranges, with the group's number."""
+        start = 0
+        while start < len(entries):
+            group = bisect_right(self.splitters, entries[start][0]) // stride
+            following = self.splitters[(group + 1) * stride - 1 : (group + 1) * stride]
+            end = bisect_left(entries, tuple(following)) if following else len(entries)
+            yield group, _Run.pack(entries[start:end])
+            start = end
+
     def anchors(self, text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each anchor in a text of one window to 16 MiB: where its windows start, its position, where they end."""
         reach = self.window - self.key_length + 1
         places = len(text) - self.key_length + 1
         grams = np.ndarray(places, "<u8", text + bytes(8), strides=1) << np.uint64(8 * max(0, 8 - self.key_length))
-        lowest = grams * _GOLDEN_RATIO >> _POSITION_BITS << _POSITION_BITS | np.arange(places, dtype=np.uint64)
+        lowest = top_hash_bits(grams, 63 - _POSITION_BITS) << _POSITION_BITS | np.arange(places)
         covered = 1
         while covered < reach:
             step = min(covered, reach - covered)
             lowest = np.minimum(lowest[:-step], lowest[step:])
             covered += step
         starts = run_starts(lowest)
-        anchors = (lowest[starts] % (1 << _POSITION_BITS)).astype(np.int64)
+        anchors = lowest[starts] % (1 << _POSITION_BITS)
         return starts, anchors, np.append(starts[1:], len(lowest)) + (self.window - 1)
 
 
-class RunBuilder:
-    """Gathers the suffixes of a block of texts and sorts them into one front-coded run per range.
+class SuffixBlock:
+    """The suffixes of a block of texts.
 
     A suffix that recurs in the block with the same lead is known to be repeated
     and is sent once, so a group of copies adds at most one entry to each run.
@@ -82,7 +96,7 @@ class RunBuilder:
 
     def __init__(self, order: SuffixOrder):
         self._order = order
-        self._places: dict[tuple[bytes, bytes], tuple[int, int, int]] = {}
+        self._places: dict[tuple[bytes, bytes], Place] = {}
         self._repeats: list[tuple[int, int, int, int]] = []
 
     def __len__(self) -> int:
@@ -95,14 +109,8 @@ class RunBuilder:
         for start, anchor, end in zip(starts, anchors, ends):
             self._note(_ANCHORED + text[anchor:end], text[start:anchor], (row_id, row_content, offset + anchor))
 
-    def runs(self) -> Iterator[tuple[int, bytes]]:
-        """The number of each range that has suffixes, with their packed run."""
-        entries = sorted(self._places)
-        suffixes = [suffix for suffix, _ in entries]
-        cuts = [0, *(bisect_left(suffixes, splitter) for splitter in self._order.splitters), len(entries)]
-        for number, (start, end) in enumerate(pairwise(cuts)):
-            if run := [entry for entry in entries[start:end] if not self._is_frequent(entry[0])]:
-                yield number, self._pack(run)
+    def sorted_entries(self) -> list[Entry]:
+        return [(*texts, self._places[texts]) for texts in sorted(self._places) if not self._is_frequent(texts[0])]
 
     def repeats(self) -> np.ndarray:
         """The spans that the block itself shows to be repeated, in the form of `merge_spans`."""
@@ -112,7 +120,7 @@ class RunBuilder:
         keys = self._order.frequent_keys
         return bool(keys) and suffix.startswith(_ANCHORED) and suffix[1 : 1 + self._order.key_length] in keys
 
-    def _note(self, suffix: bytes, lead: bytes, place: tuple[int, int, int]) -> None:
+    def _note(self, suffix: bytes, lead: bytes, place: Place) -> None:
         first = self._places.setdefault((suffix, lead), place)
         if first is not place:
             for row_id, row_content, position in first, place:
@@ -123,25 +131,37 @@ class RunBuilder:
                 place = (row_id, row_content, position - len(lead) + start)
                 self._note(_SINGLE + text[start : start + window], b"", place)
 
-    def _pack(self, entries: list[tuple[bytes, bytes]]) -> bytes:
-        suffixes, leads = zip(*entries)
-        places = np.fromiter(chain.from_iterable(map(self._places.get, entries)), np.int64).reshape(-1, 3)
-        lead_lengths = np.fromiter(map(len, leads), np.int32, len(leads))
-        return pack(*front_code(suffixes), lead_lengths, np.frombuffer(b"".join(leads), np.uint8), *places.T)
-
 
 class _Run:
+    @staticmethod
+    def pack(entries: Sequence[Entry]) -> bytes:
+        suffixes, leads, places = zip(*entries)
+        coordinates = np.fromiter(chain.from_iterable(places), np.int64).reshape(-1, 3).T
+        lead_lengths = np.fromiter(map(len, leads), np.int32, len(leads))
+        return pack(*front_code(suffixes), lead_lengths, np.frombuffer(b"".join(leads), np.uint8), *coordinates)
+
     def __init__(self, packed: bytes):
         shared, rest_lengths, rests, lead_lengths, self._leads, *places = unpack(packed)
         self.suffixes = front_decode(shared, rest_lengths, rests)
         self.places = np.array(places)
         self._lead_offsets = offsets_of(lead_lengths)
 
-    def lead_backwards(self, entry: int) -> bytes:
-        return self._leads[self._lead_offsets[entry] : self._lead_offsets[entry + 1]].tobytes()[::-1]
+    def lead(self, entry: int) -> bytes:
+        return self._leads[self._lead_offsets[entry] : self._lead_offsets[entry + 1]].tobytes()
+
+
+def merged_entries(packed_runs: Iterable[bytes]) -> list[Entry]:
+    """Several runs as one."""
+    runs = [_Run(packed) for packed in packed_runs]
+    decoded = [list(run.suffixes) for run in runs]
+    entries = [
+        zip((suffix for suffix, _ in suffixes), map(run.lead, count()), zip(*run.places.tolist()))
+        for run, suffixes in zip(runs, decoded)
+    ]
+    return [next(entries[source]) for source, _ in merge_runs(list(map(iter, decoded)))]
 
 
-def repeats_in_range(order: SuffixOrder, packed_runs: Iterator[bytes]) -> Iterator[np.ndarray]:
+def repeats_in_range(order: SuffixOrder, packed_runs: Iterable[bytes]) -> Iterator[np.ndarray]:
     """Merge the runs of one range into its part of the suffix array, and read the repeated spans off it."""
     runs = [_Run(packed) for packed in packed_runs]
     if not runs:
@@ -159,7 +179,7 @@ def repeats_in_range(order: SuffixOrder, packed_runs: Iterator[bytes]) -> Iterat
     for start, end in pairwise([*key_starts[run_starts(key_starts // _JUDGED_AT_ONCE)], len(in_company)]):
         some = in_company[start:end]
         within_run = zip(sources[some].tolist(), (entries[some] - run_offsets[sources[some]]).tolist())
-        leads = [runs[source].lead_backwards(entry) for source, entry in within_run]
+        leads = [runs[source].lead(entry)[::-1] for source, entry in within_run]
         before, after = _repeated_extents(order, shared[some], leads)
         row_ids, row_contents, positions = places[:, entries[some]]
         yield merge_spans(np.array([row_ids, row_contents, positions - before, positions + after])[:, after > 0])
@@ -168,9 +188,9 @@ def repeats_in_range(order: SuffixOrder, packed_runs: Iterator[bytes]) -> Iterat
 def _repeated_extents(order: SuffixOrder, shared: np.ndarray, leads: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """How far the repeated windows of each sorted suffix reach before and after its start; 0 and 0 without any.
 
-    The window that starts `back` bytes before a suffix is repeated if another
-    suffix has the same `back` bytes of lead and the same rest. Both are
-    stretches of a sorted order, so no pairs of suffixes are formed.
+    `leads` are spelled backwards. The window that starts `back` bytes before a
+    suffix is repeated if another suffix has the same `back` bytes of lead and the
+    same rest. Both are stretches of a sorted order, so no pairs of suffixes are formed.
     """
     by_lead = sorted(range(len(leads)), key=leads.__getitem__)
     lead_shared, lead_rank = common_prefixes([leads[entry] for entry in by_lead]), np.argsort(by_lead)
