@@ -107,7 +107,8 @@ def _query_shards(shards: Saved, goal: _Goal) -> Saved:
     meetings = shards.rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
     meetings = meetings.withColumns({"low": F.least("shard", "other"), "high": F.greatest("shard", "other")})
     keys = [*_SPACE, "low", "high"]
-    meetings = meetings.repartition(max(shuffle_width(meetings), (shards.figures["meetings"] or 0) - shards.count), *keys)
+    between_shards = (shards.figures["meetings"] or 0) - shards.count
+    meetings = meetings.repartition(max(shuffle_width(meetings), between_shards), *keys)
     schema = "node long, links long, root long, beam long, recall double"
     return settle(map_groups(meetings, keys, partial(_link_shards, goal), schema), "links")
 

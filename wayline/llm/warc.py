@@ -49,7 +49,7 @@ _RECORDS = (
 def write_warc(
     pages: DataFrame, folder: str, min_revisit_bytes: int = MIN_REVISIT_BYTES, archived_at: datetime | None = None
 ) -> DataFrame:
-    """Write one record per row of `pages` into a new or empty folder. Returns the `file`, `records` and `bytes` of each.
+    """Write one record per row of `pages` into a new or empty folder. Returns `file`, `records` and `bytes`.
 
     The payload is `html` in UTF-8. Among equal payloads of at least
     `min_revisit_bytes`, the smallest `page_id` gets a response record and the
