@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import threading
 from pathlib import Path
 
 import pytest
@@ -52,3 +53,22 @@ def in_many_tasks(spark, as_on_a_cluster):
     """Keep every shuffle partition a task of its own, so that a test can see how rows are spread."""
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
+
+
+@pytest.fixture
+def losing_executors(spark, as_on_a_cluster):
+    """Make Spark forget all shuffle output, again and again. The pauses grow, so that every job can end."""
+    environment = spark.sparkContext._jsc.sc().env()
+    finished = threading.Event()
+
+    def lose_output() -> None:
+        pause = 0.4
+        while not finished.wait(pause):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            pause *= 1.2
+
+    thread = threading.Thread(target=lose_output)
+    thread.start()
+    yield
+    finished.set()
+    thread.join()

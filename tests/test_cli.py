@@ -59,5 +59,6 @@ def test_a_date_that_cannot_mean_the_present_must_be_given(tables, capsys):
 def test_a_landing_zone_without_an_answer_creates_no_warehouse_and_fails(spark, tables, tmp_path):
     landing, warehouse = str(tmp_path / "landing"), tmp_path / "warehouse"
     land(to_records(frame(spark, RESPONSES, [response(1, {}, http_status=503)])), landing)
-    assert main(["lines_extract_and_load", tables.dir, "--landing-dir", landing, "--warehouse-dir", str(warehouse)]) == 3
+    options = ["--landing-dir", landing, "--warehouse-dir", str(warehouse)]
+    assert main(["lines_extract_and_load", tables.dir, *options]) == 3
     assert not warehouse.exists()

@@ -172,7 +172,8 @@ def test_saved_documents_are_loaded_as_they_are(spark, tables, warehouse, tmp_pa
     assert all(start <= stamp <= utc_now() for (stamp,) in tuples(loaded.where("loaded_now"), "load_timestamp"))
     again = saved_documents_load(spark, data_dir, str(folder / "2022-12-20_10.json"), warehouse.location)
     assert tuples(again.where("loaded_now"), "pk_line_id") == [("A",)]
-    refused = [(Path(url).name, why) for url, why in tuples(warehouse.table(RESPONSE_QUARANTINE).read(), "url", "reason")]
+    quarantine = warehouse.table(RESPONSE_QUARANTINE).read()
+    refused = [(Path(url).name, reason) for url, reason in tuples(quarantine, "url", "reason")]
     assert refused == [("2022-12-20_9.json", "missing_direction"), ("2022-12-21_1.json", "bad_body")]
 
 
@@ -189,7 +190,8 @@ def test_every_repair_gets_its_outcome_and_none_replaces_a_later_delivery(spark,
         "bad_body": (2, "E", '{}, "F": {}'),
         "unknown_response": (9, "A", entry()),
     }
-    data_dir = tables.put(line_responses=responses, line_repairs=[repair(n, *r) for n, r in enumerate(repairs.values())])
+    numbered = [repair(number, *given) for number, given in enumerate(repairs.values())]
+    data_dir = tables.put(line_responses=responses, line_repairs=numbered)
     lines_extract_and_load(spark, data_dir, warehouse.location)
     for _ in range(2):
         lines_quarantine_replay(spark, data_dir, warehouse.location)

@@ -2,33 +2,10 @@
 
 from __future__ import annotations
 
-import threading
-
-import pytest
-
 from tests.support import assert_same_rows, stated_result
 from wayline.cli import find_jobs
 
 
-@pytest.fixture
-def losing_executors(spark, as_on_a_cluster):
-    """Make Spark forget all shuffle output, again and again. The pauses grow, so that every job can end."""
-    environment = spark.sparkContext._jsc.sc().env()
-    finished = threading.Event()
-
-    def lose_output() -> None:
-        pause = 0.4
-        while not finished.wait(pause):
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            pause *= 1.2
-
-    thread = threading.Thread(target=lose_output)
-    thread.start()
-    yield
-    finished.set()
-    thread.join()
-
-
 def repeated_stages(spark, group: str) -> int:
     """Adaptive execution gives each stage a Spark job of its own, so any further stage that ran was recomputed."""
     tracker, repeated = spark.sparkContext.statusTracker(), 0

@@ -124,7 +124,8 @@ def test_chains_rings_and_branches_of_long_trips(spark, tables):
         steps += [step(100 * trip_id + n, trip_id, start, end, n) for n, (start, end) in enumerate(legs)]
     trips = [trip(n, departure_gps_coordinate=spots[0], arrival_gps_coordinate=spots[n - 1]) for n in range(1, 13)]
     data_dir = tables.put(trips=trips, trip_steps=steps)
-    assert_same_rows(places.trip_itinerary(spark, data_dir, steps_per_task=16), stated_result("trip_itinerary", data_dir))
+    walked = places.trip_itinerary(spark, data_dir, steps_per_task=16)
+    assert_same_rows(walked, stated_result("trip_itinerary", data_dir))
 
 
 def test_a_very_long_chain_takes_a_logarithmic_number_of_passes(spark, tables, monkeypatch):

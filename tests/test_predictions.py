@@ -21,7 +21,8 @@ VISITS = """
     FROM bookings JOIN trips ON pk_trip_id = fk_trip_id WHERE deleted_at_date IS NULL"""
 DEPARTURES = """
     SELECT fk_passenger_id, departure_country, departure_display_name
-    FROM bookings JOIN trips ON pk_trip_id = fk_trip_id WHERE deleted_at_date IS NULL AND departure_date < '2022-11-01'"""
+    FROM bookings JOIN trips ON pk_trip_id = fk_trip_id
+    WHERE deleted_at_date IS NULL AND departure_date < '2022-11-01'"""
 
 
 @pytest.fixture
@@ -122,8 +123,8 @@ def test_recommendations_are_the_best_by_the_whole_sum_over_all_circles(spark, d
 def test_every_category_gets_its_own_weight_and_numbers_are_not_rounded(spark):
     rows = spark.range(4000).selectExpr("id", "string(id % 300) AS kind", "id % 7 / 20 AS x")
     rows = rows.selectExpr("*", "hash(kind) % 10 + 5 * x AS y")
-    features, label = {name: F.col(name) for name in ("kind", "x")}, F.col("y")
-    scored = learn_and_score(rows, keep=["y"], features=features, label=label, is_past=rows.id < 3500, family="gaussian")
+    features, is_past = {name: F.col(name) for name in ("kind", "x")}, rows.id < 3500
+    scored = learn_and_score(rows, keep=["y"], features=features, label=rows.y, is_past=is_past, family="gaussian")
     assert max(abs(actual - predicted) for actual, predicted in tuples(scored)) < 0.02
 
 

@@ -12,9 +12,7 @@ from wayline.errors import RefusedInput
 from wayline.functions.expressions import any_null
 from wayline.model.spec import Field
 from wayline.operators.constraints import conform
-from wayline.operators.ranking import latest_per_key
 from wayline.operators.skew import lookup
-from wayline.storage.scratch import save
 from wayline.storage.table import Day, Progress, StoredTable
 
 

@@ -117,7 +117,7 @@ def _delivery_counts(judged: DataFrame) -> DataFrame:
 
 
 def _merge_counts(staged: DataFrame, lines: StoredTable) -> DataFrame:
-    """A row per run date, and one without `ds` per stored load `day`. The `stored` counts add up to the table's size."""
+    """A row per run date, and one without `ds` per stored load `day`. `stored` adds up to the table's size."""
     arriving = staged.select("pk_line_id", lines.day().alias("day"), "ds")
     present = lines.read().select("pk_line_id", lines.day().alias("day"))
     ds, is_stored = F.col("ds"), F.isnull("ds")

@@ -11,6 +11,7 @@ from wayline.plans.lines.load import lines_backfill
 from wayline.plans.lines.merge import lines_latest_per_key, lines_merge_upsert
 from wayline.sources.tables import open_warehouse
 
+_STAGES = {"merged": lines_merge_upsert, "loaded": lines_backfill, "repaired": lines_latest_per_key}
 _SUMMARY_BY_NAME = """
     SELECT :stage AS stage, load_date, transport_type, count(*) AS num_rows,
            count(DISTINCT pk_line_id) AS num_lines, count(DISTINCT line_public_number) AS num_public_numbers
@@ -33,7 +34,7 @@ def lines_named_table(
         return spark.sql(_SUMMARY_BY_NAME, {"stage": stage, "name": name})
 
     seen = [summary("created")]
-    for stage, job in {"merged": lines_merge_upsert, "loaded": lines_backfill, "repaired": lines_latest_per_key}.items():
+    for stage, job in _STAGES.items():
         job(spark, data_dir, warehouse.location)
         seen.append(summary(stage))
     return reduce(DataFrame.union, seen)

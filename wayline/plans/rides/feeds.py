@@ -185,7 +185,8 @@ def refresh_model(
 
     trips, steps = warehouse.table(TRIPS).read(), by_step(warehouse.table(STEPS).create_if_absent().read())
     outcomes[BOOKING_FEED.name] = append_bookings(warehouse, booking_feed, trips, steps, users)
-    return reduce(DataFrame.union, (rows.select(F.lit(name).alias("feed_name"), "*") for name, rows in outcomes.items()))
+    named = (rows.select(F.lit(name).alias("feed_name"), "*") for name, rows in outcomes.items())
+    return reduce(DataFrame.union, named)
 
 
 def ride_model_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -62,8 +62,8 @@ class StagingArea:
         """The rows of a tag, for some or all run dates, under a declared schema. Columns that files lack are null."""
         current = self._current(tag)
         paths = [current[day].path for day in (current if run_dates is None else run_dates) if day in current]
-        reader = self.spark.read.schema(schema)
-        return (reader.option("basePath", (self._root / tag).path) if paths else reader).parquet(*paths).select(schema.names)
+        options = {"basePath": (self._root / tag).path} if paths else {}
+        return self.spark.read.schema(schema).options(**options).parquet(*paths).select(schema.names)
 
     def tags(self) -> list[str]:
         return self._root.names()
