@@ -150,12 +150,15 @@ def _fit_shard(optimizer: Ftrl, batches: Batches) -> Batches:
 
 
 def _feature_values(examples: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """Each slot's smoothed log-count ratio (Wang and Manning, 2012), so that common words drown no rare insult."""
+    """Each slot's smoothed log-count ratio (Wang and Manning, 2012), or 0 if it is rarer in toxic texts than in others.
+
+    So no amount of harmless text drowns a rare insult.
+    """
     counts = np.zeros((2, _SLOTS), np.float32)
     for example, label in zip(examples, labels.tolist()):
         counts[int(label), example] += 1
     toxic_share = float(labels.sum() + 1) / (len(labels) + 2)
     ratios = (counts[1] / toxic_share + _PRIOR_EXAMPLES) / (counts[0] / (1 - toxic_share) + _PRIOR_EXAMPLES)
-    values = np.abs(np.log(ratios))
+    values = np.log(np.maximum(ratios, 1))
     values[1 << _HALF_BITS :] *= _PAIR_VALUE
     return values
