@@ -12,12 +12,12 @@ _BITMAP_WORDS = 2**20
 def sift(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """The rows whose `key` may be among `keys`, and those whose key certainly is not. No row is shuffled.
 
-    The keys are hashed into a bitmap. The more of them there are, the more rows fall on the first side by chance.
+    The keys, which have the same type on both sides, are hashed into a bitmap.
+    The more of them there are, the more rows fall on the first side by chance.
     """
     word = F.pmod(F.xxhash64(key), F.lit(_BITMAP_WORDS))
     bit = F.expr(f"shiftleft(1L, hash({key}))")
-    alike = keys.select(F.col(key).cast(rows.schema[key].dataType))
-    bitmap = alike.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     marked = rows.withColumn("_word", word).join(F.broadcast(bitmap), "_word", "left")
     is_suspect = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
     return marked.where(is_suspect).select(rows.columns), marked.where(~is_suspect).select(rows.columns)
