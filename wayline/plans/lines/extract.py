@@ -50,9 +50,9 @@ def is_accepted() -> Column:
     return is_entry() & F.col("reason").isNull()
 
 
-def answers(spark: SparkSession, data_dir: str) -> DataFrame:
+def answers(responses: DataFrame) -> DataFrame:
     """The responses with status 200, once however often they were landed."""
-    return spread(without_copies(read_table(spark, data_dir, RESPONSES).where(has_good_status()), "response_id"))
+    return spread(without_copies(responses.where(has_good_status()), "response_id"))
 
 
 def _refusal(fields: Column) -> Column:
@@ -126,7 +126,7 @@ def with_provenance(entries: DataFrame, source_system: str = SOURCE_SYSTEM) -> D
 
 def lines_extract(spark: SparkSession, data_dir: str, source_system: str = SOURCE_SYSTEM) -> DataFrame:
     """Every line entry of every usable response, typed, with its provenance and whether it is accepted."""
-    entries = flatten(answers(spark, data_dir)).where(is_entry())
+    entries = flatten(answers(read_table(spark, data_dir, RESPONSES))).where(is_entry())
     return with_provenance(entries, source_system).select(
         "response_id",
         "ds",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wayline.functions.expressions import or_zero
 from wayline.functions.json_text import blank_strings, is_object, json_type, map_members, object_members
-from wayline.model.lines import LINES, PAYLOAD_FIELDS
+from wayline.model.lines import LINES, PAYLOAD_FIELDS, RESPONSES
 from wayline.operators.ranking import latest_per_key
 from wayline.plans.lines.extract import answers, flatten, is_entry
 from wayline.plans.lines.merge import STORED_ORDER
@@ -17,7 +17,7 @@ from wayline.sources.tables import read_table
 def transport_type_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transport types that each owner delivers, and what the allow-list makes of them."""
     return (
-        flatten(answers(spark, data_dir))
+        flatten(answers(read_table(spark, data_dir, RESPONSES)))
         .where(is_entry())
         .groupBy("data_owner_code", "raw_type", "transport_type")
         .agg(F.count("*").alias("num_entries"), F.count_distinct("pk_line_id").alias("num_lines"))
@@ -29,7 +29,7 @@ def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     blanked = F.when(is_object(F.col("body")), blank_strings(F.col("body")))
     # Coming out of a generator, a body is blanked once however often the parse refers to it.
     fields = (
-        answers(spark, data_dir)
+        answers(read_table(spark, data_dir, RESPONSES))
         .select("ds", F.explode(F.array(blanked)).alias("body"))
         .select("ds", F.explode(object_members(F.col("body"), "map<string,string>")["value"]).alias("fields"))
         .select("ds", F.inline(map_members(F.col("fields"))))
