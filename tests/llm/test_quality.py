@@ -129,8 +129,7 @@ def test_of_held_out_documents_good_ones_are_kept_and_junk_is_rejected(spark, da
     labels.where(~is_held_out()).write.parquet(f"{tmp_path}/labels.parquet")
     judged = document_quality(spark, str(tmp_path)).join(labels.where(is_held_out()), "doc_id")
     rejected = dict(tuples(judged.groupBy("quality").agg(F.avg((~F.col("kept")).cast("int")))))
-    print(rejected)
-    assert rejected[1] < 0.05 and rejected[0] > 0.3
+    assert rejected[1] < 0.01 and rejected[0] > 0.6
 
 
 def test_empty_tables(spark, no_documents, model):

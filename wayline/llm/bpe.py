@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Mapping
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,13 +35,9 @@ class Vocabulary:
         self._split = regex.compile(pattern)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        split = [self._split.findall(text or "") for text in texts.to_pylist()]
-        first_pieces = offsets_of(np.fromiter(map(len, split), np.int64, len(split)))
-        pieces = pa.array(chain.from_iterable(split), pa.string(), size=first_pieces[-1]).dictionary_encode()
-        tokens, starts, counts = self._encode_distinct(pieces.dictionary.cast(pa.binary()))
-        codes = pieces.indices.to_numpy()
-        ids = tokens[ranges(starts[codes], counts[codes])]
-        return binary_values(ids.astype(ID_TYPE), offsets_of(counts[codes])[first_pieces])
+        pieces, first_pieces = self._pieces(texts)
+        ids, offsets = flat_bytes(self._encode_distinct(pieces.dictionary.cast(pa.binary())).take(pieces.indices))
+        return binary_values(ids, offsets[first_pieces])
 
     def decode(self, token_ids: pa.Array) -> pa.Array:
         data, offsets = flat_bytes(token_ids.fill_null(b""))
@@ -53,13 +48,19 @@ class Vocabulary:
         text, token_offsets = flat_bytes(tokens)
         return binary_values(text, token_offsets[offsets // ID_TYPE.itemsize])
 
-    def _encode_distinct(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _pieces(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The matches of the split pattern in all texts, and where each text's begin."""
+        split = [pa.array(self._split.findall(text or ""), pa.string()) for text in texts.to_pylist()]
+        pieces = pa.chunked_array(split, pa.string()).combine_chunks().dictionary_encode()
+        return pieces, offsets_of(np.fromiter(map(len, split), np.int64, len(split)))
+
+    def _encode_distinct(self, pieces: pa.Array) -> pa.Array:
         data, offsets = flat_bytes(pieces)
         tokens, counts = merge_pieces(self._pairs, self._byte_ids[data], offsets)
         # A piece that is a token stays whole, even if no series of merges leads to it.
         whole = pc.index_in(pieces, self._tokens).fill_null(-1).to_numpy()
         tokens[offsets[:-1][whole >= 0]], counts[whole >= 0] = whole[whole >= 0], 1
-        return tokens, offsets[:-1], counts
+        return binary_values(tokens[ranges(offsets[:-1], counts)].astype(ID_TYPE), offsets_of(counts))
 
 
 class BytePairCoder:

@@ -147,7 +147,10 @@ class Graph:
             similarities = self.units[met] @ query
             found.append(met[similarities >= cosine])
             frontier = met[similarities >= _fringe(cosine)]
-            met = neighbours[ranges(offsets[frontier], offsets[frontier + 1] - offsets[frontier])]
+            degrees = offsets[frontier + 1] - offsets[frontier]
+            # Inside a very dense group there are more links to follow than the graph has nodes.
+            is_dense = degrees.sum() > len(reached)
+            met = np.arange(len(reached)) if is_dense else neighbours[ranges(offsets[frontier], degrees)]
             met = met[reached[met] == 0]
             # Of the ways to one node, only that whose ticket is written last goes on.
             reached[met] = tickets = np.arange(1, len(met) + 1)
