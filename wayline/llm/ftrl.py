@@ -25,18 +25,23 @@ class Ftrl:
     l2: float = 0.1
     epochs: int = 5
 
-    def fit(self, examples: Sequence[np.ndarray], labels: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, float]:
-        """Weights and intercept. An example lists its distinct features, and feature `i` has the value `values[i]`."""
+    def fit(
+        self, examples: Sequence[np.ndarray], labels: np.ndarray, values: np.ndarray, emphasis: float = 1.0
+    ) -> tuple[np.ndarray, float]:
+        """Weights and intercept. An example lists its distinct features, and feature `i` has the value `values[i]`.
+
+        A positive example counts `emphasis` times.
+        """
         # The intercept is one more coordinate, which starts from the odds of the labels.
         values = np.append(values, np.float32(1))
-        prior = math.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
+        prior = math.log(emphasis * (labels.sum() + 1) / (len(labels) - labels.sum() + 1))
         evidence, squares = np.zeros((2, len(values)), np.float32)
         for _ in range(self.epochs):
             for example, label in zip(examples, labels.tolist()):
                 active = np.append(example, len(values) - 1)
                 sums, before, inputs = evidence[active], squares[active], values[active]
                 weights = self._weights(sums, before)
-                gradients = float(sigmoid(prior + weights @ inputs) - label) * inputs
+                gradients = float(sigmoid(prior + weights @ inputs) - label) * (emphasis if label else 1) * inputs
                 squares[active] = after = before + gradients**2
                 evidence[active] = sums + gradients - (np.sqrt(after) - np.sqrt(before)) / self.alpha * weights
         weights = self._weights(evidence, squares)

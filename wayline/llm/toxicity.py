@@ -51,7 +51,7 @@ class ToxicityModel:
     intercept: float
 
     def score(self, spark: SparkSession, text: Column | str) -> Column:
-        """The probability that a text is toxic. A null text counts as empty, and gets the intercept's."""
+        """How likely a text is toxic, from 0 to 1. A null text counts as empty, and gets the intercept's."""
         shared = spark.sparkContext.broadcast(self)
         return column_function(spark, lambda texts: shared.value.score_block(texts), "double", _BLOCK_BYTES)(text)
 
@@ -142,14 +142,16 @@ def _fit_shard(optimizer: Ftrl, batches: Batches) -> Batches:
         toxic += block["toxic"].to_pylist()
     if examples:
         labels = np.array(toxic) > 0
-        values = _feature_values(examples, labels)
-        weights, intercept = optimizer.fit(examples, labels, values)
+        toxic_share = float(labels.sum() + 1) / (len(labels) + 2)
+        values = _feature_values(examples, labels, toxic_share)
+        # The rare class is weighted half-way to balance, which finds more of it at few false alarms.
+        weights, intercept = optimizer.fit(examples, labels, values, emphasis=math.sqrt(1 / toxic_share - 1))
         slots = np.flatnonzero(weights)
         effects = np.append(weights[slots] * values[slots], intercept).astype(np.float64)
         yield pa.record_batch({"slot": np.append(slots, _INTERCEPT), "weight": effects})
 
 
-def _feature_values(examples: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+def _feature_values(examples: list[np.ndarray], labels: np.ndarray, toxic_share: float) -> np.ndarray:
     """Each slot's smoothed log-count ratio (Wang and Manning, 2012), or 0 if it is rarer in toxic texts than in others.
 
     So no amount of harmless text drowns a rare insult.
@@ -157,7 +159,6 @@ def _feature_values(examples: list[np.ndarray], labels: np.ndarray) -> np.ndarra
     counts = np.zeros((2, _SLOTS), np.float32)
     for example, label in zip(examples, labels.tolist()):
         counts[int(label), example] += 1
-    toxic_share = float(labels.sum() + 1) / (len(labels) + 2)
     ratios = (counts[1] / toxic_share + _PRIOR_EXAMPLES) / (counts[0] / (1 - toxic_share) + _PRIOR_EXAMPLES)
     values = np.log(np.maximum(ratios, 1))
     values[1 << _HALF_BITS :] *= _PAIR_VALUE
