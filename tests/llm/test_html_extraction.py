@@ -39,6 +39,8 @@ def texts_of(spark, pages: list[tuple[str | None, str | None]]) -> list[str]:
         ("out<article><header><h1>T</h1></header><p>a<span class=ad>x</span>b</article>out", "T\nab"),
         ("<body class=sidebar><form><div class=has-sidebar><main>text</main></div></form>rest", "text"),
         ("<article>post<article class=comment>reply</article></article>", "post"),
+        ("<div id=site-header>Site</div><header class=post-header><h1>T</h1></header><p>text", "T\ntext"),
+        ("<p>out<div role=main><div class=header>T</div>text</div>", "T\ntext"),
         ("<aside><article>teaser</article></aside><div>text</div>", "text"),
         ("<table><tr><td>a<td>b<tr><td>c</table></div></b>d<svg/>e", "a\nb\nc\nde"),
     ],

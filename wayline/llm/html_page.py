@@ -42,10 +42,13 @@ _FURNITURE_ROLES = _names("alert alertdialog banner complementary contentinfo di
 _FURNITURE_WORDS = _names(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies footer "
     "masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply share "
-    "sidebar social sponsor sponsored subscribe"
+    "sidebar social sponsor sponsored subscribe widget"
 )
 # Class names that describe an element's topic or surroundings, such as "has-sidebar", and not the element.
 _DESCRIPTIVE_WORDS = _names("category has no tag with without")
+_ARTICLE_WORDS = _names("article entry post story")
+# The elements that hold the main text, the narrower first.
+_CONTENT_ROLES = ("article", "main")
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?""",
@@ -69,6 +72,7 @@ class Element:
     """An element whose content is `Page.parts[start:end]`."""
 
     tag: str
+    role: str
     start: int
     block_depth: int
     is_furniture: bool = False
@@ -96,7 +100,7 @@ class Page:
     def __init__(self, html: str):
         self.parts: list[str] = []
         self.elements: list[Element] = []
-        self._open = [Element("", 0, 0)]
+        self._open = [Element("", "", 0, 0)]
         self._open_tags: Counter[str] = Counter()
         html, position = html.replace(_BOUNDARY, ""), 0
         while markup := _MARKUP.search(html, position):
@@ -127,8 +131,8 @@ class Page:
         for element in _outermost(deleted + furniture):
             filler = _BOUNDARY if element.tag in _BLOCKS else ""
             parts[element.start : element.end] = [filler] * (element.end - element.start)
-        for tag in "article", "main":
-            containers = _outermost([element for element in self.elements if element.tag == tag])
+        for role in _CONTENT_ROLES:
+            containers = _outermost([element for element in self.elements if element.role == role])
             if text := _lines(_BOUNDARY.join("".join(parts[each.start : each.end]) for each in containers)):
                 return text
         return _lines("".join(parts))
@@ -152,15 +156,16 @@ class Page:
         if tag in _VOID or attributes.endswith("/") and tag not in _BLOCKS and tag != "a":
             return
         parent = self._open[-1]
-        is_furniture = tag in _FURNITURE_TAGS or tag == "header" and not parent.in_content or _is_marked(attributes)
+        role = _role(tag, attributes)
         self._open_tags[tag] += 1
         self._open.append(
             Element(
                 tag,
+                role,
                 start=len(self.parts),
                 block_depth=len(self._open) if tag in _BLOCKS else parent.block_depth,
-                is_furniture=is_furniture and tag not in ("html", "body"),
-                in_content=parent.in_content or tag in ("article", "main"),
+                is_furniture=role == "furniture" or role == "header" and not parent.in_content,
+                in_content=parent.in_content or role in _CONTENT_ROLES,
             )
         )
 
@@ -179,7 +184,7 @@ class Page:
             element.end = len(self.parts)
             element.subtree = xxh3_64_intdigest(_BOUNDARY.join([element.tag, *element.children]).encode()) >> 1
             element.has_title |= element.tag == "h1"
-            element.holds_content |= element.tag == "main" or element.tag == "article" and element.has_title
+            element.holds_content |= element.role == "main" or element.role == "article" and element.has_title
             # Outside the content, a list of nothing but links is a menu.
             element.is_furniture |= element.tag in ("ul", "ol") and element.standing is Standing.LINKS
             parent.children.append(str(element.subtree))
@@ -190,15 +195,19 @@ class Page:
 
 
 @lru_cache(maxsize=1024)
-def _is_marked(attributes: str) -> bool:
-    """Whether a tag's attributes hide its element or name it as furniture."""
+def _role(tag: str, attributes: str) -> str:
+    """What the markup says that an element is: 'furniture', 'header', 'article', 'main', or nothing in particular."""
+    if tag in ("html", "body"):
+        return ""
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
-    if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
-        return True
     names = (set(re.split("[-_0-9]+", name)) for name in f"{values.get('class', '')} {values.get('id', '')}".split())
-    return values.get("role") in _FURNITURE_ROLES or any(
-        words & _FURNITURE_WORDS and not words & _DESCRIPTIVE_WORDS for words in names
-    )
+    words = set().union(*(name for name in names if not name & _DESCRIPTIVE_WORDS))
+    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    if is_hidden or tag in _FURNITURE_TAGS or values.get("role") in _FURNITURE_ROLES or words & _FURNITURE_WORDS:
+        return "furniture"
+    if tag == "header" or "header" in words:
+        return "" if words & _ARTICLE_WORDS else "header"
+    return next((role for role in _CONTENT_ROLES if role in (tag, values.get("role"))), "")
 
 
 def _outermost(elements: list[Element]) -> Iterator[Element]:
