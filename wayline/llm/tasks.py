@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import io
+import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
@@ -12,13 +12,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
+from pyspark import SparkContext, SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import wayline
 from wayline.session import session_settings
-from wayline.storage.scratch import Saved, save, scratch_folder
+from wayline.storage.scratch import Saved, save
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -80,14 +80,12 @@ def rows_of(batches: Iterable[pa.RecordBatch], *columns: str) -> Iterator[tuple]
 
 
 def _supply_package(spark: SparkSession) -> None:
-    """Send this library to the executors, once per application, so that it need not be installed there."""
+    """Have Spark serve this library to the application's executors, so that it need not be installed there."""
     if spark.sparkContext in _supplied:
         return
-    root, archive = Path(wayline.__file__).parent, io.BytesIO()
+    root, archive = Path(wayline.__file__).parent, Path(SparkFiles.getRootDirectory(), f"wayline-{uuid.uuid4()}.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as files:
         for source in root.rglob("*.py"):
             files.writestr(source.relative_to(root.parent).as_posix(), source.read_bytes())
-    folder = scratch_folder(spark, "code")
-    folder.publish(f"{folder.name}.zip", archive.getvalue())
-    spark.sparkContext.addPyFile(f"{folder.path}/{folder.name}.zip")
+    spark.sparkContext.addPyFile(str(archive))
     _supplied.add(spark.sparkContext)
