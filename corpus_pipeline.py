@@ -26,8 +26,9 @@ from wayline.storage.scratch import Iteration
 
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, trained on the `labels` table, finds toxic."""
-    return drop_toxic(docs, fit_toxicity(docs, read_corpus_table(spark, sf_dir, "labels")))
+    """Drop the documents that a classifier, trained on the data folder's labelled documents, finds toxic."""
+    documents, labels = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    return drop_toxic(docs, fit_toxicity(documents, labels))
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

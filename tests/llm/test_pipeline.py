@@ -25,16 +25,16 @@ PLANTED = [
 LABELLED = [(number, prose(number, 40) + " blockhead" * (number % 4 == 0)) for number in range(100, 200)]
 
 
-@pytest.fixture
-def data_dir(spark, tmp_path) -> str:
+def data_folder(spark, tmp_path, documents) -> str:
+    documents_of(spark, documents).write.parquet(f"{tmp_path}/documents.parquet")
     labels = [(doc_id, 1, int(doc_id % 4 == 0)) for doc_id, _ in LABELLED]
     local_rows(spark, labels, SCHEMAS["labels"]).write.parquet(f"{tmp_path}/labels.parquet")
     return str(tmp_path)
 
 
-def test_each_stage_takes_out_its_own_cases(spark, data_dir):
+def test_each_stage_takes_out_its_own_cases(spark, tmp_path):
     docs = given = with_clashing_columns(documents_of(spark, [*odd_documents(), *LABELLED, *PLANTED]))
-    gone = {}
+    data_dir, gone = data_folder(spark, tmp_path, LABELLED), {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
         stage(spark, docs, data_dir).write.parquet(f"{data_dir}/{name}")
         before, docs = docs, spark.read.parquet(f"{data_dir}/{name}")
@@ -56,6 +56,5 @@ def test_each_stage_takes_out_its_own_cases(spark, data_dir):
 
 
 @pytest.mark.parametrize(("rows", "left"), [([*LABELLED, *PLANTED], 78), ([], 0)])
-def test_the_whole_run(spark, data_dir, rows, left):
-    documents_of(spark, rows).write.parquet(f"{data_dir}/documents.parquet")
-    assert corpus_pipeline.run(spark, data_dir).select("doc_id").distinct().count() == left
+def test_the_whole_run(spark, tmp_path, rows, left):
+    assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, rows)).select("doc_id").distinct().count() == left
