@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import tuples
 from wayline.operators.admission import admit_in_order
+from wayline.operators.copies import sift, without_copies
 from wayline.operators.ranking import latest_per_key
 from wayline.operators.skew import find_hot_keys, hot_keys_by_column, lookup
 from wayline.operators.slices import SLICE, SlicedWindow
@@ -61,6 +62,14 @@ def test_one_sample_serves_all_key_columns(facts):
     assert not hot["id"] and hot["key"].pieces.keys() == find_hot_keys(facts, ["key"]).pieces.keys()
 
 
+def test_copies_are_counted_exactly_even_when_the_bitmap_is_full(spark, monkeypatch):
+    rows = spark.range(3000).selectExpr("if(id % 3 = 0, 0, id % 2000) AS key").selectExpr("key", "string(key) AS body")
+    suspects, clear = sift(rows, rows.where("key < 10"), "key")
+    assert suspects.count() == rows.where("key < 10").count() == rows.count() - clear.count()
+    monkeypatch.setattr("wayline.operators.copies._BITMAP_WORDS", 2)
+    assert tuples(without_copies(rows, "key")) == tuples(rows.groupBy("key", "body").count())
+
+
 def test_a_sliced_window_equals_the_plain_one_and_splits_the_hot_key(facts):
     rows, plain = facts.dropna(), Window.partitionBy("key").orderBy("time")
     expected = rows.select("id", F.lag("id").over(plain), F.lead("id").over(plain), F.sum("id").over(plain) - rows.id)
