@@ -26,6 +26,7 @@ from wayline.llm.corpus import boxed, keyed_texts, text_or_empty
 from wayline.llm.exchange import FAN_OUT, Exchange, Hop, arrivals, cell
 from wayline.llm.suffix_runs import SuffixBlock, SuffixOrder, merged_entries, repeats_in_range
 from wayline.llm.tasks import Batches, blocks, column_function, map_batches, rows_of, settle
+from wayline.operators.copies import sift
 from wayline.operators.skew import lookup
 from wayline.session import cores
 from wayline.storage.scratch import save
@@ -83,7 +84,9 @@ def cut_repeats(documents: DataFrame, min_bytes: int = MIN_REPEAT_BYTES, **sizin
     columns stay inside `document`, and an empty table gives an empty result.
     """
     spans = repeated_spans(documents, min_bytes, **sizing)
-    rows = lookup(boxed(documents), spans, ["row_key"], "left").select(
+    suspects, clear = sift(boxed(documents), spans, "row_key")
+    rows = lookup(suspects, spans, ["row_key"], "left").unionByName(clear, allowMissingColumns=True)
+    rows = rows.select(
         "document",
         F.coalesce("spans", F.expr(_NO_SPANS)).alias("spans"),
         text_or_empty("document.text").cast("binary").alias("bytes"),
