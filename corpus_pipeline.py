@@ -5,7 +5,10 @@ written as Parquet to the shared checkpoint folder and read back, so a lost
 executor costs at most the tasks of one stage.
 
 In every stage a null text counts as empty, long texts are taken whole, and an
-empty table passes through. The first four return whatever columns they are given.
+empty table passes through. Repeated rows are judged alike, and one of them
+survives either deduplication. A null id ranks after all others, and a tie on the
+id is broken by a hash of the text. The first four stages return whatever columns
+they are given, nulls included; the last ignores all but the id and the text.
 """
 
 from __future__ import annotations
