@@ -31,7 +31,7 @@ def prose(seed: object, words: int, vocabulary: int = 3000) -> str:
 
 def documents_of(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     """A table of documents from `(doc_id, text)` or `(doc_id, text, lang)`."""
-    full = [(doc_id, text, *(rest or ["en"]), None, text and len(text) or 0) for doc_id, text, *rest in rows]
+    full = [(doc_id, text, *(rest or ["en"]), None, len(text or "")) for doc_id, text, *rest in rows]
     return local_rows(spark, full, SCHEMAS["documents"])
 
 

@@ -61,6 +61,10 @@ def test_deep_and_unfinished_markup_takes_linear_time():
     assert Page("text" + '<a b="' * 100_000).main_text([]) == "text"
 
 
+def test_character_numbers_of_any_length():
+    assert Page(f"&#{'0' * 5000}65; &#{'9' * 5000}; &#0;").main_text([]) == "A \ufffd \ufffd"
+
+
 def test_unmarked_subtrees_go_where_they_recur_on_the_host(spark, as_on_a_cluster):
     def page(number: int) -> str:
         return f"<div class=c{number}><div>Our <b>shop</b></div><p>{prose(number, 9)}</p></div><p>Call  us</p>"

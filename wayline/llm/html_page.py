@@ -56,6 +56,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _END_OF = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in _NOT_RENDERED}
+_OVERLONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _BOUNDARY = "\0"
 
 
@@ -143,7 +144,7 @@ class Page:
     def _text(self, raw: str) -> None:
         if not raw:
             return
-        self.parts.append(text := unescape(raw))
+        self.parts.append(text := _unescape(raw))
         if words := " ".join(text.split()):
             self._open[-1].children.append(words)
             self._open[-1].has_unlinked_text |= not self._open_tags["a"] and any(map(str.isalnum, words))
@@ -210,6 +211,11 @@ def _role(tag: str, attributes: str) -> str:
     return next((role for role in _CONTENT_ROLES if role in (tag, values.get("role"))), "")
 
 
+def _unescape(raw: str) -> str:
+    """Python refuses a number of thousands of digits, and eight already lie beyond Unicode."""
+    return unescape(_OVERLONG_NUMBER.sub(r"&#\1", raw) if "&#" in raw else raw)
+
+
 def _outermost(elements: list[Element]) -> Iterator[Element]:
     reached = 0
     for element in sorted(elements, key=lambda each: (each.start, -each.end)):

@@ -136,7 +136,9 @@ def _write_partition(folder: str, date: str, batches: Batches) -> Batches:
     yield pa.record_batch({"file": [f"{folder}/{name}"], "records": [records], "bytes": [size]})
 
 
-def _page_record(date: str, page_id: int | None, url: str | None, payload: bytes, digest: str, original: int | None):
+def _page_record(
+    date: str, page_id: int | None, url: str | None, payload: bytes, digest: str, original: int | None
+) -> bytes:
     def record_id(of_page: int | None) -> str:
         return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'page:{of_page}:{digest}').urn}>"
 
@@ -153,8 +155,8 @@ def _page_record(date: str, page_id: int | None, url: str | None, payload: bytes
     block = _HTTP_HEAD.format(len(payload)).encode()
     if not is_revisit:
         return encode_record(headers, block + payload)
-    reference = {"WARC-Profile": _REVISIT_PROFILE, "WARC-Refers-To": record_id(original), "Refers-To-Page-ID": original}
-    return encode_record(headers | reference, block)
+    referral = {"WARC-Profile": _REVISIT_PROFILE, "WARC-Refers-To": record_id(original), "Refers-To-Page-ID": original}
+    return encode_record(headers | referral, block)
 
 
 def _read_splits(split_bytes: int, schema: pa.Schema, batches: Batches) -> Batches:
