@@ -1,3 +1,3 @@
-"""Transit-line loading and ride-share analytics on PySpark."""
+"""Transit-line loading, ride-share analytics and corpus preparation on PySpark."""
 
 __version__ = "0.1.0"

@@ -93,7 +93,7 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
 
 
 def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("wayline", description="Transit-line loading and ride-share analytics.")
+    parser = argparse.ArgumentParser("wayline", description="Run one job on the tables of a data folder.")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
     for name, job in sorted(jobs.items()):
         description = inspect.getdoc(job)

@@ -66,11 +66,12 @@ def apply_versions(
         {"inserted": F.isnull("stored_version"), "updated": F.col(_VERSION) > F.col("stored_version")}
     )
     compared = candidates.join(stored, list(spec.key), "left").withColumn("action", action.otherwise("stale"))
-    actions = materialize(compared.select("feed_id", "action", *spec.columns), "versions")
-    merge_into(table, actions.where("action != 'stale'"))
+    with save(compared.select("feed_id", "action", *spec.columns), "versions") as versions:
+        merge_into(table, versions.rows.where("action != 'stale'"))
+        actions = materialize(versions.rows.select("feed_id", "action"), "actions")
 
     outcome = F.coalesce(F.when(broken.isNotNull(), "invalid"), "reason", "action", F.lit("superseded"))
-    accounted = checked.join(actions.select("feed_id", "action"), "feed_id", "left")
+    accounted = checked.join(actions, "feed_id", "left")
     return accounted.select("feed_id", F.col(spec.primary_key).alias("row_id"), outcome.alias("outcome"))
 
 
