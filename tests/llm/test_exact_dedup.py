@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from tests.llm.support import documents_of, odd_documents, prose
@@ -53,6 +54,13 @@ def test_a_null_id_loses_to_any_other(spark):
     assert tuples(result, "doc_id", "keep_id", "kept") == [(None, 9, False), (9, 9, True)]
 
 
+@pytest.mark.parametrize("bitmap_words", [1, 2**20])
+def test_dropping_spares_the_documents_that_are_suspected_by_chance(spark, monkeypatch, bitmap_words):
+    monkeypatch.setattr("wayline.operators.copies._BITMAP_WORDS", bitmap_words)
+    kept = drop_exact_duplicates(documents_of(spark, [(number, f"text {number % 300}") for number in range(400)]))
+    assert tuples(kept, "doc_id") == [(number,) for number in range(300)]
+
+
 def test_dropping_keeps_all_columns_and_one_of_repeated_rows(odd):
     kept = drop_exact_duplicates(odd)
     assert kept.columns == odd.columns

@@ -33,15 +33,18 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def _doc_id() -> Column:
+    return F.col("doc_id").cast("long")
+
+
 def row_key() -> Column:
-    doc_id = F.col("doc_id").cast("long")
-    return F.struct(F.coalesce(doc_id, F.lit(0)).alias("id"), F.xxhash64(doc_id, text_or_empty()).alias("content"))
+    content = F.xxhash64(_doc_id(), text_or_empty())
+    return F.struct(F.coalesce(_doc_id(), F.lit(0)).alias("id"), content.alias("content"))
 
 
 def keyed_texts(documents: DataFrame) -> DataFrame:
     """`doc_id`, `row_key` and `text` (never null), in enough partitions to occupy the cluster."""
-    doc_id = F.col("doc_id").cast("long")
-    return spread(documents.select(doc_id, row_key().alias("row_key"), text_or_empty().alias("text")))
+    return spread(documents.select(_doc_id(), row_key().alias("row_key"), text_or_empty().alias("text")))
 
 
 def labelled_texts(documents: DataFrame, labels: DataFrame, label: str) -> Saved:
@@ -49,8 +52,8 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, label: str) -> Saved
 
     Where an id has several texts or labels, the greatest of each counts. Null ids and null labels are ignored.
     """
-    labels = labels.select("doc_id", label).dropna()
-    likely, _ = sift(documents.select("doc_id", text_or_empty().alias("text")), labels, "doc_id")
+    labels = labels.select(_doc_id(), label).dropna()
+    likely, _ = sift(documents.select(_doc_id(), text_or_empty().alias("text")), labels, "doc_id")
     by_id = likely.unionByName(labels, allowMissingColumns=True).groupBy("doc_id")
     matched = by_id.agg(F.max("text").alias("text"), F.max(label).alias(label)).dropna()
     return settle(matched, "labelled", bytes=F.sum(F.octet_length("text")))
@@ -62,6 +65,13 @@ def boxed(documents: DataFrame) -> DataFrame:
 
 
 def keep_documents(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The documents, with all their columns, whose verdict says `kept`. Of repeated rows one stays."""
-    once = boxed(documents).dropDuplicates(["row_key"])
-    return once.join(verdicts.where("kept").select("row_key").distinct(), "row_key", "left_semi").select("document.*")
+    """The documents, with all their columns, whose verdict says `kept`. Of repeated rows one stays.
+
+    `verdicts` has a row for each document. A document whose only verdict is to stay is mostly not shuffled.
+    """
+    by_key = verdicts.groupBy("row_key").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+    in_doubt = by_key.where("NOT kept OR rows > 1").drop("rows")
+    suspects, clear = sift(boxed(documents), in_doubt, "row_key")
+    met = suspects.unionByName(in_doubt, allowMissingColumns=True).groupBy("row_key")
+    judged = met.agg(F.first("document", ignorenulls=True).alias("document"), F.bool_or("kept").alias("kept"))
+    return clear.union(judged.where("kept IS NOT false").drop("kept")).select("document.*")
