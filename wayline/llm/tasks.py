@@ -70,6 +70,8 @@ def blocks(batches: Iterable[pa.RecordBatch], column: str, block_bytes: int) ->
         for start, end in pairwise([0, *cuts.tolist(), len(batch)]):
             if end > start:
                 yield batch.slice(start, end - start)
+                # Left alone, Arrow's allocator keeps hundreds of megabytes for as long as the worker lives.
+                pa.default_memory_pool().release_unused()
 
 
 def rows_of(batches: Iterable[pa.RecordBatch], *columns: str) -> Iterator[tuple]:

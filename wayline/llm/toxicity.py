@@ -26,7 +26,7 @@ from wayline.llm.words import Words
 from wayline.session import spread
 
 THRESHOLD = 0.7
-SHARD_BYTES = 48 * 2**20
+SHARD_BYTES = 32 * 2**20
 
 # Single words hash into the lower half of the slots and pairs of words into the upper half.
 _HALF_BITS = 21
