@@ -52,9 +52,10 @@ def test_any_text(pair, texts):
     pair.assert_agree(texts)
 
 
-def test_every_assigned_character_is_split_alike(pair):
-    assigned = [each for each in map(chr, range(0x20000)) if unicodedata.category(each) not in ("Cn", "Cs", "Co")]
-    pair.assert_agree([f"a{each}'s  {each}1" for each in assigned])
+@pytest.mark.parametrize("plane", [0, 1, 2, 3, 14])
+def test_every_character_is_split_alike_however_recent(pair, plane):
+    characters = map(chr, range(plane << 16, plane + 1 << 16))
+    pair.assert_agree([f"a{each}'s  {each}1" for each in characters if unicodedata.category(each) != "Cs"])
 
 
 def test_long_pieces_and_ties(pair):

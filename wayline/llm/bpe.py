@@ -22,6 +22,15 @@ from wayline.session import spread
 # The split of the GPT-2 family of vocabularies: contractions, letters, numbers, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The code points of the letters and numbers that came after Unicode 16. tiktoken splits them as it does other signs.
+_RECENT_CODE_POINTS = (
+    "558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959 "
+    "10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 "
+    "16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 "
+    "1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED "
+    "1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F"
+)
+_RECENT = "[{}]".format(regex.sub(r"(\w+) ?", lambda code: chr(int(code[1], 16)), _RECENT_CODE_POINTS))
 _BLOCK_BYTES = 4 * 2**20
 
 
@@ -51,10 +60,18 @@ class Vocabulary:
 
     def _pieces(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """The matches of the split pattern in all texts, and where each text's begin."""
-        split = [pa.array(self._split.findall(text or ""), pa.string()) for text in texts.to_pylist()]
+        flagged = zip(texts.fill_null("").to_pylist(), pc.match_substring_regex(texts, _RECENT).to_pylist())
+        split = [pa.array(self._matches(text, has_recent), pa.string()) for text, has_recent in flagged]
         pieces = pa.chunked_array(split, pa.string()).combine_chunks().dictionary_encode()
         return pieces, offsets_of(np.fromiter(map(len, split), np.int64, len(split)))
 
+    def _matches(self, text: str, has_recent: bool) -> list[str]:
+        """`regex` may know recent characters as letters, so a sign stands in for each while the text is split."""
+        if not has_recent:
+            return self._split.findall(text)
+        masked = regex.sub(_RECENT, "\N{REPLACEMENT CHARACTER}", text)
+        return [text[match.start() : match.end()] for match in self._split.finditer(masked)]
+
     def _encode_distinct(self, pieces: pa.Array) -> pa.Array:
         data, offsets = flat_bytes(pieces)
         tokens, counts = merge_pieces(self._pairs, self._byte_ids[data], offsets)
