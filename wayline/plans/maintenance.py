@@ -1,7 +1,8 @@
-"""Looking after a warehouse. For these jobs `data_dir` is the warehouse."""
+"""Looking after a warehouse, or a staging folder that loads share. For these jobs `data_dir` is that folder."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wayline.model import INPUT_TABLES
 from wayline.model.lines import LINES
 from wayline.sources.tables import local_rows
+from wayline.storage.shared_staging import FILE_SET, DropRequest, SharedStaging
 from wayline.storage.table import StoredTable
 from wayline.storage.warehouse import Warehouse
 
@@ -50,3 +52,20 @@ def superseded_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     folders = [(table.spec.name, folder) for table in tables for folder in table.superseded_folders()]
     folders += [("staging", folder) for area in areas for folder in area.superseded_folders()]
     return local_rows(spark, folders, "table_name string, folder string")
+
+
+def drop_shared_staging(
+    spark: SparkSession, data_dir: str, dataset: str, table: str, tags: Sequence[str], first: date, last: date
+) -> DataFrame:
+    """Drop a table's file sets under some tags from a shared staging folder, and list those that there were.
+
+    Their rows can no longer be read, and a repeated request finds nothing. The
+    files are handed to the retention job through `superseded_shared_staging`.
+    """
+    dropped = SharedStaging(spark, data_dir).drop(DropRequest(dataset, table, tags, first, last))
+    return local_rows(spark, dropped, FILE_SET)
+
+
+def superseded_shared_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folders that a shared staging folder no longer uses. Remove only those older than any job still running."""
+    return local_rows(spark, zip(SharedStaging(spark, data_dir).superseded_folders()), "folder string")

@@ -74,9 +74,12 @@ class StagingArea:
 
     def clean_up(self, run_date: date, tags: Iterable[str]) -> list[str]:
         """Drop a run date's staging table and its files under `tags`. Returns the tags that really had some."""
-        found = [tag for tag in dict.fromkeys([STAGING_TAG, *tags]) if run_date in self._current(tag)]
-        for tag in found:
-            self._drop(tag, {run_date})
+        return [tag for tag in dict.fromkeys([STAGING_TAG, *tags]) if self.drop(tag, run_date, run_date)]
+
+    def drop(self, tag: str, first: date, last: date) -> list[date]:
+        """Drop a tag's rows from run date `first` to `last`. Returns the run dates that really had some."""
+        if found := [run_date for run_date in self.run_dates(tag) if first <= run_date <= last]:
+            self._drop(tag, set(found))
         return found
 
     def superseded_folders(self) -> list[str]:
