@@ -14,6 +14,7 @@ from tests.llm.support import documents_of, in_order, odd_documents, prose, samp
 from tests.support import tuples
 from wayline.llm.jobs import document_near_copies
 from wayline.llm.simhash import Ring, drop_near_duplicates, fingerprint, link_fingerprints, near_duplicates
+from wayline.operators.components import connected_components
 from wayline.sources.tables import local_rows
 
 
@@ -82,6 +83,18 @@ def test_edges_connect_what_all_links_would(spark, as_on_a_cluster, assumed_coun
     assert groups_of(signed, tuples(edges.rows)) == close_groups(signed)
 
 
+def test_a_dense_group_is_not_compared_with_itself_and_its_outliers_are_still_found(spark, as_on_a_cluster):
+    dense = set(range(2**12))
+    # Each of these is four bits from one member of the group and further from everything else.
+    outliers = {number * 300 | 0b1111 << 16 + 4 * number for number in range(11)}
+    apart = {0b11111 << 40 | 7, 0b1111111 << 38 | 7}
+    prints = dense | outliers | apart
+    edges = link_fingerprints(local_rows(spark, zip(prints), "node long"), len(prints), 4, tile_size=32)
+    found = connected_components(edges.rows)
+    assert dict(tuples(found)) == dict.fromkeys(dense | outliers, 0) | dict.fromkeys(apart, min(apart))
+    assert edges.count < 2 * len(prints)
+
+
 def test_the_job_on_sample_data(spark, sample_dir):
     expected = brute_force(sample_rows(sample_dir, "documents", "doc_id", "text"))
     found = tuples(document_near_copies(spark, str(sample_dir)), "doc_id", "fingerprint", "component_id")

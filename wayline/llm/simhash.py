@@ -18,13 +18,14 @@ from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from wayline.llm.clusters import Forest, group_leaders
 from wayline.llm.corpus import ROW_KEY, keep_documents, keyed_texts
 from wayline.llm.tasks import Batches, map_batches, map_groups, rows_of, settle
+from wayline.operators.components import connected_components
 from wayline.operators.skew import lookup
 from wayline.session import shuffle_width
 from wayline.storage.scratch import Saved, materialize, save
@@ -134,7 +135,10 @@ def drop_near_duplicates(documents: DataFrame) -> DataFrame:
 def link_fingerprints(nodes: DataFrame, count: int, max_distance: int, tile_size: int = TILE_SIZE) -> Saved:
     """Edges `a`, `b` that connect about `count` distinct fingerprints (`node`) exactly as all their links would.
 
-    A bucket above `tile_size` is cut into pieces, and each two pieces form a tile that is searched on its own.
+    A bucket above `tile_size` is cut into pieces, which are searched on their
+    own. That connects most of a large group of near copies, and further links
+    among those would change nothing. So only the strays, which lie outside
+    their bucket's largest component, go on to search the other pieces.
     """
     if not 0 <= max_distance < 32:
         raise ValueError("the distance must be from 0 to 31 bits")
@@ -146,19 +150,60 @@ def link_fingerprints(nodes: DataFrame, count: int, max_distance: int, tile_size
     ]
     entries = nodes.selectExpr("node", f"inline(array({', '.join(probes)}))")
     sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / tile_size).alias("pieces"))
-    with settle(sizes.where("pieces > 1"), "crowded", tiles=F.sum(F.col("pieces") ** 2)) as crowded:
-        piece = F.pmod(F.xxhash64("node"), "pieces")
-        partners = F.array_remove(F.sequence(F.lit(0), F.col("pieces") - 1), piece)
-        tiled = lookup(entries, crowded.rows, ["bucket"], "left").withColumn("partner", F.explode_outer(partners))
-        tile = F.xxhash64("bucket", F.least(piece, "partner"), F.greatest(piece, "partner"))
-        rows = count * len(probes) + tile_size * (crowded.figures["tiles"] or 0)
-        lanes = max(math.ceil(rows / _ROWS_PER_LANE), _LANES_PER_TASK * shuffle_width(nodes))
-        dealt = tiled.select("node", "start", tile.alias("tile"), F.pmod(tile, F.lit(lanes)).alias("lane"))
-        return settle(map_groups(dealt, ["lane"], partial(_link_tiles, ring, length), "a long, b long"), "links")
+    with settle(sizes.where("pieces > 1"), "crowded") as crowded:
+        pieces = lookup(entries, crowded.rows, ["bucket"], "left").withColumns(
+            {"tile": F.xxhash64("bucket", _piece("pieces")), "asks": F.lit(True)}
+        )
+        inside = settle(_search_tiles(pieces, count * len(probes), ring, length), "links")
+        if not crowded.count:
+            return inside
+        with inside:
+            groups = connected_components(inside.rows)
+        members = lookup(entries, crowded.rows, ["bucket"], "left_semi").join(groups, "node", "left")
+        grouped = settle(members.withColumn("component", F.coalesce("component", "node")), "grouped")
+    with grouped, _mixed_buckets(grouped.rows, tile_size) as mixed:
+        across = _search_tiles(_tiles_of_strays(grouped.rows, mixed.rows), mixed.figures["tiled"] or 0, ring, length)
+        return settle(across.union(groups.select("node", "component")), "links")
+
+
+def _piece(pieces: str) -> Column:
+    """Each bucket is cut in another way, so that a fingerprint has other neighbours in each of its buckets."""
+    return F.pmod(F.xxhash64("bucket", "node"), pieces)
+
+
+def _mixed_buckets(members: DataFrame, tile_size: int) -> Saved:
+    """The buckets with several components: the `main` one, and how many pieces it and the strays outside it fill."""
+    sizes = members.groupBy("bucket", "component").agg(F.count("*").alias("size"))
+    buckets = sizes.groupBy("bucket").agg(
+        F.max(F.struct("size", "component")).alias("main"), (F.sum("size") - F.max("size")).alias("strays")
+    )
+    mixed = buckets.where("strays > 0").withColumns(
+        {"main_pieces": F.ceil(F.col("main.size") / tile_size), "stray_pieces": F.ceil(F.col("strays") / tile_size)}
+    )
+    tiled = F.expr("main.size * stray_pieces + strays * (stray_pieces + main_pieces - 1)")
+    return settle(mixed, "mixed", tiled=F.sum(tiled))
+
+
+def _tiles_of_strays(members: DataFrame, mixed: DataFrame) -> DataFrame:
+    """A tile for each piece of strays and each other piece. Strays are numbered first, and the earlier piece asks."""
+    is_main = F.col("component") == F.col("main.component")
+    piece = F.when(is_main, F.col("stray_pieces") + _piece("main_pieces")).otherwise(_piece("stray_pieces"))
+    pieces_to_meet = F.col("stray_pieces") + F.when(is_main, 0).otherwise(F.col("main_pieces"))
+    partners = F.array_remove(F.sequence(F.lit(0), pieces_to_meet - 1), piece)
+    tile = F.xxhash64("bucket", F.least(piece, "partner"), F.greatest(piece, "partner"))
+    paired = lookup(members, mixed, ["bucket"]).withColumn("partner", F.explode(partners))
+    return paired.withColumns({"tile": tile, "asks": piece < F.col("partner")})
+
+
+def _search_tiles(entries: DataFrame, count: int, ring: Ring, indexed_length: int) -> DataFrame:
+    """A forest that spans the links of each entry that `asks` with the others of its `tile`."""
+    lanes = max(math.ceil(count / _ROWS_PER_LANE), _LANES_PER_TASK * shuffle_width(entries))
+    dealt = entries.select("node", "start", "tile", "asks", F.pmod("tile", F.lit(lanes)).alias("lane"))
+    return map_groups(dealt, ["lane"], partial(_link_tiles, ring, indexed_length), "a long, b long")
 
 
 def _link_tiles(ring: Ring, indexed_length: int, entries: pa.Table) -> pa.Table:
-    entries = entries.sort_by("tile")
+    entries = entries.sort_by([("tile", "ascending"), ("asks", "descending")])
     nodes, starts, tiles = (entries[name].to_numpy() for name in ("node", "start", "tile"))
     prints, forest = nodes.view(np.uint64), Forest(len(nodes))
     chains = [
@@ -166,7 +211,7 @@ def _link_tiles(ring: Ring, indexed_length: int, entries: pa.Table) -> pa.Table:
         for length in range(indexed_length, ring.segments)
         if 0 < ring.budget(length) < ring.budget(length + 1)
     ]
-    searching = np.arange(len(nodes))
+    searching = np.flatnonzero(entries["asks"].to_numpy())
     for gap in range(1, len(nodes)):
         searching = searching[searching + gap < len(nodes)]
         searching = searching[tiles[searching] == tiles[searching + gap]]
