@@ -112,5 +112,11 @@ def test_one_document_of_each_group_stays(spark):
     assert tuples(drop_near_duplicates(documents_of(spark, rows)), "doc_id") == [(3,), (8,)]
 
 
+def test_dropping_takes_the_shingle_length_and_the_distance(spark):
+    words = prose("reversed", 200).split()
+    documents = documents_of(spark, [(1, " ".join(words)), (2, " ".join(reversed(words)))])
+    assert tuples(drop_near_duplicates(documents, shingle_words=1, max_distance=0), "doc_id") == [(1,)]
+
+
 def test_an_empty_table(no_documents):
     assert near_duplicates(no_documents).count() == 0

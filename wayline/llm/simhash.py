@@ -127,9 +127,11 @@ def near_duplicates(
     )
 
 
-def drop_near_duplicates(documents: DataFrame) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+) -> DataFrame:
     """One document of each group that `near_duplicates` finds, with all its columns."""
-    return keep_documents(documents, near_duplicates(documents))
+    return keep_documents(documents, near_duplicates(documents, shingle_words, max_distance))
 
 
 def link_fingerprints(nodes: DataFrame, count: int, max_distance: int, tile_size: int = TILE_SIZE) -> Saved:
