@@ -41,8 +41,7 @@ def drop_staging(spark: SparkSession, data_dir: str, first: date, last: date, da
     The rows can no longer be read. Their files are handed to the retention job through `superseded_folders`.
     """
     area = Warehouse(spark, data_dir).staging_area(dataset)
-    run_dates = sorted({day for tag in area.tags() for day in area.run_dates(tag) if first <= day <= last})
-    dropped = [(tag, day) for day in run_dates for tag in area.clean_up(day, area.tags())]
+    dropped = [(tag, day) for tag in area.tags() for day in area.drop(tag, first, last)]
     return local_rows(spark, dropped, "tag string, ds date")
 
 
