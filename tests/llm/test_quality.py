@@ -18,7 +18,7 @@ from tests.support import records, tuples
 from wayline.llm.corpus import read_corpus_table, row_key
 from wayline.llm.jobs import document_quality, is_held_out
 from wayline.llm.language_model import train_language_model
-from wayline.llm.ngram_counts import Layout, tokens_of
+from wayline.llm.ngram_counts import Counts, Layout, tokens_of
 from wayline.llm.quality import classify_quality
 
 TRUSTED = [(number, prose(number, 150, vocabulary=120) + ". The End!") for number in range(120)]
@@ -88,7 +88,7 @@ def test_odd_rows_get_the_textbook_perplexity(odd, model):
 def test_a_higher_order_over_several_hops_and_lanes(spark, as_on_a_cluster):
     rows = [*TRUSTED[:5], *((number, prose(number, 90, vocabulary=200)) for number in range(200, 210))]
     documents, textbook = documents_of(spark, rows), Textbook([text for _, text in TRUSTED], order=5)
-    sizing = {"vocabulary_size": 4000, "shard_tokens": 1500, "fan_out": 3}
+    sizing = {"listed_words": 4000, "shard_tokens": 1500, "fan_out": 3}
     with train_language_model(documents_of(spark, TRUSTED), order=5, **sizing) as model:
         perplexities = model.perplexities(documents, passes=1, task_bytes=500)
     scored = documents.withColumn("row_key", row_key()).join(perplexities, "row_key")
@@ -96,13 +96,33 @@ def test_a_higher_order_over_several_hops_and_lanes(spark, as_on_a_cluster):
     assert tuples(scored, "doc_id", "perplexity") == expected
 
 
-def test_tokens_beyond_the_vocabulary_share_the_unknown_probability(spark):
+@pytest.mark.parametrize(("order", "listed_words", "fan_out"), [(3, 50, 256), (3, 0, 256), (5, 50, 3)])
+def test_a_vocabulary_beyond_the_listed_words_gets_the_textbook_perplexity(spark, order, listed_words, fan_out):
+    trusted = [(n, f"first{n % 40} {prose(n, 60, vocabulary=400)} rare{n} pair{n // 2}.") for n in range(100)]
+    rows = [*trusted[:5], *((n, f"rare{n - 200} {prose(n, 60, vocabulary=900)} pair7") for n in range(200, 210))]
+    rows += [(300, None), (301, "rare3 rare3 rare3 pair1 new new pair1")]
+    documents, textbook = documents_of(spark, rows), Textbook([text for _, text in trusted], order)
+    with train_language_model(documents_of(spark, trusted), order, listed_words, 1000, fan_out) as model:
+        assert model.layout.value.size <= 3 + listed_words < len(textbook.words) / 5
+        perplexities = model.perplexities(documents, task_bytes=500)
+    scored = documents.withColumn("row_key", row_key()).join(perplexities, "row_key")
+    expected = [(doc_id, pytest.approx(textbook.perplexity(text), rel=1e-9)) for doc_id, text in rows]
+    assert tuples(scored, "doc_id", "perplexity") == expected
+
+
+def test_an_unseen_word_does_not_inherit_the_probability_of_rare_words(spark):
     trusted = documents_of(spark, [(1, " ".join(f"common word rare{number}" for number in range(100)))])
-    with train_language_model(trusted, vocabulary_size=50) as model:
+    documents = documents_of(spark, [(1, "common word rare7"), (2, "common word new")])
+    with train_language_model(trusted, listed_words=50) as model:
         assert model.layout.value.size == 3 + 2
-        result = classify_quality(documents_of(spark, [(1, "common word rare7"), (2, "common word new")]), model)
-    ((perplexity,),) = set(tuples(result, "perplexity"))
-    assert perplexity > 101 ** (1 / 4)
+        result = classify_quality(documents, model, keep_quantile=0.5)
+    assert tuples(result, "doc_id", "kept") == [(1, True), (2, False)]
+
+
+def test_ngrams_too_wide_for_one_integer_are_counted_apart():
+    grams = np.random.default_rng(0).choice([3, 4, 2**31 - 1, 2**40, -(2**63)], (5, 4000))
+    table = Counts.of(grams)
+    assert sorted(zip(zip(*table.grams), table.counts)) == sorted(Counter(zip(*grams)).items())
 
 
 def test_each_language_has_its_own_threshold(spark, model):
@@ -139,6 +159,6 @@ def test_empty_tables(spark, no_documents, model):
     assert tuples(result, "perplexity", "kept") == [(pytest.approx(2), True)]
 
 
-def test_a_vocabulary_that_does_not_fit_the_order_is_refused(no_documents):
+def test_an_order_below_three_is_refused(no_documents):
     with pytest.raises(ValueError):
-        train_language_model(no_documents, order=5)
+        train_language_model(no_documents, order=2)

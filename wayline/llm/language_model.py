@@ -1,8 +1,9 @@
 """A Kneser-Ney n-gram model whose counts stay sharded on the cluster, and perplexity by joining texts to them.
 
-Only the vocabulary, which has a fixed bound, is broadcast. To score a text, its
-n-grams are sent as *questions* to the shards that hold their counts, and each
-shard sends back its share of the text's log probability.
+Only a list of the most frequent words, which has a fixed bound, is broadcast. The
+counts of all other words lie in the shards, like those of n-grams. To score a text,
+its n-grams and unlisted words are sent as *questions* to the shards that hold their
+counts, and each shard sends back its share of the text's log probability.
 """
 
 from __future__ import annotations
@@ -20,25 +21,16 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayline.llm.arrays import pack, run_starts, top_hash_bits, unpack
+from wayline.llm.arrays import find_sorted, pack, run_starts, top_hash_bits, unpack
 from wayline.llm.corpus import keyed_texts, text_or_empty
 from wayline.llm.exchange import CELL, FAN_OUT, Exchange, Parcel, arrivals, cell
-from wayline.llm.ngram_counts import (
-    RESERVED_IDS,
-    UNKNOWN,
-    Counts,
-    Layout,
-    Level,
-    bits_per_word,
-    discounts_from,
-    tokens_of,
-)
+from wayline.llm.ngram_counts import UNKNOWN, Counts, Layout, Level, discounts_from, is_hashed, sort_keys, tokens_of
 from wayline.llm.tasks import Batches, blocks, map_batches, rows_of, settle
 from wayline.session import cores, spread
 from wayline.storage.scratch import Saved
 
 ORDER = 3
-VOCABULARY_SIZE = 2_000_000
+LISTED_WORDS = 2_000_000
 SHARD_TOKENS = 1_000_000
 PASSES = 2
 TASK_BYTES = 128 * 2**20
@@ -48,15 +40,61 @@ _ROWS_PER_SUM = 2**20
 _ADDRESSES_TOGETHER = 2**10
 
 # A cell's kind is the order of the counts that it holds, or one of these, which arrive after all counts.
-_ROSTER, _QUESTIONS, _ANSWERS = 100, 101, 102
+_ROSTER, _QUESTIONS, _WORD_QUESTIONS, _ANSWERS = 100, 101, 102, 103
+# In place of an order, this marks a tally whose keys are listed words and not counts.
+_BY_WORD = 0
 
 
 @dataclass(frozen=True)
 class _Parameters:
-    """The small part of a model: discounts by order, and the probability of each word id without context."""
+    """The small part of a model: discounts by order, and what gives a word its probability without context.
+
+    That is the continuation count of each `listed` word, the `total` of all words' counts, and the
+    probability of an `unseen` word, which every other word gets on top of its own.
+    """
 
     discounts: dict[int, np.ndarray]
-    unigrams: np.ndarray
+    listed: np.ndarray
+    total: int
+    unseen: float
+
+    def unigrams(self, counts: np.ndarray) -> np.ndarray:
+        return (counts - self.discounts[1][np.minimum(counts, 3)]) / max(self.total, 1) + self.unseen
+
+
+class _Shard:
+    """The probabilities that one shard's counts give."""
+
+    def __init__(self, parameters: _Parameters):
+        self._parameters = parameters
+        self._levels: dict[int, Level] = {}
+        # The last count answers for a word that is not here.
+        self._unlisted, self._counts = np.empty(0, np.int64), np.zeros(1, np.int64)
+
+    def add(self, highest: int, stored: Counts) -> None:
+        for order, table in _with_lower_orders(highest, stored, lowest=3):
+            if order == 1:
+                self._unlisted, self._counts = table.grams[0], np.append(table.counts, 0)
+            else:
+                self._levels[order] = Level(table, self._parameters.discounts[order])
+
+    def unigrams(self, words: np.ndarray) -> np.ndarray:
+        """The probability of each word without context. An unlisted word whose count is not here is taken as unseen."""
+        hashed = is_hashed(words)
+        counts = self._parameters.listed[np.where(hashed, UNKNOWN, words)]
+        counts[hashed] = self._counts[find_sorted(self._unlisted, words[hashed])]
+        return self._parameters.unigrams(counts)
+
+    def in_context(self, grams: np.ndarray) -> np.ndarray:
+        """The probability of each last word; for an unlisted one, divided by the unigram that its home answers with.
+
+        The quotient is right even if the word's count is not here: then no n-gram
+        here ends in it, so its probability is a multiple of its unigram.
+        """
+        probabilities = unigrams = self.unigrams(grams[-1])
+        for order in sorted(self._levels):
+            probabilities = self._levels[order].interpolate(grams[-order:], probabilities)
+        return np.where(is_hashed(grams[-1]), probabilities / unigrams, probabilities)
 
 
 @dataclass(frozen=True)
@@ -115,13 +153,13 @@ class LanguageModel:
             return settle(totals.agg(F.max("n_tokens").alias("n_tokens"), perplexity), "perplexities").rows
 
     def _ask(self, texts: DataFrame, turn: _Pass) -> Saved:
-        """Each row's log probability over those of its n-grams that lie in this turn's shards."""
+        """Each row's log probability over those of its questions that go to this turn's shards."""
         first_lane = F.floor(F.col("part") / turn.shards.step).cast("int") * turn.lanes
         counts = self.ngrams.rows.union(self.bigrams.rows).where(F.col("part") % turn.shards.step == turn.shards.start)
         counts = counts.withColumn("part", F.explode(F.sequence(first_lane, first_lane + (turn.lanes - 1))))
         join = Exchange(turn.parts, self.fan_out)
         joined = join.gather(counts.union(join.send_parcels(texts, partial(_pose_questions, self.layout, turn))))
-        answers = turn.sums.send_parcels(joined, partial(_answer_questions, self.layout, self.parameters, turn))
+        answers = turn.sums.send_parcels(joined, partial(_answer_questions, self.parameters, turn))
         schema = "id long, content long, n_tokens long, log_probability double"
         return settle(map_batches(turn.sums.gather(answers), _sum_answers, schema), "log-probabilities")
 
@@ -129,22 +167,22 @@ class LanguageModel:
 def train_language_model(
     trusted: DataFrame,
     order: int = ORDER,
-    vocabulary_size: int = VOCABULARY_SIZE,
+    listed_words: int = LISTED_WORDS,
     shard_tokens: int = SHARD_TOKENS,
     fan_out: int = FAN_OUT,
 ) -> LanguageModel:
     """An interpolated modified Kneser-Ney model of every whole `text` in `trusted`; no n-gram is pruned.
 
-    The vocabulary is the most frequent tokens, at most `vocabulary_size`; an
-    `order` of 3, 4 or 5 has room for about 2^21, 2^15 or 2^12. The others share
-    the probability of the unknown token. A shard holds the counts of about
-    `shard_tokens` tokens. Without trusted text all tokens are equally likely.
+    The vocabulary is every token of those texts. At most `listed_words` of the
+    most frequent are broadcast, to spread them over shards and give them short
+    ids, and a shard holds the counts of about `shard_tokens` tokens. Neither
+    changes a result. Without trusted text all tokens are equally likely.
     """
-    if order < 3 or vocabulary_size + len(RESERVED_IDS) > 2 ** bits_per_word(order):
-        raise ValueError(f"cannot build a model of order {order} with {vocabulary_size} tokens")
+    if order < 3:
+        raise ValueError(f"cannot build a model of order {order}")
     context = trusted.sparkSession.sparkContext
     texts = spread(trusted.select(text_or_empty().alias("text")))
-    layout, left_out = _lay_out(texts, order, vocabulary_size, shard_tokens)
+    layout = _lay_out(texts, order, listed_words, shard_tokens)
     shared, exchange = context.broadcast(layout), Exchange(layout.shards, fan_out)
 
     def add_up(rows: DataFrame, count: Callable[[Broadcast[Layout], Batches], Iterator[Parcel]]) -> Saved:
@@ -153,14 +191,12 @@ def train_language_model(
 
     ngrams = add_up(texts, _count_ngrams)
     with add_up(ngrams.rows, _count_bigrams) as distinct_bigrams:
-        parameters = _estimate(ngrams.rows.union(distinct_bigrams.rows), shared, left_out)
+        parameters = _estimate(ngrams.rows.union(distinct_bigrams.rows), layout)
         bigrams = add_up(distinct_bigrams.rows, _repeat_bigrams)
     return LanguageModel(shared, context.broadcast(parameters), ngrams, bigrams, fan_out)
 
 
-def _lay_out(texts: DataFrame, order: int, vocabulary_size: int, shard_tokens: int) -> tuple[Layout, int]:
-    """The layout, and the number of different tokens that the vocabulary has no room for."""
-
+def _lay_out(texts: DataFrame, order: int, listed_words: int, shard_tokens: int) -> Layout:
     def count_tokens(batches: Batches) -> Batches:
         for block in blocks(batches, "text", _BLOCK_BYTES):
             tokens = tokens_of(block["text"])
@@ -170,36 +206,42 @@ def _lay_out(texts: DataFrame, order: int, vocabulary_size: int, shard_tokens: i
     with settle(totals, "tokens") as counted:
         histogram = counted.rows.groupBy("n").count().toArrow().sort_by([("n", "descending")])
         times, tokens = (column.to_numpy() for column in histogram.columns)
-        too_rare = int(times[np.cumsum(tokens) > vocabulary_size].max(initial=0))
-        kept = counted.rows.where(F.col("n") > too_rare).toArrow()
-    kept, ends = kept.sort_by([("n", "descending"), ("token", "ascending")]), texts.count()
+        too_rare = int(times[np.cumsum(tokens) > listed_words].max(initial=0))
+        listed = counted.rows.where(F.col("n") > too_rare).toArrow()
+    listed, ends = listed.sort_by([("n", "descending"), ("token", "ascending")]), texts.count()
     shards = max(math.ceil((times @ tokens + ends) / shard_tokens), cores(texts.sparkSession))
-    return Layout(order, shards, kept["token"].to_numpy(), kept["n"].to_numpy(), ends), int(tokens.sum()) - len(kept)
+    unlisted = int(tokens.sum()) - len(listed)
+    return Layout(order, shards, listed["token"].to_numpy(), listed["n"].to_numpy(), ends, unlisted)
 
 
-def _estimate(tables: DataFrame, shared: Broadcast[Layout], left_out: int) -> _Parameters:
-    layout = shared.value
-    tallies = map_batches(tables, partial(_tally, shared), "order long, key long, n long")
+def _estimate(tables: DataFrame, layout: Layout) -> _Parameters:
+    tallies = map_batches(tables, _tally, "order long, key long, n long")
     totals = tallies.groupBy("order", "key").agg(F.sum("n").alias("n")).toArrow().sort_by("key")
     orders, keys, counts = (column.to_numpy() for column in totals.columns)
-    words = Counts(keys[orders == 1], counts[orders == 1])
-    lowest = Level(words, discounts_from(Counter(words.counts.tolist())), layout.bits)
-    # Every id but the start mark can be predicted.
-    unigrams = lowest.interpolate(np.arange(layout.size), 1 / (layout.size - 1))
-    unigrams[UNKNOWN] /= 1 + left_out
-    higher = {order: dict(zip(keys[orders == order], counts[orders == order])) for order in range(2, layout.order + 1)}
-    return _Parameters({order: discounts_from(seen_times) for order, seen_times in higher.items()}, unigrams)
+    by_word, *by_count = (
+        (keys[orders == order], counts[orders == order]) for order in (_BY_WORD, *range(1, layout.order + 1))
+    )
+    listed = np.zeros(layout.size, np.int64)
+    listed.put(*by_word)
+    seen_times = [Counter(dict(zip(times.tolist(), grams.tolist()))) for times, grams in by_count]
+    seen_times[0].update(listed.tolist())
+    discounts = {order: discounts_from(seen) for order, seen in enumerate(seen_times, 1)}
+    times, words = np.array(sorted(seen_times[0].items())).T
+    total = int(times @ words)
+    freed = discounts[1][np.minimum(times, 3)] @ words / total if total else 1.0
+    # Every word but the start mark can be predicted.
+    return _Parameters(discounts, listed, total, freed / (layout.size + layout.unlisted - 1))
 
 
 def _tables(batches: Batches) -> Iterator[tuple[int, Counts]]:
-    return ((order, Counts(*unpack(packed))) for order, packed in rows_of(batches, "kind", "packed"))
+    return ((order, Counts.from_columns(unpack(packed))) for order, packed in rows_of(batches, "kind", "packed"))
 
 
-def _with_lower_orders(layout: Layout, order: int, table: Counts, lowest: int) -> Iterator[tuple[int, Counts]]:
+def _with_lower_orders(order: int, table: Counts, lowest: int) -> Iterator[tuple[int, Counts]]:
     """A table and its continuation counts down to `lowest`. From 3 up, a shard's own counts are complete."""
     yield order, table
     for lower in range(order - 1, lowest - 1, -1):
-        table = table.continuations(layout, lower)
+        table = table.continuations()
         yield lower, table
 
 
@@ -207,35 +249,50 @@ def _count_ngrams(shared: Broadcast[Layout], batches: Batches) -> Iterator[Parce
     layout = shared.value
     for block in blocks(batches, "text", _BLOCK_BYTES):
         table = Counts.of(layout.ngrams(block["text"])[1])
-        yield Parcel(layout.order, layout.shard_of(table.grams), [table.grams, table.counts])
+        yield Parcel(layout.order, layout.shard_of(table.grams), table.columns())
 
 
 def _count_bigrams(shared: Broadcast[Layout], batches: Batches) -> Iterator[Parcel]:
+    """Bigrams that end in an unlisted word meet at its home, where its continuation count is thus complete."""
     layout = shared.value
     for order, table in _tables(batches):
-        *_, (_, bigrams) = _with_lower_orders(layout, order, table, lowest=2)
-        shards = ((bigrams.grams >> layout.bits) + layout.last_words(bigrams.grams, 1)) % layout.shards
-        yield Parcel(2, shards, [bigrams.grams, bigrams.counts])
+        *_, (_, bigrams) = _with_lower_orders(order, table, lowest=2)
+        first, last = bigrams.grams
+        yield Parcel(2, layout.home_of(np.where(is_hashed(last), last, first + last)), bigrams.columns())
 
 
 def _repeat_bigrams(shared: Broadcast[Layout], batches: Batches) -> Iterator[Parcel]:
+    """Bigrams go wherever they are needed. An unlisted word's count goes home, and with those that end in it."""
+    layout = shared.value
     for _, bigrams in _tables(batches):
-        positions, shards = shared.value.shards_needing(bigrams.grams)
-        yield Parcel(2, shards, [bigrams.grams[positions], bigrams.counts[positions]])
+        positions, shards = layout.shards_needing(bigrams.grams)
+        yield Parcel(2, shards, bigrams.columns(positions))
+        last = bigrams.grams[1]
+        words, counts = np.unique(last[is_hashed(last)], return_counts=True)
+        along = is_hashed(last)[positions]
+        wanted = np.hstack(([words, layout.home_of(words)], [last[positions[along]], shards[along]]))
+        sent, destinations = Counts.of(wanted).grams
+        yield Parcel(1, destinations, [sent, counts[np.searchsorted(words, sent)]])
 
 
 def _add_counts(batches: Batches) -> Batches:
     for shard, order, cells in arrivals(batches):
-        table = Counts.total(Counts(*unpack(packed)) for packed in cells)
-        yield cell(shard, order, pack(table.grams, table.counts))
+        table = Counts.total(Counts.from_columns(unpack(packed)) for packed in cells)
+        yield cell(shard, order, pack(*table.columns()))
+
+
+def _tally(batches: Batches) -> Batches:
+    """The continuation count by listed word, the number of other words by count, and of n-grams by count up to 4."""
 
+    def batch(order: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"order": np.full(len(keys), order), "key": keys.astype(np.int64), "n": counts})
 
-def _tally(shared: Broadcast[Layout], batches: Batches) -> Batches:
-    """For order 1 the continuation count by word; for the others, the number of n-grams by count from 1 to 4."""
     for highest, stored in _tables(batches):
-        for order, table in _with_lower_orders(shared.value, highest, stored, lowest=1 if highest == 2 else 3):
-            tally = table if order == 1 else Counts.of(table.counts[table.counts <= 4])
-            yield pa.record_batch({"order": np.full(len(tally.grams), order), "key": tally.grams, "n": tally.counts})
+        for order, table in _with_lower_orders(highest, stored, lowest=1 if highest == 2 else 3):
+            by_count = is_hashed(table.grams[0]) if order == 1 else table.counts <= 4
+            yield batch(order, *np.unique(table.counts[by_count], return_counts=True))
+            if order == 1:
+                yield batch(_BY_WORD, *table.columns(~by_count))
 
 
 def _scattered(addresses: np.ndarray, choices: int) -> np.ndarray:
@@ -244,42 +301,45 @@ def _scattered(addresses: np.ndarray, choices: int) -> np.ndarray:
 
 
 def _pose_questions(shared: Broadcast[Layout], turn: _Pass, batches: Batches) -> Iterator[Parcel]:
-    """Each row's distinct n-grams with their frequency, and a roster that tells which row an address stands for."""
+    """Each row's distinct n-grams and unlisted words with their frequency, and a roster of the rows by address."""
     layout = shared.value
-    for block in blocks(batches, "text", _BLOCK_BYTES):
-        rows, grams = layout.ngrams(block["text"])
-        addresses, ids, contents = (block[name].to_numpy() for name in ("address", "id", "content"))
-        yield Parcel(_ROSTER, _scattered(addresses, turn.parts), [addresses, ids, contents, np.bincount(rows)])
-        shards = layout.shard_of(grams)
+
+    def questions(kind: int, grams: np.ndarray, shards: np.ndarray, rows: np.ndarray, addresses: np.ndarray) -> Parcel:
         due = np.flatnonzero(shards % turn.shards.step == turn.shards.start)
-        due = due[np.argsort(grams[due], kind="stable")]
-        starts = run_starts(grams[due], rows[due])
+        order = np.argsort(keys := sort_keys(grams.take(due, axis=1)), kind="stable")
+        starts = run_starts(keys[order], rows[due := due[order]])
         distinct, times = due[starts], np.diff(starts, append=len(due)).astype(np.int32)
         askers = addresses[rows[distinct]]
-        yield Parcel(_QUESTIONS, turn.part_of(shards[distinct], askers), [grams[distinct], askers, times])
+        return Parcel(kind, turn.part_of(shards[distinct], askers), [*grams.take(distinct, axis=1), askers, times])
+
+    def parcels(block: pa.RecordBatch) -> Iterator[Parcel]:
+        rows, grams = layout.ngrams(block["text"])
+        addresses, ids, contents = (block[name].to_numpy() for name in ("address", "id", "content"))
+        yield Parcel(_ROSTER, _scattered(addresses, turn.parts), [addresses, ids, contents, np.bincount(rows)])
+        yield questions(_QUESTIONS, grams, layout.shard_of(grams), rows, addresses)
+        unlisted = is_hashed(grams[-1])
+        words = grams[-1:, unlisted]
+        yield questions(_WORD_QUESTIONS, words, layout.home_of(words[0]), rows[unlisted], addresses)
+
+    for block in blocks(batches, "text", _BLOCK_BYTES):
+        yield from parcels(block)
 
 
-def _answer_questions(
-    shared: Broadcast[Layout], parameters: Broadcast[_Parameters], turn: _Pass, batches: Batches
-) -> Iterator[Parcel]:
+def _answer_questions(parameters: Broadcast[_Parameters], turn: _Pass, batches: Batches) -> Iterator[Parcel]:
     """Hold the counts of the partition's shard, and stream its questions past them."""
-    layout, discounts, unigrams = shared.value, parameters.value.discounts, parameters.value.unigrams
-    levels: dict[int, Level] = {}
+    shard = _Shard(parameters.value)
     for kind, packed in rows_of(batches, "kind", "packed"):
         columns = unpack(packed)
         if kind == _ROSTER:
             yield Parcel(_ROSTER, _scattered(columns[0], turn.sums.parts), columns)
-        elif kind == _QUESTIONS:
-            grams, askers, times = columns
-            probabilities = unigrams[layout.last_words(grams, 1)]
-            for order in sorted(levels):
-                probabilities = levels[order].interpolate(layout.last_words(grams, order), probabilities)
+        elif kind in (_QUESTIONS, _WORD_QUESTIONS):
+            *grams, askers, times = columns
+            factors = shard.in_context(np.stack(grams)) if kind == _QUESTIONS else shard.unigrams(*grams)
             addresses, rows = np.unique(askers, return_inverse=True)
-            sums = np.bincount(rows, times * np.log(probabilities))
+            sums = np.bincount(rows, times * np.log(factors))
             yield Parcel(_ANSWERS, _scattered(addresses, turn.sums.parts), [addresses, sums])
         else:
-            for order, table in _with_lower_orders(layout, kind, Counts(*columns), lowest=3):
-                levels[order] = Level(table, discounts[order], layout.bits)
+            shard.add(kind, Counts.from_columns(columns))
 
 
 def _sum_answers(batches: Batches) -> Batches:

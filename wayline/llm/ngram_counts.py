@@ -1,7 +1,8 @@
 """The arithmetic of an interpolated modified Kneser-Ney model (Chen and Goodman, 1998), on one shard of its counts.
 
-An n-gram is one integer: its word ids side by side, the oldest in the highest
-bits. Sorted n-grams are thus grouped by context, and none collide.
+N-grams are the columns of an array of word ids, the oldest word in the first row.
+A word on the list of frequent ones has a small id, and any other is its own
+64-bit hash, so there may be any number of words. Sorted n-grams are grouped by context.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ _GOLDEN_RATIO = 0.6180339887498949
 # Trusted text has few unknown words, but the text to be scored may have many.
 _EXPECTED_UNKNOWN_SHARE = 0.01
 _SUMMED_AT_ONCE = 2**20
+_LISTED_BITS = 31
 
 
 def tokens_of(texts: pa.Array) -> Words:
@@ -31,18 +33,24 @@ def tokens_of(texts: pa.Array) -> Words:
     return Words.of(pc.replace_substring_regex(pc.utf8_lower(texts), _PUNCTUATION, r" \0 "))
 
 
+def is_hashed(ids: np.ndarray) -> np.ndarray:
+    """Which ids are hashes, as opposed to places on the list of frequent words."""
+    return ids >> _LISTED_BITS != 0
+
+
 class Layout:
-    """The ids of words and the shards of n-grams. Its size is bounded by the vocabulary's.
+    """The ids of words and the shards of n-grams. Its size is bounded by that of the list of frequent words.
 
-    The shards are shared out among words by frequency. An n-gram lies in the
-    share of its last context word, at a place given by the word before that.
+    The shards are shared out among listed words by frequency. An n-gram lies in
+    the share of its last context word, at a place given by the word before that.
     So a frequent word is spread over many shards, yet all n-grams of three or
-    more words that have the same context lie together.
+    more words that have the same context lie together. The share of any other
+    word is one shard, its *home*.
     """
 
-    def __init__(self, order: int, shards: int, hashes: np.ndarray, counts: np.ndarray, texts: int):
-        """`hashes` and `counts` describe the vocabulary in the order of its ids."""
-        self.order, self.shards, self.bits = order, shards, bits_per_word(order)
+    def __init__(self, order: int, shards: int, hashes: np.ndarray, counts: np.ndarray, texts: int, unlisted: int = 0):
+        """`hashes` and `counts` describe the listed words in the order of their ids. There are `unlisted` more."""
+        self.order, self.shards, self.unlisted = order, shards, unlisted
         self.size = len(RESERVED_IDS) + len(hashes)
         by_hash = np.argsort(hashes)
         self._hashes, self._ids = hashes[by_hash], np.append(by_hash + len(RESERVED_IDS), UNKNOWN).astype(np.int32)
@@ -52,31 +60,69 @@ class Layout:
     def ngrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The row and the n-gram for every token and every end of text. A text begins with start marks."""
         tokens = tokens_of(texts)
-        ids = self._ids[find_sorted(self._hashes, tokens.hashes().view(np.int64))]
-        stream = np.full(len(tokens.codes) + len(texts) * self.order, START, np.int64)
+        ids = self._ids_of(tokens.hashes().view(np.int64))
+        stream = np.full(len(tokens.codes) + len(texts) * self.order, START, ids.dtype)
         stream[np.arange(len(tokens.codes)) + (tokens.rows + 1) * self.order - 1] = ids[tokens.codes]
         stream[np.cumsum(tokens.counts + self.order) - 1] = END
-        grams = stream.copy()
-        for back in range(1, self.order):
-            grams[back:] |= stream[:-back] << self.bits * back
-        return np.repeat(np.arange(len(texts), dtype=np.int32), tokens.counts + 1), grams[stream != START]
+        predicted = stream[self.order - 1 :] != START
+        grams = np.empty((self.order, len(tokens.codes) + len(texts)), ids.dtype)
+        for place in range(self.order):
+            grams[place] = stream[place : place + len(predicted)][predicted]
+        return np.repeat(np.arange(len(texts), dtype=np.int32), tokens.counts + 1), grams
 
-    def last_words(self, grams: np.ndarray, words: int) -> np.ndarray:
-        return grams & (1 << self.bits * words) - 1
+    def home_of(self, words: np.ndarray) -> np.ndarray:
+        return words % self.shards
 
     def shard_of(self, grams: np.ndarray) -> np.ndarray:
-        last, before = self.last_words(grams >> self.bits, 1), self.last_words(grams >> 2 * self.bits, 1)
-        low, high = self._edges[last], self._edges[last + 1]
+        low, high = self._share_of(grams[-2])
+        before = grams[-3] & 2**_LISTED_BITS - 1
         return (low + (high - low) * (before * _GOLDEN_RATIO % 1)).astype(np.int32)
 
     def shards_needing(self, bigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions of bigrams and shards: a bigram is needed all over the share of its first word."""
-        first, last = (self._edges[(bigrams >> self.bits) + step].astype(np.int64) for step in (0, 1))
-        return np.repeat(np.arange(len(bigrams)), last - first + 1), ranges(first, last - first + 1)
-
-
-def bits_per_word(order: int) -> int:
-    return 63 // order
+        first, last = (edge.astype(np.int64) for edge in self._share_of(bigrams[0]))
+        return np.repeat(np.arange(len(first)), last - first + 1), ranges(first, last - first + 1)
+
+    def _ids_of(self, hashes: np.ndarray) -> np.ndarray:
+        ids = self._ids[find_sorted(self._hashes, hashes)]
+        # If the list is the whole vocabulary, no other word has any count, and one short id serves for them all.
+        if not self.unlisted:
+            return ids
+        return np.where(ids != UNKNOWN, ids, np.where(is_hashed(hashes), hashes, ~hashes))
+
+    def _share_of(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        hashed = is_hashed(words)
+        listed = np.where(hashed, UNKNOWN, words)
+        low, high = self._edges[listed], self._edges[1:][listed]
+        low[hashed] = high[hashed] = self.home_of(words[hashed])
+        return low, high
+
+
+class _Numbering:
+    """Numbers below `size` for the words of some n-grams: first the hashed ones in order, then the listed ones."""
+
+    def __init__(self, grams: np.ndarray):
+        hashed = is_hashed(grams)
+        hashes = np.sort(grams[hashed])
+        self._hashes = hashes[run_starts(hashes)]
+        self.size = len(self._hashes) + int(grams.max(initial=0, where=~hashed)) + 1
+
+    def of(self, words: np.ndarray) -> np.ndarray:
+        """The number of each word, or -1 for a hash that is in none of the n-grams."""
+        numbers, hashed = np.add(words, len(self._hashes), dtype=np.int64), is_hashed(words)
+        numbers[hashed] = find_sorted(self._hashes, words[hashed])
+        return numbers
+
+
+def sort_keys(grams: np.ndarray) -> np.ndarray:
+    """An integer for each n-gram that puts it in order among these. Only equal n-grams share one."""
+    numbering, keys = _Numbering(grams), np.zeros(grams.shape[1], np.int64)
+    for words in grams:
+        if (int(keys.max(initial=0)) + 1) * numbering.size >= 2**63:
+            keys = np.unique(keys, return_inverse=True)[1]
+        keys *= numbering.size
+        keys += numbering.of(words)
+    return keys
 
 
 @dataclass(frozen=True)
@@ -88,29 +134,37 @@ class Counts:
 
     @classmethod
     def of(cls, grams: np.ndarray) -> Counts:
-        return cls(*np.unique(grams, return_counts=True))
+        return cls._sum([cls(grams, np.ones(grams.shape[1], np.int64))])
+
+    @classmethod
+    def from_columns(cls, columns: list[np.ndarray]) -> Counts:
+        return cls(np.stack(columns[:-1]), columns[-1])
 
     @classmethod
     def total(cls, parts: Iterable[Counts]) -> Counts:
-        """The sum of any number of parts, in memory proportional to the result."""
-        pending, added = [cls.of(np.empty(0, np.int64))], 0
+        """The sum of one or more parts, in memory proportional to the result."""
+        pending, added = [], 0
         for part in parts:
             pending.append(part)
-            added += len(part.grams)
-            if added > max(len(pending[0].grams), _SUMMED_AT_ONCE):
+            added += len(part.counts)
+            if added > max(len(pending[0].counts), _SUMMED_AT_ONCE):
                 pending, added = [cls._sum(pending)], 0
         return cls._sum(pending)
 
     @classmethod
     def _sum(cls, parts: list[Counts]) -> Counts:
-        grams = np.concatenate([part.grams for part in parts])
-        order = np.argsort(grams, kind="stable")
-        starts = run_starts(grams := grams[order])
-        return cls(grams[starts], np.add.reduceat(np.concatenate([part.counts for part in parts])[order], starts))
+        grams = np.hstack([part.grams for part in parts])
+        order = np.argsort(keys := sort_keys(grams))
+        starts = run_starts(keys[order])
+        counts = np.add.reduceat(np.concatenate([part.counts for part in parts])[order], starts)
+        return cls(grams.take(order[starts], axis=1), counts)
 
-    def continuations(self, layout: Layout, order: int) -> Counts:
-        """For each n-gram of `order`, one below this table's, the number of different words seen before it."""
-        return Counts.of(layout.last_words(self.grams, order))
+    def columns(self, positions: np.ndarray | slice = slice(None)) -> list[np.ndarray]:
+        return [column[positions] for column in (*self.grams, self.counts)]
+
+    def continuations(self) -> Counts:
+        """For each n-gram one order below this table's, the number of different words seen before it."""
+        return Counts.of(self.grams[1:])
 
 
 def discounts_from(seen_times: Mapping[int, int]) -> np.ndarray:
@@ -127,18 +181,29 @@ def discounts_from(seen_times: Mapping[int, int]) -> np.ndarray:
 
 
 class Level:
-    """One order of the model, for contexts whose n-grams are all in `table`."""
+    """One order of the model from 2 up, for contexts whose n-grams are all in `table`."""
 
-    def __init__(self, table: Counts, discounts: np.ndarray, bits: int):
-        starts = run_starts(table.grams >> bits)
+    def __init__(self, table: Counts, discounts: np.ndarray):
+        starts = run_starts(*table.grams[:-1])
         taken = discounts[np.minimum(table.counts, 3)]
         totals = np.add.reduceat(table.counts, starts)
-        self._bits, self._grams, self._contexts = bits, table.grams, table.grams[starts] >> bits
         # The last entries answer for an n-gram and a context that were never seen.
         self._own = np.append((table.counts - taken) / np.repeat(totals, np.diff(starts, append=len(taken))), 0.0)
         self._passed_down = np.append(np.add.reduceat(taken, starts) / totals, 1.0)
-
-    def interpolate(self, grams: np.ndarray, lower: np.ndarray | float) -> np.ndarray:
+        self._numbering, self._prefixes = _Numbering(table.grams), []
+        positions = np.zeros(len(taken), np.int64)
+        for words in table.grams:
+            starts = run_starts(keys := self._extended(positions, words))
+            self._prefixes.append(keys[starts])
+            positions = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(keys)))
+
+    def interpolate(self, grams: np.ndarray, lower: np.ndarray) -> np.ndarray:
         """The probability of each n-gram's last word, given its probability one order lower."""
-        passed_down = self._passed_down[find_sorted(self._contexts, grams >> self._bits)]
-        return self._own[find_sorted(self._grams, grams)] + passed_down * lower
+        contexts = positions = np.zeros(len(lower), np.int64)
+        for prefixes, words in zip(self._prefixes, grams):
+            contexts, positions = positions, find_sorted(prefixes, self._extended(positions, words))
+        return self._own[positions] + self._passed_down[contexts] * lower
+
+    def _extended(self, positions: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """Keys for the prefixes at `positions` followed by `words`; negative where either was not found."""
+        return positions << 32 | self._numbering.of(words)
