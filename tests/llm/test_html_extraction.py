@@ -82,6 +82,23 @@ def test_the_menu_of_a_small_section_goes_but_text_that_is_as_rare_stays(spark):
     assert found == ["A shared line\n" * (n < 4) + prose(n, 9) for n in range(50)]
 
 
+def test_notices_of_large_sections_go_though_they_are_on_a_small_share_of_the_host(spark, as_on_a_cluster):
+    big, cases = "http://big.example/", []
+    for section, size in enumerate([150, 100, 99]):
+        notice = f"Notice of section {section}"
+        for body in (prose((section, number), 9) for number in range(size)):
+            cases.append((big, f"<div>{notice}</div><p>{body}", body if size >= 100 else f"{notice}\n{body}"))
+    cases += [(big, f"<p>{prose(number, 9)}", prose(number, 9)) for number in range(700)]
+    cases += [
+        cases[0],
+        *[(big, "<p>The same story", "The same story")] * 120,
+        (big, "<article><div>Notice of section 0</div>quoted</article>", "Notice of section 0\nquoted"),
+        ("http://other.example/", cases[0][1], f"Notice of section 0\n{cases[0][2]}"),
+        (None, cases[0][1], f"Notice of section 0\n{cases[0][2]}"),
+    ]
+    assert texts_of(spark, [(url, html) for url, html, _ in cases]) == [text for _, _, text in cases]
+
+
 def test_an_article_loses_what_every_page_has_but_keeps_a_shared_passage(spark):
     bodies = [f"{prose(number, 9)}<p>A famous quote" if number % 2 else prose(number, 9) for number in range(10)]
     found = texts_of(spark, [("http://a.example/", f"<article><p>{body}<p>Follow us</article>") for body in bodies])

@@ -9,6 +9,7 @@ too few pages to have a known template.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from typing import NamedTuple
 
@@ -20,6 +21,7 @@ from xxhash import xxh3_64_intdigest
 from wayline.llm.corpus import text_or_empty
 from wayline.llm.html_page import Page, Standing
 from wayline.llm.tasks import Batches, blocks, map_batches, rows_of, settle
+from wayline.operators.copies import sift
 from wayline.operators.skew import lookup
 from wayline.session import spread
 
@@ -30,44 +32,58 @@ _ANY_PAGE = -1
 
 
 class Recurrence(NamedTuple):
-    """On how many of a host's pages a subtree must occur. Pages with the same main text count once."""
+    """On how many of a host's pages a subtree must occur: at least `pages`, and either their `share` or `enough`.
+
+    Pages with the same main text count once.
+    """
 
     pages: int
     share: float
+    enough: float = math.inf
 
 
-# A menu may belong to one small section of a site. Articles quote and share passages,
-# so inside an article or the main element a subtree goes only if nearly every page has it.
+# A menu may belong to one small section of a site, and so may a notice, however large the rest of the site is.
+# Articles quote and share passages, so inside an article or the main element a subtree goes only if nearly every
+# page has it.
 TEMPLATE_RULE = {
-    Standing.LINKS: Recurrence(pages=3, share=0.01),
-    Standing.TEXT: Recurrence(pages=3, share=0.3),
+    Standing.LINKS: Recurrence(pages=3, share=0.01, enough=100),
+    Standing.TEXT: Recurrence(pages=3, share=0.3, enough=100),
     Standing.CONTENT: Recurrence(pages=5, share=0.8),
 }
 
 
-def site_templates(pages: DataFrame, rule: Mapping[Standing, Recurrence] = TEMPLATE_RULE) -> DataFrame:
-    """Per `host` its `template`: a map from the hash of a subtree to the highest standing at which it is deleted.
+class Templates(NamedTuple):
+    """Maps from the hash of a subtree to the highest standing at which it is deleted.
 
-    As each entry is on a fixed share of the pages, a template's size is bounded by that of the host's average page.
+    `by_host` has the `template` of each `host`. As each entry is on a fixed share
+    of the pages, its size is bounded by that of the host's average page.
+
+    A host may have any number of subtrees that go by their count alone. So `by_page` has, per `host` and
+    `page`, a `section_template` of only those that the page holds. It is None if no host has such a subtree.
     """
-    hashed = map_batches(
-        _with_hosts(pages).where("host != ''").select("host", "html"),
+
+    by_host: DataFrame
+    by_page: DataFrame | None
+
+
+def site_templates(pages: DataFrame, rule: Mapping[Standing, Recurrence] = TEMPLATE_RULE) -> Templates:
+    """The subtrees that recur on their host as often as `rule` asks."""
+    hashes = map_batches(
+        _with_hosts(pages).where("host != ''").select("host", _page(), "html"),
         _hash_subtrees,
-        "host string, main_text long, subtrees array<long>",
+        "host string, page long, main_text long, subtrees map<long, int>",
     )
-    sightings = hashed.select("host", "main_text", F.explode(F.array_append("subtrees", _ANY_PAGE)).alias("subtree"))
-    counts = sightings.groupBy("host", "subtree").agg(F.count_distinct("main_text").alias("pages"))
-    with settle(counts.where(F.col("pages") >= min(rule.values()).pages), "subtrees") as recurring:
-        is_size = F.col("subtree") == _ANY_PAGE
-        sizes = recurring.rows.where(is_size).select("host", F.col("pages").alias("host_pages"))
-        shares = lookup(recurring.rows.where(~is_size).select("subtree", "host", "pages"), sizes, ["host"])
-        reached = [
-            F.when(F.col("pages") >= F.greatest(F.lit(needed.pages), F.col("host_pages") * needed.share), int(standing))
-            for standing, needed in rule.items()
-        ]
-        rated = shares.withColumn("standing", F.array_max(F.array(*reached))).dropna(subset="standing")
-        template = F.map_from_entries(F.collect_list(F.struct("subtree", "standing"))).alias("template")
-        return settle(rated.groupBy("host").agg(template), "templates").rows
+    with settle(hashes, "page-hashes") as hashed:
+        subtree = F.explode(F.array_append(F.map_keys("subtrees"), _ANY_PAGE)).alias("subtree")
+        sightings = hashed.rows.select("host", "main_text", subtree)
+        counts = sightings.groupBy("host", "subtree").agg(F.count_distinct("main_text").alias("pages"))
+        with settle(counts.where(F.col("pages") >= min(rule.values()).pages), "subtrees") as recurring:
+            rated = _rate(recurring.rows, rule)
+            by_host = rated.where("by_share > 0").groupBy("host").agg(_map_to("by_share").alias("template"))
+            sections = rated.where("by_count > by_share").select("host", "subtree", "by_share", "by_count")
+            with settle(sections, "sections") as found:
+                by_page = _section_templates(hashed.rows, found.rows) if found.count else None
+            return Templates(settle(by_host, "templates").rows, by_page)
 
 
 def extract_main_text(pages: DataFrame, rule: Mapping[Standing, Recurrence] = TEMPLATE_RULE) -> DataFrame:
@@ -81,9 +97,16 @@ def extract_main_text(pages: DataFrame, rule: Mapping[Standing, Recurrence] = TE
     is passed on. Repeated rows get the same text and do not make it a template.
     Other columns are ignored, and an empty table gives an empty result.
     """
+    templates, rows = site_templates(pages, rule), _with_hosts(pages)
+    if templates.by_page is None:
+        rows = rows.withColumn("section_template", F.lit(None).cast("map<long, int>"))
+    else:
+        suspects, clear = sift(rows.select("*", _page()), templates.by_page, "page")
+        suspects = lookup(suspects, templates.by_page, ["host", "page"], "left")
+        rows = suspects.unionByName(clear, allowMissingColumns=True).drop("page")
     # Only the lookup's sample needs the hosts alone; it should not pay for reading the html.
     hosts = pages.select(_host().alias("host"))
-    rows = lookup(_with_hosts(pages), site_templates(pages, rule), ["host"], "left", keys_from=hosts)
+    rows = lookup(rows, templates.by_host, ["host"], "left", keys_from=hosts)
     texts = map_batches(rows, _extract, "page_id long, url string, text string, n_template_elements long")
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_template_elements")
 
@@ -92,30 +115,62 @@ def _host() -> Column:
     return F.lower(F.regexp_extract(text_or_empty("url"), _HOST, 1))
 
 
+def _page() -> Column:
+    """A key that only copies of a page share, whatever their ids and urls."""
+    return F.xxhash64("host", "html").alias("page")
+
+
 def _with_hosts(pages: DataFrame) -> DataFrame:
     page_id, url = F.col("page_id").cast("long"), F.col("url").cast("string")
     return spread(pages.select(page_id, url, text_or_empty("html").alias("html"), _host().alias("host")))
 
 
+def _rate(recurring: DataFrame, rule: Mapping[Standing, Recurrence]) -> DataFrame:
+    """Per `host` and `subtree`, the highest standing at which it is deleted `by_share` and `by_count`; 0 for none."""
+    is_size, pages = F.col("subtree") == _ANY_PAGE, F.col("pages")
+    sizes = recurring.where(is_size).select("host", pages.alias("host_pages"))
+    by_share = by_count = F.lit(0)
+    for standing, needed in rule.items():
+        reached = F.when(pages >= needed.pages, int(standing))
+        by_share = F.greatest(by_share, F.when(pages >= F.col("host_pages") * needed.share, reached))
+        by_count = F.greatest(by_count, F.when(pages >= needed.enough, reached))
+    shares = lookup(recurring.where(~is_size).select("subtree", "host", "pages"), sizes, ["host"])
+    return shares.withColumns({"by_share": by_share, "by_count": by_count})
+
+
+def _section_templates(hashed: DataFrame, sections: DataFrame) -> DataFrame:
+    """For each page that has any, the subtrees that their count deletes and their share would not."""
+    sightings = hashed.select("page", "host", F.explode("subtrees").alias("subtree", "standing"))
+    due = lookup(sightings, sections, ["host", "subtree"]).where("by_share < standing AND standing <= by_count")
+    return settle(due.groupBy("host", "page").agg(_map_to("by_count").alias("section_template")), "templates").rows
+
+
+def _map_to(standing: str) -> Column:
+    return F.map_from_entries(F.collect_set(F.struct("subtree", standing)))
+
+
 def _hash_subtrees(batches: Batches) -> Batches:
     for block in blocks(batches, "html", _BLOCK_BYTES):
         main_texts, subtrees = [], []
         for (html,) in rows_of([block], "html"):
             page = Page(html)
             main_texts.append(xxh3_64_intdigest(page.main_text([]).encode()) >> 1)
-            subtrees.append(list(page.subtrees()))
-        hashes = pa.array(subtrees, pa.list_(pa.int64()))
-        yield pa.record_batch({"host": block["host"], "main_text": main_texts, "subtrees": hashes})
+            subtrees.append(list(page.subtrees().items()))
+        hashes = pa.array(subtrees, pa.map_(pa.int64(), pa.int32()))
+        yield pa.record_batch(
+            {"host": block["host"], "page": block["page"], "main_text": main_texts, "subtrees": hashes}
+        )
 
 
 def _extract(batches: Batches) -> Batches:
     for block in blocks(batches, "html", _BLOCK_BYTES):
         texts, deleted, templates = [], [], {}
-        for (html, host), template in zip(rows_of([block], "html", "host"), block["template"]):
+        rows = rows_of([block], "html", "host", "section_template")
+        for (html, host, section), template in zip(rows, block["template"]):
             if host not in templates:
                 templates[host] = dict(template.as_py() or ())
             page = Page(html)
-            elements = page.template_elements(templates[host])
+            elements = page.template_elements(templates[host] | dict(section) if section else templates[host])
             texts.append(page.main_text(elements))
             deleted.append(len(elements))
         yield pa.record_batch(

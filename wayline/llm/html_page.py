@@ -117,9 +117,12 @@ class Page:
         self._text(html[position:])
         self._close_down_to(1)
 
-    def subtrees(self) -> set[int]:
-        """The hashes of the subtrees that could be part of a template."""
-        return {element.subtree for element in self._removable_blocks()}
+    def subtrees(self) -> dict[int, Standing]:
+        """The hashes of the subtrees that could be part of a template, each with the lowest standing it has here."""
+        lowest: dict[int, Standing] = {}
+        for element in self._removable_blocks():
+            lowest[element.subtree] = min(element.standing, lowest.get(element.subtree, Standing.CONTENT))
+        return lowest
 
     def template_elements(self, template: Mapping[int, int]) -> list[Element]:
         """The elements to delete. `template` gives for a subtree the highest standing at which it is deleted."""
