@@ -48,6 +48,13 @@ def as_on_a_cluster(spark):
         yield
 
 
+@pytest.fixture
+def no_room_for_broadcasts(spark):
+    """Leave Spark free to choose a broadcast, but make every one fail as too large."""
+    with session_settings(spark, {"spark.sql.maxBroadcastTableSize": "1"}):
+        yield
+
+
 @pytest.fixture
 def in_many_tasks(spark, as_on_a_cluster):
     """Keep every shuffle partition a task of its own, so that a test can see how rows are spread."""

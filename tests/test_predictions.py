@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.messy import messy_tables
-from tests.support import at, run_sql, stated_result, trip, tuples, user
+from tests.support import at, booking, run_sql, stated_result, trip, tuples, user
 from wayline.errors import NotConverged
 from wayline.plans.predictions import demand, offers
 from wayline.plans.predictions.learning import learn_and_score
@@ -120,6 +120,23 @@ def test_recommendations_are_the_best_by_the_whole_sum_over_all_circles(spark, d
         assert found[passenger] == pytest.approx(best[:5])
 
 
+def test_recommendations_need_no_broadcast_and_go_from_town_to_country_to_everyone(
+    spark, tables, no_room_for_broadcasts
+):
+    routes = [("North", "Aby", "Known"), ("North", "Aby", "Local"), *[("South", "Cove", "Abroad")] * 9]
+    routes += [("North", "Bree", f"National {n}") for n in range(1, 5) for _ in range(2)]
+    early = {"departure_date": date(2022, 10, 1)}
+    trips = [
+        trip(n, departure_country=country, departure_display_name=town, arrival_display_name=place, **early)
+        for n, (country, town, place) in enumerate(routes)
+    ]
+    data_dir = tables.put(trips=trips, bookings=[booking(n, n, n, n) for n in range(len(trips))])
+    best = ["Local", *(f"National {n}" for n in range(1, 5)), "Abroad"]
+    for k in 2, 6:
+        suggested = demand.destination_recommendation(spark, data_dir, k=k).where("fk_passenger_id = 0")
+        assert tuples(suggested, "suggestion_rank", "arrival_display_name") == list(enumerate(best[:k], 1))
+
+
 def test_every_category_gets_its_own_weight_and_numbers_are_not_rounded(spark):
     rows = spark.range(4000).selectExpr("id", "string(id % 300) AS kind", "id % 7 / 20 AS x")
     rows = rows.selectExpr("*", "hash(kind) % 10 + 5 * x AS y")

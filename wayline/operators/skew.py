@@ -76,6 +76,15 @@ def _sample_keys(rows: DataFrame, keys: Sequence[Sequence[str]], weight: str | N
     return [HotKeys(tuple(columns), hot) for columns, hot in zip(keys, pieces)]
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Have the next join of `rows` sort and merge its two sides on the executors, where they can spill.
+
+    Spark picks what to broadcast by the compressed size of the columns that are read. By that
+    measure millions of ids or repeated names look small, yet fill the Spark driver and every task.
+    """
+    return rows.hint("merge")
+
+
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,
@@ -83,12 +92,14 @@ def lookup(
     how: str = "inner",
     *,
     keys_from: DataFrame | HotKeys | None = None,
+    shuffle: bool = False,
 ) -> DataFrame:
     """Join `facts`, in which a key may be very frequent, to a `dimension` with few rows per key.
 
     A dimension that is small by Spark's own size check is left for Spark to
     broadcast. Otherwise the facts of each hot key are salted across the shuffle
-    and only those keys' dimension rows are repeated.
+    and only those keys' dimension rows are repeated. With `shuffle` nothing is
+    broadcast, which is for dimensions that grow as the facts do.
 
     Finding hot keys runs a small job on `facts`. When these are costly to
     compute, pass as `keys_from` the table that they derive from, or its hot
@@ -99,13 +110,16 @@ def lookup(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot keep unmatched dimension rows: {how}")
-    hot = _keys_to_salt(facts if keys_from is None else keys_from, dimension, on)
+    hot = _keys_to_salt(facts if keys_from is None else keys_from, dimension, on, shuffle)
+    dimension = shuffled(dimension) if shuffle else dimension
     joined = _salted_join(facts, dimension, list(on), how, hot) if hot else facts.join(dimension, list(on), how)
     return joined.select(*dict.fromkeys(facts.columns + joined.columns))
 
 
-def _keys_to_salt(keys_from: DataFrame | HotKeys, dimension: DataFrame, on: Sequence[str]) -> HotKeys | None:
-    if not keys_from or fits_broadcast(dimension):
+def _keys_to_salt(
+    keys_from: DataFrame | HotKeys, dimension: DataFrame, on: Sequence[str], shuffle: bool
+) -> HotKeys | None:
+    if not keys_from or (not shuffle and fits_broadcast(dimension)):
         return None
     return keys_from if isinstance(keys_from, HotKeys) else find_hot_keys(keys_from, on)
 

@@ -12,7 +12,7 @@ from wayline.functions.geo import with_points
 from wayline.model.rides import BOOKINGS
 from wayline.operators.kmeans import cluster_points
 from wayline.operators.ranking import top_per_group
-from wayline.operators.skew import lookup
+from wayline.operators.skew import lookup, shuffled
 from wayline.session import spread
 from wayline.sources.rides import ARRIVAL_PLACE, DEPARTURE_PLACE, ROUTE, by_trip, live_trips
 from wayline.sources.tables import read_table
@@ -61,13 +61,15 @@ def destination_recommendation(
     """
     riders = read_table(spark, data_dir, BOOKINGS).select(_PASSENGER, "fk_trip_id")
     trips = by_trip(live_trips(spark, data_dir).where(F.col("departure_date") < split), *ROUTE)
-    history = materialize(lookup(riders, trips, ["fk_trip_id"]).groupBy(_PASSENGER, *ROUTE).count(), "history")
+    booked = lookup(riders, trips, ["fk_trip_id"], shuffle=True)
+    history = materialize(booked.groupBy(_PASSENGER, *ROUTE).count(), "history")
     visits = materialize(history.select(*ARRIVAL_PLACE, _PASSENGER).distinct(), "visits")
     homes = materialize(_homes(history, visits, k), "homes")
-    rankings = materialize(_town_rankings(lookup(visits, homes, [_PASSENGER], keys_from=history), homes), "rankings")
+    visits_by_home = lookup(visits, homes, [_PASSENGER], keys_from=history, shuffle=True)
+    rankings = materialize(_town_rankings(visits_by_home, homes), "rankings")
 
-    offered = lookup(_down_to_depth(homes), rankings, [*_TOWN, "position"])
-    new = offered.join(visits, [_PASSENGER, *ARRIVAL_PLACE], "left_anti")
+    offered = lookup(_down_to_depth(homes), rankings, [*_TOWN, "position"], shuffle=True)
+    new = offered.join(shuffled(visits), [_PASSENGER, *ARRIVAL_PLACE], "left_anti")
     best = top_per_group(new, [_PASSENGER], ["position"], k, "suggestion_rank")
     return best.select(_PASSENGER, "suggestion_rank", *ARRIVAL_PLACE, "score")
 
@@ -77,7 +79,7 @@ def _homes(history: DataFrame, visits: DataFrame, k: int) -> DataFrame:
     departures = history.groupBy(_PASSENGER, *_TOWN).agg(F.sum("count").alias("rides"))
     homes = top_per_group(departures, [_PASSENGER], [F.desc("rides"), *_TOWN], 1, "nth")
     depths = visits.groupBy(_PASSENGER).agg((F.count("*") + k).cast("int").alias("depth"))
-    return homes.join(depths, _PASSENGER).select(_PASSENGER, *_TOWN, F.lit(True).alias(*_EVERYONE), "depth")
+    return homes.join(shuffled(depths), _PASSENGER).select(_PASSENGER, *_TOWN, F.lit(True).alias(*_EVERYONE), "depth")
 
 
 def _down_to_depth(readers: DataFrame) -> DataFrame:
@@ -88,7 +90,8 @@ def _town_rankings(visits: DataFrame, homes: DataFrame) -> DataFrame:
     """Per town, places with their whole `score` and their `position`, exact as far as its passengers read.
 
     A place that nobody of the country visits scores by everyone's share alone,
-    so it ranks below every place that everyone visits more.
+    so it ranks below every place that everyone visits more. Likewise, one that nobody
+    of the town visits ranks below every place that is ahead of it in the country.
     """
     counts = materialize(visits.groupBy(*_TOWN, *_EVERYONE, *ARRIVAL_PLACE).count(), "town-visits")
 
@@ -100,16 +103,20 @@ def _town_rankings(visits: DataFrame, homes: DataFrame) -> DataFrame:
     def position_by(value: str, circle: tuple[str, ...]) -> Column:
         return F.row_number().over(Window.partitionBy(*circle).orderBy(F.desc(value), *ARRIVAL_PLACE)).alias("position")
 
-    towns = homes.groupBy(*_TOWN, *_EVERYONE).agg(F.max("depth").alias("depth"))
+    def ranking(candidates: DataFrame, *circles: tuple[str, ...]) -> DataFrame:
+        own = circles[0]
+        scored = candidates.select(*own, *_EVERYONE, *ARRIVAL_PLACE).distinct().withColumn("score", F.lit(0.0))
+        for circle in circles:
+            scored = scored.join(shuffled(shares(circle)), [*circle, *ARRIVAL_PLACE], "left")
+            scored = scored.withColumn("score", F.col("score") + or_zero("share")).drop("share")
+        return scored.select(*own, *ARRIVAL_PLACE, "score", position_by("score", own))
+
+    read = _down_to_depth(homes.groupBy(*_TOWN, *_EVERYONE).agg(F.max("depth").alias("depth")))
     favourites = shares(_EVERYONE).select(*ARRIVAL_PLACE, position_by("share", _EVERYONE))
     candidate = [*_TOWN, *_EVERYONE, *ARRIVAL_PLACE]
-    of_country = lookup(towns, shares(_COUNTRY), _COUNTRY).select(candidate)
-    scored = of_country.union(_down_to_depth(towns).join(favourites, "position").select(candidate)).distinct()
-    scored = scored.withColumn("score", F.lit(0.0))
-    for circle in _CIRCLE_WEIGHTS:
-        scored = scored.join(shares(circle), [*circle, *ARRIVAL_PLACE], "left")
-        scored = scored.withColumn("score", F.col("score") + or_zero("share")).drop("share")
-    return scored.select(*_TOWN, *ARRIVAL_PLACE, "score", position_by("score", _TOWN))
+    of_country = read.join(shuffled(ranking(counts, _COUNTRY, _EVERYONE)), [*_COUNTRY, "position"]).select(candidate)
+    of_everyone = read.join(shuffled(favourites), "position").select(candidate)
+    return ranking(counts.select(candidate).union(of_country).union(of_everyone), _TOWN, _COUNTRY, _EVERYONE)
 
 
 def departure_forecast(
