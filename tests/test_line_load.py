@@ -37,6 +37,7 @@ from wayline.plans.lines.replay import lines_quarantine_replay
 from wayline.plans.lines.staging import staged_files_load, staging_quality_split
 from wayline.retries import Retries
 from wayline.sources.landing import DAMAGED_RECORDS, ingest_landing, land, stream_landing, to_records
+from wayline.sources.small_files import whole_files
 from wayline.storage.staging import StagingArea
 from wayline.storage.table import StoredTable
 
@@ -177,6 +178,33 @@ def test_saved_documents_are_loaded_as_they_are(spark, tables, warehouse, tmp_pa
     assert refused == [("2022-12-20_9.json", "missing_direction"), ("2022-12-21_1.json", "bad_body")]
 
 
+@pytest.mark.parametrize("pattern", ["", "/*.json"])
+def test_many_saved_documents_share_few_tasks(spark, tables, warehouse, tmp_path, pattern):
+    tracker, cores = spark.sparkContext.statusTracker(), spark.sparkContext.defaultParallelism
+    (folder := tmp_path / "documents").mkdir()
+    for n in range(300 * cores):
+        (folder / f"2022-12-20_{n}.json").write_text(json.dumps({f"L{n}": entry()}))
+    with spark_jobs(spark) as started:
+        loaded = saved_documents_load(spark, tables.dir, f"{folder}{pattern}", warehouse.location)
+    stages = [tracker.getStageInfo(stage) for job in started for stage in tracker.getJobInfo(job).stageIds]
+    assert max(stage.numTasks for stage in stages if stage) <= max(2 * cores, 8)
+    assert loaded.where("loaded_now").count() == 300 * cores
+
+
+def test_executors_list_and_read_the_same_files_as_sparks_reader(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("wayline.sources.small_files._NAMES_PER_BATCH", 2)
+    monkeypatch.setattr("wayline.sources.small_files._BYTES_PER_BATCH", 10)
+    folder, visible = tmp_path / "saved 100%", ["a.json", "b c%20.json", "x/d.json", "x/y/e", "_day=1/f.json"]
+    for name in [*visible, "_SUCCESS", ".draft", "_temporary/g.json", "h.json._COPYING_"]:
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(name)
+    (folder / "empty.json").touch()
+    expected = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(folder))
+    with whole_files(spark, str(folder)) as files:
+        assert "binaryFile" not in plan_of(files) and files.count() == len(visible)
+        assert tuples(files) == tuples(expected.selectExpr("path", "unix_seconds(modificationTime)", "content"))
+
+
 def test_every_repair_gets_its_outcome_and_none_replaces_a_later_delivery(spark, tables, warehouse):
     refused = entry(LineDirection="x")
     responses = [response(1, dict.fromkeys("ABC", refused) | {"D": entry("fine")}), response(2, "<html>")]

@@ -175,8 +175,8 @@ def saved_documents_load(
     `loaded_now` marks the rows that this load wrote. What is refused is quarantined with its file as the url.
     """
     warehouse, run_time = open_warehouse(spark, data_dir, warehouse_dir, LINES), run_time or utc_now()
-    landed = Landed.intact(read_documents(spark, documents))
-    _load_if_answered(LineLoad(warehouse, source_system), landed, run_time, require_answer)
+    with read_documents(spark, documents) as responses:
+        _load_if_answered(LineLoad(warehouse, source_system), Landed.intact(responses.rows), run_time, require_answer)
     return warehouse.table(LINES).read().withColumn("loaded_now", F.col("load_timestamp").eqNullSafe(instant(run_time)))
 
 

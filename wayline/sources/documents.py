@@ -6,22 +6,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayline.functions.dates import day_of, midnight
+from wayline.sources.small_files import whole_files
+from wayline.storage.scratch import Saved, save
 
 _DATED_NAME = r"^(\d{4}-\d{2}-\d{2})_(-?\d+)\."
 
 
-def read_documents(spark: SparkSession, path: str) -> DataFrame:
+def read_documents(spark: SparkSession, path: str) -> Saved:
     """One file, or all in a folder, as status-200 responses whose `url` is the file.
 
     A name like `2022-12-20_17.json` gives the run date and the response id,
     which order the documents. Any other file is dated by its last change. A file
     that is not UTF-8 has no body, and an empty one is passed over.
+
+    Each file is opened once. The responses lie in scratch space until they are discarded.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    with whole_files(spark, path) as files:
+        return save(_as_responses(files), "responses")
+
+
+def _as_responses(files: DataFrame) -> DataFrame:
     name = F.substring_index("path", "/", -1)
     named_day = F.regexp_extract(name, _DATED_NAME, 1).try_cast("date")
     named_id = F.regexp_extract(name, _DATED_NAME, 2).try_cast("bigint")
-    changed_at = F.expr("timestampadd(SECOND, unix_seconds(modificationTime), TIMESTAMP_NTZ '1970-01-01')")
+    changed_at = F.expr("timestampadd(SECOND, modified, TIMESTAMP_NTZ '1970-01-01')")
     saved_at = F.coalesce(midnight(named_day), changed_at)
     return files.select(
         F.coalesce(named_id, F.xxhash64("path")).alias("response_id"),

@@ -34,6 +34,9 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._fs.isDirectory(self._path)
+
     def create(self) -> None:
         self._fs.mkdirs(self._path)
 
