@@ -55,6 +55,10 @@ def test_trust_without_cycles_and_in_a_closed_cycle(spark, tables, rides):
     assert_is_pagerank(spark, riding(tables, rides))
 
 
+def test_trust_needs_no_broadcast(spark, tables, no_room_for_broadcasts):
+    assert_is_pagerank(spark, riding(tables, [(1, 2), (2, 3), (3, 1), (3, 4), (5, 1)]))
+
+
 def test_communities_of_sample_data_have_high_modularity(spark, data_root):
     rides = rides_in(data_root / "sf0.01")
     found = records(people.ride_communities(spark, str(data_root / "sf0.01")))

@@ -3,7 +3,8 @@
 When nodes without outgoing links spread their score evenly, PageRank is
 proportional to the solution of `x = 1 + damping * inflow(x)`. That form needs
 no global sum per step, and only the core of nodes that both receive and pass on
-score has to be iterated.
+score has to be iterated. Its values reach the links by a shuffle, as a broadcast
+would take all of them through the Spark driver in every step.
 """
 
 from __future__ import annotations
@@ -30,13 +31,14 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
     ends = sending.union(links.select("dst", F.lit(0), F.lit(True)))
     nodes = ends.groupBy("node").agg(F.sum("sent").alias("sent"), F.bool_or("receives").alias("receives"))
     nodes = materialize(nodes, "nodes")
-    flows = lookup(links.select("dst", "src", "weight"), nodes.withColumnRenamed("node", "src"), ["src"]).select(
+    senders = nodes.withColumnRenamed("node", "src")
+    flows = lookup(links.select("dst", "src", "weight"), senders, ["src"], shuffle=True).select(
         "dst", "src", (F.col("weight") / F.col("sent") * damping).alias("share"), F.col("receives").alias("varies")
     )
 
     solved = _solve(materialize(_core_system(flows, nodes, links), "system"), tolerance)
     arriving = F.col("share") * F.coalesce("x", F.lit(1.0))
-    inflow = lookup(flows, solved, ["src"], "left", keys_from=links).select("dst", arriving)
+    inflow = lookup(flows, solved, ["src"], "left", keys_from=links, shuffle=True).select("dst", arriving)
     values = nodes.select("node", F.lit(1.0).alias("x")).union(inflow).groupBy("node").agg(F.sum("x").alias("x"))
     values = materialize(values, "scores")
     (total,) = values.agg(F.sum("x")).first()
@@ -49,7 +51,8 @@ def _core_system(flows: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFr
     The constant rides on a link from the node to itself, which also carries its earlier values through a step.
     """
     core = nodes.where(F.col("receives") & (F.col("sent") > 0)).select(F.col("node").alias("dst"))
-    into_core = lookup(flows.select("src", "dst", "share", "varies"), core, ["dst"], "left_semi", keys_from=links)
+    by_sender = flows.select("src", "dst", "share", "varies")
+    into_core = lookup(by_sender, core, ["dst"], "left_semi", keys_from=links, shuffle=True)
     from_outside = F.sum(F.when(F.col("varies"), 0.0).otherwise(F.col("share")))
     constants = into_core.groupBy("dst").agg((1 + from_outside).alias("constant"))
     own_links = constants.select("dst", F.col("dst").alias("src"), F.lit(0.0).alias("share"), "constant")
@@ -79,7 +82,7 @@ def _solve(system: DataFrame, tolerance: float) -> DataFrame:
     state, last_residual = Iteration("pagerank"), np.inf
     while True:
         for step, value in enumerate(stepped):
-            joined = lookup(system, values, ["src"], keys_from=hot)
+            joined = lookup(system, values, ["src"], keys_from=hot, shuffle=True)
             values = joined.groupBy(F.col("dst").alias("src")).agg(*carried[: step + 1], value)
         saved = state.advance(values, **figures)
         residual = saved.figures["residual"] or 0.0

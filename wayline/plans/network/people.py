@@ -14,7 +14,7 @@ from wayline.operators.components import connected_components
 from wayline.operators.cooccurrence import recurring_pairs
 from wayline.operators.pagerank import pagerank
 from wayline.operators.ranking import top_per_group
-from wayline.operators.skew import lookup
+from wayline.operators.skew import lookup, shuffled
 from wayline.sources.rides import DEPARTURE_PLACE, rides_between
 from wayline.sources.tables import read_table
 from wayline.storage.scratch import materialize
@@ -58,7 +58,7 @@ def driver_trust_rank(spark: SparkSession, data_dir: str, damping: float = 0.85)
     rides = materialize(rides_between(spark, data_dir), "rides")
     given = rides.groupBy(F.col("driver").alias("user_id")).agg(F.sum("rides").alias("rides_given"))
     scores = pagerank(rides.toDF("src", "dst", "weight"), damping).withColumnRenamed("node", "user_id")
-    return scores.join(given, "user_id", "left").select("user_id", "score", or_zero("rides_given"))
+    return scores.join(shuffled(given), "user_id", "left").select("user_id", "score", or_zero("rides_given"))
 
 
 def ride_communities(spark: SparkSession, data_dir: str, min_gain: float = 0.002) -> DataFrame:

@@ -83,7 +83,7 @@ def rides_between(spark: SparkSession, data_dir: str, *by: Column) -> DataFrame:
     riders = bookings.select(F.col("fk_passenger_id").alias("passenger"), "fk_trip_id").distinct()
     drivers = by_trip(live_trips(spark, data_dir), F.col("fk_driver_id").alias("driver"), *by)
     return (
-        lookup(riders, drivers, ["fk_trip_id"], keys_from=bookings)
+        lookup(riders, drivers, ["fk_trip_id"], keys_from=bookings, shuffle=True)
         .where(F.col("passenger") != F.col("driver"))
         .groupBy("passenger", *drivers.columns[1:])
         .agg(F.count("*").alias("rides"))
