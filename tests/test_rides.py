@@ -6,6 +6,7 @@ import json
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import at, booking, delivered, step, trip, tuples, user
@@ -78,6 +79,24 @@ def test_a_second_run_neither_appends_nor_quarantines_a_booking_again(spark, tab
         assert tuples(warehouse.table(quarantine_of(BOOKING_FEED)).read(), "reason") == [("wrong_total",)]
 
 
+def test_bookings_are_judged_without_a_broadcast(spark, tables, no_room_for_broadcasts):
+    feed = [delivered(1, booking(1, 1, 1, 1)), delivered(2, booking(2, 1, 1, 1)), delivered(3, booking(3, 9, 1, 1))]
+    tables.put(ride_users=[user(1)], trips=[trip(1)], trip_steps=[step(1, 1)])
+    outcomes = bookings_validated_append(spark, tables.put(bookings=[booking(1, 1, 1, 1)], booking_feed=feed))
+    assert tuples(outcomes) == [(1, 1, "already_stored"), (2, 2, "appended"), (3, 3, "unknown_trip")]
+
+
+def test_a_million_bookings_are_clustered_by_several_tasks(spark, warehouse, tmp_path):
+    values = [f"abs(xxhash64(id, '{name}')) AS {name}" for name in BOOKINGS.columns]
+    spark.range(10**6).selectExpr(values).write.parquet(str(tmp_path / "export"))
+    table = warehouse.table(BOOKINGS)
+    table.overwrite(spark.read.parquet(str(tmp_path / "export")))
+    files = sorted(pq.read_table(file)["fk_trip_id"].to_pylist() for file in Path(table.data_path).rglob("*.parquet"))
+    trip_ids = [trip_id for file in files for trip_id in file]
+    assert max(map(len, files)) < 500_000
+    assert len(trip_ids) == 10**6 and trip_ids == sorted(trip_ids)
+
+
 def test_an_amount_beyond_64_bits_is_listed_as_null(spark, tables):
     bookings = [booking(1, 1, 1, 1, seats=2), booking(2, 1, 1, 1, seats=-1, total=2**62)]
     data_dir = tables.put(trip_steps=[step(1, 1, price=2**62)], bookings=bookings)

@@ -27,7 +27,7 @@ from wayline.model.rides import (
 from wayline.model.spec import TableSpec
 from wayline.operators.constraints import broken_constraint, fill_defaults
 from wayline.operators.ranking import latest_per_key
-from wayline.operators.skew import hot_keys_by_column, lookup
+from wayline.operators.skew import hot_keys_by_column, lookup, shuffled
 from wayline.operators.upsert import merge_into
 from wayline.sources.rides import by_step, by_trip, by_user, expected_price, once, steps_by_id
 from wayline.sources.tables import open_warehouse, read_table
@@ -110,10 +110,11 @@ def judge_bookings(
     """
     incomplete = any_null(BOOKINGS.columns)
     complete = feed.where(~incomplete)
+    stored_ids = stored.select("pk_booking_id", F.lit(True).alias("is_stored")).distinct()
     deliveries = (
         complete.groupBy("pk_booking_id")
         .agg(F.max("feed_id").alias("last_feed_id"))
-        .join(stored.select("pk_booking_id", F.lit(True).alias("is_stored")).distinct(), "pk_booking_id", "left")
+        .join(shuffled(stored_ids), "pk_booking_id", "left")
     )
     known = {
         "pk_booking_id": deliveries,
@@ -123,7 +124,7 @@ def judge_bookings(
     }
     rows, hot = complete, hot_keys_by_column(complete, list(known))
     for key, dimension in known.items():
-        rows = lookup(rows, dimension, [key], "left", keys_from=hot[key])
+        rows = lookup(rows, dimension, [key], "left", keys_from=hot[key], shuffle=True)
     broken = first_that_applies(
         {
             "already_stored": F.col("is_stored").isNotNull(),
@@ -153,7 +154,7 @@ def append_bookings(
 
     accepted = F.col("outcome") == "appended"
     outcomes = warehouse.table(BOOKING_OUTCOMES)
-    first_judged = judged.join(outcomes.read(), "feed_id", "left_anti")
+    first_judged = judged.join(shuffled(outcomes.read()), "feed_id", "left_anti")
     _quarantine(warehouse, BOOKING_FEED, first_judged.where(~accepted).withColumnRenamed("outcome", "reason"))
     outcomes.append(first_judged)
     bookings.append(judged.where(accepted))

@@ -19,6 +19,8 @@ _DEFAULTS = {
 
 # Parquet files are split between tasks only at row groups, which are usually of this size.
 _ROW_GROUP_BYTES = 128 * 2**20
+# Rows take about ten times as much memory as Parquet, so a task sorts only this much of the files.
+_SORT_BYTES = 16 * 2**20
 
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -66,8 +68,8 @@ def has_small_input(rows: DataFrame) -> bool:
 
 
 def tasks_for(rows: DataFrame) -> int:
-    """How many tasks would each get a row group's worth of the files behind `rows`, up to the shuffle width."""
-    return min(-(-_input_bytes(rows) // _ROW_GROUP_BYTES), shuffle_width(rows))
+    """How many tasks it takes to sort the files behind `rows` in little memory, up to the shuffle width."""
+    return min(-(-_input_bytes(rows) // _SORT_BYTES), shuffle_width(rows))
 
 
 def spread(rows: DataFrame) -> DataFrame:
