@@ -3,12 +3,26 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from tests.support import assert_same_rows, booking, point, records, run_sql, stated_result, step, trip, tuples, user
+from tests.support import (
+    assert_same_rows,
+    booking,
+    plan_of,
+    point,
+    records,
+    run_sql,
+    stated_result,
+    step,
+    trip,
+    tuples,
+    user,
+)
+from wayline.operators.components import connected_components
 from wayline.operators.cooccurrence import meetings_to_count
 from wayline.plans.network import people, places
 from wayline.portable_sql import portable_sql
@@ -79,6 +93,24 @@ def test_unconnected_riders_never_share_a_community(spark, tables, as_on_a_clust
     assert len(found) == 607 and all(member // 1000 == name // 1000 for member, name in found)
 
 
+def test_sweeps_broadcast_nothing_but_the_volumes_of_communities(spark, tables, monkeypatch):
+    plans, advance = [], Iteration.advance
+
+    def recording(self, rows, **figures):
+        plans.append(plan_of(rows))
+        return advance(self, rows, **figures)
+
+    monkeypatch.setattr(Iteration, "advance", recording)
+    found = people.ride_communities(spark, riding(tables, [(1, 2), (2, 3), (3, 1), (4, 5)]))
+    assert tuples(found, "user_id", "community_id") == [(1, 1), (2, 1), (3, 1), (4, 4), (5, 4)]
+    assert set(re.findall(r"BroadcastHashJoin \[(\w+)", "".join(plans) + plan_of(found))) == {"option"}
+
+
+def test_components_need_no_broadcast(spark, no_room_for_broadcasts):
+    chain = spark.range(5).selectExpr("id AS a", "id + 1 AS b")
+    assert tuples(connected_components(chain)) == [(node, 0) for node in range(6)]
+
+
 def test_a_long_chain_of_accounts_is_one_group(spark, tables):
     ids = random.Random(1).sample(range(10, 10_000), 300)
     chain = [user(i, email=f"{n // 2}@mail.example", phone=f"000-{(n + 1) // 2:04d}") for n, i in enumerate(ids)]

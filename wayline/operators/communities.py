@@ -4,6 +4,8 @@ Nodes move to the neighbouring community that raises modularity most, as in the
 Louvain method (Blondel et al., 2008). Starting every node on its own, as that
 method does, fails when nodes move in parallel: all neighbours of a hub join it
 at once. So the caller gives a starting point from what it knows about the nodes.
+
+Labels reach the edges by a shuffle. Only the communities' volumes may be broadcast.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayline.operators.components import connected_components
-from wayline.operators.skew import HotKeys, find_hot_keys, lookup
+from wayline.operators.skew import HotKeys, find_hot_keys, lookup, shuffled
 from wayline.storage.scratch import Iteration, Saved, save
 
 
@@ -30,7 +32,8 @@ def find_communities(links: DataFrame, start: DataFrame, min_gain: float) -> Dat
     hot = find_hot_keys(graph.rows, ["b"])
 
     state = Iteration("labels")
-    nodes = state.advance(graph.rows.groupBy("node").agg(F.sum("weight").alias("degree")).join(start, "node")).rows
+    degrees = graph.rows.groupBy("node").agg(F.sum("weight").alias("degree"))
+    nodes = state.advance(degrees.join(shuffled(start), "node")).rows
     reached, is_done = [], False
     while not is_done:
         # A sweep also measures the labels that it starts from.
@@ -43,17 +46,18 @@ def find_communities(links: DataFrame, start: DataFrame, min_gain: float) -> Dat
     inside = _with_node(towards, nodes, hot).where("option = label").withColumnRenamed("node", "a")
     parts = connected_components(inside)
     graph.discard()
-    return nodes.join(parts, "node", "left").select("node", "degree", F.nvl("component", "node").alias("community"))
+    members = nodes.join(shuffled(parts), "node", "left")
+    return members.select("node", "degree", F.nvl("component", "node").alias("community"))
 
 
 def _with_option(edges: DataFrame, nodes: DataFrame, hot: HotKeys) -> DataFrame:
     """Add as `option` the label at the far end of each edge."""
-    return lookup(edges, nodes.selectExpr("node AS b", "label AS option"), ["b"], keys_from=hot)
+    return lookup(edges, nodes.selectExpr("node AS b", "label AS option"), ["b"], keys_from=hot, shuffle=True)
 
 
 def _with_node(rows: DataFrame, nodes: DataFrame, hot: HotKeys) -> DataFrame:
     """Add the near end's degree and label. Edges are stored both ways, so the same nodes are hot at either end."""
-    return lookup(rows, nodes, ["node"], keys_from=hot.renamed("node"))
+    return lookup(rows, nodes, ["node"], keys_from=hot.renamed("node"), shuffle=True)
 
 
 def _move_nodes(graph: Saved, nodes: DataFrame, hot: HotKeys, sweep: int) -> DataFrame:

@@ -37,7 +37,7 @@ def _smallest_parents(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move every edge from its smaller end to that end's own smallest neighbour."""
     above = _smallest_parents(edges).withColumnRenamed("node", "parent")
-    moved = lookup(edges.select("node", "parent"), above, ["parent"], "left")
+    moved = lookup(edges.select("node", "parent"), above, ["parent"], "left", shuffle=True)
     return moved.groupBy("node", F.coalesce("smallest", "parent").alias("parent")).agg(
         F.bool_or(F.col("smallest").isNotNull()).alias("rewired")
     )
@@ -46,7 +46,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Leave every node one parent, its smallest, and hand its other parents to that one."""
     rewired = F.col("parent") != F.col("smallest")
-    moved = lookup(edges.select("parent", "node"), _smallest_parents(edges), ["node"]).select(
+    moved = lookup(edges.select("parent", "node"), _smallest_parents(edges), ["node"], shuffle=True).select(
         F.when(rewired, F.col("parent")).otherwise(F.col("node")).alias("node"),
         F.col("smallest").alias("parent"),
         rewired.alias("rewired"),

@@ -77,4 +77,4 @@ def ride_communities(spark: SparkSession, data_dir: str, min_gain: float = 0.002
     links = rides.selectExpr("passenger AS a", "driver AS b", "rides AS weight")
     members = find_communities(links, homes, min_gain).toDF("user_id", "num_rides", "community_id")
     sizes = members.groupBy("community_id").agg(F.count("*").alias("community_size"))
-    return lookup(members, sizes, ["community_id"])
+    return lookup(members, sizes, ["community_id"], shuffle=True)
