@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 from datetime import date
 from pathlib import Path
 
@@ -19,6 +20,7 @@ from wayline.plans.rides import publications
 from wayline.plans.rides.bookings import country_metrics
 from wayline.plans.rides.feeds import bookings_validated_append, trips_upsert, users_upsert
 from wayline.plans.rides.publish import ride_model_publish
+from wayline.session import session_settings
 
 
 def test_months_include_both_midnights_and_nothing_beyond(spark, tables):
@@ -59,6 +61,16 @@ def test_a_rescheduled_trip_leaves_its_old_day_and_a_second_run_changes_nothing(
         assert tuples(warehouse.table(quarantine_of(TRIP_FEED)).read(), "reason") == [("missing_price_per_seat",)]
 
 
+def test_keys_of_trips_too_large_to_broadcast_are_not_broadcast_either(spark, tables, no_room_for_broadcasts):
+    dice, later = random.Random(1), at("2023-01-01")
+    # Made-up noise, which no compression brings under the broadcast limit.
+    feed = [trip(n, additional_information=dice.randbytes(50_000).hex(), last_updated_at_date=later) for n in (2, 3)]
+    data_dir = tables.put(trips=[trip(1), trip(2)], trip_feed=[delivered(n, row) for n, row in enumerate(feed)])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+        merged = tuples(trips_upsert(spark, data_dir), "pk_trip_id", "last_updated_at_date")
+    assert merged == [(1, at("2022-12-01")), (2, later), (3, later)]
+
+
 def test_delivered_users_take_defaults_before_they_are_checked(spark, tables, warehouse):
     feed = [user(1, phone_confirmed=None, music_preference_level=None), user(2, vaccinal_pass_preference_level=3)]
     data_dir = tables.put(user_feed=[delivered(n, row) for n, row in enumerate(feed)])

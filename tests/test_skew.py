@@ -14,6 +14,7 @@ from wayline.operators.copies import sift, without_copies
 from wayline.operators.ranking import latest_per_key
 from wayline.operators.skew import find_hot_keys, hot_keys_by_column, lookup
 from wayline.operators.slices import SLICE, SlicedWindow
+from wayline.operators.upsert import upsert
 from wayline.session import session_settings
 from wayline.sources.tables import local_rows
 
@@ -96,6 +97,14 @@ def test_short_and_long_queues_are_admitted_as_one_by_one(spark, in_many_tasks):
     assert tuples(admit_in_order(rows, short_queue=20)) == expected
 
 
+def test_a_merge_looks_for_new_keys_in_many_tasks(spark, as_on_a_cluster):
+    stored = spark.range(ROWS).selectExpr("id", "'stored' AS value")
+    merged = upsert(stored, spark.range(ROWS - 10, 2 * ROWS).selectExpr("id", "'new' AS value"), ["id"])
+    tasks = merged.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("value") == "new").alias("rows"))
+    sizes = [rows for (rows,) in tuples(tasks, "rows")]
+    assert sum(sizes) == ROWS + 10 and max(sizes) < ROWS / 6
+
+
 def test_the_latest_row_is_picked_before_the_shuffle_too(facts, capsys):
     latest_per_key(facts, ["key"], ["time"]).explain()
     assert "Partial" in capsys.readouterr().out.split("Exchange")[1]

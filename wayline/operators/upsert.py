@@ -12,7 +12,8 @@ from wayline.errors import RefusedInput
 from wayline.functions.expressions import any_null
 from wayline.model.spec import Field
 from wayline.operators.constraints import conform
-from wayline.operators.skew import lookup
+from wayline.operators.skew import lookup, shuffled
+from wayline.session import has_small_input, shuffle_width
 from wayline.storage.table import Day, Progress, StoredTable
 
 
@@ -22,19 +23,32 @@ def upsert(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFram
     Every target row with a source key takes all source values, nulls included,
     so a key that the target holds twice is updated twice. Two one-sided joins
     stand in for a full outer join, which could neither broadcast a small source
-    nor split a frequent key.
+    nor split a frequent key. A source counts as small only if its whole files are,
+    and the target's keys are never broadcast.
     """
     key = list(key)
     values = [name for name in target.columns if name not in key]
     incoming = source.select(*key, F.struct(*values).alias("_new"))
     new = F.col("_new")
-    existing = lookup(target, incoming, key, "left").select(
+    existing = lookup(target, incoming, key, "left", shuffle=not has_small_input(source)).select(
         *key, *(F.when(new.isNotNull(), new[name]).otherwise(F.col(name)).alias(name) for name in values)
     )
-    inserted = source.join(target.select(*key).distinct(), key, "left_anti")
+    inserted = _with_new_keys(source, target, key)
     return existing.unionByName(inserted.select(existing.columns)).select(target.columns)
 
 
+def _with_new_keys(source: DataFrame, target: DataFrame, key: list[str]) -> DataFrame:
+    """The source rows whose key the target lacks.
+
+    Keys compress so well that Spark would gather millions in one task, so a large target keeps the full shuffle width.
+    """
+    if not has_small_input(target):
+        source = source.repartition(shuffle_width(source), *key)
+    stored = target.select(*key).distinct().withColumn("_stored", F.lit(True))
+    # Spark would move an anti join ahead of the repartitioning.
+    return source.join(shuffled(stored), key, "left").where(F.isnull("_stored")).drop("_stored")
+
+
 @dataclass(frozen=True)
 class MergeResult:
     """How many rows were merged, and how many stored rows they replaced in each day partition."""
@@ -63,7 +77,8 @@ def merge_into(table: StoredTable, source: DataFrame) -> MergeResult:
         .agg(F.count("*").alias("rows"), F.count_if((F.col("_rows") > 1) | any_null(key)).alias("ambiguous"))
     )
     if table.writes_by_day:
-        matched = lookup(table.read().select(*key, table.day().alias("day")), source.select(*key), key, "left_semi")
+        stored = table.read().select(*key, table.day().alias("day"))
+        matched = lookup(stored, source.select(*key), key, "left_semi", shuffle=not has_small_input(source))
         movements = movements.union(matched.groupBy("day").agg(F.lit(False), F.count("*"), F.lit(0)))
     days = movements.collect()
     if ambiguous := sum(row.ambiguous for row in days):

@@ -65,7 +65,7 @@ def apply_versions(
     action = first_that_applies(
         {"inserted": F.isnull("stored_version"), "updated": F.col(_VERSION) > F.col("stored_version")}
     )
-    compared = candidates.join(stored, list(spec.key), "left").withColumn("action", action.otherwise("stale"))
+    compared = candidates.join(shuffled(stored), list(spec.key), "left").withColumn("action", action.otherwise("stale"))
     with save(compared.select("feed_id", "action", *spec.columns), "versions") as versions:
         merge_into(table, versions.rows.where("action != 'stale'"))
         actions = materialize(versions.rows.select("feed_id", "action"), "actions")
