@@ -6,17 +6,22 @@ import math
 import zlib
 from collections import defaultdict
 
+import hypothesis
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from tests.llm.support import documents_of, odd_documents, prose, sample_rows, with_clashing_columns
 from tests.support import records, tuples
+from wayline.llm.arrays import GOLDEN_RATIO
 from wayline.llm.corpus import SCHEMAS, read_corpus_table
 from wayline.llm.ftrl import Ftrl
 from wayline.llm.jobs import document_toxicity, is_held_out
-from wayline.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
+from wayline.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity, train_toxicity_model
 from wayline.sources.tables import local_rows
 
 
@@ -31,6 +36,19 @@ def remark(number: int) -> str:
     return f"{prose(number, 20)} {endings[number % 4]} {prose(number + 0.5, 20)}"
 
 
+def slots_of(text: str | None) -> set[int]:
+    """The features of one text, worked out word by word."""
+
+    def slot(value: int) -> int:
+        return value * int(GOLDEN_RATIO) % 2**64 >> 43
+
+    words = pc.replace_substring_regex(pc.utf8_lower(text or ""), r"[^\pL\pM\pN]", " ").as_py().split()
+    hashes = [xxh3_64_intdigest(word) for word in words]
+    stems = [xxh3_64_intdigest(word[:length]) + kind for word in words for kind, length in [(1, 4), (2, 6)]]
+    pairs = [first * int(GOLDEN_RATIO) + second + gap for gap in (1, 2) for first, second in zip(hashes, hashes[gap:])]
+    return {*map(slot, hashes + stems), *(2**21 + slot(pair) for pair in pairs)}
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     documents = with_clashing_columns(documents_of(spark, [(number, remark(number)) for number in range(1600)]))
@@ -56,6 +74,24 @@ def test_the_updates_are_those_of_the_published_algorithm():
     assert [*found, intercept - prior] == pytest.approx([weight(i) for i in range(13)], abs=1e-4)
 
 
+@hypothesis.settings(deadline=None)
+@hypothesis.given(st.lists(st.none() | st.text() | st.text("aAb1_'- \n\x00\x7fÉİ\u212a\u0301—漢"), min_size=1))
+@hypothesis.example([text for doc_id, text in odd_documents() if doc_id != 5] + ["a".join(map(chr, range(256)))])
+def test_a_score_counts_each_weighted_word_stem_and_pair_once(texts):
+    features = [slots_of(text) for text in texts]
+    weights = {slot: math.sin(slot) / 10 for slot in sorted(set().union(*features)) if slot % 3}
+    scorer = ToxicityModel(np.array([*weights], np.int64), np.array([*weights.values()]), -1.0)
+    expected = [1 / (1 + math.exp(1 - sum(weights.get(slot, 0) for slot in slots))) for slots in features]
+    assert scorer.score_block(pa.array(["left out", *texts], pa.string())[1:]).to_pylist() == pytest.approx(expected)
+
+
+def test_short_words_and_shared_stems_are_hashed_once(monkeypatch):
+    hashed = []
+    monkeypatch.setattr("wayline.llm.words.xxh3_64_intdigest", lambda word: hashed.append(word) or 0)
+    ToxicityModel(np.array([0]), np.array([1.0]), 0.0).score_block(pa.array(["Go, turnips!", "go turniphead"]))
+    assert sorted(hashed) == [b"go", b"turn", b"turnip", b"turniphead", b"turnips"]
+
+
 def test_word_pairs_and_skip_grams_are_learned_with_few_weights(model):
     scores = model.score_block(pa.array([remark(number).upper() for number in range(2000, 2200)])).to_numpy()
     assert ((scores >= 0.7) == np.arange(2000, 2200) % 2).all()

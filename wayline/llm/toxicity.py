@@ -40,6 +40,8 @@ _PRIOR_EXAMPLES = 100
 _EXAMPLE_OVERHEAD_BYTES = 100
 _BLOCK_BYTES = 2 * 2**20
 _BETWEEN_WORDS = r"[^\pL\pM\pN ]+"
+_ASCII_SIGNS = bytes(code for code in range(128) if not chr(code).isalnum())
+_LOWER_WITHOUT_SIGNS = bytes.maketrans(_ASCII_SIGNS, b" " * len(_ASCII_SIGNS)).lower()
 
 
 @dataclass(frozen=True)
@@ -56,11 +58,9 @@ class ToxicityModel:
         return column_function(spark, lambda texts: shared.value.score_block(texts), "double", _BLOCK_BYTES)(text)
 
     def score_block(self, texts: pa.Array) -> pa.Array:
-        rows, slots = _features(texts.fill_null(""))
         is_weighted = np.zeros(_SLOTS, bool)
         is_weighted[self.slots] = True
-        relevant = is_weighted[slots]
-        rows, slots = _distinct(rows[relevant], slots[relevant])
+        rows, slots = _distinct(*_features(texts.fill_null(""), is_weighted))
         margins = np.bincount(rows, self.weights[np.searchsorted(self.slots, slots)], minlength=len(texts))
         return pa.array(sigmoid(self.intercept + margins))
 
@@ -105,25 +105,54 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = TH
     return spread(documents).where(model.score(documents.sparkSession, text_or_empty()) < threshold)
 
 
-def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _features(texts: pa.Array, is_wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The row and slot of every word, pair of neighbours, and pair with one word skipped.
 
     A word also counts by its stems, so that what is learned of it carries over to its other forms.
+    Given a flag per slot in `is_wanted`, only the features in flagged slots are listed.
     """
-    words = Words.of(pc.replace_substring_regex(pc.utf8_lower(texts), _BETWEEN_WORDS, " "))
-    stems = [replace(words, distinct=pc.utf8_slice_codeunits(words.distinct, 0, length)) for length in _STEM_LENGTHS]
-    hashes = words.hashes()[words.codes]
-    rows = [words.rows] * (1 + len(stems))
-    slots = [_slot(hashes)]
-    slots += [_slot(stem.hashes() + np.uint64(kind))[words.codes] for kind, stem in enumerate(stems, 1)]
+    words = Words.of(_words_only(texts))
+    hashes = words.hashes()
+    stems = [_stem_hashes(words, hashes, length) + np.uint64(kind) for kind, length in enumerate(_STEM_LENGTHS, 1)]
+    rows, slots = [], []
+    for by_word in map(_slot, [hashes, *stems]):
+        listed = slice(None) if is_wanted is None else np.flatnonzero(is_wanted.take(by_word).take(words.codes))
+        rows.append(words.rows[listed])
+        slots.append(by_word.take(words.codes[listed]))
+    hashes = hashes.take(words.codes)
     for distance in _PAIR_DISTANCES:
+        pairs = _slot(hashes[:-distance] * GOLDEN_RATIO + hashes[distance:] + np.uint64(distance)) + (1 << _HALF_BITS)
         in_one_text = words.rows[:-distance] == words.rows[distance:]
-        pairs = hashes[:-distance] * GOLDEN_RATIO + hashes[distance:] + np.uint64(distance)
-        rows.append(words.rows[distance:][in_one_text])
-        slots.append(_slot(pairs[in_one_text]) + (1 << _HALF_BITS))
+        listed = in_one_text if is_wanted is None else in_one_text & is_wanted.take(pairs)
+        rows.append(words.rows[distance:][listed])
+        slots.append(pairs[listed])
     return np.concatenate(rows), np.concatenate(slots)
 
 
+def _words_only(texts: pa.Array) -> pa.Array:
+    """The texts in lower case, with spaces for whatever is no letter, mark or number.
+
+    The pattern costs most where it matches, so ASCII signs are translated first. It then skips all-ASCII texts.
+    """
+    spelled = texts.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    plain = pa.array([text.translate(_LOWER_WITHOUT_SIGNS) for text in spelled], pa.binary()).view(pa.string())
+    beyond_ascii = pc.invert(pc.string_is_ascii(plain))
+    cleaned = pc.replace_substring_regex(pc.utf8_lower(plain.filter(beyond_ascii)), _BETWEEN_WORDS, " ")
+    return pc.replace_with_mask(plain, beyond_ascii, cleaned)
+
+
+def _stem_hashes(words: Words, hashes: np.ndarray, length: int) -> np.ndarray:
+    """The hash of each distinct word's first `length` characters, given the `hashes` of the whole words.
+
+    A short word is its own stem, and a stem that longer words share is hashed once.
+    """
+    is_longer = pc.binary_length(words.distinct).to_numpy() > length
+    stems = pc.utf8_slice_codeunits(words.distinct.filter(is_longer), 0, length).dictionary_encode()
+    stem_hashes = hashes.copy()
+    stem_hashes[is_longer] = replace(words, distinct=stems.dictionary).hashes().take(stems.indices.to_numpy())
+    return stem_hashes
+
+
 def _slot(hashes: np.ndarray) -> np.ndarray:
     return top_hash_bits(hashes, _HALF_BITS).astype(np.int32)
 
