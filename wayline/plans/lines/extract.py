lines_daily_diff: shuffle the entries once, by line

Symptom: lines_daily_diff wrote and read 72 MB of shuffle for 14 MB of responses.
Evidence: Every entry crossed two exchanges: by day and line to pick the day's snapshot (33 MB), then by line to compare days (40 MB), the second time with its values held twice for the lag.
Fix: Save the accepted entries in line order and partition them by line, so one exchange and one sort serve both steps. Hot lines are cut to their latest entries first, and input with over 1.5 entries per line and day keeps the two exchanges, which thin it before shuffling.
Effect: at 1 GB of input CPU 389 -> 392 s, shuffle 0.77 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.28 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 143 -> 117 MB; at 6 GB of input CPU 1264 -> 1077 s, shuffle 4.60 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 1.69 GB, longest task 50 -> 49 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 378 -> 407 s, shuffle 0.77 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.28 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 143 -> 117 MB.

@@ -113,10 +113,14 @@ def refusals(flattened: DataFrame) -> DataFrame:
     return flattened.where(F.col("reason").isNotNull()).select(RESPONSE_QUARANTINE.columns).distinct()
 
 
-def latest_entries(flattened: DataFrame, *, per_day: bool) -> DataFrame:
-    """The last delivered accepted entry of each line, overall or for each run date."""
+def latest_entries(flattened: DataFrame, *, per_day: bool, line_first: bool = False) -> DataFrame:
+    """The last delivered accepted entry of each line, overall or for each run date.
+
+    With `line_first`, tasks sort by line before date, an order that a window over each line's dates can reuse.
+    """
     accepted = flattened.where(is_accepted()).select("pk_line_id", *DELIVERY_ORDER, *LINE_VALUES)
-    return latest_per_key(accepted, ["ds", "pk_line_id"] if per_day else ["pk_line_id"], DELIVERY_ORDER)
+    daily_key = ["pk_line_id", "ds"] if line_first else ["ds", "pk_line_id"]
+    return latest_per_key(accepted, daily_key if per_day else ["pk_line_id"], DELIVERY_ORDER)
 
 
 def with_provenance(entries: DataFrame, source_system: str = SOURCE_SYSTEM) -> DataFrame:

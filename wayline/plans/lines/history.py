@@ -6,19 +6,51 @@ from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wayline.model.lines import LINE_VALUES, LINES, RESPONSES
-from wayline.plans.lines.extract import flatten, has_good_status, is_entry, latest_entries
-from wayline.session import spread
+from wayline.operators.skew import find_hot_keys
+from wayline.plans.lines.extract import DELIVERY_ORDER, flatten, has_good_status, is_accepted, is_entry, latest_entries
+from wayline.session import shuffle_width, spread
 from wayline.sources.tables import read_table
-from wayline.storage.scratch import save
+from wayline.storage.scratch import Saved, save
+
+# Towards two entries per line and day, one shuffle of all entries costs as much as two of the latest ones.
+_MOST_ENTRIES_PER_SNAPSHOT = 1.5
 
 
 def _answered(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, RESPONSES).where(has_good_status()))
 
 
-def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def _save_accepted(flattened: DataFrame) -> Saved:
+    """The accepted entries, with their run dates as the figure `days` and a rough number of their `snapshots`."""
+    accepted = flattened.where(is_accepted()).select("pk_line_id", *DELIVERY_ORDER, *LINE_VALUES)
+    # A line's entries are much alike, so side by side they compress well, both here and in a shuffle.
+    return save(
+        accepted.sortWithinPartitions("pk_line_id"),
+        "entries",
+        days=F.collect_set("ds"),
+        snapshots=F.approx_count_distinct(F.xxhash64("pk_line_id", "ds")),
+    )
+
+
+def _gathered_by_line(accepted: Saved) -> DataFrame:
+    """The entries partitioned by line, so that one shuffle serves both to pick snapshots and to compare them.
+
+    Hot lines are cut to their latest entries first. If lines at large are delivered several
+    times a day, the entries are left in place, as `latest_entries` thins them before it shuffles.
+    """
+    entries = accepted.rows.withColumn("reason", F.lit(None))
+    if accepted.count > _MOST_ENTRIES_PER_SNAPSHOT * accepted.figures["snapshots"]:
+        return entries
+    if hot := find_hot_keys(entries, ["pk_line_id"]):
+        thinned = latest_entries(entries.where(hot.matches()), per_day=True)
+        entries = entries.where(~hot.matches()).unionByName(thinned, allowMissingColumns=True)
+    # Merged by their compressed size, partitions would hold too many rows to sort in memory.
+    return entries.repartition(shuffle_width(entries), "pk_line_id")
+
+
+def _snapshots(flattened: DataFrame) -> DataFrame:
     """Per run date and line, the struct `line` of the values that the day's run would load."""
-    entries = latest_entries(flatten(_answered(spark, data_dir)), per_day=True)
+    entries = latest_entries(flattened, per_day=True, line_first=True)
     return entries.select("pk_line_id", "ds", F.struct(*LINE_VALUES).alias("line"))
 
 
@@ -31,7 +63,7 @@ def line_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each version of each line, with the days from which and until which it was valid."""
     by_line = _by_line()
     changed = ~F.col("line").eqNullSafe(F.lag("line").over(by_line))
-    snapshots = _snapshots(spark, data_dir).withColumns(
+    snapshots = _snapshots(flatten(_answered(spark, data_dir))).withColumns(
         {
             "starts_version": changed,
             "position": F.row_number().over(by_line),
@@ -51,14 +83,15 @@ def line_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lines_daily_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines added, removed or changed from one delivery to the next. Days without accepted entries are skipped."""
-    snapshots = save(_snapshots(spark, data_dir), "snapshots", days=F.collect_set("ds"))
-    days = F.lit(sorted(snapshots.figures["days"])).cast("array<date>")
+    accepted = _save_accepted(flatten(_answered(spark, data_dir)))
+    days = F.lit(sorted(accepted.figures["days"])).cast("array<date>")
     position = F.array_position(days, F.col("ds")).cast("int")
-    neighbours = snapshots.rows.withColumns(
+    neighbours = _snapshots(_gathered_by_line(accepted)).withColumns(
         {
             "day_before": F.get(days, position - 2),
             "day_after": F.get(days, position),
-            "earlier": F.lag(F.struct("ds", "line")).over(_by_line()),
+            "earlier_line": F.lag("line").over(_by_line()),
+            "listed_before": F.lag("ds").over(_by_line()),
             "listed_next": F.lead("ds").over(_by_line()),
         }
     )
@@ -68,7 +101,7 @@ def lines_daily_diff(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.struct(*dates, old.alias("old"), new.alias("new"))
 
     # A snapshot is compared with the delivery before it and, if the next one lacks the line, with that too.
-    line, line_before = F.col("line"), F.when(F.col("earlier.ds") == F.col("day_before"), F.col("earlier.line"))
+    line, line_before = F.col("line"), F.when(F.col("listed_before") == F.col("day_before"), F.col("earlier_line"))
     dropped = ~F.col("listed_next").eqNullSafe(F.col("day_after"))
     comparisons = F.array(
         comparison("ds", "day_before", line_before, line),
