@@ -9,17 +9,32 @@ from wayline.functions.dates import month_of
 from wayline.functions.expressions import any_null, or_zero
 from wayline.model.rides import BOOKING_FEED, BOOKINGS, STEPS, TRIPS, USERS
 from wayline.operators.admission import admit_in_order
+from wayline.operators.copies import sift
 from wayline.operators.cube import cube_with_distinct
 from wayline.operators.ranking import top_per_group
 from wayline.operators.skew import hot_keys_by_column, lookup
+from wayline.session import has_small_input, session_settings
 from wayline.sources.rides import ROUTE, by_trip, by_user, is_live, live_trips, once, seats_taken_per_step, steps_by_id
 from wayline.sources.tables import read_table
+from wayline.storage.scratch import materialize
 
 
 def _totals() -> list[Column]:
     return [F.count("*").alias("bookings"), F.sum("number_of_seats").alias("seats"), F.sum("total_price").alias("paid")]
 
 
+def _once_in_place(bookings: DataFrame) -> DataFrame:
+    """Each booking once. In a large table, copies are found from the ids alone and the other rows are not shuffled."""
+    if has_small_input(bookings):
+        return once(bookings)
+    repeated = bookings.groupBy("pk_booking_id").count().where("count > 1")
+    # Ids compress so well that merged partitions would hold too many of them to count in memory.
+    with session_settings(bookings.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        repeated = materialize(repeated, "repeated-bookings")
+    suspects, singles = sift(bookings, repeated, "pk_booking_id")
+    return singles.unionByName(once(suspects))
+
+
 def booking_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide row per booking whose step, trip and passenger all exist."""
     bookings = read_table(spark, data_dir, BOOKINGS)
@@ -29,7 +44,7 @@ def booking_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     passengers = by_user(users, "fk_passenger_id", F.col("last_name").alias("passenger_last_name"))
     # The narrowest table is joined first, so that the text columns cross as few shuffles as possible.
     dimensions = {"fk_step_id": steps_by_id(spark, data_dir), "fk_passenger_id": passengers, "fk_trip_id": trips}
-    facts, hot = once(bookings), hot_keys_by_column(bookings, list(dimensions))
+    facts, hot = _once_in_place(bookings), hot_keys_by_column(bookings, list(dimensions))
     for key, dimension in dimensions.items():
         facts = lookup(facts, dimension, [key], keys_from=hot[key])
     return facts.select(
