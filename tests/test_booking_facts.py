@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support import booking, step, trip, tuples, user
+from tests.support import booking, plan_of, step, trip, tuples, user
 from wayline.plans.rides.bookings import booking_facts
 from wayline.sources.rides import once
 
@@ -23,6 +23,12 @@ def test_only_repeated_bookings_are_shuffled_to_drop_copies(spark, rides, monkey
     assert [tuples(rows, "pk_booking_id") for rows in grouped] == [[(7,), (7,), (7,), (9,), (9,)]]
 
 
+def test_the_trip_of_a_step_is_not_carried_through_later_shuffles(spark, rides):
+    plan = plan_of(booking_facts(spark, rides.put(bookings=[booking(1, 1, 1, 1)])))
+    after_step_join, _ = plan.split("Exchange hashpartitioning(fk_passenger_id", 1)
+    assert "step_trip_id" not in after_step_join
+
+
 @pytest.mark.parametrize("bitmap_words", [1, 2**20])
 def test_nulls_repeated_ids_and_broken_references(spark, rides, monkeypatch, bitmap_words):
     monkeypatch.setattr("wayline.operators.copies._BITMAP_WORDS", bitmap_words)

@@ -42,11 +42,13 @@ def booking_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     trips = by_trip(read_table(spark, data_dir, TRIPS), *trip_columns, (~is_live()).alias("trip_deleted"))
     users = read_table(spark, data_dir, USERS)
     passengers = by_user(users, "fk_passenger_id", F.col("last_name").alias("passenger_last_name"))
+    hot = hot_keys_by_column(bookings, ["fk_step_id", "fk_passenger_id", "fk_trip_id"])
     # The narrowest table is joined first, so that the text columns cross as few shuffles as possible.
-    dimensions = {"fk_step_id": steps_by_id(spark, data_dir), "fk_passenger_id": passengers, "fk_trip_id": trips}
-    facts, hot = _once_in_place(bookings), hot_keys_by_column(bookings, list(dimensions))
-    for key, dimension in dimensions.items():
-        facts = lookup(facts, dimension, [key], keys_from=hot[key])
+    facts = lookup(_once_in_place(bookings), steps_by_id(spark, data_dir), ["fk_step_id"], keys_from=hot["fk_step_id"])
+    # Compared at once, the step's trip crosses the other two shuffles as a flag rather than an id.
+    facts = facts.withColumn("step_in_trip", F.col("step_trip_id") == F.col("fk_trip_id")).drop("step_trip_id")
+    facts = lookup(facts, passengers, ["fk_passenger_id"], keys_from=hot["fk_passenger_id"])
+    facts = lookup(facts, trips, ["fk_trip_id"], keys_from=hot["fk_trip_id"])
     return facts.select(
         "pk_booking_id",
         "fk_trip_id",
@@ -57,7 +59,7 @@ def booking_facts(spark: SparkSession, data_dir: str) -> DataFrame:
         "step_price",
         "number_of_seats",
         "total_price",
-        (F.col("step_trip_id") == F.col("fk_trip_id")).alias("step_in_trip"),
+        "step_in_trip",
         "trip_deleted",
     )
 
