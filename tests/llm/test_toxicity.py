@@ -74,6 +74,27 @@ def test_the_updates_are_those_of_the_published_algorithm():
     assert [*found, intercept - prior] == pytest.approx([weight(i) for i in range(13)], abs=1e-4)
 
 
+def test_features_without_a_value_cost_no_updates(monkeypatch):
+    updated, weights_of = [], Ftrl._weights
+    monkeypatch.setattr(Ftrl, "_weights", lambda *given: updated.append(len(given[1])) or weights_of(*given))
+    examples, values = [np.arange(100), np.arange(0)] * 5, (np.arange(100) == 7).astype(np.float32)
+    weights, _ = Ftrl().fit(examples, np.array([True, False] * 5), values)
+    assert np.flatnonzero(weights).tolist() == [7] and max(updated) == 2
+
+
+@pytest.mark.parametrize("optimizer", [Ftrl(), Ftrl(l1=0.3, epochs=1)])
+def test_skipping_features_that_stay_at_zero_changes_no_bit(optimizer):
+    random = np.random.default_rng(0)
+    holds = random.random((300, 2000)) < 5 / np.arange(20, 2020)
+    examples, labels = [np.flatnonzero(row) for row in holds], holds[:, 0]
+    values, counts = random.random(2000, np.float32) ** 3, np.array([holds[~labels].sum(0), holds[labels].sum(0)])
+    skipped = optimizer.stays_at_zero(values, counts, emphasis=2)
+    weights, intercept = optimizer.fit(examples, labels, values, emphasis=2)
+    fewer_weights, same_intercept = optimizer.fit(examples, labels, values * ~skipped, emphasis=2)
+    assert holds[:, skipped].sum() > holds.sum() / 5 and weights.any()
+    assert (fewer_weights.tolist(), same_intercept) == (weights.tolist(), intercept)
+
+
 @hypothesis.settings(deadline=None)
 @hypothesis.given(st.lists(st.none() | st.text() | st.text("aAb1_'- \n\x00\x7fÉİ\u212a\u0301—漢"), min_size=1))
 @hypothesis.example([text for doc_id, text in odd_documents() if doc_id != 5] + ["a".join(map(chr, range(256)))])

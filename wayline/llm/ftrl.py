@@ -30,27 +30,54 @@ class Ftrl:
     ) -> tuple[np.ndarray, float]:
         """Weights and intercept. An example lists its distinct features, and feature `i` has the value `values[i]`.
 
-        A positive example counts `emphasis` times.
+        A positive example counts `emphasis` times. Features of value 0 have no gradient, and are skipped.
         """
-        # The intercept is one more coordinate, which starts from the odds of the labels.
-        values = np.append(values, np.float32(1))
+        # The intercept is one more feature, which starts from the odds of the labels.
+        intercept, values = np.array([len(values)], np.int32), np.append(values, np.float32(1))
         prior = math.log(emphasis * (labels.sum() + 1) / (len(labels) - labels.sum() + 1))
+        is_used = values != 0
+        values = values[is_used]
+        coordinates = np.cumsum(is_used, dtype=np.int32) - 1
+        used_places = [
+            np.flatnonzero(is_used.take(np.append(example, intercept))).astype(np.min_scalar_type(len(example)))
+            for example in examples
+        ]
         evidence, squares = np.zeros((2, len(values)), np.float32)
         for _ in range(self.epochs):
-            for example, label in zip(examples, labels.tolist()):
-                active = np.append(example, len(values) - 1)
+            for example, places, label in zip(examples, map(np.intp, used_places), labels.tolist()):
+                features = np.concatenate((example, intercept))
+                active = coordinates.take(features[places]).astype(np.intp)
                 sums, before, inputs = evidence[active], squares[active], values[active]
                 weights = self._weights(sums, before)
-                gradients = float(sigmoid(prior + weights @ inputs) - label) * (emphasis if label else 1) * inputs
+                margin = prior + _sparse_dot(weights, inputs, places, len(features))
+                gradients = float(sigmoid(margin) - label) * (emphasis if label else 1) * inputs
                 squares[active] = after = before + gradients**2
                 evidence[active] = sums + gradients - (np.sqrt(after) - np.sqrt(before)) / self.alpha * weights
-        weights = self._weights(evidence, squares)
+        weights = np.zeros(len(is_used), np.float32)
+        weights[is_used] = self._weights(evidence, squares)
         return weights[:-1], prior + float(weights[-1])
 
+    def stays_at_zero(self, values: np.ndarray, counts: np.ndarray, emphasis: float = 1.0) -> np.ndarray:
+        """Whether a feature's evidence would stay within `l1` even if all its examples were always misjudged.
+
+        Feature `i` is in `counts[0, i]` negative and `counts[1, i]` positive examples, which pull opposite ways.
+        """
+        reach = np.maximum(counts[0], emphasis * counts[1]) * np.abs(values)
+        # Each update may also round the evidence outwards.
+        reach += counts.sum(axis=0) * (8 * np.finfo(np.float32).eps * self.l1)
+        return self.epochs * reach <= self.l1
+
     def _weights(self, evidence: np.ndarray, squares: np.ndarray) -> np.ndarray:
         shrunk = evidence.clip(-self.l1, self.l1) - evidence
         return shrunk / ((self.beta + np.sqrt(squares)) / self.alpha + self.l2)
 
 
+def _sparse_dot(weights: np.ndarray, inputs: np.ndarray, places: np.ndarray, length: int) -> np.floating:
+    """The dot product of two vectors that are zero but for `places`. Its rounding depends on where the terms stand."""
+    all_weights, all_inputs = np.zeros(length, weights.dtype), np.zeros(length, inputs.dtype)
+    all_weights[places], all_inputs[places] = weights, inputs
+    return all_weights @ all_inputs
+
+
 def sigmoid(margin: np.ndarray | float) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margin / 2)

@@ -172,23 +172,27 @@ def _fit_shard(optimizer: Ftrl, batches: Batches) -> Batches:
     if examples:
         labels = np.array(toxic) > 0
         toxic_share = float(labels.sum() + 1) / (len(labels) + 2)
-        values = _feature_values(examples, labels, toxic_share)
         # The rare class is weighted half-way to balance, which finds more of it at few false alarms.
-        weights, intercept = optimizer.fit(examples, labels, values, emphasis=math.sqrt(1 / toxic_share - 1))
+        emphasis = math.sqrt(1 / toxic_share - 1)
+        values = _feature_values(examples, labels, toxic_share, optimizer, emphasis)
+        weights, intercept = optimizer.fit(examples, labels, values, emphasis)
         slots = np.flatnonzero(weights)
         effects = np.append(weights[slots] * values[slots], intercept).astype(np.float64)
         yield pa.record_batch({"slot": np.append(slots, _INTERCEPT), "weight": effects})
 
 
-def _feature_values(examples: list[np.ndarray], labels: np.ndarray, toxic_share: float) -> np.ndarray:
+def _feature_values(
+    examples: list[np.ndarray], labels: np.ndarray, toxic_share: float, optimizer: Ftrl, emphasis: float
+) -> np.ndarray:
     """Each slot's smoothed log-count ratio (Wang and Manning, 2012), or 0 if it is rarer in toxic texts than in others.
 
-    So no amount of harmless text drowns a rare insult.
+    So no amount of harmless text drowns a rare insult. Slots too weak ever to get a weight are 0 too, to be skipped.
     """
     counts = np.zeros((2, _SLOTS), np.float32)
     for example, label in zip(examples, labels.tolist()):
         counts[int(label), example] += 1
     ratios = (counts[1] / toxic_share + _PRIOR_EXAMPLES) / (counts[0] / (1 - toxic_share) + _PRIOR_EXAMPLES)
-    values = np.log(np.maximum(ratios, 1))
+    values = np.log(np.maximum(ratios, 1), out=ratios)
     values[1 << _HALF_BITS :] *= _PAIR_VALUE
+    values[optimizer.stays_at_zero(values, counts, emphasis)] = 0
     return values
